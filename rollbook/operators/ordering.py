@@ -57,7 +57,7 @@ class Ordering:
         ordering = cls(tuple(keys), tuple(order))
         spark, total = rows.sparkSession, rows.count()
         slices = min(MAX_SLICES, SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        slice_rows = max(limit(spark, "rollbook.slice.minRows"), total // slices)
+        slice_rows = max(limit(spark, "spark.rollbook.slice.minRows"), total // slices)
         if total <= slice_rows:
             return ordering
         # The sample has a few rows per slice, so it and the cuts are bounded whatever the size of the input.
@@ -81,6 +81,18 @@ class Ordering:
         """The last row that meets a condition, as a struct whose field ``value`` holds the given expression."""
         return Running("max", f"IF({where}, struct({', '.join(self.order)}, {value} AS value), NULL)")
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their slice numbers, if there are cuts. Several scans of these then share one shuffle."""
+        if not self.cut_count or "_slice" in rows.columns:
+            return rows
+        # A binary search counts the cuts that a row has passed. It lies in a cut group if a neighbouring cut does.
+        steps = ", ".join(str(1 << bit) for bit in reversed(range(self.cut_count.bit_length())))
+        advance = f"IF(get({self.cuts}, passed + step - 1) <= _point, passed + step, passed)"
+        number = f"""CASE WHEN get({self.cuts}, passed - 1).key = _point.key THEN 2 * passed
+                          WHEN get({self.cuts}, passed).key = _point.key THEN 2 * passed + 1 ELSE {UNSLICED} END"""
+        search = f"aggregate(array({steps}), 0, (passed, step) -> {advance}, passed -> {number})"
+        return with_exprs(with_exprs(rows, _point=self._point), _slice=search).drop("_point")
+
     @property
     def _point(self) -> str:
         return f"named_struct('key', {struct_of(self.keys or ['0'])}, 'at', {struct_of(self.order)})"
@@ -94,7 +106,7 @@ class Ordering:
         if not self.cut_count:
             return with_exprs(rows, **over(aggregates, self.keys, self.order))
 
-        sliced = self._with_slice(rows)
+        sliced = self.sliced(rows)
         totals = sliced.where(f"_slice != {UNSLICED}").groupBy(*self.keys, "_slice").agg(*exprs(**aggregates))
         outer = {f"_outer_{name}": f"{function}({name})" for name, (function, _) in running.items()}
         # At most two rows per cut, hence the broadcast. Staging keeps chained scans from doubling the plan.
@@ -102,17 +114,8 @@ class Ordering:
         inner = with_exprs(sliced, **over(aggregates, [*self.keys, "_slice"], self.order))
         joined = inner.join(F.broadcast(carried), "_slice", "left")
         combined = {name: COMBINE[function].format(name, f"_outer_{name}") for name, (function, _) in running.items()}
-        return with_exprs(joined, **combined).drop("_slice", *outer)
-
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number the slices in order. A binary search over the cuts is unrolled into one projection per bit."""
-        located = with_exprs(rows, _point=self._point, _cuts=self.cuts, _passed="0")
-        for bit in reversed(range(self.cut_count.bit_length())):
-            further = f"_passed + {1 << bit}"
-            located = with_exprs(located, _passed=f"IF(get(_cuts, {further} - 1) <= _point, {further}, _passed)")
-        number = f"""CASE WHEN get(_cuts, _passed - 1).key = _point.key THEN 2 * _passed
-                          WHEN get(_cuts, _passed).key = _point.key THEN 2 * _passed + 1 ELSE {UNSLICED} END"""
-        return with_exprs(located, _slice=number).drop("_point", "_cuts", "_passed")
+        scanned = with_exprs(joined, **combined).drop(*outer)
+        return scanned if sliced is rows else scanned.drop("_slice")
 
 
 def with_position(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 # Session settings, with their defaults.
 LIMITS = {
     # An input with fewer bytes than this per core is small: shuffling it costs less than leaving cores idle.
-    "rollbook.smallInput.bytesPerCore": 16 << 20,
+    "spark.rollbook.smallInput.bytesPerCore": 16 << 20,
     # The most that the keys of a batch may take up for them to be sent to every executor.
-    "rollbook.broadcastKeys.maxBytes": 64 << 20,
+    "spark.rollbook.broadcastKeys.maxBytes": 64 << 20,
     # A group of up to this many rows is never split across tasks.
-    "rollbook.slice.minRows": 50_000,
+    "spark.rollbook.slice.minRows": 50_000,
 }
 # What a broadcast hash table needs per key column besides the value itself, rounded up.
 BYTES_PER_FIELD = 32
@@ -26,7 +26,7 @@ def is_small(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` are too small to keep every core busy. Runs no job."""
     spark = rows.sparkSession
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) < spark.sparkContext.defaultParallelism * limit(spark, "rollbook.smallInput.bytesPerCore")
+    return int(str(size)) < spark.sparkContext.defaultParallelism * limit(spark, "spark.rollbook.smallInput.bytesPerCore")
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
@@ -41,4 +41,4 @@ def broadcast_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     keys = rows.select(*key)
     width = " + ".join(f"octet_length(CAST({name} AS string)) + {BYTES_PER_FIELD}" for name in key)
     size = keys.selectExpr(f"coalesce(sum({width}), 0)").first()[0]
-    return F.broadcast(keys) if size <= limit(rows.sparkSession, "rollbook.broadcastKeys.maxBytes") else None
+    return F.broadcast(keys) if size <= limit(rows.sparkSession, "spark.rollbook.broadcastKeys.maxBytes") else None
