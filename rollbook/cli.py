@@ -24,8 +24,8 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
                 signature = inspect.signature(function)
-                is_command = tuple(signature.parameters)[:2] == LOCATIONS[:2] and signature.return_annotation is DataFrame
-                if is_command and not name.startswith("_"):
+                takes_source = tuple(signature.parameters)[:2] == LOCATIONS[:2]
+                if takes_source and signature.return_annotation is DataFrame and not name.startswith("_"):
                     found[name] = function
     return found
 

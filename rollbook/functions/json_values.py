@@ -2,14 +2,14 @@
 
 ``from_json`` against a table's schema cannot tell an absent member from a null one, coerces values of the wrong
 kind and lets broken documents through. The sync rules depend on all three, so an object is read here as a
-struct of two maps: ``text`` holds each member's value as text and ``json`` holds it as a variant, which knows
+struct of two parts: ``text`` holds each member's value as text and ``json`` holds it as a variant, which knows
 its kind. The functions below build SQL over such an object.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
 
 from rollbook.functions.dates import ISO_DAY, ISO_TIME, cast_if_matching
-from rollbook.functions.sql import with_exprs
+from rollbook.functions.sql import let
 
 # The spellings that fit a column of each type, whether sent as a JSON number or inside a string.
 SPELLINGS = {
@@ -25,36 +25,41 @@ COLUMN_TYPES = ("string", "binary", *SPELLINGS)
 def parse_document(body: str, data_type: str) -> str:
     """``body`` as ``data_type``, or null unless it is exactly one JSON value of that shape.
 
-    Spark stops reading after the first value. Putting the body in an array before a marker of its own exposes
+    Spark stops reading after the first value. Putting the body in an array, followed by its own length, exposes
     whatever trails it.
     """
-    wrapped = f"try_parse_json(concat('[', {body}, ',', length({body}), ']'))"
-    whole = f"size(parts) = 2 AND try_cast(get(parts, 1) AS int) = length({body})"
-    value = f"IF({whole}, try_variant_get(parts[0], '$', '{data_type}'), NULL)"
-    return f"transform(array(try_variant_get({wrapped}, '$', 'array<variant>')), parts -> {value})[0]"
+    wrapped = f"try_parse_json(concat('[', {body}, ',', octet_length({body}), ']'))"
+    is_whole = f"try_variant_get(pair, '$[1]', 'int') = octet_length({body}) AND variant_get(pair, '$[2]') IS NULL"
+    return let("pair", wrapped, f"IF({is_whole}, try_variant_get(pair, '$[0]', '{data_type}'), NULL)")
 
 
-def _object(json: str, text: str) -> str:
-    # The sizes differ only if a member is named twice; the variant map then holds the value that counts.
-    texts = f"IF(size({text}) = size({json}), {text}, transform_values({json}, (k, v) -> CAST(v AS string)))"
-    return f"named_struct('text', {texts}, 'json', {json})"
+def _members(value_type: str, fields: Collection[str] | None) -> str:
+    if fields is None:
+        return f"map<string,{value_type}>"
+    return f"struct<{','.join(f'{name}:{value_type}' for name in fields)}>"
 
 
-def with_object(rows: DataFrame, name: str, body: str = "body") -> DataFrame:
-    """Add ``name``: the object that ``body`` holds, or null if it holds anything else."""
-    parsed = with_exprs(
-        rows,
-        _json=parse_document(body, "map<string,variant>"),
-        _text=f"from_json({body}, 'map<string,string>')",
-    )
-    return with_exprs(parsed, **{name: f"IF(_json IS NULL, NULL, {_object('_json', '_text')})"}).drop("_json", "_text")
+def _object(fields: Collection[str] | None) -> str:
+    # A text map repeats a member that is named twice, while the variants hold only the value that counts.
+    unrepeated = "IF(size(text) = size(json), text, transform_values(json, (k, v) -> CAST(v AS string)))"
+    return f"named_struct('text', {unrepeated if fields is None else 'text'}, 'json', json)"
 
 
-def with_objects(rows: DataFrame, name: str, body: str = "body") -> DataFrame:
-    """Add ``name``: the elements of ``body``, or null unless it is an array of nothing but objects."""
-    parsed = with_exprs(rows, _json=parse_document(body, "array<map<string,variant>>"))
-    objects = f"zip_with(_json, from_json({body}, 'array<map<string,string>>'), (j, t) -> {_object('j', 't')})"
-    return with_exprs(parsed, **{name: f"IF(forall(_json, j -> j IS NOT NULL), {objects}, NULL)"}).drop("_json")
+def json_object(body: str) -> str:
+    """The object that ``body`` holds, or null if it holds anything else."""
+    both = let("text", f"from_json({body}, '{_members('string', None)}')", _object(None))
+    return let("json", parse_document(body, _members("variant", None)), f"IF(json IS NULL, NULL, {both})")
+
+
+def json_objects(body: str, fields: Collection[str] | None = None) -> str:
+    """The elements of ``body``, or null unless it is an array of nothing but objects.
+
+    Naming the ``fields`` of interest is about twice as fast as keeping whatever members there are.
+    """
+    texts = f"from_json({body}, 'array<{_members('string', fields)}>')"
+    objects = f"zip_with(variants, {texts}, (json, text) -> {_object(fields)})"
+    variants = parse_document(body, f"array<{_members('variant', fields)}>")
+    return let("variants", variants, f"IF(forall(variants, json -> json IS NOT NULL), {objects}, NULL)")
 
 
 class Member:

@@ -25,6 +25,11 @@ def struct_of(expressions: Iterable[str]) -> str:
     return f"struct({', '.join(expressions)})"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``. The value is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def exprs(**expressions: str) -> list[Column]:
     """Named columns from SQL text."""
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import day, moment
 from rollbook.functions.sql import descending, exprs, struct_of, with_exprs
-from rollbook.functions.text import folded
-from rollbook.operators.merge import ARRIVAL, upsert
+from rollbook.functions.text import fold
+from rollbook.operators.merge import ARRIVAL, rewrite_addressed, upsert
 from rollbook.operators.sizing import spread
 from rollbook.plans.attendance import (
     ATTENDANCE_PUSH,
@@ -17,10 +17,9 @@ from rollbook.plans.attendance import (
     with_nightly_cursor,
 )
 from rollbook.plans.audit import QUARANTINED_SHEETS, audit_trail
-from rollbook.plans.calendar import Calendar
 from rollbook.plans.schemas import WorkingCopy
-from rollbook.plans.sheets import SHEET_ARRIVAL, judge_sheets, sheet_audit_trail, sheet_marks
-from rollbook.sources.catalog import ATTENDANCE, SHEETS, TIMETABLE
+from rollbook.plans.sheets import SHEET_ARRIVAL, judge_sheets, once_each, sheet_audit_trail, sheet_marks
+from rollbook.sources.catalog import ATTENDANCE, SHEETS
 from rollbook.sources.database import Database, open_database, resume_database
 from rollbook.sources.releases import Replace, publish
 from rollbook.sources.scratch import stage, stage_all
@@ -31,8 +30,7 @@ POLLED_ARRIVAL = ("received_on", *ARRIVAL)
 
 
 def _judged_sheets(database: Database) -> DataFrame:
-    sheets = spread(database.read(SHEETS.name), "sheet_id")
-    return judge_sheets(sheets, database.read(TIMETABLE.name), Calendar.of(database))
+    return judge_sheets(once_each(database.read(SHEETS.name)), database)
 
 
 def mark_attendance(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -75,13 +73,16 @@ def collapse_attendance_variants(spark: SparkSession, source: str, output: str |
     """
     database = open_database(spark, source)
     spelled = ("subject_id", "semester", "section")
-    preference = struct_of(["last_updated IS NULL", descending("last_updated", "timestamp_ntz"), *spelled])
-    marks = database.read(ATTENDANCE.name).select(
-        "sbrn", "class_date", *folded(*spelled), *exprs(mark="struct(subject, attended, last_updated)", rank=preference)
-    )
-    groups = marks.groupBy(*ATTENDANCE.key).agg(
-        *exprs(newest="min_by(mark, rank)", copies="count(*)", disagree="min(mark.attended) != max(mark.attended)")
+    marks = database.read(ATTENDANCE.name).withColumnsRenamed({name: f"exact_{name}" for name in spelled})
+    marks = spread(marks, "sbrn", "class_date").withColumns({name: fold(f"exact_{name}") for name in spelled})
+    newest_first = ["last_updated IS NULL", descending("last_updated", "timestamp_ntz")]
+    preference = struct_of([*newest_first, *(f"exact_{name}" for name in spelled)])
+    summary = exprs(
+        newest=f"min_by(struct(subject, attended, last_updated), {preference})",
+        copies="count(*)",
+        disagree="min(attended) != max(attended)",
     )
+    groups = marks.groupBy(*ATTENDANCE.key).agg(*summary)
     collapsed = groups.select("*", "newest.*").select(*ATTENDANCE.columns, "copies", "disagree")
     return publish(database, output, {ATTENDANCE.name: collapsed}).read(ATTENDANCE.name)
 
@@ -120,7 +121,8 @@ def poll_attendance_replica(
         *exprs(day="CAST(to_date(max(received_at)) AS string)", request_id="max(request_id)"),
         changes.select(F.greatest(F.max("last_updated"), saved).cast("string")).scalar().alias("cursor"),
     )
-    writes = {REPLICA: _updated_replica(replica, outcomes), MISSED_MARKS: missed}
+    updated = rewrite_addressed(replica, outcomes, ATTENDANCE.key, lambda rows: _updated_replica(rows, outcomes))
+    writes = {REPLICA: updated, MISSED_MARKS: missed}
     return publish(database, output, writes, **reached.first().asDict()).read(REPLICA)
 
 

@@ -9,12 +9,12 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.academic_year import LAST_EXPORT_CURSOR
 from rollbook.functions.sql import exprs, literal, quoted
-from rollbook.functions.wire import json_record, row_key
+from rollbook.functions.wire import iso_timestamp, json_record, row_key
 from rollbook.operators.ordering import with_rank
-from rollbook.operators.sizing import spread
 from rollbook.plans.feeds import (
     change_time,
     changed_rows,
@@ -179,37 +179,42 @@ def export_json(spark: SparkSession, source: str, output: str | None = None) ->
     database = open_database(spark, source)
     tables = [t for t in database.synced_tables.values() if database.datasets[dataset_name(t.name)].paths]
     stored = {table.name: database.read(dataset_name(table.name)) for table in tables}
-    release = Release(database, output)
-    release.write({feed_name(table.name): ExportJson(spread(stored[table.name], *table.key)) for table in tables})
+    release = Release(database, output).write({feed_name(name): ExportJson(rows) for name, rows in stored.items()})
 
     files = release.database.datasets
-    written = reduce(DataFrame.union, (_describe_files(spark, files[feed_name(t.name)], t) for t in tables))
-    expected = reduce(DataFrame.union, (stored[t.name].selectExpr(*_fingerprint(t, "expected")) for t in tables))
-    check = release.write({EXPORT_CHECK: written.join(expected, "table_name")}).database.read(EXPORT_CHECK)
-    differing = check.where("NOT found <=> expected").first()
-    if differing is not None:
-        raise RuntimeError(f"the export of {differing.table_name} does not read back as the table")
+    written = reduce(DataFrame.union, (_read_back(spark, files[feed_name(t.name)], t) for t in tables))
+    expected = reduce(DataFrame.union, (stored[table.name].selectExpr(*_fingerprint(table)) for table in tables))
+    # A sum of row hashes does not depend on the order of the rows.
+    totals = {"records": "count(*)", "checksum": "sum(CAST(fingerprint AS decimal(19, 0)))"}
+    counts = {"null_values": "sum(null_values)", "fractional_stamps": "sum(fractional_stamps)"}
+    found = written.groupBy("table_name").agg(*exprs(**totals, **counts, latest_sync=iso_timestamp("max(changed_at)")))
+    wanted = expected.groupBy("table_name").agg(*exprs(**{f"stored_{name}": sql for name, sql in totals.items()}))
+    names = spark.range(1).select(F.explode(F.lit(list(stored))).alias("table_name"))
+    compared = names.join(found, "table_name", "left").join(wanted, "table_name", "left").fillna(0)
+
+    check = release.write({EXPORT_CHECK: compared}).database.read(EXPORT_CHECK)
+    differing = check.where("records != stored_records OR checksum != stored_checksum").collect()
+    if differing:
+        raise RuntimeError(f"exports that do not read back as their tables: {[row.table_name for row in differing]}")
     release.commit()
-    return check.drop("found", "expected")
+    return check.select("table_name", "records", *counts, "latest_sync")
 
 
-def _fingerprint(table: Table, name: str) -> list[str]:
-    """SQL for the table's name and for a row count and checksum that do not depend on the order of rows."""
+def _fingerprint(table: Table) -> list[str]:
+    """SQL for the table's name and a hash of a row's typed values."""
     values = ", ".join(f"{quoted(c)} IS NULL, CAST({quoted(c)} AS {t})" for c, t in table.columns.items())
-    checksum = f"sum(CAST(xxhash64({values}) AS decimal(19, 0)))"
-    return [f"{literal(table.name)} AS table_name", f"struct(count(*) AS records, {checksum} AS checksum) AS {name}"]
+    return [f"{literal(table.name)} AS table_name", f"xxhash64({values}) AS fingerprint"]
 
 
-def _describe_files(spark: SparkSession, files: Dataset, table: Table) -> DataFrame:
-    """Count what a table's JSON files hold. Timestamps are read as text, to see how they were spelled."""
+def _read_back(spark: SparkSession, files: Dataset, table: Table) -> DataFrame:
+    """Describe each object in a table's JSON files. Timestamps are read as text, to see how they were spelled."""
     stamps = [name for name, data_type in table.columns.items() if data_type == "timestamp_ntz"]
     rows = Dataset({**table.columns, **dict.fromkeys(stamps, "string")}, files.paths, files.format).read(spark)
     nulls = " + ".join(f"int({quoted(name)} IS NULL)" for name in table.columns)
     fractions = " + ".join(f"int(contains({quoted(name)}, '.') IS TRUE)" for name in stamps) or "0"
     return rows.selectExpr(
-        *_fingerprint(table, "found"),
-        "count(*) AS records",
-        f"coalesce(sum({nulls}), 0) AS null_values",
-        f"coalesce(sum({fractions}), 0) AS fractional_stamps",
-        f"CAST({'max(last_updated)' if is_stamped(table) else 'NULL'} AS string) AS latest_sync",
+        *_fingerprint(table),
+        f"{nulls} AS null_values",
+        f"{fractions} AS fractional_stamps",
+        f"{change_time(table)} AS changed_at",
     )

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.json_values import Member, with_objects
-from rollbook.functions.sql import with_exprs
+from rollbook.functions.json_values import json_objects
+from rollbook.functions.sql import literal, with_exprs
 from rollbook.operators.sizing import spread
-from rollbook.plans.audit import QUARANTINED_REQUESTS, judged, quarantined
+from rollbook.plans.audit import QUARANTINED_REQUESTS, REQUEST_COLUMNS, quarantined
 from rollbook.plans.pushes import NOT_AN_ARRAY, sent
 from rollbook.sources.catalog import COLLEGE_TABLES
 from rollbook.sources.database import open_database
 from rollbook.sources.releases import publish
 from rollbook.sources.scratch import stage
 
-COMMON_FIELDS = {"sbrn": "string", "version": "int", "last_updated": "timestamp_ntz"}
+# These are read from every record, whatever its table.
+COMMON_FIELDS = ("sbrn", "version", "last_updated")
 
 
 def ingest_records(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -22,41 +23,38 @@ def ingest_records(spark: SparkSession, source: str, output: str | None = None)
     record of any table: its place in the log, the fields that it names and those that it explicitly nulls.
     """
     database = open_database(spark, source)
-    pushes = stage(_read_bodies(database.requests("push", "push_generic")))
-    records = pushes.selectExpr("request_id", "table_name", "posexplode(records) AS (position, record)")
+    landed = stage(_land(database.requests("push", "push_generic")), partition_by="folder")
     writes = {
-        f"{name}_records": records.where(f"table_name = '{name}'").selectExpr(
-            "request_id", "position", *(_typed(*column) for column in table.columns.items())
-        )
+        f"{name}_records": landed.where(f"folder = '{name}'").selectExpr("request_id", "position", *table.columns)
         for name, table in COLLEGE_TABLES.items()
     }
-    publish(database, output, {**writes, QUARANTINED_REQUESTS: quarantined(pushes)})
-    return records.selectExpr(
-        "request_id",
-        "position",
-        "table_name",
-        "sort_array(map_keys(record.text)) AS field_names",
-        "sort_array(map_keys(map_filter(record.text, (name, value) -> value IS NULL))) AS null_fields",
-        *(_typed(*field) for field in COMMON_FIELDS.items()),
-    )
+    unreadable = with_exprs(landed.where("folder IS NULL"), status="'malformed'")
+    publish(database, output, {**writes, QUARANTINED_REQUESTS: quarantined(unreadable)})
+    records = landed.where("position IS NOT NULL")
+    return records.select("request_id", "position", "table_name", "field_names", "null_fields", *COMMON_FIELDS)
 
 
-def _read_bodies(requests: DataFrame) -> DataFrame:
-    """Judged requests whose records hold their members' ``text`` and list those that are ``no_strings``.
+def _land(pushes: DataFrame) -> DataFrame:
+    """One row per record or unreadable body, with the columns of all tables, so that one pass types them all.
 
-    Sorting by table lets each table's reader skip the other tables' row groups.
+    Columns of the same name have the same type in every table.
     """
-    pushes = with_objects(spread(requests, "request_id").sortWithinPartitions("table_name"), "objects")
-    no_strings = f"filter(map_keys(record.text), name -> {Member('record', 'name').typed('string')} IS NULL)"
-    return judged(
-        with_exprs(pushes, reason=f"IF(objects IS NULL, '{NOT_AN_ARRAY}', NULL)"),
-        "IF(objects IS NULL, 'malformed', 'success')",
-        "size(objects)",
-        f"transform(objects, record -> named_struct('text', record.text, 'no_strings', {no_strings})) AS records",
-    )
 
+    def is_for(tables: list[str]) -> str:
+        return f"table_name IN ({', '.join(map(literal, tables))})"
 
-def _typed(name: str, data_type: str) -> str:
-    if data_type == "string":
-        return f"IF(array_contains(record.no_strings, '{name}'), NULL, {sent(name).text}) AS {name}"
-    return f"{sent(name).typed(data_type)} AS {name}"
+    def typed(column: str, data_type: str) -> str:
+        having = [name for name, table in COLLEGE_TABLES.items() if column in table.columns]
+        return f"IF({column in COMMON_FIELDS or is_for(having)}, {sent(column).typed(data_type)}, NULL) AS {column}"
+
+    parsed = with_exprs(spread(pushes, "request_id"), objects=json_objects("body"))
+    rows = with_exprs(parsed, reason=f"nvl2(objects, NULL, '{NOT_AN_ARRAY}')", body="nvl2(objects, NULL, body)")
+    rows = rows.selectExpr(*REQUEST_COLUMNS, "reason", "body", "posexplode_outer(objects) AS (position, record)")
+    columns = {column: data_type for table in COLLEGE_TABLES.values() for column, data_type in table.columns.items()}
+    return rows.where("position IS NOT NULL OR reason IS NOT NULL").selectExpr(
+        "* EXCEPT (record)",
+        "sort_array(map_keys(record.text)) AS field_names",
+        "sort_array(map_keys(map_filter(record.text, (name, value) -> value IS NULL))) AS null_fields",
+        *(typed(*column) for column in columns.items()),
+        f"IF(reason IS NULL AND {is_for(list(COLLEGE_TABLES))}, table_name, NULL) AS folder",
+    )

@@ -1,6 +1,5 @@
 """Bringing the whole database up to date from the request log and the roll-call sheets."""
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,22 +10,11 @@ from rollbook.functions.sql import with_exprs
 from rollbook.operators.merge import ARRIVAL, ConflictRule
 from rollbook.operators.ordering import Ordering
 from rollbook.operators.replay import WriteLog, apply_edits, as_edits, replay, stack_writes
-from rollbook.plans.attendance import ATTENDANCE_PUSH, MIXED_ARRIVAL, arriving_by_push, marks_from_both_sources
-from rollbook.plans.audit import EVENTS, QUARANTINED_SHEETS, audit_trail, table_updates, together
+from rollbook.plans import attendance, audit, results, schemas, sheets, students, timetable
 from rollbook.plans.faculty import FACULTY_PUSH
 from rollbook.plans.feeds import feed_summaries
 from rollbook.plans.generic import read_generic_pushes
-from rollbook.plans.results import RESULT_PUSHES, bundle_edits, read_bundles
-from rollbook.plans.schemas import WorkingCopy, added_columns, adding_requests, collect_additions, evolve, read_manifests
-from rollbook.plans.sheets import judge_sheets_on_arrival, once_each, sheet_audit_trail, sheet_marks
-from rollbook.plans.students import STUDENT_PUSH, deletions, replay_student_writes
-from rollbook.plans.timetable import (
-    TIMETABLE_PUSH,
-    class_resets,
-    slot_states,
-    slots_in_force,
-    subjects_seen_after_pushes,
-)
+from rollbook.plans.schemas import WorkingCopy
 from rollbook.session import concurrently
 from rollbook.sources.catalog import (
     ATTENDANCE,
@@ -40,13 +28,15 @@ from rollbook.sources.catalog import (
     TIMETABLE,
 )
 from rollbook.sources.database import Database, dataset_name, resume_database
-from rollbook.sources.releases import appended, publish
+from rollbook.sources.releases import Release, appended
 from rollbook.sources.scratch import stage, stage_all
 
-SHEET_RECEIPTS = "sheet_receipts"
 PUSH_ROUTES = {
-    route.table.name: route
-    for route in (ATTENDANCE_PUSH, STUDENT_PUSH, FACULTY_PUSH, TIMETABLE_PUSH, *RESULT_PUSHES.values())
+    ATTENDANCE.name: attendance.ATTENDANCE_PUSH,
+    STUDENTS.name: students.STUDENT_PUSH,
+    FACULTY.name: FACULTY_PUSH,
+    TIMETABLE.name: timetable.TIMETABLE_PUSH,
+    **results.RESULT_PUSHES,
 }
 GENERIC_ONLY = tuple(table.name for table in (SEMESTER_DATES, HOLIDAYS, *OPTIONAL_TABLES))
 
@@ -62,98 +52,117 @@ def apply_request_log(
     new. The result is each table's row count and greatest ``last_updated``.
     """
     database = resume_database(spark, source, output)
-    requests, sheets, last_request_id = _pending(database, until)
-    backlog = _Backlog.read(database, requests)
-
-    builders = {
-        "teaching": partial(backlog.teaching_tables, sheets),
-        STUDENTS.name: backlog.students,
-        **{name: partial(backlog.pushed_table, name) for name in (FACULTY.name, *RESULT_PUSHES)},
-        **{name: partial(backlog.edited_table, name) for name in GENERIC_ONLY if name in backlog.edited},
-    }
-    tables = {name: rows for built in concurrently(spark, builders).values() for name, rows in built.items()}
-    logs = backlog.logs(tables.pop(SHEETS.name))
-    published = publish(backlog.database, output, {**tables, **appended(logs)}, last_request_id=last_request_id)
+    requests, last_request_id = _pending_requests(database, until)
+    submitted = database.read(SHEETS.name)
+    if until is not None:
+        submitted = submitted.where(F.col("submitted_at") <= moment(until))
+    release = _Backlog(database, requests, output).apply(sheets.unseen_sheets(database, submitted))
+    published = release.commit(last_request_id=last_request_id)
     synced = published.synced_tables
     return feed_summaries({name: published.read(dataset_name(name)) for name in synced}, synced)
 
 
-def _pending(database: Database, until: str | None) -> tuple[DataFrame, DataFrame, int | None]:
-    """The requests and sheets still to apply, and the last request id once that is done."""
-    requests, sheets = database.requests(), database.read(SHEETS.name)
-    done = database.progress.get("last_request_id")
+def _pending_requests(database: Database, until: str | None) -> tuple[DataFrame, int | None]:
+    """The requests still to apply, and the last request id once that is done."""
+    requests, done = database.requests(), database.progress.get("last_request_id")
     if done is not None:
         requests = requests.where(F.col("request_id") > done)
-    if database.progress:
-        # Sheets are delivered in any order, so they are ticked off one by one.
-        sheets = sheets.join(database.read(SHEET_RECEIPTS), "sheet_id", "left_anti")
-    arrived = requests
-    if until is not None:
-        arrived = requests.where(F.col("received_at") <= moment(until))
-        sheets = sheets.where(F.col("submitted_at") <= moment(until))
+    arrived = requests if until is None else requests.where(F.col("received_at") <= moment(until))
     last = arrived.agg(F.max("request_id")).first()[0]
-    return requests.where(F.col("request_id") <= F.lit(last)), sheets, done if last is None else last
+    return requests.where(F.col("request_id") <= F.lit(last)), done if last is None else last
 
 
-@dataclass(frozen=True)
 class _Backlog:
-    """The pending requests, each read and judged once, over the database with the schema that they lead to."""
-
-    database: Database
-    requests: DataFrame
-    manifests: DataFrame
-    generic: DataFrame
-    bundles: DataFrame
-    pushes: dict[str, DataFrame]
-    edited: set[str]
-
-    @classmethod
-    def read(cls, database: Database, requests: DataFrame) -> "_Backlog":
-        routed = [route.read(requests) for route in PUSH_ROUTES.values()]
-        *pushes, bundles, manifests = stage_all(*routed, read_bundles(requests), read_manifests(requests))
-        additions = collect_additions(added_columns(manifests, database.tables))
-        database = evolve(database, additions)
-        generic = stage(read_generic_pushes(requests, database.tables, adding_requests(additions)))
-        # Only college tables have keys, so this collects a dozen names at most.
-        edited = generic.where("status = 'accepted'").select("table_name").distinct().collect()
-        by_table = dict(zip(PUSH_ROUTES, pushes))
-        return cls(database, requests, manifests, generic, bundles, by_table, {row.table_name for row in edited})
+    """Pending requests, each read and judged once, and the release that they go into.
+
+    Only sheets and the subject catalog depend on another table, so the tables are replayed side by side.
+    """
 
-    def _open(self, name: str) -> tuple[WorkingCopy, DataFrame | None]:
+    def __init__(self, database: Database, requests: DataFrame, output: str | None):
+        self.requests, self.manifests = requests, schemas.read_manifests(requests)
+        additions = schemas.collect_additions(schemas.added_columns(self.manifests, database.tables))
+        self.database = schemas.evolve(database, additions)
+        *pushes, self.bundles, self.generic = stage_all(
+            *(route.read(requests) for route in PUSH_ROUTES.values()),
+            results.read_bundles(requests),
+            read_generic_pushes(requests, self.database.tables, schemas.adding_requests(additions)),
+        )
+        self.pushes = dict(zip(PUSH_ROUTES, pushes))
+        # Only college tables have keys, so this collects a dozen names at most.
+        accepted = self.generic.where(audit.IS_APPLIED).select("table_name").distinct()
+        self.edited = {row.table_name for row in accepted.collect()}
+        self.release = Release(self.database, output)
+
+    def apply(self, new_sheets: DataFrame) -> Release:
+        """Write all tables and logs."""
+        actions = {
+            SHEETS.name: partial(self._write_teaching, new_sheets),
+            STUDENTS.name: self._write_students,
+            **{name: partial(self._write_pushed, name) for name in (FACULTY.name, *results.RESULT_PUSHES)},
+            **{name: partial(self._write_edited, name) for name in GENERIC_ONLY if name in self.edited},
+        }
+        judged = concurrently(self.database.spark, actions)
+        pushes = {**self.pushes, STUDENTS.name: judged[STUDENTS.name]}
+        notifying = audit.together(self.generic, *(pushes[n] for n, route in PUSH_ROUTES.items() if route.notifies))
+        logs = audit.audit_trail(audit.together(self.manifests, self.generic, self.bundles, *pushes.values()))
+        logs.update(sheets.sheet_audit_trail(judged[SHEETS.name]))
+        logs[audit.EVENTS] = audit.table_updates(notifying).hint("rebalance").union(logs[audit.EVENTS])
+        return self.release.write(appended(logs))
+
+    def _open(self, name: str, further_edits: DataFrame | None = None) -> tuple[WorkingCopy, DataFrame | None]:
+        """A table, and all edits to it if there are any."""
         table = WorkingCopy.of(self.database, name)
-        return table, table.edits(self.generic) if name in self.edited else None
+        if name not in self.edited:
+            return table, further_edits
+        edits = table.edits(self.generic)
+        return table, edits if further_edits is None else edits.unionByName(further_edits, allowMissingColumns=True)
 
     def _records(self, name: str) -> DataFrame:
         return PUSH_ROUTES[name].records(self.pushes[name])
 
-    def edited_table(self, name: str) -> dict[str, DataFrame]:
-        table, edits = self._open(name)
-        return {name: table.restore(apply_edits(table.rows, edits, table.table.key))}
-
-    def pushed_table(self, name: str) -> dict[str, DataFrame]:
-        table, edits = self._open(name)
-        if name in RESULT_PUSHES:
-            bundled = bundle_edits(self.bundles, name)
-            edits = bundled if edits is None else edits.unionByName(bundled, allowMissingColumns=True)
-        merged = replay(table.rows, self._records(name), edits, table.table.key, PUSH_ROUTES[name].rule)
-        return {name: table.restore(merged)}
-
-    def students(self) -> dict[str, DataFrame]:
-        table = WorkingCopy.of(self.database, STUDENTS.name)
-        records, edits = self._records(STUDENTS.name), table.edits(self.generic)
-        return {STUDENTS.name: table.restore(replay_student_writes(table.rows, records, edits, deletions(self.requests)))}
-
-    def teaching_tables(self, sheets: DataFrame) -> dict[str, DataFrame]:
-        """The timetable and all that depends on its history: the catalog, the judged sheets and attendance."""
+    def _write(self, table: WorkingCopy, merged: DataFrame) -> None:
+        self.release.write({table.table.name: table.restore(merged)})
+
+    def _write_edited(self, name: str, further_edits: DataFrame | None = None) -> None:
+        table, edits = self._open(name, further_edits)
+        self._write(table, apply_edits(table.rows, edits, table.table.key))
+
+    def _write_pushed(self, name: str) -> None:
+        bundled = results.bundle_edits(self.bundles, name) if name in results.BUNDLE_PARTS else None
+        table, edits = self._open(name, bundled)
+        self._write(table, replay(table.rows, self._records(name), edits, table.table.key, PUSH_ROUTES[name].rule))
+
+    def _write_students(self) -> DataFrame:
+        """Write students, and return their pushes with the stale records counted."""
+        table, pushes = WorkingCopy.of(self.database, STUDENTS.name), self.pushes[STUDENTS.name]
+        edits, deletes = table.edits(self.generic), students.deletions(self.requests)
+        self._write(table, students.replay_student_writes(table.rows, self._records(STUDENTS.name), edits, deletes))
+        return stage(students.with_stale_counts(pushes, students.stale_records(pushes, table.rows, edits, deletes)))
+
+    def _write_teaching(self, new_sheets: DataFrame) -> DataFrame:
+        """Write the timetable and what depends on its history, and return the judged sheets."""
         slots, edits = self._open(TIMETABLE.name)
-        states = stage(slot_states(slots.rows, self._records(TIMETABLE.name), edits, class_resets(self.requests)))
-        judged = stage(judge_sheets_on_arrival(once_each(sheets), self.requests, states, *self._calendar_states()))
-        return {
-            ATTENDANCE.name: self._attendance(judged),
-            TIMETABLE.name: slots.restore(slots_in_force(states)),
-            SUBJECTS.name: self._subjects(states),
-            SHEETS.name: judged,
+        resets = timetable.class_resets(self.requests)
+        states = stage(timetable.slot_states(slots.rows, self._records(TIMETABLE.name), edits, resets))
+        actions = {
+            ATTENDANCE.name: partial(self._write_attendance, new_sheets, states),
+            TIMETABLE.name: partial(self._write, slots, timetable.slots_in_force(states)),
+            SUBJECTS.name: partial(self._write_subjects, states),
         }
+        return concurrently(self.database.spark, actions)[ATTENDANCE.name]
+
+    def _write_subjects(self, slot_states: DataFrame) -> None:
+        seen = timetable.subjects_seen_after_pushes(slot_states, self.pushes[TIMETABLE.name])
+        self._write_edited(SUBJECTS.name, as_edits(with_exprs(seen, position="0"), []))
+
+    def _write_attendance(self, new_sheets: DataFrame, slot_states: DataFrame) -> DataFrame:
+        judged = stage(sheets.judge_sheets_on_arrival(new_sheets, self.requests, slot_states, *self._calendar_states()))
+        table, edits = self._open(ATTENDANCE.name)
+        marks = attendance.marks_from_both_sources(self._records(ATTENDANCE.name), sheets.sheet_marks(judged))
+        edits = None if edits is None else attendance.arriving_by_push(edits)
+        merged = replay(table.rows, marks, edits, ATTENDANCE.key, attendance.NEWEST_WINS, attendance.MIXED_ARRIVAL)
+        self._write(table, merged)
+        return judged
 
     def _calendar_states(self) -> tuple[DataFrame, DataFrame]:
         bounds, holidays = (WorkingCopy.of(self.database, table.name) for table in (SEMESTER_DATES, HOLIDAYS))
@@ -161,26 +170,3 @@ class _Backlog:
         ordering = Ordering.of(edits, SEMESTER_DATES.key, ARRIVAL)
         log = WriteLog.judge(stack_writes(bounds.rows, None, edits), ordering, ConflictRule())
         return log.revisions("start_date", "end_date"), stack_writes(holidays.rows, None, holidays.edits(self.generic))
-
-    def _subjects(self, states: DataFrame) -> DataFrame:
-        table, edits = self._open(SUBJECTS.name)
-        seen = subjects_seen_after_pushes(states, self.pushes[TIMETABLE.name])
-        inserts = as_edits(with_exprs(seen, position="0"), [])
-        edits = inserts if edits is None else edits.unionByName(inserts, allowMissingColumns=True)
-        return table.restore(apply_edits(table.rows, edits, SUBJECTS.key))
-
-    def _attendance(self, judged_sheets: DataFrame) -> DataFrame:
-        table, edits = self._open(ATTENDANCE.name)
-        marks = marks_from_both_sources(self._records(ATTENDANCE.name), sheet_marks(judged_sheets))
-        edits = None if edits is None else arriving_by_push(edits)
-        return table.restore(replay(table.rows, marks, edits, ATTENDANCE.key, ATTENDANCE_PUSH.rule, MIXED_ARRIVAL))
-
-    def logs(self, judged_sheets: DataFrame) -> dict[str, DataFrame]:
-        notifying = [self.pushes[name] for name, route in PUSH_ROUTES.items() if route.notifies]
-        of_sheets = sheet_audit_trail(judged_sheets)
-        return {
-            **audit_trail(together(self.manifests, self.generic, self.bundles, *self.pushes.values())),
-            EVENTS: table_updates(together(self.generic, *notifying)).union(of_sheets[EVENTS]).hint("rebalance"),
-            QUARANTINED_SHEETS: of_sheets[QUARANTINED_SHEETS],
-            SHEET_RECEIPTS: judged_sheets.select("sheet_id", "submitted_at", "status"),
-        }

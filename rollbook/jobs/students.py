@@ -14,6 +14,7 @@ from rollbook.plans.students import (
     deletions,
     replay_student_requests,
     replay_student_writes,
+    stale_records,
     with_stale_counts,
 )
 from rollbook.sources.catalog import STUDENTS
@@ -34,7 +35,7 @@ def sync_students(spark: SparkSession, source: str, output: str | None = None) -
     students = WorkingCopy.of(database, STUDENTS.name)
     pushes = stage(STUDENT_PUSH.read(database.requests()))
     merged = students.restore(STUDENT_PUSH.merge(students.rows, pushes))
-    logs = audit_trail(stage(with_stale_counts(pushes, students.rows)), notify=True)
+    logs = audit_trail(stage(with_stale_counts(pushes, stale_records(pushes, students.rows))), notify=True)
     return publish(database, output, {STUDENTS.name: merged, **logs}).read(STUDENTS.name)
 
 
@@ -61,7 +62,8 @@ def delete_students(spark: SparkSession, source: str, output: str | None = None)
     """
     database = open_database(spark, source)
     students = database.read(STUDENTS.name)
-    asked = deletions(database.requests()).groupBy("sbrn").agg(*exprs(request_id="min(request_id)", requests="count(*)"))
+    tally = exprs(request_id="min(request_id)", requests="count(*)")
+    asked = deletions(database.requests()).groupBy("sbrn").agg(*tally)
     kept, not_found = without(students, asked, STUDENTS.key), without(asked, students, STUDENTS.key)
     publish(database, output, {STUDENTS.name: kept, "students_not_found": not_found})
     return (

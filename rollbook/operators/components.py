@@ -4,7 +4,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.sql import exprs
+from rollbook.functions.sql import exprs, with_exprs
 from rollbook.sources.scratch import stage
 
 
@@ -48,5 +48,5 @@ def _rename(memberships: DataFrame, seed: int) -> DataFrame:
 def with_group(members: DataFrame, member: str, memberships: DataFrame, **summary: str) -> DataFrame:
     """Add to each row of ``members`` the given SQL aggregates over its group. The unlinked are groups of one."""
     labels = linked_groups(memberships).withColumnRenamed("member", member)
-    labelled = stage(members.join(labels, member, "left").selectExpr(*members.columns, f"nvl(label, {member}) AS label"))
+    labelled = stage(with_exprs(members.join(labels, member, "left"), label=f"coalesce(label, {member})"))
     return labelled.join(labelled.groupBy("label").agg(*exprs(**summary)), "label").drop("label")

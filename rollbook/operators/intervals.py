@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame
 from rollbook.functions.sql import with_exprs
 
 
-def join_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str], point: str, first: str, last: str) -> DataFrame:
-    """Pair each point with the spans of its key for which ``first <= point <= last``.
+def join_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair each ``point`` with the spans of its key for which ``first <= point <= last``.
 
     A join on the keys alone would try every point against every span, and expanding spans would let one absurd
     length blow up. So each span is filed under the one or two cells that it touches in a grid as wide as itself,
     and a point looks into one cell per grid that its key uses.
     """
-    gridded = with_exprs(spans, _grid=f"IF({last} = {first}, 0, length(bin({last} - {first})))")
-    filed = with_exprs(gridded, _cell=f"explode(sequence(shiftright({first}, _grid), shiftright({last}, _grid)))")
+
+    def cell(position: str) -> str:
+        return f"shiftright(bigint({position}), _grid)"
+
+    gridded = with_exprs(spans, _grid="IF(last = first, 0, length(bin(bigint(last) - first)))")
+    filed = with_exprs(gridded, _cell=f"explode(sequence({cell('first')}, {cell('last')}))")
     looking = points.join(gridded.select(*keys, "_grid").distinct(), list(keys))
-    near = with_exprs(looking, _cell=f"shiftright({point}, _grid)").join(filed, [*keys, "_grid", "_cell"])
-    return near.where(f"{point} BETWEEN {first} AND {last}").drop("_grid", "_cell")
+    near = with_exprs(looking, _cell=cell("point")).join(filed, [*keys, "_grid", "_cell"])
+    return near.where("point BETWEEN first AND last").drop("_grid", "_cell")

@@ -13,8 +13,8 @@ from rollbook.session import concurrently
 
 FOLDS = 4
 REGULARISATION = 0.002
-# Clustering stops once no more than this share of the points would still change cluster.
-SETTLED_SHARE = 0.01
+# Clustering stops once this share of the points is nearest to the centre of its own cluster.
+SETTLED_SHARE = 0.99
 MAX_PASSES = 200
 # Squared distances below this are rounding noise.
 SAME_POINT = 1e-18
@@ -54,37 +54,33 @@ def refine_clusters(points: DataFrame, coordinates: Sequence[str], clusters: int
     The DataFrame k-means of MLlib cannot start from a given grouping. Starting from one guarantees a result at
     least as tight, and the same result however the points are partitioned.
     """
-    current, centres = "cluster", {}
+    point = f"array({', '.join(coordinates)})"
+    mean = f"array({', '.join(f'avg({name})' for name in coordinates)})"
+    centres = dict(points.groupBy("cluster").agg(*exprs(centre=mean)).collect())
+    if not centres:
+        return points
+    held = "-1"
     for _ in range(MAX_PASSES):
-        nearest = _nearest(centres, coordinates) if centres else "struct(0D AS distance, cluster)"
-        groups = (
-            points.select(*coordinates, *exprs(held=current, nearest=nearest))
-            .groupBy("nearest.cluster")
-            .agg(
-                *exprs(
-                    size="count(*)",
-                    moved="count_if(held != nearest.cluster)",
-                    centre=f"array({', '.join(f'avg({name})' for name in coordinates)})",
-                    farthest=f"max(struct(nearest.distance, array({', '.join(coordinates)}) AS point))",
-                )
-            )
-            .collect()
-        )
-        unused = sorted(set(range(clusters)) - {group.cluster for group in groups})
-        outliers = sorted((g.farthest for g in groups if g.farthest.distance > SAME_POINT), reverse=True)
-        is_settled = sum(group.moved for group in groups) <= SETTLED_SHARE * sum(group.size for group in groups)
-        is_full = all(group.moved < group.size for group in groups) and not (unused and outliers)
-        if not groups or (current != "cluster" and is_settled and is_full):
-            break
-        current = f"{nearest}.cluster" if centres else current
+        nearest = _nearest(centres, coordinates)
+        placed = points.selectExpr(*coordinates, f"{held} AS held", f"{nearest} AS nearest")
+        summary = exprs(size="count(*)", stayed="count_if(held = nearest.cluster)", centre=mean)
+        groups = placed.groupBy("nearest.cluster").agg(*summary).collect()
         centres = {group.cluster: group.centre for group in groups}
-        centres.update({cluster: outlier.point for cluster, outlier in zip(unused, outliers)})
-    return with_exprs(points, cluster=current)
+        # A cluster that has run empty starts again from the point that fits worst, if any does not fit.
+        unused = set(range(clusters)) - set(centres)
+        worst = f"max(struct(nearest.distance, {point} AS point)) FILTER (WHERE nearest.distance > {SAME_POINT})"
+        if unused and (outlier := placed.selectExpr(worst).first()[0]):
+            centres[min(unused)] = outlier.point
+        elif all(group.stayed for group in groups):
+            if sum(group.stayed for group in groups) >= SETTLED_SHARE * sum(group.size for group in groups):
+                break
+        held = f"{nearest}.cluster"
+    return with_exprs(points, cluster=held)
 
 
 def _nearest(centres: dict[int, Sequence[float]], coordinates: Sequence[str]) -> str:
     def squared_distance(centre: Sequence[float]) -> str:
         return " + ".join(f"({name} - {value!r}D) * ({name} - {value!r}D)" for name, value in zip(coordinates, centre))
 
-    options = [f"struct({squared_distance(centre)} AS distance, {c} AS cluster)" for c, centre in sorted(centres.items())]
+    options = [f"struct({squared_distance(centres[n])} AS distance, {n} AS cluster)" for n in sorted(centres)]
     return f"array_min(array({', '.join(options)}))"

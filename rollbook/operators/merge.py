@@ -4,13 +4,14 @@ Under one conflict rule only two of a key's records can matter: the first, which
 which may overwrite it. Both are aggregates that combine before the shuffle, so a hot key costs no more than any.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.functions.sql import descending, exprs, quoted, struct_of, with_exprs
-from rollbook.operators.sizing import broadcast_keys, is_small
+from rollbook.operators.sizing import is_small, limit
 
 ARRIVAL = ("request_id", "position")
 
@@ -36,15 +37,8 @@ class ConflictRule:
 def upsert(
     stored: DataFrame, records: DataFrame, key: Sequence[str], rule: ConflictRule, arrival: Sequence[str] = ARRIVAL
 ) -> DataFrame:
-    """``stored`` after ``records`` were applied in ``arrival`` order. Columns that records lack are kept.
-
-    A large table is not shuffled for a small batch: rows that the batch does not address pass straight through.
-    """
-    keys = None if is_small(stored) else broadcast_keys(records, key)
-    if keys is None:
-        return _merge(stored, records, key, rule, arrival)
-    merged = _merge(stored.join(keys, list(key), "left_semi"), records, key, rule, arrival)
-    return without(stored, keys, key).unionByName(merged)
+    """``stored`` after ``records`` were applied in ``arrival`` order. Columns that records lack are kept."""
+    return rewrite_addressed(stored, records, key, lambda rows: _merge(rows, records, key, rule, arrival))
 
 
 def _merge(
@@ -82,11 +76,32 @@ def without(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(keys, list(key), "left_anti").selectExpr(*map(quoted, rows.columns))
 
 
+def _split_in_place(stored: DataFrame, writes: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame] | None:
+    """Split a large table by the hashes of a batch's keys, or return ``None`` if the batch counts too many."""
+    if is_small(stored) or writes.count() > limit(stored.sparkSession, "broadcastKeys.maxRows"):
+        return None
+    key_hash = f"xxhash64({', '.join(key)})"
+    hashes = F.broadcast(writes.selectExpr(f"{key_hash} AS _addressed"))
+    is_addressed = F.expr(f"{key_hash} = _addressed")
+    return stored.join(hashes, is_addressed, "left_semi"), stored.join(hashes, is_addressed, "left_anti")
+
+
+def rewrite_addressed(
+    stored: DataFrame, writes: DataFrame, key: Sequence[str], rewrite: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``rewrite(stored)``, for a function that only changes the rows that ``writes`` address.
+
+    A large table is not shuffled for a small batch: its other rows pass straight through.
+    """
+    split = _split_in_place(stored, writes, key)
+    return rewrite(stored) if split is None else split[1].unionByName(rewrite(split[0]))
+
+
 def split_addressed(stored: DataFrame, writes: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that some write addresses, and the others."""
-    keys = None if is_small(stored) else broadcast_keys(writes, key)
-    if keys is None:
-        keys = writes.select(*key).distinct()
+    """The stored rows that some write may address, and the others."""
+    if split := _split_in_place(stored, writes, key):
+        return split
+    keys = writes.select(*key).distinct()
     return stored.join(keys, list(key), "left_semi"), without(stored, keys, key)
 
 

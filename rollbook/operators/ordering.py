@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.sql import exprs, literal, struct_of, with_exprs
+from rollbook.functions.sql import exprs, let, literal, struct_of, with_exprs
 from rollbook.operators.sizing import limit
 from rollbook.sources.scratch import stage
 
@@ -42,14 +42,15 @@ def _window(partition: Sequence[str], order: Sequence[str], direction: str) -> s
 class Ordering:
     """Groups of rows by ``keys``, each in ascending ``order`` with nulls first.
 
-    ``cuts`` is SQL for the sorted array of points at which large groups are cut. Any cuts give the same result;
-    they only decide how the work is shared out.
+    ``cuts`` is SQL for the sorted array of points at which large groups are cut, and ``cut_keys`` holds those
+    groups' hashes. Any cuts give the same result; they only decide how the work is shared out.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: str = ""
     cut_count: int = 0
+    cut_keys: tuple[int, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
@@ -57,7 +58,7 @@ class Ordering:
         ordering = cls(tuple(keys), tuple(order))
         spark, total = rows.sparkSession, rows.count()
         slices = min(MAX_SLICES, SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        slice_rows = max(limit(spark, "spark.rollbook.slice.minRows"), total // slices)
+        slice_rows = max(limit(spark, "slice.minRows"), total // slices)
         if total <= slice_rows:
             return ordering
         # The sample has a few rows per slice, so it and the cuts are bounded whatever the size of the input.
@@ -65,9 +66,10 @@ class Ordering:
         sample = rows.selectExpr(f"{ordering._point} AS point").sample(step / slice_rows, seed=1)
         numbered = with_exprs(sample, number="row_number() OVER (PARTITION BY point.key ORDER BY point.at)")
         cuts = numbered.where(f"number % {step} = 0")
-        points, count = cuts.selectExpr(f"to_json(collect_list(point), {EXACT_TIMES})", "count(*)").first()
+        summary = [f"to_json(collect_list(point), {EXACT_TIMES})", "count(*)", "collect_set(hash(point.key))"]
+        points, count, hashes = cuts.selectExpr(*summary).first()
         parsed = f"from_json({literal(points)}, 'array<{sample.dtypes[0][1]}>', {EXACT_TIMES})"
-        return replace(ordering, cuts=f"sort_array({parsed})", cut_count=count)
+        return replace(ordering, cuts=f"sort_array({parsed})", cut_count=count, cut_keys=tuple(hashes))
 
     def before(self, rows: DataFrame, /, **running: Running) -> DataFrame:
         """Add aggregates over the earlier rows of each row's group; null where there are none."""
@@ -82,16 +84,18 @@ class Ordering:
         return Running("max", f"IF({where}, struct({', '.join(self.order)}, {value} AS value), NULL)")
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their slice numbers, if there are cuts. Several scans of these then share one shuffle."""
-        if not self.cut_count or "_slice" in rows.columns:
-            return rows
+        """``rows`` made ready for a chain of scans, which then computes them once and shares one shuffle."""
+        return stage(self._with_slice(rows)) if self.cut_count and "_slice" not in rows.columns else rows
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
         # A binary search counts the cuts that a row has passed. It lies in a cut group if a neighbouring cut does.
         steps = ", ".join(str(1 << bit) for bit in reversed(range(self.cut_count.bit_length())))
         advance = f"IF(get({self.cuts}, passed + step - 1) <= _point, passed + step, passed)"
         number = f"""CASE WHEN get({self.cuts}, passed - 1).key = _point.key THEN 2 * passed
                           WHEN get({self.cuts}, passed).key = _point.key THEN 2 * passed + 1 ELSE {UNSLICED} END"""
         search = f"aggregate(array({steps}), 0, (passed, step) -> {advance}, passed -> {number})"
-        return with_exprs(with_exprs(rows, _point=self._point), _slice=search).drop("_point")
+        may_be_cut = f"hash({self._point}.key) IN ({', '.join(map(str, self.cut_keys))})"
+        return with_exprs(rows, _slice=f"IF({may_be_cut}, {let('_point', self._point, search)}, {UNSLICED})")
 
     @property
     def _point(self) -> str:
@@ -106,7 +110,7 @@ class Ordering:
         if not self.cut_count:
             return with_exprs(rows, **over(aggregates, self.keys, self.order))
 
-        sliced = self.sliced(rows)
+        sliced = rows if "_slice" in rows.columns else self._with_slice(rows)
         totals = sliced.where(f"_slice != {UNSLICED}").groupBy(*self.keys, "_slice").agg(*exprs(**aggregates))
         outer = {f"_outer_{name}": f"{function}({name})" for name, (function, _) in running.items()}
         # At most two rows per cut, hence the broadcast. Staging keeps chained scans from doubling the plan.

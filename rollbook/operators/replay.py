@@ -1,9 +1,9 @@
 """Replay of writes whose order matters, and the states that rows pass through on the way.
 
-Two kinds of write meet here. *Records* are whole rows that must win under the table's conflict rule. *Edits*
-always apply, but only to the columns listed in their array ``sets``; their other columns hold what an insert
-would store. An edit can lower or clear a guard, so the best record no longer decides alone. Every step is still a
-running maximum, which ``Ordering`` spreads over many tasks when one key has most of the writes.
+*Records* are whole rows that must win under the table's conflict rule. *Edits* always apply, but only to the
+columns listed in their array ``sets``; their other columns hold what an insert would store. *Deletes* have only a
+key and an arrival. An edit or delete can lower or clear a guard, so the best record no longer decides alone. Every
+step is still a running maximum, which ``Ordering`` spreads over many tasks when one key has most of the writes.
 """
 
 from collections.abc import Sequence
@@ -13,21 +13,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs, struct_of, with_exprs
-from rollbook.operators.merge import ARRIVAL, ConflictRule, split_addressed, upsert
+from rollbook.operators.merge import ARRIVAL, ConflictRule, rewrite_addressed, split_addressed, upsert
 from rollbook.operators.ordering import Ordering, Running
 
-STORED, RECORD, EDIT = range(3)
-IS_STORED, IS_RECORD, IS_EDIT = (f"_kind = {kind}" for kind in (STORED, RECORD, EDIT))
+STORED, RECORD, EDIT, DELETE = range(4)
+IS_RECORD, IS_EDIT, IS_DELETE = (f"_kind = {kind}" for kind in (RECORD, EDIT, DELETE))
 
 
-def stack_writes(stored: DataFrame | None, records: DataFrame | None, edits: DataFrame | None) -> DataFrame:
+def stack_writes(
+    stored: DataFrame | None, records: DataFrame | None, edits: DataFrame | None, deletes: DataFrame | None = None
+) -> DataFrame:
     """The given writes as one DataFrame. A stored row has a null arrival, which sorts before all others."""
-    unlisted = {"sets": "CAST(NULL AS array<string>)"}
-    parts = [
-        with_exprs(rows, _kind=str(kind), **({} if kind == EDIT else unlisted))
-        for kind, rows in ((STORED, stored), (RECORD, records), (EDIT, edits))
-        if rows is not None
-    ]
+    kinds = {STORED: stored, RECORD: records, EDIT: edits, DELETE: None if deletes is None else as_edits(deletes, [])}
+    parts = [with_exprs(rows, _kind=str(kind)) for kind, rows in kinds.items() if rows is not None]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
@@ -46,31 +44,26 @@ class WriteLog:
     rows: DataFrame
     ordering: Ordering
     rule: ConflictRule
+    has_edits: bool
 
     @classmethod
     def judge(cls, writes: DataFrame, ordering: Ordering, rule: ConflictRule) -> "WriteLog":
         """Decide every write as if the writes of its key had been applied one after another."""
-        may_insert = f"(NOT {IS_RECORD} OR {rule.admits})"
-        rows = ordering.before(writes, _exists=Running("max", may_insert))
-        rows = with_exprs(
-            rows,
-            inserts=f"{may_insert} AND _exists IS NOT TRUE",
-            _tied=f"{IS_RECORD} AND _exists IS TRUE",
-            _won="false",
-        )
-        for column, guard in rule.guards.items():
-            rows = _compare_guard(rows, ordering, column, guard)
+        has_edits = "sets" in writes.columns
+        compare = _compare_between_edits if has_edits else _compare_with_best
+        rows = compare(ordering.sliced(writes), ordering, rule)
         wins = "_won OR _tied" if rule.ties_overwrite else "_won"
-        rows = with_exprs(rows, applies=f"inserts OR {IS_EDIT} OR {wins}").drop("_exists", "_tied", "_won")
-        log = cls(rows, ordering, rule)
+        log = cls(with_exprs(rows, applies=f"inserts OR NOT {IS_RECORD} OR {wins}"), ordering, rule, has_edits)
         return log.with_previous(*rule.locks.values()) if rule.locks else log
 
     def writes_to(self, column: str) -> str:
         """SQL for whether a write sets ``column``."""
-        by_record = "false" if column in self.rule.keeps else "applies"
+        sets = "false" if column in self.rule.keeps else "applies"
         if column in self.rule.locks:
-            by_record += f" AND NOT previous_{self.rule.locks[column]} <=> 1"
-        return f"(inserts OR coalesce(array_contains(sets, '{column}'), {by_record}))"
+            sets += f" AND NOT previous_{self.rule.locks[column]} <=> 1"
+        if self.has_edits:
+            sets = f"{IS_DELETE} OR IF({IS_EDIT}, array_contains(sets, '{column}'), {sets})"
+        return f"(inserts OR {sets})"
 
     def with_previous(self, *columns: str) -> "WriteLog":
         """Add ``previous_<column>``: what the row held just before each write."""
@@ -78,50 +71,80 @@ class WriteLog:
         rows = self.ordering.before(self.rows, **latest)
         return replace(self, rows=with_exprs(rows, **{name: f"{name}.value" for name in latest}))
 
+    def since_last_delete(self) -> "WriteLog":
+        """The log without each key's last delete and what came before it, of which nothing survives."""
+        marked = self.ordering.after(self.rows, _is_deleted_later=Running("max", IS_DELETE))
+        return replace(self, rows=marked.where(f"NOT {IS_DELETE} AND _is_deleted_later IS NOT TRUE"))
+
     def revisions(self, *columns: str) -> DataFrame:
         """The writes that apply, with ``columns`` as they stand after each and ``previous_<column>`` before."""
         applied = replace(self, rows=self.rows.where("applies")).with_previous(*columns).rows
         return with_exprs(applied, **{name: f"IF({self.writes_to(name)}, {name}, previous_{name})" for name in columns})
 
     def final_rows(self, columns: Sequence[str]) -> DataFrame:
-        """One row per key, in which each of ``columns`` comes from the last write that set it."""
-        key, arrival = self.ordering.keys, struct_of(self.ordering.order)
-        latest = {c: f"max_by({c}, IF({self.writes_to(c)}, {arrival}, NULL))" for c in columns if c not in key}
-        return self.rows.where("applies").groupBy(*key).agg(*exprs(**latest))
+        """One row per key of a log without deletes, with each column from the last write that set it."""
+        key = self.ordering.keys
+        # A plain number is much cheaper to compare, once per column, than the arrival itself.
+        numbered = self.ordering.before(self.rows.where("applies"), _earlier=Running("sum", "1"))
+        latest = {c: f"max_by({c}, IF({self.writes_to(c)}, nvl(_earlier, 0), NULL))" for c in columns if c not in key}
+        return numbered.groupBy(*key).agg(*exprs(**latest))
+
+
+def _compare_with_best(writes: DataFrame, ordering: Ordering, rule: ConflictRule) -> DataFrame:
+    """Add ``inserts``, ``_won`` and ``_tied``. Without edits, a row's guards are those of its best write so far."""
+    guards = list(rule.guards.values()) or ["0"]
+    may_insert, rank = f"(NOT {IS_RECORD} OR {rule.admits})", struct_of(guards)
+    opening = f"IF({may_insert}, struct({', '.join(ordering.order)}, {guards[0]} IS NULL AS is_frozen), NULL)"
+    contends = f"NOT _opening.is_frozen AND {guards[0]} IS NOT NULL"
+    return with_exprs(
+        ordering.before(writes, _opening=Running("min", opening), _best=Running("max", rank)),
+        inserts=f"{may_insert} AND _opening IS NULL",
+        _won=f"({contends} AND {rank} > _best) IS TRUE",
+        _tied=f"({contends} AND {rank} = _best) IS TRUE",
+    )
 
 
-def _compare_guard(rows: DataFrame, ordering: Ordering, column: str, guard: str) -> DataFrame:
-    """Settle one guard for the records that tied with their row on all more significant guards.
+def _compare_between_edits(writes: DataFrame, ordering: Ordering, rule: ConflictRule) -> DataFrame:
+    """Add ``inserts``, ``_won`` and ``_tied``, settling one guard after another for the records still tied.
 
     The row's guard is the greatest value since it was last set outright: by an insert, by an edit or by a record
-    that had already won. If it was set to null, it stays null until it is set outright again.
+    that won on a more significant guard. If it was set to null, it stays null until it is set outright again.
     """
-    outright = f"(inserts OR _won OR array_contains(sets, '{column}') IS TRUE)"
+    may_insert = f"IF({IS_RECORD}, {rule.admits}, NOT {IS_DELETE})"
     arrival = struct_of(ordering.order)
-    rows = ordering.before(rows, _since=Running("max", f"IF({outright}, {arrival}, NULL)"))
-    offer = f"struct(IF({outright}, {arrival}, _since), {outright} AND {guard} IS NULL, {guard} AS value)"
-    rows = ordering.before(rows, _held=Running("max", f"IF({outright} OR _tied, {offer}, NULL)"))
-    return with_exprs(
-        rows,
-        _won=f"_won OR (_tied AND {guard} > _held.value) IS TRUE",
-        _tied=f"(_tied AND {guard} = _held.value) IS TRUE",
-    ).drop("_since", "_held")
+    rows = with_exprs(
+        ordering.before(writes, _exists=ordering.latest(may_insert, f"{may_insert} OR {IS_DELETE}")),
+        inserts=f"{may_insert} AND _exists.value IS NOT TRUE",
+        _won="false",
+        _tied=f"{IS_RECORD} AND _exists.value IS TRUE",
+    )
+    for column, guard in rule.guards.items():
+        outright = f"(inserts OR _won OR array_contains(sets, '{column}') IS TRUE)"
+        rows = ordering.before(rows, _since=Running("max", f"IF({outright}, {arrival}, NULL)"))
+        offer = f"struct(IF({outright}, {arrival}, _since), {outright} AND {guard} IS NULL, {guard} AS value)"
+        rows = with_exprs(
+            ordering.before(rows, _held=Running("max", f"IF({outright} OR _tied, {offer}, NULL)")),
+            _won=f"_won OR (_tied AND {guard} > _held.value) IS TRUE",
+            _tied=f"(_tied AND {guard} = _held.value) IS TRUE",
+        )
+    return rows
 
 
 def judge_writes(
     stored: DataFrame,
-    records: DataFrame | None,
-    edits: DataFrame | None,
     key: Sequence[str],
     rule: ConflictRule,
+    records: DataFrame | None = None,
+    edits: DataFrame | None = None,
+    deletes: DataFrame | None = None,
     arrival: Sequence[str] = ARRIVAL,
 ) -> tuple[WriteLog, DataFrame]:
-    """The log of the rows that records or edits address, and the stored rows that they leave alone."""
-    sent = stack_writes(None, records, edits)
+    """The log of the rows that any write addresses, and the stored rows that none does."""
+    sent = stack_writes(None, records, edits, deletes)
     addressed, others = split_addressed(stored, sent, key)
     ordering = Ordering.of(sent, key, arrival)
-    rule = keeping_unsent(rule, stored, records)
-    return WriteLog.judge(stack_writes(addressed, records, edits), ordering, rule), others
+    writes = stack_writes(addressed, records, edits, deletes)
+    return WriteLog.judge(writes, ordering, keeping_unsent(rule, stored, records)), others
 
 
 def apply_edits(stored: DataFrame, edits: DataFrame, key: Sequence[str], arrival: Sequence[str] = ARRIVAL) -> DataFrame:
@@ -131,9 +154,13 @@ def apply_edits(stored: DataFrame, edits: DataFrame, key: Sequence[str], arrival
     latest = {f"_set_{c}": f"max_by(struct({c}), IF(array_contains(sets, '{c}'), {order}, NULL))" for c in values}
     padded = edits.unionByName(stored.limit(0), allowMissingColumns=True)
     reduced = padded.groupBy(*key).agg(*exprs(_first=f"min_by({struct_of(values)}, {order})", **latest))
-    joined = stored.selectExpr(*key, f"{struct_of(values)} AS _stored").join(reduced, list(key), "full")
     final = [c if c in key else f"IF(_set_{c} IS NULL, _base.{c}, _set_{c}.{c}) AS {c}" for c in stored.columns]
-    return with_exprs(joined, _base="coalesce(_stored, _first)").selectExpr(*final)
+
+    def edit(rows: DataFrame) -> DataFrame:
+        joined = rows.selectExpr(*key, f"{struct_of(values)} AS _stored").join(reduced, list(key), "full")
+        return with_exprs(joined, _base="coalesce(_stored, _first)").selectExpr(*final)
+
+    return rewrite_addressed(stored, edits, key, edit)
 
 
 def as_edits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -157,5 +184,5 @@ def replay(
         kept = {*key, *keeping_unsent(rule, stored, records).keeps}
         overwrites = as_edits(records, [name for name in stored.columns if name not in kept])
         return apply_edits(stored, overwrites.unionByName(edits, allowMissingColumns=True), key, arrival)
-    log, others = judge_writes(stored, records, edits, key, rule, arrival)
+    log, others = judge_writes(stored, key, rule, records, edits, arrival=arrival)
     return others.unionByName(log.final_rows(stored.columns))

@@ -32,7 +32,7 @@ def similar_pairs(items: DataFrame, threshold: float, crowded: int = CROWDED_BUC
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     share = Fraction(str(threshold))
-    named = with_exprs(items, text="unhex(md5(to_json(grams)))")
+    named = stage(with_exprs(items, text="unhex(md5(to_json(grams)))"))
     texts = stage(named.groupBy("text", "grams").agg(*exprs(copies="count(*)")))
     buckets = _split_crowded(_band_buckets(texts, threshold), texts, share, crowded)
     candidates = _bucket_mates(buckets)
@@ -96,7 +96,8 @@ def _item_pairs(matches: DataFrame, named: DataFrame) -> DataFrame:
     matches = stage(matches)
     tiled = with_exprs(matches, tile=f"explode(sequence(0L, {_tiles('copies_a')} - 1))")
     partners = tiled.join(named.selectExpr("text AS text_b", "id AS b"), "text_b").drop("copies_a")
-    sized = named.selectExpr("text AS text_a", "id AS a").join(matches.select("text_a", "copies_a").distinct(), "text_a")
+    copies = matches.select("text_a", "copies_a").distinct()
+    sized = named.selectExpr("text AS text_a", "id AS a").join(copies, "text_a")
     owners = with_exprs(sized, tile=f"pmod(xxhash64(a), {_tiles('copies_a')})")
     pairs = owners.join(partners, ["text_a", "tile"]).where("text_a != text_b OR a < b")
     return pairs.selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity")

@@ -1,44 +1,31 @@
 """Choices that depend on how much data there is."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Session settings, with their defaults.
 LIMITS = {
     # An input with fewer bytes than this per core is small: shuffling it costs less than leaving cores idle.
-    "spark.rollbook.smallInput.bytesPerCore": 16 << 20,
-    # The most that the keys of a batch may take up for them to be sent to every executor.
-    "spark.rollbook.broadcastKeys.maxBytes": 64 << 20,
+    "spark.rollbook.smallInput.bytesPerCore": 2 << 20,
+    # The most rows that a batch may have for its keys to go to every executor, as eight-byte hashes.
+    "spark.rollbook.broadcastKeys.maxRows": 4_000_000,
     # A group of up to this many rows is never split across tasks.
-    "spark.rollbook.slice.minRows": 50_000,
+    "spark.rollbook.slice.minRows": 250_000,
 }
-# What a broadcast hash table needs per key column besides the value itself, rounded up.
-BYTES_PER_FIELD = 32
 
 
-def limit(spark: SparkSession, setting: str) -> int:
+def limit(spark: SparkSession, name: str) -> int:
+    """The session's value for ``spark.rollbook.<name>``."""
+    setting = f"spark.rollbook.{name}"
     return int(spark.conf.get(setting, str(LIMITS[setting])))
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` are too small to keep every core busy. Runs no job."""
     spark = rows.sparkSession
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) < spark.sparkContext.defaultParallelism * limit(spark, "spark.rollbook.smallInput.bytesPerCore")
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size < spark.sparkContext.defaultParallelism * limit(spark, "smallInput.bytesPerCore")
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. A large one is not shuffled."""
-    if rows.isStreaming or not is_small(rows):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
-
-
-def broadcast_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The keys of ``rows`` marked for broadcast, or ``None`` if they measure too large for that."""
-    keys = rows.select(*key)
-    width = " + ".join(f"octet_length(CAST({name} AS string)) + {BYTES_PER_FIELD}" for name in key)
-    size = keys.selectExpr(f"coalesce(sum({width}), 0)").first()[0]
-    return F.broadcast(keys) if size <= limit(rows.sparkSession, "spark.rollbook.broadcastKeys.maxBytes") else None
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by) if is_small(rows) else rows

@@ -14,7 +14,7 @@ from rollbook.plans.pushes import PushRoute
 from rollbook.sources.catalog import ATTENDANCE
 
 NEWEST_WINS = ConflictRule(guards={"last_updated": "last_updated"}, ties_overwrite=False, keeps=("subject",))
-ATTENDANCE_PUSH = PushRoute(ATTENDANCE, NEWEST_WINS, names_all=True, notifies=True)
+ATTENDANCE_PUSH = PushRoute(ATTENDANCE, NEWEST_WINS, names_all=True, notifies=True, is_busy=True)
 
 # The order of pushes and sheets together. At the same instant, a push goes first.
 MIXED_ARRIVAL = ("arrived_at", "from_sheet", "origin_id", "position")
@@ -34,7 +34,7 @@ def marks_from_both_sources(records: DataFrame, sheet_marks: DataFrame) -> DataF
 
 def judge_marks(stored: DataFrame, records: DataFrame, arrival: Sequence[str] = ARRIVAL) -> WriteLog:
     """Every record judged against its key's row as it stood just before that record."""
-    return judge_writes(stored.select(*ATTENDANCE.columns), records, None, ATTENDANCE.key, NEWEST_WINS, arrival)[0]
+    return judge_writes(stored.select(*ATTENDANCE.columns), ATTENDANCE.key, NEWEST_WINS, records, arrival=arrival)[0]
 
 
 def mark_changes(stored: DataFrame, records: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFrame:

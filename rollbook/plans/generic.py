@@ -8,9 +8,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.json_values import Member, with_objects
+from rollbook.functions.json_values import Member, json_objects
 from rollbook.functions.sql import literal, with_exprs
-from rollbook.operators.sizing import spread
 from rollbook.plans.audit import judged
 from rollbook.plans.pushes import NOT_AN_ARRAY
 from rollbook.sources.catalog import COLLEGE_TABLES, NEVER_SYNCED, STUDENTS, Table
@@ -44,8 +43,8 @@ def read_generic_pushes(
 
     A column listed in ``added_by`` only exists for the requests that follow its manifest.
     """
-    pushes = with_objects(spread(requests.where(f"route = '{ROUTE}'"), "request_id"), "objects")
-    pushes = with_exprs(pushes, layout=f"{_layouts(tables, added_by or {})}[table_name]")
+    pushes = requests.where(f"route = '{ROUTE}'")
+    pushes = with_exprs(pushes, objects=json_objects("body"), layout=f"{_layouts(tables, added_by or {})}[table_name]")
     exists = "(layout.added_by[name] >= request_id) IS NOT TRUE"
     is_named = "array_contains(layout.always, name) OR exists(objects, record -> record.json[name] IS NOT NULL)"
     named = f"sort_array(filter(map_keys(layout.types), name -> {exists} AND ({is_named})))"

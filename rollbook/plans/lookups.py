@@ -43,7 +43,8 @@ def rosters(questions: DataFrame, students: DataFrame) -> DataFrame:
     """The active, unlocked students of a ``department``, ``semester`` and ``section``, which may be ``all``."""
     shown = ["sbrn", "name", "department", "semester", "section"]
     asked = with_roster_key(questions).select("request_id", *ROSTER_KEY)
-    wanted = roster_entries(students).select(*ROSTER_KEY, *shown).join(asked, ROSTER_KEY, "left_semi")
+    entries = roster_entries(students).select(*ROSTER_KEY, *shown)
+    wanted = entries.join(asked.select(*ROSTER_KEY).distinct(), ROSTER_KEY, "left_semi")
     numbered = with_position(wanted, "position", ROSTER_KEY, ["sbrn"])
     return numbered.join(asked, ROSTER_KEY).select("request_id", F.col("position").cast("int"), *shown)
 

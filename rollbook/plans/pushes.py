@@ -9,8 +9,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.json_values import Member, with_objects
-from rollbook.functions.sql import with_exprs
+from rollbook.functions.json_values import Member, json_objects
+from rollbook.functions.sql import let, with_exprs
 from rollbook.operators.merge import ConflictRule, upsert
 from rollbook.operators.sizing import spread
 from rollbook.plans.audit import judged
@@ -55,7 +55,8 @@ class PushRoute:
     """How one route reads and merges records.
 
     ``ignores`` names columns that take their default whatever is sent. With ``names_all``, a record must name
-    every column. Records that satisfy ``skips`` are dropped without counting against their push.
+    every column. Records that satisfy ``skips`` are dropped without counting against their push. A route that
+    ``is_busy`` carries so much of the log that even a small log is worth spreading over all cores for it.
     """
 
     table: Table
@@ -65,6 +66,7 @@ class PushRoute:
     names_all: bool = False
     skips: str = "false"
     notifies: bool = False
+    is_busy: bool = False
 
     @property
     def condition(self) -> str:
@@ -73,23 +75,27 @@ class PushRoute:
 
     def read(self, requests: DataFrame) -> DataFrame:
         """This route's pushes as judged requests, the accepted ones with their cleaned ``records``."""
-        pushes = self.with_records(spread(requests.where(self.condition), "request_id"), "body", "records", "reason")
-        status = """CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN size(_objects) = 0 THEN 'no_data'
+        pushes = requests.where(self.condition)
+        pushes = with_exprs(spread(pushes, "request_id") if self.is_busy else pushes, parsed=self.parse("body"))
+        status = """CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN submitted = 0 THEN 'no_data'
                          WHEN size(records) = 0 THEN 'no_valid_records' ELSE 'success' END"""
-        return judged(pushes, status, "size(records)", "IF(reason IS NULL, records, NULL) AS records")
+        payload = "IF(reason IS NULL, records, NULL) AS records"
+        return judged(pushes.selectExpr("*", "parsed.*"), status, "size(records)", payload)
 
-    def with_records(self, requests: DataFrame, body: str, records: str, reason: str) -> DataFrame:
-        """Add the cleaned records of ``body``, and the first fault found in it, under the given names."""
+    def parse(self, body: str) -> str:
+        """SQL for a struct of the number of records ``submitted``, the cleaned ``records`` and the first fault."""
         types = {name: data_type for name, data_type in self.table.columns.items() if name not in self.ignores}
         repairs = {name: self.repairs.get(name) or Repair(sent(name).typed(types[name])) for name in types}
         values = ", ".join(f"'{name}', {repair.value}" for name, repair in repairs.items())
-        cleaned = f"transform(_objects, (record, i) -> IF({self.skips}, NULL, named_struct('position', i, {values})))"
         checks = " ".join(check for name, repair in repairs.items() for check in self._checks(name, repair))
-        fault = f"concat('record ', cleaned.position, ': ', CASE {checks} END)"
-        first_fault = f"get(array_compact(zip_with(_objects, _cleaned, (record, cleaned) -> {fault})), 0)"
-        rows = with_exprs(with_objects(requests, "_objects", body), _cleaned=cleaned)
-        outcome = {records: "array_compact(_cleaned)", reason: f"IF(_objects IS NULL, '{NOT_AN_ARRAY}', {first_fault})"}
-        return with_exprs(rows, **outcome)
+        verdict = f"named_struct('row', cleaned, 'fault', concat('record ', i, ': ', CASE {checks} END))"
+        check = let("cleaned", f"named_struct('position', i, {values})", verdict)
+        checked = f"transform({json_objects(body, types)}, (record, i) -> IF({self.skips}, NULL, {check}))"
+        outcome = f"""named_struct(
+            'submitted', size(checked),
+            'records', array_compact(checked.row),
+            'reason', IF(checked IS NULL, '{NOT_AN_ARRAY}', get(array_compact(checked.fault), 0)))"""
+        return let("checked", checked, outcome)
 
     def _checks(self, name: str, repair: Repair) -> list[str]:
         member, is_null = sent(name), f"cleaned.{name} IS NULL"

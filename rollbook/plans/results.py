@@ -5,12 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.json_values import Member, with_object
-from rollbook.functions.sql import exprs, with_exprs
+from rollbook.functions.json_values import Member, json_object
+from rollbook.functions.sql import exprs, let, with_exprs
 from rollbook.functions.text import status_code
 from rollbook.operators.merge import ConflictRule
 from rollbook.operators.replay import as_edits
-from rollbook.operators.sizing import spread
 from rollbook.plans.audit import judged
 from rollbook.plans.pushes import PushRoute, default_if_absent, null_if_no_number
 from rollbook.sources.catalog import RESULT_SUBJECTS, RESULTS_SEMESTER, Table
@@ -49,18 +48,18 @@ def read_bundles(requests: DataFrame) -> DataFrame:
 
     Both tables' records are checked in the same row, so a fault in either rejects the bundle for both.
     """
-    bundles = with_object(spread(requests.where("route = 'push_bundle'"), "request_id"), "bundle")
+    bundles = with_exprs(requests.where("route = 'push_bundle'"), bundle=json_object("body"))
     for name, route in BUNDLE_PARTS.items():
         part = Member("bundle", f"'{name}'")
         array = f"CASE WHEN {part.is_absent} THEN '[]' WHEN NOT {part.is_string} THEN {part.text} END"
-        bundles = route.with_records(with_exprs(bundles, part=array), "part", name, f"{name}_fault")
-    faults = ", ".join(f"'{name}: ' || {name}_fault" for name in BUNDLE_PARTS)
+        bundles = with_exprs(bundles, **{name: let("part", array, route.parse("part"))})
+    faults = ", ".join(f"'{name}: ' || {name}.reason" for name in BUNDLE_PARTS)
     known = ", ".join(f"'{name}'" for name in BUNDLE_PARTS)
     return judged(
         with_exprs(bundles, reason=f"IF(bundle IS NULL, 'body is not a JSON object', coalesce({faults}))"),
         "IF(reason IS NULL, 'success', 'rejected')",
-        " + ".join(f"size({name})" for name in BUNDLE_PARTS),
-        *(f"IF(reason IS NULL, {name}, NULL) AS {name}" for name in BUNDLE_PARTS),
+        " + ".join(f"size({name}.records)" for name in BUNDLE_PARTS),
+        *(f"IF(reason IS NULL, {name}.records, NULL) AS {name}" for name in BUNDLE_PARTS),
         f"array_except(map_keys(bundle.json), array({known})) AS skipped",
     )
 

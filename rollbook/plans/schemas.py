@@ -25,7 +25,8 @@ def read_manifests(requests: DataFrame) -> DataFrame:
     """Manifests as judged requests, with what they ``declare``: a map from tables to maps of columns."""
     pushes = requests.where("route = 'push_schema'")
     parsed = with_exprs(pushes, declare=parse_document("body", "map<string,map<string,string>>"))
-    reason = "CASE WHEN declare IS NULL THEN 'body is not a JSON object' WHEN size(declare) = 0 THEN 'empty manifest' END"
+    reason = """CASE WHEN declare IS NULL THEN 'body is not a JSON object'
+                     WHEN size(declare) = 0 THEN 'empty manifest' END"""
     return judged(with_exprs(parsed, reason=reason), "IF(reason IS NULL, 'success', 'rejected')", "0", "declare")
 
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import parse_day
 from rollbook.functions.sql import with_exprs
+from rollbook.operators.merge import split_addressed, without
 from rollbook.operators.ordering import Running, as_of
-from rollbook.plans.audit import EVENTS, QUARANTINED_SHEETS
+from rollbook.plans.audit import EVENTS, QUARANTINED_SHEETS, SHEET_RECEIPTS
 from rollbook.plans.calendar import CLASS_KEY, DAY_REASON, Calendar
-from rollbook.sources.catalog import ATTENDANCE, SHEETS
+from rollbook.sources.catalog import ATTENDANCE, SHEETS, TIMETABLE
+from rollbook.sources.database import Database
 from rollbook.sources.scratch import stage
 
 SHEET_STATUS = """CASE WHEN class_date IS NULL THEN 'invalid_date' WHEN reason != 'working' THEN 'holiday'
@@ -39,9 +41,10 @@ def with_lesson_checks(rows: DataFrame, slots: DataFrame, calendar: Calendar) ->
     return with_exprs(checked, is_scheduled="is_scheduled IS TRUE")
 
 
-def judge_sheets(sheets: DataFrame, slots: DataFrame, calendar: Calendar) -> DataFrame:
+def judge_sheets(sheets: DataFrame, database: Database) -> DataFrame:
     """Add each sheet's ``class_date`` and ``status``: ``invalid_date``, ``holiday``, ``no_period`` or ``saved``."""
-    checked = with_lesson_checks(sheets.withColumn("class_date", parse_day("date")), slots, calendar)
+    dated = sheets.withColumn("class_date", parse_day("date"))
+    checked = with_lesson_checks(dated, database.read(TIMETABLE.name), Calendar.of(database))
     return checked.selectExpr(*sheets.columns, "class_date", f"{SHEET_STATUS} AS status")
 
 
@@ -58,7 +61,7 @@ def judge_sheets_on_arrival(
     placed = stage(as_of(dated, requests, [], "submitted_at", "received_at", last_request))
 
     # The least spelling of the class counts, in its latest state.
-    state = "struct(department, semester, request_id IS NULL, ~request_id, start_date, end_date)"
+    state = "struct(department, semester, request_id IS NULL, ~request_id, ~position, start_date, end_date)"
     classes, bounds = with_exprs(placed, **CLASS_KEY), with_exprs(bound_states, **CLASS_KEY)
     bounded = stage(as_of(classes, bounds, list(CLASS_KEY), "seen", "request_id", {"bounds": Running("min", state)}))
 
@@ -72,7 +75,7 @@ def judge_sheets_on_arrival(
         start_date="bounds.start_date",
         end_date="bounds.end_date",
         is_holiday="holiday <= struct(seen AS request_id)",
-        is_scheduled="open_ended OR offered_until > seen",
+        is_scheduled="open_ended OR offered_until > seen OR (seen IS NULL AND offered_until IS NOT NULL)",
     )
     return with_exprs(checked, reason=DAY_REASON).selectExpr(*sheets.columns, "class_date", f"{SHEET_STATUS} AS status")
 
@@ -99,6 +102,19 @@ def once_each(sheets: DataFrame) -> DataFrame:
     return sheets.distinct()
 
 
+def unseen_sheets(database: Database, sheets: DataFrame) -> DataFrame:
+    """Each sheet that a resumable job has no receipt for yet, once. Sheets arrive in any order, so no cursor works."""
+    if not database.progress:
+        return once_each(sheets)
+    seen, _ = split_addressed(database.read(SHEET_RECEIPTS), sheets, ["sheet_id"])
+    return without(once_each(sheets), seen, ["sheet_id"])
+
+
+def sheet_receipts(judged_sheets: DataFrame) -> DataFrame:
+    """What the app is told about each sheet."""
+    return judged_sheets.select("sheet_id", "submitted_at", "status")
+
+
 def sheet_updates(judged_sheets: DataFrame) -> DataFrame:
     """A notification per saved sheet."""
     return judged_sheets.where("status = 'saved'").selectExpr(
@@ -111,6 +127,10 @@ def sheet_updates(judged_sheets: DataFrame) -> DataFrame:
 
 
 def sheet_audit_trail(judged_sheets: DataFrame) -> dict[str, DataFrame]:
-    """The refused sheets with their status, and the notifications for the saved ones, by dataset name."""
-    refused = judged_sheets.where("status != 'saved'").select(*SHEETS.columns, "status")
-    return {QUARANTINED_SHEETS: once_each(refused), EVENTS: once_each(sheet_updates(judged_sheets))}
+    """The logs to publish for judged sheets, by dataset name. Refused sheets are kept whole, with their status."""
+    logs = {
+        SHEET_RECEIPTS: sheet_receipts(judged_sheets),
+        QUARANTINED_SHEETS: judged_sheets.where("status != 'saved'").select(*SHEETS.columns, "status"),
+        EVENTS: sheet_updates(judged_sheets),
+    }
+    return {name: rows.hint("rebalance") for name, rows in logs.items()}

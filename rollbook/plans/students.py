@@ -3,12 +3,11 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.functions.sql import exprs, with_exprs
-from rollbook.operators.merge import ConflictRule, without
-from rollbook.operators.ordering import Ordering, Running
-from rollbook.operators.replay import IS_EDIT, WriteLog, judge_writes
+from rollbook.operators.merge import ARRIVAL, ConflictRule
+from rollbook.operators.ordering import Running
+from rollbook.operators.replay import IS_EDIT, IS_RECORD, WriteLog, judge_writes
 from rollbook.plans.audit import together
 from rollbook.plans.generic import read_generic_pushes
 from rollbook.plans.pushes import PushRoute, Repair, arrival_if_blank, default_if_absent, sent
@@ -56,29 +55,36 @@ STUDENT_PUSH = PushRoute(
     ignores=("sync_pending", "status_locked"),
     skips=f"coalesce({sent('sbrn').text}, '') = ''",
     notifies=True,
+    is_busy=True,
 )
+# All that it takes to follow the version alone.
+HIGHEST_VERSION = ConflictRule(guards={"version": "version"}, admits=STUDENT_PUSH.rule.admits)
 
 WRITES_STUDENTS = "route = 'delete_student' OR (route IN ('push', 'push_generic') AND table_name = 'students')"
 ROSTER_KEY = ["roster_department", "roster_semester", "roster_section"]
 
 
-def with_stale_counts(pushes: DataFrame, stored: DataFrame) -> DataFrame:
-    """Student pushes judged against ``stored``: ``rows_stale`` is added, and the status may become ``up_to_date``.
+def stale_records(
+    pushes: DataFrame, stored: DataFrame, edits: DataFrame | None = None, deletes: DataFrame | None = None
+) -> DataFrame:
+    """The ``request_id`` and ``position`` of the records whose version is below their student's before the push.
 
-    A record is stale if its version is below the one that its student had before the whole push. Sorting each push
-    by version keeps a record from being measured against a higher one of its own push.
+    No row and a null version count as 0. Taking each push in order of version keeps a record from being measured
+    against a higher one of its own push, and leaves the student with the same version.
     """
-    records = STUDENT_PUSH.records(pushes).select("sbrn", "request_id", "version", "position")
-    ordering = Ordering.of(records, ["sbrn"], ["request_id", "version", "position"])
-    versions = ordering.before(
-        records.unionByName(stored.select("sbrn", "version"), allowMissingColumns=True),
-        stored=Running("max", "IF(request_id IS NULL, struct(version), NULL)"),
-        highest=Running("max", "version"),
-    )
-    held = "CASE WHEN stored IS NULL THEN greatest(highest, 0) WHEN stored.version IS NULL THEN 0 ELSE highest END"
-    stale = versions.where(f"request_id IS NOT NULL AND version < {held}").groupBy("request_id").count()
+    versions = ["sbrn", "version"]
+    records = STUDENT_PUSH.records(pushes).selectExpr(*ARRIVAL, *versions, "version AS turn")
+    edits = None if edits is None else edits.select(*ARRIVAL, *versions, "sets")
+    arrival = ("request_id", "turn", "position")
+    log, _ = judge_writes(stored.select(*versions), STUDENTS.key, HIGHEST_VERSION, records, edits, deletes, arrival)
+    is_stale = f"{IS_RECORD} AND version < coalesce(previous_version, 0)"
+    return log.with_previous("version").rows.where(is_stale).select(*ARRIVAL)
+
+
+def with_stale_counts(pushes: DataFrame, stale: DataFrame) -> DataFrame:
+    """Student pushes with their stale records counted as ``rows_stale``. If all are, the push is ``up_to_date``."""
     return with_exprs(
-        pushes.drop("records").join(stale, "request_id", "left"),
+        pushes.drop("records").join(stale.groupBy("request_id").count(), "request_id", "left"),
         status="IF(count = rows_processed, 'up_to_date', status)",
         rows_processed="rows_processed - coalesce(count, 0)",
         rows_stale="coalesce(count, 0)",
@@ -124,20 +130,10 @@ def resolve_statuses(log: WriteLog) -> WriteLog:
 def replay_student_writes(
     stored: DataFrame, records: DataFrame | None, edits: DataFrame, deletes: DataFrame | None = None
 ) -> DataFrame:
-    """``stored`` after versioned records, generic edits and hard deletes, in their order of arrival.
-
-    Nothing survives a delete, so only what follows a student's last one has to be replayed.
-    """
+    """``stored`` after versioned records, generic edits and hard deletes, in their order of arrival."""
+    log, others = judge_writes(stored, STUDENTS.key, STUDENT_PUSH.rule, records, edits, deletes)
     if deletes is not None:
-        last = deletes.groupBy("sbrn").agg(F.max("request_id").alias("_deleted_by"))
-
-        def surviving(writes: DataFrame) -> DataFrame:
-            joined = writes.join(last, "sbrn", "left")
-            return joined.where("_deleted_by IS NULL OR request_id > _deleted_by").drop("_deleted_by")
-
-        stored, edits = without(stored, last, STUDENTS.key), surviving(edits)
-        records = None if records is None else surviving(records)
-    log, others = judge_writes(stored, records, edits, STUDENTS.key, STUDENT_PUSH.rule)
+        log = log.since_last_delete()
     return others.unionByName(resolve_statuses(log).final_rows(stored.columns))
 
 

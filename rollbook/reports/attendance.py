@@ -51,8 +51,9 @@ def attendance_percentages(spark: SparkSession, source: str, required: float = R
     """Each student's attendance per subject, with a shortage flag and the standing among all who take it."""
     attendance = open_database(spark, source).read(ATTENDANCE.name)
     counts = stage(attendance.groupBy("sbrn", *folded("semester", "subject_id")).agg(*mark_counts()))
-    shares = with_exprs(counts, percentage="100D * present / marks").withColumn("is_short", F.col("percentage") < required)
-    return with_rank(shares, "standing", ["semester", "subject_id"], "percentage", highest_first=True)
+    shares = with_exprs(counts, percentage="100D * present / marks")
+    flagged = shares.withColumn("is_short", F.col("percentage") < required)
+    return with_rank(flagged, "standing", ["semester", "subject_id"], "percentage", highest_first=True)
 
 
 def turnout_rollup(spark: SparkSession, source: str) -> DataFrame:
@@ -77,7 +78,10 @@ def absence_streaks(spark: SparkSession, source: str, min_days: int = ALARMING_S
     from_the_end = Window.partitionBy("sbrn").orderBy(F.desc("class_date")).rowsBetween(Window.unboundedPreceding, 0)
     missed = days.withColumn("later_presences", F.sum("present").over(from_the_end)).where("present = 0")
     streaks = missed.groupBy("sbrn", "later_presences").agg(
-        *exprs(first_date="min(class_date)", last_date="max(class_date)", missed_days="count(*)", missed_marks="sum(marks)")
+        F.min("class_date").alias("first_date"),
+        F.max("class_date").alias("last_date"),
+        F.count("*").alias("missed_days"),
+        F.sum("marks").alias("missed_marks"),
     )
     alarming = streaks.where(F.col("missed_days") >= min_days)
     return with_exprs(alarming, ongoing="later_presences = 0").drop("later_presences")

@@ -36,7 +36,8 @@ def feed_cursor(spark: SparkSession, source: str) -> DataFrame:
     )
     tables = F.when(pulls_all, F.lit(list(COLLEGE_TABLES))).otherwise(F.array("table_name"))
     asked = pulls.select("request_id", status.alias("status"), F.explode(tables).alias("table_name"), "at")
-    asked = asked.select("request_id", "status", F.struct("table_name", F.when(is_timed, F.col("at")).alias("at")).alias("cursor"))
+    cursor = F.struct("table_name", F.when(is_timed, F.col("at")).alias("at"))
+    asked = asked.select("request_id", "status", cursor.alias("cursor"))
 
     answered = asked.join(_rows_after(database, asked.select("cursor.*").distinct()), "cursor", "left")
     return answered.groupBy("request_id", "status").agg(

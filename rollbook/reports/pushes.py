@@ -1,21 +1,23 @@
 """Reports on what clients push and on what becomes of it."""
 
 import json
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import seconds_between
-from rollbook.functions.json_values import with_objects
+from rollbook.functions.json_values import json_objects
 from rollbook.functions.sql import exprs, literal
+from rollbook.operators.merge import ARRIVAL, without
 from rollbook.operators.sizing import spread
 from rollbook.plans.attendance import ATTENDANCE_PUSH, judge_marks
 from rollbook.plans.audit import REQUEST_COLUMNS, together
 from rollbook.plans.faculty import FACULTY_PUSH
 from rollbook.plans.generic import read_generic_pushes
-from rollbook.plans.pushes import sent
+from rollbook.plans.pushes import PushRoute, sent
 from rollbook.plans.results import NUMERIC_FIELDS, RESULT_PUSHES
-from rollbook.plans.students import STUDENT_PUSH, with_stale_counts
+from rollbook.plans.students import STUDENT_PUSH, stale_records, with_stale_counts
 from rollbook.plans.timetable import TIMETABLE_PUSH
 from rollbook.sources.catalog import ATTENDANCE, COLLEGE_TABLES, STUDENTS
 from rollbook.sources.database import open_database
@@ -26,17 +28,23 @@ LAG_QUANTILES = {"lag_p50": 0.5, "lag_p90": 0.9, "lag_p99": 0.99}
 QUANTILE_ACCURACY = 2000
 
 
-def _raw_records(pushes: DataFrame) -> DataFrame:
+def _raw_records(pushes: DataFrame, fields: Collection[str] | None = None) -> DataFrame:
     """Every ``record`` of the bodies that are arrays of objects, whether or not a merge would accept them."""
-    parsed = with_objects(spread(pushes, "request_id"), "objects")
-    records = parsed.selectExpr(*REQUEST_COLUMNS, "posexplode_outer(objects) AS (position, record)")
-    return records.where("position IS NOT NULL")
+    return pushes.selectExpr(*REQUEST_COLUMNS, f"posexplode({json_objects('body', fields)}) AS (position, record)")
+
+
+def _cleaned(route: PushRoute, pushes: DataFrame) -> DataFrame:
+    return route.records(pushes).drop("received_at", "client_id", *route.ignores)
 
 
 def normalize_students(spark: SparkSession, source: str) -> DataFrame:
     """Pushed student records as the merge sees them: keyless ones dropped, versions repaired, defaults applied."""
-    records = STUDENT_PUSH.records(STUDENT_PUSH.read(open_database(spark, source).requests()))
-    return records.drop("received_at", "client_id", *STUDENT_PUSH.ignores)
+    return _cleaned(STUDENT_PUSH, STUDENT_PUSH.read(open_database(spark, source).requests()))
+
+
+def normalize_timetable(spark: SparkSession, source: str) -> DataFrame:
+    """Pushed slots as the merge sees them: stamped on arrival if they carry no time, and version 1 by default."""
+    return _cleaned(TIMETABLE_PUSH, TIMETABLE_PUSH.read(open_database(spark, source).requests()))
 
 
 def clean_results(spark: SparkSession, source: str) -> DataFrame:
@@ -47,7 +55,8 @@ def clean_results(spark: SparkSession, source: str) -> DataFrame:
         return f"struct('{name}' AS field_name, {sent(name).text} AS text, {sent(name).typed('double')} AS value)"
 
     fields = " ".join(f"WHEN '{t}' THEN array({', '.join(map(parsed, names))})" for t, names in NUMERIC_FIELDS.items())
-    values = _raw_records(pushes).selectExpr("request_id", "position", f"inline(CASE table_name {fields} END)")
+    records = _raw_records(pushes, [name for names in NUMERIC_FIELDS.values() for name in names])
+    values = records.selectExpr("request_id", "position", f"inline(CASE table_name {fields} END)")
     state = "CASE WHEN text IS NULL THEN 'missing' WHEN value IS NULL THEN 'unparseable' ELSE 'ok' END"
     return values.selectExpr("request_id", "position", "field_name", f"{state} AS state", "value")
 
@@ -74,8 +83,16 @@ def batch_summary(spark: SparkSession, source: str) -> DataFrame:
 def student_batch_summary(spark: SparkSession, source: str) -> DataFrame:
     """The outcome of every student push, and how many of its records were older than what the server held."""
     database = open_database(spark, source)
-    pushes = with_stale_counts(stage(STUDENT_PUSH.read(database.requests())), database.read(STUDENTS.name))
-    return pushes.select("request_id", "status", "rows_processed", "rows_stale")
+    pushes = stage(STUDENT_PUSH.read(database.requests()))
+    counted = with_stale_counts(pushes, stale_records(pushes, database.read(STUDENTS.name)))
+    return counted.select("request_id", "status", "rows_processed", "rows_stale")
+
+
+def drop_stale_students(spark: SparkSession, source: str) -> DataFrame:
+    """The cleaned student records that reach the merge, because their version is not below the server's."""
+    database = open_database(spark, source)
+    pushes = stage(STUDENT_PUSH.read(database.requests()))
+    return without(_cleaned(STUDENT_PUSH, pushes), stale_records(pushes, database.read(STUDENTS.name)), ARRIVAL)
 
 
 def attendance_push_effects(spark: SparkSession, source: str) -> DataFrame:
@@ -96,7 +113,7 @@ def attendance_push_effects(spark: SparkSession, source: str) -> DataFrame:
 def schema_drift(spark: SparkSession, source: str) -> DataFrame:
     """Profile the fields that clients push, to find those that the server drops and those often absent or null."""
     pushes = open_database(spark, source).requests("push", "push_generic")
-    records = _raw_records(pushes.where(F.col("table_name").isin(*COLLEGE_TABLES)))
+    records = _raw_records(spread(pushes.where(F.col("table_name").isin(*COLLEGE_TABLES)), "request_id"))
     # Every record gets one extra entry without a name, which counts the table's records in the same pass.
     entries = "inline(array_append(map_entries(record.text), NULL)) AS (field_name, value)"
     members = records.selectExpr("table_name", "client_id", "received_at", entries)
@@ -104,7 +121,10 @@ def schema_drift(spark: SparkSession, source: str) -> DataFrame:
         *exprs(present="count(*)", null_count="count_if(value IS NULL)", first_seen="min(received_at)")
     )
     totals = exprs(
-        present="sum(present)", null_count="sum(null_count)", client_count="count(client_id)", first_seen="min(first_seen)"
+        present="sum(present)",
+        null_count="sum(null_count)",
+        client_count="count(client_id)",
+        first_seen="min(first_seen)",
     )
     fields = stage(per_client.groupBy("table_name", "field_name").agg(*totals))
     record_counts = fields.where("field_name IS NULL").selectExpr("table_name", "present AS records")
@@ -125,7 +145,8 @@ def schema_drift(spark: SparkSession, source: str) -> DataFrame:
 def approx_sync_lag(spark: SparkSession, source: str) -> DataFrame:
     """Estimate, per table and day, how many seconds edits wait on desktops; ``ahead`` counts clocks running fast."""
     pushes = open_database(spark, source).requests("push", "push_generic").where("table_name IS NOT NULL")
-    stamped = _raw_records(pushes).select("table_name", "received_at", *exprs(at=sent("last_updated").typed("timestamp_ntz")))
+    records = _raw_records(spread(pushes, "request_id"), ["last_updated"])
+    stamped = records.select("table_name", "received_at", *exprs(at=sent("last_updated").typed("timestamp_ntz")))
     lags = stamped.withColumn("lag", seconds_between("at", "received_at"))
     days = lags.groupBy("table_name", F.to_date("received_at").alias("received_on")).agg(
         *exprs(records="count(lag)", ahead="count_if(lag < 0)"),

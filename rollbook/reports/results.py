@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.sql import exprs, with_exprs
+from rollbook.functions.sql import exprs
 from rollbook.functions.text import folded
 from rollbook.operators.colouring import greedy_colours, neighbourhoods
 from rollbook.operators.merge import first_per_key
@@ -29,7 +29,9 @@ def result_backlogs(spark: SparkSession, source: str) -> DataFrame:
     database = open_database(spark, source)
     departments = database.read(STUDENTS.name).select("sbrn", "department")
     backlogs = uncleared_papers(database.read(RESULT_SUBJECTS.name)).join(departments, "sbrn", "left")
-    return backlogs.select("sbrn", "semester", "subject_id", "department", "status", "last_attempt", "attempts", "best_marks")
+    return backlogs.select(
+        "sbrn", "semester", "subject_id", "department", "status", "last_attempt", "attempts", "best_marks"
+    )
 
 
 def result_totals_check(spark: SparkSession, source: str) -> DataFrame:
@@ -37,7 +39,8 @@ def result_totals_check(spark: SparkSession, source: str) -> DataFrame:
     database, key = open_database(spark, source), list(RESULTS_SEMESTER.key)
     papers = database.read(RESULT_SUBJECTS.name).groupBy(*key)
     summed = papers.agg(*exprs(papers="count(*)", summed_marks=f"sum({_finite('marks_obtained')})"))
-    totals = database.read(RESULTS_SEMESTER.name).select(*key, *exprs(total_marks=_finite("total_marks"), has_total="true"))
+    stated = exprs(total_marks=_finite("total_marks"), has_total="true")
+    totals = database.read(RESULTS_SEMESTER.name).select(*key, *stated)
     verdict = f"""CASE WHEN has_total IS NULL THEN 'no_total_row' WHEN papers IS NULL THEN 'no_subject_rows'
                        WHEN summed_marks IS NULL OR total_marks IS NULL THEN 'unknown'
                        WHEN abs(summed_marks - total_marks) < {TOTAL_TOLERANCE}D THEN 'match' ELSE 'mismatch' END"""
@@ -69,7 +72,9 @@ def semester_merit_ranks(spark: SparkSession, source: str) -> DataFrame:
     ranked = with_rank(entries, "overall_rank", ["semester"], "percentage", highest_first=True)
     ranked = with_rank(ranked, "department_rank", ["semester", "department"], "percentage", highest_first=True)
     counted = ranked.join(entries.groupBy("semester").agg(F.count("*").alias("candidates")), "semester")
-    return counted.select("sbrn", "semester", "department", "percentage", "overall_rank", "department_rank", "candidates")
+    return counted.select(
+        "sbrn", "semester", "department", "percentage", "overall_rank", "department_rank", "candidates"
+    )
 
 
 def resit_exam_sittings(spark: SparkSession, source: str) -> DataFrame:

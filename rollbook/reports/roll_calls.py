@@ -14,8 +14,7 @@ def validate_sheets(spark: SparkSession, source: str) -> DataFrame:
     """Label every sheet as saved, or as refused for an invalid date, a closed day or a missing period."""
     database = open_database(spark, source)
     headers = once_each(database.read(SHEETS.name).drop("attendance", "submitted_at"))
-    judged = judge_sheets(headers, database.read(TIMETABLE.name), Calendar.of(database))
-    return judged.select("sheet_id", "class_date", "status")
+    return judge_sheets(headers, database).select("sheet_id", "class_date", "status")
 
 
 def off_schedule_marks(spark: SparkSession, source: str) -> DataFrame:
@@ -36,7 +35,8 @@ def sheet_roster_check(spark: SparkSession, source: str) -> DataFrame:
     """
     database = open_database(spark, source)
     lists = with_roster_key(database.read(SHEETS.name))
-    sheets = once_each(lists.select("sheet_id", *ROSTER_KEY, *exprs(entries="sort_array(array_compact(attendance.sbrn))")))
+    entries = "sort_array(array_compact(attendance.sbrn)) AS entries"
+    sheets = once_each(lists.selectExpr("sheet_id", *ROSTER_KEY, entries))
     asked = lists.select(*ROSTER_KEY).distinct()
     enrolled = roster_entries(database.read(STUDENTS.name)).join(asked, ROSTER_KEY, "left_semi")
     rosters = enrolled.groupBy(*ROSTER_KEY).agg(*exprs(roster="sort_array(collect_list(sbrn))"))

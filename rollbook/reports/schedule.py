@@ -67,10 +67,13 @@ def unmarked_lessons(
 
     marks = database.read(ATTENDANCE.name).select(*ATTENDANCE.key)
     placed = marks.join(database.read(STUDENTS.name).select("sbrn", *folded("department")), "sbrn")
-    marked = placed.select("department", *folded(*course[1:]), "class_date").distinct().alias("marked")
-    same = [F.expr(f"marked.{name} = lesson.{name}") for name in ("department", "semester", "subject_id", "class_date")]
-    unmarked = lessons.alias("lesson").join(marked, [*same, F.expr("marked.section IN (lesson.section, 'all')")], "anti")
-    return unmarked.select(*course, "class_date", "first_period", "faculty_ids")
+    marked = placed.select("department", *folded(*course[1:]), "class_date").distinct()
+    whole_class = ["department", "semester", "subject_id", "class_date"]
+    return (
+        lessons.join(marked.where("section = 'all'"), whole_class, "left_anti")
+        .join(marked.where("section != 'all'"), [*whole_class, "section"], "left_anti")
+        .select(*course, "class_date", "first_period", "faculty_ids")
+    )
 
 
 def timetable_clashes(spark: SparkSession, source: str, in_force_on: str = academic_year.CURRENT_WEEK) -> DataFrame:
@@ -88,8 +91,8 @@ def timetable_clashes(spark: SparkSession, source: str, in_force_on: str = acade
     ).where("resource != ''")
 
     diary = ["kind", "resource", "day"]
-    starts = bookings.select(*diary, *exprs(period_no="int(first)")).distinct()
-    occupied = join_covering(starts, bookings, diary, "period_no", "first", "last")
+    starts = bookings.select(*diary, *exprs(point="int(first)")).distinct()
+    occupied = join_covering(starts, bookings, diary).withColumnRenamed("point", "period_no")
     period = [*diary, "period_no"]
     clashes = occupied.groupBy(*period).agg(F.count_distinct("lesson").alias("lessons")).where("lessons > 1")
     listed = occupied.join(clashes, period).groupBy(*period, "lessons")

@@ -1,7 +1,8 @@
 -- Whether each requested lesson has marks.
 WITH asked AS (
     SELECT request_id, params.semester AS semester, params.section AS section, params.subject AS subject,
-        CASE WHEN regexp_full_match(params.date, '\d{4}-\d\d?-\d\d?') THEN try_cast(params.date AS DATE) END AS class_date
+        CASE WHEN regexp_full_match(params.date, '\d{4}-\d\d?-\d\d?')
+            THEN try_cast(params.date AS DATE) END AS class_date
     FROM api_requests
     WHERE route = 'attendance_exists'
 )

@@ -5,4 +5,5 @@ SELECT sbrn, r.semester, lower(trim(s.department)) AS department, percentage,
     count(*) OVER (PARTITION BY r.semester) AS candidates
 FROM results_semester r
 JOIN students s USING (sbrn)
-WHERE attempt = 1 AND percentage BETWEEN 0 AND 100 AND s.department IS NOT NULL AND s.is_deleted IS DISTINCT FROM 1
+WHERE attempt = 1 AND percentage BETWEEN 0 AND 100 AND NOT isnan(percentage)
+    AND s.department IS NOT NULL AND s.is_deleted IS DISTINCT FROM 1

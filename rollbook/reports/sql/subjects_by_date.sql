@@ -6,7 +6,8 @@ WITH bounds AS (
         PARTITION BY lower(d.department), lower(d.semester) ORDER BY d.department, d.semester) = 1
 ), asked AS (
     SELECT request_id, params.department AS department, params.semester AS semester,
-        CASE WHEN regexp_full_match(params.date, '\d{4}-\d\d?-\d\d?') THEN try_cast(params.date AS DATE) END AS class_date
+        CASE WHEN regexp_full_match(params.date, '\d{4}-\d\d?-\d\d?')
+            THEN try_cast(params.date AS DATE) END AS class_date
     FROM api_requests
     WHERE route = 'subjects_by_date'
 ), days AS (

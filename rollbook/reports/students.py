@@ -33,8 +33,9 @@ def resolve_status(spark: SparkSession, source: str) -> DataFrame:
     pushes = stage(read_generic_pushes(database.requests().where(f"table_name = '{STUDENTS.name}'")))
     edits = generic_edits(pushes, STUDENTS).select("request_id", "position", "sets", "sbrn", "academic_status")
     stored = database.read(STUDENTS.name).select("sbrn", "academic_status")
-    log, _ = judge_writes(stored, None, edits, STUDENTS.key, STUDENT_PUSH.rule)
-    trail = resolve_statuses(log).rows.where("request_id IS NOT NULL").withColumnRenamed("academic_status", "new_status")
+    log, _ = judge_writes(stored, STUDENTS.key, STUDENT_PUSH.rule, edits=edits)
+    resolved = resolve_statuses(log).rows.where("request_id IS NOT NULL")
+    trail = resolved.withColumnRenamed("academic_status", "new_status")
     return trail.select("request_id", "position", "sbrn", "previous_status", "sent_status", "new_status")
 
 
@@ -83,7 +84,8 @@ def student_version_conflicts(spark: SparkSession, source: str) -> DataFrame:
 def orphan_records(spark: SparkSession, source: str) -> DataFrame:
     """Attendance and results left behind by deleted or never-synced students, since deletes do not cascade."""
     database = open_database(spark, source)
-    marks = database.read(ATTENDANCE.name).groupBy("sbrn").agg(*exprs(marks="count(*)", last_class_date="max(class_date)"))
+    attendance = database.read(ATTENDANCE.name)
+    marks = attendance.groupBy("sbrn").agg(*exprs(marks="count(*)", last_class_date="max(class_date)"))
     papers = database.read(RESULT_SUBJECTS.name).groupBy("sbrn").agg(F.count("*").alias("subject_results"))
     totals = database.read(RESULTS_SEMESTER.name).groupBy("sbrn").agg(F.count("*").alias("semester_results"))
     students = database.read(STUDENTS.name).selectExpr("sbrn", "IF(is_deleted = 1, 'soft_deleted', 'present') AS state")

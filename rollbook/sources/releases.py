@@ -9,6 +9,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -96,18 +97,21 @@ class Release:
 
     def __init__(self, database: Database, output: str | None):
         self.database = database
+        self._lock = Lock()
         parent = Folder(database.spark, output or scratch_location(database.spark, "output"))
         number = 1 + max((int(name.split("-")[1]) for name in parent.names(RELEASE_PREFIX)), default=0)
         self._folder = Folder(database.spark, f"{parent.uri}/{RELEASE_PREFIX}{number:08d}-{uuid4().hex[:8]}")
 
     def write(self, writes: Mapping[str, Write]) -> "Release":
-        """Write datasets side by side. ``self.database`` shows them; nobody else sees them yet."""
+        """Write datasets side by side, from any thread. ``self.database`` shows them; nobody else sees them yet."""
         actions = {}
         for name, write in writes.items():
             writer = Replace(write) if isinstance(write, DataFrame) else write
             location = f"{self._folder.uri}/{_folder_name(name)}"
             actions[name] = partial(writer.write, location, self.database.datasets.get(name))
-        self.database = self.database.with_datasets(concurrently(self.database.spark, actions))
+        written = concurrently(self.database.spark, actions)
+        with self._lock:
+            self.database = self.database.with_datasets(written)
         return self
 
     def commit(self, **progress: Any) -> Database:

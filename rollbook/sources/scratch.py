@@ -34,7 +34,7 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, in ``spark`` if given.
 
     A written table cuts the lineage like a checkpoint. Unlike one, it lets each reader skip the columns that it
@@ -42,7 +42,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     location = scratch_location(spark, "stage")
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(location)
 
 

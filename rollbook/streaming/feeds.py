@@ -2,19 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators.merge import ARRIVAL, ConflictRule, upsert
+from rollbook.operators.merge import upsert
 from rollbook.plans.attendance import ATTENDANCE_PUSH, mark_changes
-from rollbook.plans.audit import EVENTS, table_updates, together
-from rollbook.plans.calendar import Calendar
+from rollbook.plans.audit import EVENTS, SHEET_RECEIPTS, table_updates, together
 from rollbook.plans.generic import read_generic_pushes
-from rollbook.plans.sheets import judge_sheets, sheet_updates
-from rollbook.plans.students import STUDENT_PUSH, with_stale_counts
+from rollbook.plans.sheets import judge_sheets, sheet_receipts, sheet_updates, unseen_sheets
+from rollbook.plans.students import HIGHEST_VERSION, STUDENT_PUSH, stale_records, with_stale_counts
 from rollbook.plans.timetable import TIMETABLE_PUSH
-from rollbook.sources.catalog import ATTENDANCE, REQUESTS, SHEETS, STUDENTS, TIMETABLE
+from rollbook.sources.catalog import ATTENDANCE, REQUESTS, SHEETS, STUDENTS
 from rollbook.sources.database import Database, resume_database
 from rollbook.sources.files import Folder
 from rollbook.sources.releases import Append
-from rollbook.sources.scratch import scratch_location, stage
+from rollbook.sources.scratch import scratch_location, stage, stage_all
 from rollbook.streaming.runner import Step, follow_log, in_log_order, read_stream, run_stream, within_weeks
 from rollbook.streaming.tables import merge_attendance_pushes
 
@@ -64,25 +63,23 @@ def stream_table_updates(
     routes = (ATTENDANCE_PUSH, TIMETABLE_PUSH, STUDENT_PUSH)
     notifying = " OR ".join(["route = 'push_generic'", *(f"({route.condition})" for route in routes)])
     requests = read_stream(database, REQUESTS.name, files_per_batch).where(notifying)
-    sheets = read_stream(database, SHEETS.name, files_per_batch).drop("attendance").dropDuplicates(["sheet_id"])
-    highest_version = ConflictRule(guards={"version": "version"}, admits=STUDENT_PUSH.rule.admits)
+    sheets = read_stream(database, SHEETS.name, files_per_batch).drop("attendance")
 
     def apply(current: Database, batch: DataFrame) -> Step:
         arrived = stage(batch, spark)
-        pushes, headers = arrived.select(*requests.columns), arrived.where("sheet_id IS NOT NULL").select(*sheets.columns)
-        versions = current.read(STUDENT_VERSIONS if current.progress else STUDENTS.name).select("sbrn", "version")
-        students = stage(STUDENT_PUSH.read(pushes))
-        judged = together(
-            ATTENDANCE_PUSH.read(pushes),
-            TIMETABLE_PUSH.read(pushes),
-            read_generic_pushes(pushes),
-            with_stale_counts(students, versions),
+        pushes = arrived.where("request_id IS NOT NULL").select(*requests.columns)
+        headers = arrived.where("sheet_id IS NOT NULL").select(*sheets.columns)
+        others, students, judged_sheets = stage_all(
+            together(ATTENDANCE_PUSH.read(pushes), TIMETABLE_PUSH.read(pushes), read_generic_pushes(pushes)),
+            STUDENT_PUSH.read(pushes),
+            judge_sheets(unseen_sheets(current, headers), current),
         )
-        saved = sheet_updates(judge_sheets(headers, current.read(TIMETABLE.name), Calendar.of(current)))
-        sent = STUDENT_PUSH.records(students).select(*ARRIVAL, *versions.columns)
+        versions = current.read(STUDENT_VERSIONS if current.progress else STUDENTS.name).select("sbrn", "version")
+        judged = together(others, with_stale_counts(students, stale_records(students, versions)))
         writes = {
-            EVENTS: Append(table_updates(stage(judged.drop("body"))).union(saved).hint("rebalance")),
-            STUDENT_VERSIONS: upsert(versions, sent, STUDENTS.key, highest_version),
+            EVENTS: Append(table_updates(judged).union(sheet_updates(judged_sheets)).hint("rebalance")),
+            SHEET_RECEIPTS: Append(sheet_receipts(judged_sheets)),
+            STUDENT_VERSIONS: upsert(versions, STUDENT_PUSH.records(students), STUDENTS.key, HIGHEST_VERSION),
         }
         return Step(writes, in_log_order(current, pushes))
 

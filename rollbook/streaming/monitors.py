@@ -76,7 +76,8 @@ def stream_client_sessions(
     log = read_stream(database, REQUESTS.name, files_per_batch).where("client_id IS NOT NULL")
     requests = log.selectExpr("client_id", "received_at", "route", "octet_length(body) AS bytes")
     # Requests within one stretch of this length always share a session, so even the busiest client has few rows.
-    stretch = exprs(day="to_date(received_at)", slot=f"(60 * hour(received_at) + minute(received_at)) DIV {gap_minutes}")
+    minute_of_day = "60 * hour(received_at) + minute(received_at)"
+    stretch = exprs(day="to_date(received_at)", slot=f"({minute_of_day}) DIV {gap_minutes}")
     summary = exprs(started_at="min(received_at)", ended_at="max(received_at)", **SESSION_COUNTS)
 
     def apply(current: Database, batch: DataFrame) -> Step:

@@ -74,7 +74,8 @@ def follow_log(spark: SparkSession, producer: str, name: str, output: str) -> Da
     columns = open_database(spark, producer).datasets[name].columns
     contents = f"{Folder(spark, producer).uri}/{RELEASE_PREFIX}*/{CONTENTS_FILE}"
     schema = f"datasets struct<{quoted(name)}: struct<paths: array<string>>>"
-    parts = spark.readStream.json(contents, schema, multiLine=True).selectExpr(f"explode(datasets.{quoted(name)}.paths)")
+    releases = spark.readStream.json(contents, schema, multiLine=True)
+    parts = releases.selectExpr(f"explode(datasets.{quoted(name)}.paths)")
 
     def apply(current: Database, batch: DataFrame) -> Step:
         copied = set(current.progress.get("copied", ()))

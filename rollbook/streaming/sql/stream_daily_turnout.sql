@@ -1,6 +1,7 @@
 -- Turnout per department and date from the latest sheet of each lesson.
 WITH sheets AS (
-    SELECT DISTINCT *, CASE WHEN regexp_full_match(date, '\d{4}-\d\d?-\d\d?') THEN try_cast(date AS DATE) END AS class_date
+    SELECT DISTINCT *,
+        CASE WHEN regexp_full_match(date, '\d{4}-\d\d?-\d\d?') THEN try_cast(date AS DATE) END AS class_date
     FROM attendance_sheets
 ), counting AS (
     SELECT * FROM sheets

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.operators.merge import upsert
 from rollbook.plans.attendance import ATTENDANCE_PUSH, NEWEST_WINS
 from rollbook.plans.audit import audit_trail
-from rollbook.plans.calendar import Calendar
 from rollbook.plans.schemas import WorkingCopy
-from rollbook.plans.sheets import SHEET_ARRIVAL, judge_sheets, sheet_audit_trail, sheet_marks
+from rollbook.plans.sheets import SHEET_ARRIVAL, judge_sheets, sheet_audit_trail, sheet_marks, unseen_sheets
 from rollbook.plans.students import WRITES_STUDENTS, replay_student_requests
-from rollbook.sources.catalog import ATTENDANCE, REQUESTS, SHEETS, STUDENTS, TIMETABLE
+from rollbook.sources.catalog import ATTENDANCE, REQUESTS, SHEETS, STUDENTS
 from rollbook.sources.database import Database, resume_database
 from rollbook.sources.releases import ReplaceSegments, appended
 from rollbook.sources.scratch import stage
@@ -68,10 +67,10 @@ def stream_mark_attendance(
     The published table has one more column, ``sheet_id``, for the sheet that last set each mark.
     """
     database = resume_database(spark, source, output)
-    sheets = read_stream(database, SHEETS.name, files_per_batch).dropDuplicates(["sheet_id"])
+    sheets = read_stream(database, SHEETS.name, files_per_batch)
 
     def apply(current: Database, batch: DataFrame) -> Step:
-        judged = stage(judge_sheets(stage(batch, spark), current.read(TIMETABLE.name), Calendar.of(current)))
+        judged = stage(judge_sheets(unseen_sheets(current, stage(batch, spark)), current))
         marks = sheet_marks(judged)
         attendance = WorkingCopy.of(within_weeks(current, ATTENDANCE.name, marks), ATTENDANCE.name, sheet_id="bigint")
         merged = attendance.restore(upsert(attendance.rows, marks, ATTENDANCE.key, NEWEST_SHEET_WINS, SHEET_ARRIVAL))

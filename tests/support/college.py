@@ -88,17 +88,18 @@ class College:
             after = None
         if after is not None:
             self.tables[name][key] = after
-        self.journal[name].append({"source": source, "position": position, "row": row, "before": before, "after": after})
+        write = {"source": source, "position": position, "row": row}
+        self.journal[name].append({**write, "before": before, "after": after})
 
     def _push(self, request):
         name = request["table_name"]
         if name not in KEPT:
             return
         rows = or_none(pushed_rows, request)
-        fresh = list((rows or {}).values())
+        fresh = rows or {}
         if name == "students":
-            held = self.tables[name]
-            fresh = [row for row in fresh if row["version"] >= (held.get((row["sbrn"],), {}).get("version") or 0)]
+            held = {place: self.tables[name].get((row["sbrn"],), {}).get("version") for place, row in fresh.items()}
+            fresh = {place: row for place, row in fresh.items() if row["version"] >= (held[place] or 0)}
         for position, row in (rows or {}).items():
             self._offer(name, row, request, position, KEPT[name])
         if name == "timetable_slots" and rows:
@@ -110,7 +111,7 @@ class College:
         else:
             status = "success" if fresh else "up_to_date"
         counts = {"rows_processed": len(fresh), "rows_stale": len(rows or []) - len(fresh)}
-        self.journal["receipts"].append({**request, "status": status, **counts})
+        self.journal["receipts"].append({**request, "status": status, "fresh": set(fresh), **counts})
 
     def _complete_catalog(self):
         types = defaultdict(list)
@@ -143,7 +144,10 @@ class College:
         student = self.tables["students"].get((row["sbrn"],))
         previous = student and student["academic_status"] and student["academic_status"].upper()
         sent = (row["academic_status"] or "").upper() or None
-        new = "STRUCK_OFF" if previous == "STRUCK_OFF" and sent != "ACTIVE" else sent or (previous if student else "REGULAR")
+        if previous == "STRUCK_OFF" and sent != "ACTIVE":
+            new = previous
+        else:
+            new = sent or (previous if student else "REGULAR")
         place = {"request_id": request["request_id"], "position": position, "sbrn": row["sbrn"]}
         self.journal["statuses"].append({**place, "previous_status": previous, "sent_status": sent, "new_status": new})
         return new
@@ -171,8 +175,8 @@ class College:
 
     def _is_working(self, sheet, day):
         wanted = (sheet["department"].lower(), sheet["semester"].lower())
-        spelling = min((k for k in self.tables["semester_dates"] if (k[0].lower(), k[1].lower()) == wanted), default=None)
-        bounds = self.tables["semester_dates"].get(spelling, {})
+        spellings = [key for key in self.tables["semester_dates"] if (key[0].lower(), key[1].lower()) == wanted]
+        bounds = self.tables["semester_dates"].get(min(spellings, default=None), {})
         is_closed = day.isoweekday() == 7 or (day.isoweekday() == 6 and (day.day - 1) // 7 == 1)
         in_semester = (bounds.get("start_date") or day) <= day <= (bounds.get("end_date") or day)
         return in_semester and not is_closed and (day,) not in self.tables["holidays"]

@@ -228,6 +228,20 @@ def normalize_students(college):
     return [{**_place(write), **_sent_student(write)} for write in college.run("push/students").journal["students"]]
 
 
+@expects
+def drop_stale_students(college):
+    records = normalize_students(college)
+    fresh = {receipt["request_id"]: receipt["fresh"] for receipt in college.journal["receipts"]}
+    return [record for record in records if record["position"] in fresh[record["request_id"]]]
+
+
+@expects
+def normalize_timetable(college):
+    sent = [column for column in college.columns["timetable_slots"] if column not in ("id", "sync_pending")]
+    writes = college.run("push/timetable_slots").journal["timetable_slots"]
+    return [{**_place(write), **pick(write["row"], *sent)} for write in writes]
+
+
 @expects
 def student_version_conflicts(college):
     writes = college.run("push/students").journal["students"]
@@ -335,7 +349,8 @@ def stream_changes(college):
     for write in college.run(ATTENDANCE_PUSHES).journal["attendance_daily"]:
         if write["after"]:
             before = write["before"]
-            change = {"change_type": "update" if before else "insert", "previous_attended": before and before["attended"]}
+            previous = before and before["attended"]
+            change = {"change_type": "update" if before else "insert", "previous_attended": previous}
             yield {**_place(write), **write["after"], **change}
 
 
@@ -395,7 +410,10 @@ def duplicate_student_clusters(college):
 @expects
 def timetable_planning_groups(college):
     slots = grouped(college.data["timetable_slots"], lambda slot: fold(slot["department"]))
-    links = {d: {(c, fold(s[c])) for s in own for c in ("faculty_id", "room") if fold(s[c])} for d, own in slots.items()}
+    links = {
+        department: {(kind, fold(slot[kind])) for slot in own for kind in ("faculty_id", "room") if fold(slot[kind])}
+        for department, own in slots.items()
+    }
     for group in connected(links):
         totals = {"group_id": min(group), "group_size": len(group), "group_slots": sum(len(slots[d]) for d in group)}
         yield from ({"department": department, **totals} for department in group)

@@ -12,7 +12,8 @@ from tests.support.college import key_of
 from tests.support.tables import MARCH, PARAMETERS
 
 # One student and one class get about a third of everything.
-STUDENT_NUMBERS = ["2301"] * 12 + [f"22{n:02}" for n in range(20)] + ["7", "LE23", " 2301", "２３x", "\U0001d7d8a", "o'n\\"]
+STUDENT_NUMBERS = ["2301"] * 12 + [f"22{n:02}" for n in range(20)]
+STUDENT_NUMBERS += ["7", "LE23", " 2301", "２３x", "\U0001d7d8a", "o'n\\"]
 DAYS = [date(2023, 12, d) for d in (4, 5, 9, 10)] + [date(2024, 2, d) for d in (5, 6, 10, 12, 13, 17, 19, 20, 29)]
 # The last of these falls into an hour that some time zones skip.
 STAMPS = [datetime(2024, 2, 15, 12), datetime(2024, 2, 1), *(MARCH + timedelta(d, 0, 120000) for d in range(6))]
@@ -61,8 +62,10 @@ CURSORS += ["2024-03-01T00:00:00Z", "2024-02-29T23:30:00.12-00:30", "2024-02-15Z
 TYPED_DAYS = [*map(str, DAYS * 2), "2024-2-5", "2024-02-30", "2024", "2024-02-05 ", "2024-02-05\n", ""]
 DECLARED = ["TEXT", "integer", "Real", "BLOB", "INT", "INTEGER ", None, 3]
 CLIENT_COLUMNS = ["hostel", "fee", "position", "a.b`c", "it's"]
-PUSHED = ["students"] * 3 + ["attendance_daily", "timetable_slots"] * 2 + ["faculty", "result_subjects", "results_semester"]
-LOOKUPS = ["class_roster", "day_timetable", "subjects_by_date", "attendance_exists", "monthly_attendance", "list_semesters"]
+PUSHED = ["students"] * 3 + ["attendance_daily", "timetable_slots"] * 2
+PUSHED += ["faculty", "result_subjects", "results_semester"]
+LOOKUPS = ["class_roster", "day_timetable", "subjects_by_date"]
+LOOKUPS += ["attendance_exists", "monthly_attendance", "list_semesters"]
 ROUTES = ["push"] * 22 + ["push_generic"] * 14 + ["push_bundle", "pull"] * 2 + LOOKUPS * 2
 ROUTES += ["push_schema", "pull_all", "delete_student", "reset_timetable"]
 STORED_ROWS = {"students": 50, "timetable_slots": 120, "attendance_daily": 400, "result_subjects": 150, "holidays": 2}
@@ -122,7 +125,8 @@ class MadeUp:
         return json.dumps(value, ensure_ascii=self.rarely(0.5), indent=self.one_of([None, 1]))
 
     def params(self):
-        choices = {**VALUES, "date": TYPED_DAYS, "month": [2, 2, 12, 13], "year": [2024, 2024, 2023, 0], "since": CURSORS}
+        months = {"month": [2, 2, 12, 13], "year": [2024, 2024, 2023, 0]}
+        choices = {**VALUES, **months, "date": TYPED_DAYS, "since": CURSORS}
         return {name: None if self.rarely(0.05) else self.one_of(choices[name]) for name in PARAMETERS}
 
     def requests(self, count):
@@ -172,7 +176,8 @@ def made_up_tables(seed, requests=900):
     """Rows for every table of a database, by table name."""
     maker, tables = MadeUp(seed), {}
     for table in STORED_TABLES:
-        rows = {key_of(table.name, row): row for row in (maker.row(table) for _ in range(STORED_ROWS.get(table.name, 12)))}
+        drawn = [maker.row(table) for _ in range(STORED_ROWS.get(table.name, 12))]
+        rows = {key_of(table.name, row): row for row in drawn}
         tables[table.name], maker.known[table.name] = list(rows.values()), list(rows)
     for number, slot in enumerate(tables["timetable_slots"]):
         slot["id"] = number
