@@ -96,7 +96,7 @@ def poll_attendance_replica(
     each night's cursor is a running maximum, and a poll delivers the day's changes that lie beyond it. The cursor
     is saved in the same release as the replica. ``missed_marks`` holds the server's rows that the replica lacks.
     """
-    database = resume_database(spark, source, output)
+    database = resume_database(spark, source, output, "poll_attendance_replica")
     progress = database.progress
     if progress:
         replica, behind = database.read(REPLICA), database.read(MISSED_MARKS)

@@ -49,21 +49,23 @@ def sync_generic_tables(
     left_alone = F.col("table_name").isin([name for name in COLLEGE_TABLES if name not in tables])
     pushes = stage(read_generic_pushes(database.requests().where(~left_alone.eqNullSafe(True)), database.tables))
 
-    writes, addressed = {}, {}
+    writes, addressed = {}, []
     for name in tables:
         copy = WorkingCopy.of(database, name)
         edits = copy.edits(pushes)
         if name == STUDENTS.name:
-            merged = replay_student_writes(copy.rows, None, edits)
+            merged = replay_student_writes(copy.rows, None, edits).table
         else:
             merged = apply_edits(copy.rows, edits, copy.table.key)
-        writes[name], addressed[name] = copy.restore(merged), edits
+        writes[name] = copy.restore(merged)
+        addressed.append(edits.selectExpr(*_row_name(copy.table)))
     if DEPARTMENTS.name in writes:
         writes[SHARED_DEPARTMENT_NAMES] = _shared_names(writes[DEPARTMENTS.name])
 
     published = publish(database, output, {**writes, **audit_trail(pushes, notify=True)})
-    cells = [_cells(published.read(name), edits, published.tables[name]) for name, edits in addressed.items()]
-    return reduce(DataFrame.union, cells)
+    rows = reduce(DataFrame.union, (_as_text(published.read(name), published.tables[name]) for name in tables))
+    shown = rows.join(reduce(DataFrame.union, addressed).distinct(), ["table_name", "row_key"], "left_semi")
+    return shown.selectExpr("table_name", "row_key", "explode(cells) AS (column_name, value)")
 
 
 def _shared_names(departments: DataFrame) -> DataFrame:
@@ -72,10 +74,10 @@ def _shared_names(departments: DataFrame) -> DataFrame:
     return names.agg(*exprs(ids="count(*)", lowest_id="min(id)", highest_id="max(id)")).where("ids > 1")
 
 
-def _cells(rows: DataFrame, edits: DataFrame, table: Table) -> DataFrame:
-    values = [f"{literal(c)}, {display_text(c, t)}" for c, t in table.columns.items() if c not in table.key]
-    return rows.join(edits.select(*table.key).distinct(), list(table.key), "left_semi").selectExpr(
-        f"'{table.name}' AS table_name",
-        f"{row_key(table.key)} AS row_key",
-        f"stack({len(values)}, {', '.join(values)}) AS (column_name, value)",
-    )
+def _row_name(table: Table) -> list[str]:
+    return [f"'{table.name}' AS table_name", f"{row_key(table.key)} AS row_key"]
+
+
+def _as_text(rows: DataFrame, table: Table) -> DataFrame:
+    cells = [f"{literal(c)}, {display_text(c, t)}" for c, t in table.columns.items() if c not in table.key]
+    return rows.selectExpr(*_row_name(table), f"map({', '.join(cells)}) AS cells")

@@ -10,6 +10,7 @@ from rollbook.functions.sql import with_exprs
 from rollbook.operators.merge import ARRIVAL, ConflictRule
 from rollbook.operators.ordering import Ordering
 from rollbook.operators.replay import WriteLog, apply_edits, as_edits, replay, stack_writes
+from rollbook.operators.sizing import is_small
 from rollbook.plans import attendance, audit, results, schemas, sheets, students, timetable
 from rollbook.plans.faculty import FACULTY_PUSH
 from rollbook.plans.feeds import feed_summaries
@@ -51,7 +52,7 @@ def apply_request_log(
     release, together with how far the log was read, so the next run with the same ``output`` takes only what is
     new. The result is each table's row count and greatest ``last_updated``.
     """
-    database = resume_database(spark, source, output)
+    database = resume_database(spark, source, output, "apply_request_log")
     requests, last_request_id = _pending_requests(database, until)
     submitted = database.read(SHEETS.name)
     if until is not None:
@@ -72,6 +73,18 @@ def _pending_requests(database: Database, until: str | None) -> tuple[DataFrame,
     return requests.where(F.col("request_id") <= F.lit(last)), done if last is None else last
 
 
+def _split_by_route(requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Where to look for each table's own pushes, and for all other requests.
+
+    A large log is dealt into one folder each, or else every route would have to read all the bodies.
+    """
+    if is_small(requests):
+        return dict.fromkeys(PUSH_ROUTES, requests), requests
+    folder = F.when((F.col("route") == "push") & F.col("table_name").isin(*PUSH_ROUTES), F.col("table_name"))
+    dealt = stage(requests.withColumn("folder", folder), partition_by="folder")
+    return {name: dealt.where(F.col("folder") == name) for name in PUSH_ROUTES}, dealt.where("folder IS NULL")
+
+
 class _Backlog:
     """Pending requests, each read and judged once, and the release that they go into.
 
@@ -79,13 +92,15 @@ class _Backlog:
     """
 
     def __init__(self, database: Database, requests: DataFrame, output: str | None):
-        self.requests, self.manifests = requests, schemas.read_manifests(requests)
+        self.arrivals = requests.select("request_id", "received_at")
+        pushed, self.others = _split_by_route(requests)
+        self.manifests = schemas.read_manifests(self.others)
         additions = schemas.collect_additions(schemas.added_columns(self.manifests, database.tables))
         self.database = schemas.evolve(database, additions)
         *pushes, self.bundles, self.generic = stage_all(
-            *(route.read(requests) for route in PUSH_ROUTES.values()),
-            results.read_bundles(requests),
-            read_generic_pushes(requests, self.database.tables, schemas.adding_requests(additions)),
+            *(route.read(pushed[name]) for name, route in PUSH_ROUTES.items()),
+            results.read_bundles(self.others),
+            read_generic_pushes(self.others, self.database.tables, schemas.adding_requests(additions)),
         )
         self.pushes = dict(zip(PUSH_ROUTES, pushes))
         # Only college tables have keys, so this collects a dozen names at most.
@@ -135,14 +150,15 @@ class _Backlog:
     def _write_students(self) -> DataFrame:
         """Write students, and return their pushes with the stale records counted."""
         table, pushes = WorkingCopy.of(self.database, STUDENTS.name), self.pushes[STUDENTS.name]
-        edits, deletes = table.edits(self.generic), students.deletions(self.requests)
-        self._write(table, students.replay_student_writes(table.rows, self._records(STUDENTS.name), edits, deletes))
+        edits, deletes = table.edits(self.generic), students.deletions(self.others)
+        replayed = students.replay_student_writes(table.rows, self._records(STUDENTS.name), edits, deletes)
+        self._write(table, replayed.table)
         return stage(students.with_stale_counts(pushes, students.stale_records(pushes, table.rows, edits, deletes)))
 
     def _write_teaching(self, new_sheets: DataFrame) -> DataFrame:
         """Write the timetable and what depends on its history, and return the judged sheets."""
         slots, edits = self._open(TIMETABLE.name)
-        resets = timetable.class_resets(self.requests)
+        resets = timetable.class_resets(self.others)
         states = stage(timetable.slot_states(slots.rows, self._records(TIMETABLE.name), edits, resets))
         actions = {
             ATTENDANCE.name: partial(self._write_attendance, new_sheets, states),
@@ -156,7 +172,7 @@ class _Backlog:
         self._write_edited(SUBJECTS.name, as_edits(with_exprs(seen, position="0"), []))
 
     def _write_attendance(self, new_sheets: DataFrame, slot_states: DataFrame) -> DataFrame:
-        judged = stage(sheets.judge_sheets_on_arrival(new_sheets, self.requests, slot_states, *self._calendar_states()))
+        judged = stage(sheets.judge_sheets_on_arrival(new_sheets, self.arrivals, slot_states, *self._calendar_states()))
         table, edits = self._open(ATTENDANCE.name)
         marks = attendance.marks_from_both_sources(self._records(ATTENDANCE.name), sheets.sheet_marks(judged))
         edits = None if edits is None else attendance.arriving_by_push(edits)

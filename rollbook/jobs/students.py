@@ -6,7 +6,7 @@ from rollbook.functions.sql import exprs
 from rollbook.operators.merge import ARRIVAL, without
 from rollbook.operators.ordering import Ordering, Running
 from rollbook.operators.replay import WriteLog, stack_writes
-from rollbook.plans.audit import audit_trail
+from rollbook.plans.audit import QUARANTINED_REQUESTS, audit_trail, quarantined
 from rollbook.plans.generic import read_generic_pushes
 from rollbook.plans.schemas import WorkingCopy
 from rollbook.plans.students import (
@@ -44,15 +44,17 @@ def sync_generic_students(spark: SparkSession, source: str, output: str | None =
     database = open_database(spark, source)
     students = WorkingCopy.of(database, STUDENTS.name)
     pushes = stage(read_generic_pushes(database.requests().where("table_name = 'students'"), database.tables))
-    edited = students.restore(replay_student_writes(students.rows, None, students.edits(pushes)))
+    edited = students.restore(replay_student_writes(students.rows, None, students.edits(pushes)).table)
     return publish(database, output, {STUDENTS.name: edited, **audit_trail(pushes, notify=True)}).read(STUDENTS.name)
 
 
 def replay_students(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Rebuild students from versioned pushes, generic edits and hard deletes, each seeing what came before it."""
     database = open_database(spark, source)
-    students, pushes = replay_student_requests(database, database.requests())
-    return publish(database, output, {STUDENTS.name: students, **audit_trail(pushes)}).read(STUDENTS.name)
+    students = WorkingCopy.of(database, STUDENTS.name)
+    replayed, pushes = replay_student_requests(students, database.requests())
+    writes = {STUDENTS.name: students.restore(replayed.table), QUARANTINED_REQUESTS: quarantined(pushes)}
+    return publish(database, output, writes).read(STUDENTS.name)
 
 
 def delete_students(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -34,7 +34,7 @@ def predict_exam_failure(spark: SparkSession, source: str) -> DataFrame:
     """
     database, term = open_database(spark, source), ["sbrn", "semester"]
     first_attempts = database.read(RESULT_SUBJECTS.name).where("attempt = 1")
-    by_paper = database.read(ATTENDANCE.name).groupBy(*term, "subject_id").agg(*exprs(**ABSENCES))
+    by_paper = stage(database.read(ATTENDANCE.name).groupBy(*term, "subject_id").agg(*exprs(**ABSENCES)))
     by_term = by_paper.groupBy(*term).agg(*exprs(term_absence_share="sum(absences) / sum(marks)"))
 
     # One row per student and semester is left here, so the window stays small.

@@ -12,7 +12,7 @@ from rollbook.operators.learning import linear_score, refine_clusters
 from rollbook.operators.ordering import with_position
 from rollbook.sources.catalog import ATTENDANCE
 from rollbook.sources.database import open_database
-from rollbook.sources.scratch import stage
+from rollbook.sources.scratch import stage, stage_all
 
 CLASS = ["subject_id", "semester", "section", "class_date"]
 # The model is fitted on how well the habits known this many days before the cut-off foretold the classes since.
@@ -40,8 +40,7 @@ def forecast_class_turnout(spark: SparkSession, source: str, first_day: str = FO
         F.datediff(day(first_day), "class_date").alias("age"),
         *exprs(weekday="weekday(class_date)", came="int(attended = 1)"),
     )
-    usual = marks.where("age > 0").selectExpr("coalesce(avg(came), 0.5D)").first()[0]
-    classes = stage(_class_habits(marks, usual))
+    classes = stage(_class_habits(marks))
     rehearsal = classes.where("is_rehearsal")
     # Without a rehearsal in which habits and turnout vary, the students' recent habit is the forecast.
     can_learn = rehearsal.selectExpr("stddev(recent) > 1e-9 AND stddev(actual_share) > 1e-9").first()[0]
@@ -50,28 +49,34 @@ def forecast_class_turnout(spark: SparkSession, source: str, first_day: str = FO
     return classes.where("NOT is_rehearsal").selectExpr(*CLASS, "listed", "actual_share", share)
 
 
-def _class_habits(marks: DataFrame, usual: float) -> DataFrame:
-    """Rehearsal and upcoming classes with the mean of each habit over their students."""
+def _tallies(marks: DataFrame, *keys: str) -> DataFrame:
+    """Plain and recency-weighted tallies per key, once as known before the rehearsal and once as known now."""
+    weight = f"pow(0.5, age / {HALF_LIFE_DAYS})"
+    values = {"came": "came", "marks": "1", "recent_came": f"came * {weight}", "recent_marks": weight}
+    periods = marks.where("age > 0").groupBy(*keys, *exprs(is_early=f"age > {REHEARSAL_DAYS}"))
+    sums = periods.agg(*exprs(**{name: f"sum({value})" for name, value in values.items()}))
+    known = with_exprs(sums, is_rehearsal="explode(IF(is_early, array(true, false), array(false)))")
+    return known.groupBy(*keys, "is_rehearsal").agg(*exprs(**{name: f"sum({name})" for name in values}))
+
 
-    def history(name: str, keys: list[str], weight: str = "1") -> DataFrame:
-        def tally(min_age: int) -> str:
-            known = f"FILTER (WHERE age > {min_age})"
-            return f"struct(sum(came * {weight}) {known} AS came, sum({weight}) {known} AS marks)"
+def _class_habits(marks: DataFrame) -> DataFrame:
+    """Rehearsal and upcoming classes with the mean of each habit over their students."""
 
-        totals = marks.where("age > 0").groupBy(*keys).agg(*exprs(then=tally(REHEARSAL_DAYS), now=tally(0)))
-        return totals.selectExpr(*keys, f"stack(2, true, `then`, false, now) AS (is_rehearsal, {name})")
+    def tally(prefix: str = "") -> str:
+        return f"struct(sum({prefix}came) AS came, sum({prefix}marks) AS marks)"
 
     def smoothed(name: str, broader: str) -> str:
         return f"(nvl({name}.came, 0) + {SMOOTHING_MARKS} * {broader}) / (nvl({name}.marks, 0) + {SMOOTHING_MARKS})"
 
+    by_weekday, by_subject = stage_all(_tallies(marks, "sbrn", "weekday"), _tallies(marks, "subject_id"))
+    usual = by_subject.where("NOT is_rehearsal").selectExpr("coalesce(sum(came) / sum(marks), 0.5D)").first()[0]
     listed = with_exprs(marks.where(f"age <= {REHEARSAL_DAYS}"), is_rehearsal="age > 0")
-    for name, keys, weight in (
-        ("overall", ["sbrn"], "1"),
-        ("recent", ["sbrn"], f"pow(0.5, age / {HALF_LIFE_DAYS})"),
-        ("on_weekday", ["sbrn", "weekday"], "1"),
-        ("in_subject", ["subject_id"], "1"),
+    for tallies, keys, habit in (
+        (by_weekday, ["sbrn", "is_rehearsal"], exprs(overall=tally(), recent=tally("recent_"))),
+        (by_weekday, ["sbrn", "weekday", "is_rehearsal"], exprs(on_weekday=tally())),
+        (by_subject, ["subject_id", "is_rehearsal"], exprs(in_subject=tally())),
     ):
-        listed = listed.join(history(name, keys, weight), [*keys, "is_rehearsal"], "left")
+        listed = listed.join(tallies.groupBy(*keys).agg(*habit), keys, "left")
     overall = smoothed("overall", f"{usual!r}D")
     habits = {"overall": overall, **{name: smoothed(name, overall) for name in HABITS[1:]}}
     means = {name: f"avg({habit})" for name, habit in habits.items()}

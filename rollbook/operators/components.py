@@ -1,7 +1,5 @@
 """Connected components by repeated contraction."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs, with_exprs
@@ -19,15 +17,14 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis"). Members of a link are never paired,
     so a link that a third of them share is one more aggregate.
     """
-    renamings = []
-    for seed in count():
-        renamed = stage(_rename(memberships.distinct(), seed))
-        renamings.append(renamed.select("member", "label").distinct())
-        memberships = renamed.selectExpr("label AS member", "link")
-        if _shared_links(memberships, seed).isEmpty():
+    linked, renamings = _shared_links(memberships, 0), []
+    while True:
+        labels = linked.groupBy("member").agg(*exprs(label="min(leader).member"))
+        linked = _shared_links(linked.join(labels, "member").selectExpr("label AS member", "link"), len(renamings) + 1)
+        if linked.isEmpty():
             break
+        renamings.append(labels)
 
-    labels = renamings.pop()
     for earlier in reversed(renamings):
         later = labels.selectExpr("member AS label", "label AS final")
         labels = earlier.join(later, "label", "left").selectExpr("member", "coalesce(final, label) AS label")
@@ -35,14 +32,10 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
 
 
 def _shared_links(memberships: DataFrame, seed: int) -> DataFrame:
-    leaders = exprs(leader=f"min(struct(xxhash64({seed}, member), member))", is_shared="min(member) != max(member)")
-    return memberships.groupBy("link").agg(*leaders).where("is_shared").drop("is_shared")
-
-
-def _rename(memberships: DataFrame, seed: int) -> DataFrame:
-    linked = memberships.join(_shared_links(memberships, seed), "link")
-    labels = linked.groupBy("member").agg(*exprs(label="min(leader).member"))
-    return linked.drop("leader").join(labels, "member")
+    """The memberships of links with several members, each with the link's ``leader`` in the order of ``seed``."""
+    distinct = memberships.distinct()
+    summary = exprs(leader=f"min(struct(xxhash64({seed}, member), member))", members="count(*)")
+    return stage(distinct.join(distinct.groupBy("link").agg(*summary).where("members > 1"), "link"))
 
 
 def with_group(members: DataFrame, member: str, memberships: DataFrame, **summary: str) -> DataFrame:

@@ -6,6 +6,7 @@ which may overwrite it. Both are aggregates that combine before the shuffle, so
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,13 @@ class ConflictRule:
     admits: str = "true"
 
 
+class Split(NamedTuple):
+    """The stored rows that some write may address, and the others."""
+
+    addressed: DataFrame
+    others: DataFrame
+
+
 def upsert(
     stored: DataFrame, records: DataFrame, key: Sequence[str], rule: ConflictRule, arrival: Sequence[str] = ARRIVAL
 ) -> DataFrame:
@@ -76,14 +84,14 @@ def without(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(keys, list(key), "left_anti").selectExpr(*map(quoted, rows.columns))
 
 
-def _split_in_place(stored: DataFrame, writes: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame] | None:
+def _split_in_place(stored: DataFrame, writes: DataFrame, key: Sequence[str]) -> Split | None:
     """Split a large table by the hashes of a batch's keys, or return ``None`` if the batch counts too many."""
     if is_small(stored) or writes.count() > limit(stored.sparkSession, "broadcastKeys.maxRows"):
         return None
     key_hash = f"xxhash64({', '.join(key)})"
     hashes = F.broadcast(writes.selectExpr(f"{key_hash} AS _addressed"))
     is_addressed = F.expr(f"{key_hash} = _addressed")
-    return stored.join(hashes, is_addressed, "left_semi"), stored.join(hashes, is_addressed, "left_anti")
+    return Split(stored.join(hashes, is_addressed, "left_semi"), stored.join(hashes, is_addressed, "left_anti"))
 
 
 def rewrite_addressed(
@@ -94,15 +102,15 @@ def rewrite_addressed(
     A large table is not shuffled for a small batch: its other rows pass straight through.
     """
     split = _split_in_place(stored, writes, key)
-    return rewrite(stored) if split is None else split[1].unionByName(rewrite(split[0]))
+    return rewrite(stored) if split is None else split.others.unionByName(rewrite(split.addressed))
 
 
-def split_addressed(stored: DataFrame, writes: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that some write may address, and the others."""
+def split_addressed(stored: DataFrame, writes: DataFrame, key: Sequence[str]) -> Split:
+    """Split ``stored`` by the keys of ``writes``, without shuffling it where possible."""
     if split := _split_in_place(stored, writes, key):
         return split
     keys = writes.select(*key).distinct()
-    return stored.join(keys, list(key), "left_semi"), without(stored, keys, key)
+    return Split(stored.join(keys, list(key), "left_semi"), without(stored, keys, key))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

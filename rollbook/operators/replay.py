@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs, struct_of, with_exprs
-from rollbook.operators.merge import ARRIVAL, ConflictRule, rewrite_addressed, split_addressed, upsert
+from rollbook.operators.merge import ARRIVAL, ConflictRule, Split, rewrite_addressed, split_addressed, upsert
 from rollbook.operators.ordering import Ordering, Running
 
 STORED, RECORD, EDIT, DELETE = range(4)
@@ -138,13 +138,13 @@ def judge_writes(
     edits: DataFrame | None = None,
     deletes: DataFrame | None = None,
     arrival: Sequence[str] = ARRIVAL,
-) -> tuple[WriteLog, DataFrame]:
-    """The log of the rows that any write addresses, and the stored rows that none does."""
+) -> tuple[WriteLog, Split]:
+    """The log of the rows that any write addresses, and how the stored rows divide into those and others."""
     sent = stack_writes(None, records, edits, deletes)
-    addressed, others = split_addressed(stored, sent, key)
+    split = split_addressed(stored, sent, key)
     ordering = Ordering.of(sent, key, arrival)
-    writes = stack_writes(addressed, records, edits, deletes)
-    return WriteLog.judge(writes, ordering, keeping_unsent(rule, stored, records)), others
+    writes = stack_writes(split.addressed, records, edits, deletes)
+    return WriteLog.judge(writes, ordering, keeping_unsent(rule, stored, records)), split
 
 
 def apply_edits(stored: DataFrame, edits: DataFrame, key: Sequence[str], arrival: Sequence[str] = ARRIVAL) -> DataFrame:
@@ -184,5 +184,5 @@ def replay(
         kept = {*key, *keeping_unsent(rule, stored, records).keeps}
         overwrites = as_edits(records, [name for name in stored.columns if name not in kept])
         return apply_edits(stored, overwrites.unionByName(edits, allowMissingColumns=True), key, arrival)
-    log, others = judge_writes(stored, key, rule, records, edits, arrival=arrival)
-    return others.unionByName(log.final_rows(stored.columns))
+    log, split = judge_writes(stored, key, rule, records, edits, arrival=arrival)
+    return split.others.unionByName(log.final_rows(stored.columns))

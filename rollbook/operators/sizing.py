@@ -11,6 +11,7 @@ LIMITS = {
     # A group of up to this many rows is never split across tasks.
     "spark.rollbook.slice.minRows": 250_000,
 }
+TINY_BYTES = 1 << 20
 
 
 def limit(spark: SparkSession, name: str) -> int:
@@ -19,13 +20,19 @@ def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(setting, str(LIMITS[setting])))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate from the sizes of the files behind ``rows``. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` are too small to keep every core busy. Runs no job."""
+    """Whether the files behind ``rows`` are too small to keep every core busy."""
     spark = rows.sparkSession
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size < spark.sparkContext.defaultParallelism * limit(spark, "smallInput.bytesPerCore")
+    return _estimated_bytes(rows) < spark.sparkContext.defaultParallelism * limit(spark, "smallInput.bytesPerCore")
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work. A large one is not shuffled."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by) if is_small(rows) else rows
+    """Deal a small input out to all cores ahead of costly per-row work. A large or tiny one is not shuffled."""
+    if is_small(rows) and _estimated_bytes(rows) > TINY_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    return rows

@@ -17,6 +17,8 @@ from rollbook.plans.audit import judged
 from rollbook.sources.catalog import Table
 
 NOT_AN_ARRAY = "body is not a JSON array of objects"
+PUSH_STATUS = """CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN submitted = 0 THEN 'no_data'
+                      WHEN kept = 0 THEN 'no_valid_records' ELSE 'success' END"""
 
 
 def sent(column: str) -> Member:
@@ -77,24 +79,22 @@ class PushRoute:
         """This route's pushes as judged requests, the accepted ones with their cleaned ``records``."""
         pushes = requests.where(self.condition)
         pushes = with_exprs(spread(pushes, "request_id") if self.is_busy else pushes, parsed=self.parse("body"))
-        status = """CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN submitted = 0 THEN 'no_data'
-                         WHEN size(records) = 0 THEN 'no_valid_records' ELSE 'success' END"""
-        payload = "IF(reason IS NULL, records, NULL) AS records"
-        return judged(pushes.selectExpr("*", "parsed.*"), status, "size(records)", payload)
+        payload = "IF(reason IS NULL, parsed.records, NULL) AS records"
+        return judged(pushes.selectExpr("*", "parsed.verdict.*"), PUSH_STATUS, "kept", payload)
 
     def parse(self, body: str) -> str:
-        """SQL for a struct of the number of records ``submitted``, the cleaned ``records`` and the first fault."""
+        """SQL for a body's cleaned ``records`` and its ``verdict``: records submitted and kept, and the first fault."""
         types = {name: data_type for name, data_type in self.table.columns.items() if name not in self.ignores}
         repairs = {name: self.repairs.get(name) or Repair(sent(name).typed(types[name])) for name in types}
         values = ", ".join(f"'{name}', {repair.value}" for name, repair in repairs.items())
         checks = " ".join(check for name, repair in repairs.items() for check in self._checks(name, repair))
-        verdict = f"named_struct('row', cleaned, 'fault', concat('record ', i, ': ', CASE {checks} END))"
-        check = let("cleaned", f"named_struct('position', i, {values})", verdict)
+        with_fault = f"named_struct('row', cleaned, 'fault', concat('record ', i, ': ', CASE {checks} END))"
+        check = let("cleaned", f"named_struct('position', i, {values})", with_fault)
         checked = f"transform({json_objects(body, types)}, (record, i) -> IF({self.skips}, NULL, {check}))"
-        outcome = f"""named_struct(
+        outcome = f"""named_struct('records', array_compact(checked.row), 'verdict', named_struct(
             'submitted', size(checked),
-            'records', array_compact(checked.row),
-            'reason', IF(checked IS NULL, '{NOT_AN_ARRAY}', get(array_compact(checked.fault), 0)))"""
+            'kept', size(array_compact(checked)),
+            'reason', IF(checked IS NULL, '{NOT_AN_ARRAY}', get(array_compact(checked.fault), 0))))"""
         return let("checked", checked, outcome)
 
     def _checks(self, name: str, repair: Repair) -> list[str]:
@@ -116,3 +116,11 @@ class PushRoute:
     def merge(self, stored: DataFrame, pushes: DataFrame) -> DataFrame:
         """``stored`` after the accepted pushes."""
         return upsert(stored, self.records(pushes), self.table.key, self.rule)
+
+
+def judge_pushes(requests: DataFrame, *routes: PushRoute) -> DataFrame:
+    """The pushes of several routes as judged requests without their records, in one pass over the log."""
+    pushes = spread(requests.where(" OR ".join(f"({route.condition})" for route in routes)), "request_id")
+    verdicts = " ".join(f"WHEN '{route.table.name}' THEN {route.parse('body')}.verdict" for route in routes)
+    parsed = with_exprs(pushes, verdict=f"CASE table_name {verdicts} END")
+    return judged(parsed.selectExpr("*", "verdict.*"), PUSH_STATUS, "kept")

@@ -53,7 +53,7 @@ def read_bundles(requests: DataFrame) -> DataFrame:
         part = Member("bundle", f"'{name}'")
         array = f"CASE WHEN {part.is_absent} THEN '[]' WHEN NOT {part.is_string} THEN {part.text} END"
         bundles = with_exprs(bundles, **{name: let("part", array, route.parse("part"))})
-    faults = ", ".join(f"'{name}: ' || {name}.reason" for name in BUNDLE_PARTS)
+    faults = ", ".join(f"'{name}: ' || {name}.verdict.reason" for name in BUNDLE_PARTS)
     known = ", ".join(f"'{name}'" for name in BUNDLE_PARTS)
     return judged(
         with_exprs(bundles, reason=f"IF(bundle IS NULL, 'body is not a JSON object', coalesce({faults}))"),

@@ -1,6 +1,7 @@
 """Rules for students: versioned pushes, generic edits with a sticky struck-off status, deletes and rosters."""
 
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,6 @@ from rollbook.plans.generic import read_generic_pushes
 from rollbook.plans.pushes import PushRoute, Repair, arrival_if_blank, default_if_absent, sent
 from rollbook.plans.schemas import WorkingCopy
 from rollbook.sources.catalog import COLUMN_DEFAULTS, STUDENTS
-from rollbook.sources.database import Database
 from rollbook.sources.scratch import stage_all
 
 
@@ -127,24 +127,34 @@ def resolve_statuses(log: WriteLog) -> WriteLog:
     return replace(log, rows=with_exprs(with_exprs(rows, previous_status=previous), academic_status=resolved))
 
 
+class Replayed(NamedTuple):
+    """The addressed students ``before`` and ``after`` some writes, and the ``untouched`` rest."""
+
+    before: DataFrame
+    after: DataFrame
+    untouched: DataFrame
+
+    @property
+    def table(self) -> DataFrame:
+        return self.untouched.unionByName(self.after)
+
+
 def replay_student_writes(
     stored: DataFrame, records: DataFrame | None, edits: DataFrame, deletes: DataFrame | None = None
-) -> DataFrame:
-    """``stored`` after versioned records, generic edits and hard deletes, in their order of arrival."""
-    log, others = judge_writes(stored, STUDENTS.key, STUDENT_PUSH.rule, records, edits, deletes)
+) -> Replayed:
+    """Apply versioned records, generic edits and hard deletes to ``stored``, in their order of arrival."""
+    log, split = judge_writes(stored, STUDENTS.key, STUDENT_PUSH.rule, records, edits, deletes)
     if deletes is not None:
         log = log.since_last_delete()
-    return others.unionByName(resolve_statuses(log).final_rows(stored.columns))
+    return Replayed(split.addressed, resolve_statuses(log).final_rows(stored.columns), split.others)
 
 
-def replay_student_requests(database: Database, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The database's students after all three routes that write them, and the judged pushes among ``requests``."""
-    students = WorkingCopy.of(database, STUDENTS.name)
-    generic = read_generic_pushes(requests.where(f"table_name = '{STUDENTS.name}'"), database.tables)
+def replay_student_requests(students: WorkingCopy, requests: DataFrame) -> tuple[Replayed, DataFrame]:
+    """Apply all three routes that write students. Also returns the judged pushes among ``requests``."""
+    generic = read_generic_pushes(requests.where(f"table_name = '{STUDENTS.name}'"), {STUDENTS.name: students.table})
     versioned, generic = stage_all(STUDENT_PUSH.read(requests), generic)
     records, edits = STUDENT_PUSH.records(versioned), students.edits(generic)
-    replayed = replay_student_writes(students.rows, records, edits, deletions(requests))
-    return students.restore(replayed), together(versioned, generic)
+    return replay_student_writes(students.rows, records, edits, deletions(requests)), together(versioned, generic)
 
 
 def roster_entries(students: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from rollbook.functions.sql import exprs, literal
 from rollbook.operators.merge import ARRIVAL, without
 from rollbook.operators.sizing import spread
 from rollbook.plans.attendance import ATTENDANCE_PUSH, judge_marks
-from rollbook.plans.audit import REQUEST_COLUMNS, together
+from rollbook.plans.audit import REQUEST_COLUMNS
 from rollbook.plans.faculty import FACULTY_PUSH
 from rollbook.plans.generic import read_generic_pushes
-from rollbook.plans.pushes import PushRoute, sent
+from rollbook.plans.pushes import PushRoute, judge_pushes, sent
 from rollbook.plans.results import NUMERIC_FIELDS, RESULT_PUSHES
 from rollbook.plans.students import STUDENT_PUSH, stale_records, with_stale_counts
 from rollbook.plans.timetable import TIMETABLE_PUSH
@@ -75,8 +75,7 @@ def conform_columns(spark: SparkSession, source: str) -> DataFrame:
 def batch_summary(spark: SparkSession, source: str) -> DataFrame:
     """The outcome of every faculty, timetable, attendance and result push, and how many records it submitted."""
     requests = open_database(spark, source).requests()
-    routes = (ATTENDANCE_PUSH, FACULTY_PUSH, TIMETABLE_PUSH, *RESULT_PUSHES.values())
-    pushes = together(*(route.read(requests) for route in routes))
+    pushes = judge_pushes(requests, ATTENDANCE_PUSH, FACULTY_PUSH, TIMETABLE_PUSH, *RESULT_PUSHES.values())
     return pushes.select("request_id", "table_name", "status", "rows_processed")
 
 

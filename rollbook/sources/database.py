@@ -41,6 +41,7 @@ class Dataset:
 
     def read(self, spark: SparkSession) -> DataFrame:
         if len({name.lower() for name in self.columns}) < len(self.columns):
+            # A client has added a column that differs from another only in case, which Spark refuses by default.
             spark.conf.set("spark.sql.caseSensitive", "true")
         if not self.paths:
             nulls = [f"CAST(NULL AS {data_type}) AS {quoted(name)}" for name, data_type in self.columns.items()]
@@ -56,11 +57,12 @@ def dataset_name(table: str) -> str:
 
 @dataclass(frozen=True)
 class Database:
-    """One unchanging state of all tables. ``progress`` is what a resumable job noted about how far it got."""
+    """One unchanging state of all tables. ``progress`` is how far the resumable ``job`` that made it had got."""
 
     spark: SparkSession
     datasets: Mapping[str, Dataset]
     progress: Mapping[str, Any] = field(default_factory=dict)
+    job: str | None = None
 
     def read(self, name: str) -> DataFrame:
         """A college table, an input or a log."""
@@ -89,6 +91,11 @@ class Database:
     def with_datasets(self, datasets: Mapping[str, Dataset]) -> "Database":
         return replace(self, datasets={**self.datasets, **datasets})
 
+    def without_logs(self) -> "Database":
+        """Only the tables and inputs, without what an earlier job reported about its own run."""
+        kept = {*map(dataset_name, self.tables), *(table.name for table in INPUT_TABLES)}
+        return replace(self, datasets={name: dataset for name, dataset in self.datasets.items() if name in kept})
+
 
 def latest_release(spark: SparkSession, location: str) -> Database | None:
     """The newest complete release under ``location``. Folders left by stopped runs are passed over."""
@@ -97,7 +104,7 @@ def latest_release(spark: SparkSession, location: str) -> Database | None:
         if folder.has(f"{name}/{CONTENTS_FILE}"):
             contents = json.loads(folder.read_text(f"{name}/{CONTENTS_FILE}"))
             datasets = {listed: Dataset(**dataset) for listed, dataset in contents["datasets"].items()}
-            return Database(prepare(spark), datasets, contents["progress"])
+            return Database(prepare(spark), datasets, contents["progress"], contents["job"])
     return None
 
 
@@ -105,7 +112,7 @@ def open_database(spark: SparkSession, location: str) -> Database:
     """The database at ``location``. One job's output can be the next job's source."""
     released = latest_release(spark, location)
     if released is not None:
-        return replace(released, progress={})
+        return replace(released, progress={}, job=None)
     folder = Folder(spark, location)
     present = [*STORED_TABLES, *INPUT_TABLES, *(t for t in OPTIONAL_TABLES if folder.has(f"{t.name}.parquet"))]
     datasets = {table.name: Dataset(table.columns) for table in OPTIONAL_TABLES}
@@ -113,10 +120,12 @@ def open_database(spark: SparkSession, location: str) -> Database:
     return Database(prepare(spark), datasets)
 
 
-def resume_database(spark: SparkSession, source: str, output: str | None) -> Database:
+def resume_database(spark: SparkSession, source: str, output: str | None, job: str) -> Database:
     """Where a resumable job carries on: its last release if it has one, with the inputs of ``source``."""
-    initial = open_database(spark, source)
+    initial = replace(open_database(spark, source).without_logs(), job=job)
     released = latest_release(spark, output) if output else None
     if released is None:
         return initial
+    if released.job != job:
+        raise ValueError(f"{job} cannot resume from {output}, where another job published last")
     return released.with_datasets({table.name: initial.datasets[table.name] for table in INPUT_TABLES})

@@ -96,7 +96,7 @@ class Release:
     """The next state of ``database``, being written under ``output``, or in scratch space without one."""
 
     def __init__(self, database: Database, output: str | None):
-        self.database = database
+        self.database = database if database.job else database.without_logs()
         self._lock = Lock()
         parent = Folder(database.spark, output or scratch_location(database.spark, "output"))
         number = 1 + max((int(name.split("-")[1]) for name in parent.names(RELEASE_PREFIX)), default=0)
@@ -117,7 +117,8 @@ class Release:
     def commit(self, **progress: Any) -> Database:
         """Make everything written visible at once, together with how far the job got."""
         datasets = {name: asdict(dataset) for name, dataset in self.database.datasets.items()}
-        self._folder.create_text(CONTENTS_FILE, json.dumps({"datasets": datasets, "progress": progress}, indent=1))
+        contents = {"job": self.database.job, "progress": progress, "datasets": datasets}
+        self._folder.create_text(CONTENTS_FILE, json.dumps(contents, indent=1))
         return replace(self.database, progress=progress)
 
 

@@ -6,6 +6,7 @@ from rollbook.operators.merge import upsert
 from rollbook.plans.attendance import ATTENDANCE_PUSH, mark_changes
 from rollbook.plans.audit import EVENTS, SHEET_RECEIPTS, table_updates, together
 from rollbook.plans.generic import read_generic_pushes
+from rollbook.plans.pushes import judge_pushes
 from rollbook.plans.sheets import judge_sheets, sheet_receipts, sheet_updates, unseen_sheets
 from rollbook.plans.students import HIGHEST_VERSION, STUDENT_PUSH, stale_records, with_stale_counts
 from rollbook.plans.timetable import TIMETABLE_PUSH
@@ -26,7 +27,7 @@ def log_attendance_changes(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> Database:
     """Keep attendance current, and append every record that inserts or sets a mark to a change log."""
-    database = resume_database(spark, source, output)
+    database = resume_database(spark, source, output, "log_attendance_changes")
     requests = read_stream(database, REQUESTS.name, files_per_batch).where(ATTENDANCE_PUSH.condition)
 
     def apply(current: Database, batch: DataFrame) -> Step:
@@ -59,7 +60,7 @@ def stream_table_updates(
 
     A student push that is wholly stale notifies nobody. To tell, the stream keeps each student's version.
     """
-    database = resume_database(spark, source, output)
+    database = resume_database(spark, source, output, "stream_table_updates")
     routes = (ATTENDANCE_PUSH, TIMETABLE_PUSH, STUDENT_PUSH)
     notifying = " OR ".join(["route = 'push_generic'", *(f"({route.condition})" for route in routes)])
     requests = read_stream(database, REQUESTS.name, files_per_batch).where(notifying)
@@ -70,7 +71,7 @@ def stream_table_updates(
         pushes = arrived.where("request_id IS NOT NULL").select(*requests.columns)
         headers = arrived.where("sheet_id IS NOT NULL").select(*sheets.columns)
         others, students, judged_sheets = stage_all(
-            together(ATTENDANCE_PUSH.read(pushes), TIMETABLE_PUSH.read(pushes), read_generic_pushes(pushes)),
+            together(judge_pushes(pushes, ATTENDANCE_PUSH, TIMETABLE_PUSH), read_generic_pushes(pushes)),
             STUDENT_PUSH.read(pushes),
             judge_sheets(unseen_sheets(current, headers), current),
         )

@@ -31,7 +31,7 @@ def stream_daily_turnout(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep turnout per department and class date current. A resubmitted sheet replaces the earlier one."""
-    database = resume_database(spark, source, output)
+    database = resume_database(spark, source, output, "stream_daily_turnout")
     lesson = ["department", "semester", "section", "subject"]
     tallies = _tally_sheets(read_stream(database, SHEETS.name, files_per_batch), lesson)
     latest_first = [descending("submitted_at", "timestamp_ntz"), "sheet_id"]
@@ -72,7 +72,7 @@ def stream_client_sessions(
     Spark's session windows would need a watermark, which drops late requests. Here a late request simply joins
     the sessions on either side of it.
     """
-    database = resume_database(spark, source, output)
+    database = resume_database(spark, source, output, "stream_client_sessions")
     log = read_stream(database, REQUESTS.name, files_per_batch).where("client_id IS NOT NULL")
     requests = log.selectExpr("client_id", "received_at", "route", "octet_length(body) AS bytes")
     # Requests within one stretch of this length always share a session, so even the busiest client has few rows.
@@ -104,7 +104,7 @@ def stream_repeated_pushes(
 
     The state store counts payloads by their SHA-256, so no body is shuffled or kept.
     """
-    database = resume_database(spark, source, output)
+    database = resume_database(spark, source, output, "stream_repeated_pushes")
     pushes = read_stream(database, REQUESTS.name, files_per_batch).where("route LIKE 'push%' AND body IS NOT NULL")
     payload = "struct(client_id, route, table_name, sha2(body, 256) AS digest, octet_length(body) AS bytes)"
     counted = pushes.groupBy(*exprs(payload=payload)).agg(

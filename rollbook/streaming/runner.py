@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import quoted
-from rollbook.sources.database import CONTENTS_FILE, RELEASE_PREFIX, Database, Dataset, latest_release, open_database
+from rollbook.sources.database import CONTENTS_FILE, RELEASE_PREFIX, Database, Dataset, open_database, resume_database
 from rollbook.sources.files import Folder
 from rollbook.sources.releases import Append, Write, publish, segment_of
 from rollbook.sources.scratch import scratch_location
@@ -83,7 +83,7 @@ def follow_log(spark: SparkSession, producer: str, name: str, output: str) -> Da
         new = sorted({path for path, in batch.distinct().collect()} - copied)
         return Step({name: Append(Dataset(columns, new).read(spark))}, {"copied": [*sorted(copied), *new]})
 
-    return run_stream(latest_release(spark, output) or Database(spark, {}), output, parts, apply).read(name)
+    return run_stream(resume_database(spark, producer, output, f"follow {name}"), output, parts, apply).read(name)
 
 
 def in_log_order(database: Database, requests: DataFrame) -> dict[str, int | None]:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.merge import upsert
 from rollbook.plans.attendance import ATTENDANCE_PUSH, NEWEST_WINS
-from rollbook.plans.audit import audit_trail
+from rollbook.plans.audit import QUARANTINED_REQUESTS, audit_trail, quarantined
 from rollbook.plans.schemas import WorkingCopy
 from rollbook.plans.sheets import SHEET_ARRIVAL, judge_sheets, sheet_audit_trail, sheet_marks, unseen_sheets
 from rollbook.plans.students import WRITES_STUDENTS, replay_student_requests
 from rollbook.sources.catalog import ATTENDANCE, REQUESTS, SHEETS, STUDENTS
 from rollbook.sources.database import Database, resume_database
-from rollbook.sources.releases import ReplaceSegments, appended
+from rollbook.sources.releases import Append, ReplaceSegments, appended
 from rollbook.sources.scratch import stage
 from rollbook.streaming.runner import Step, class_week, in_log_order, read_stream, run_stream, within_weeks
 
@@ -34,7 +34,7 @@ def stream_upsert_attendance(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep attendance current as desktop pushes arrive, by the rules of ``sync_attendance``."""
-    database = resume_database(spark, source, output)
+    database = resume_database(spark, source, output, "stream_upsert_attendance")
     requests = read_stream(database, REQUESTS.name, files_per_batch).where(ATTENDANCE_PUSH.condition)
 
     def apply(current: Database, batch: DataFrame) -> Step:
@@ -47,14 +47,16 @@ def stream_upsert_students(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep students current from versioned pushes, generic edits and deletes, by the rules of ``replay_students``."""
-    database = resume_database(spark, source, output)
+    database = resume_database(spark, source, output, "stream_upsert_students")
     requests = read_stream(database, REQUESTS.name, files_per_batch).where(WRITES_STUDENTS)
 
     def apply(current: Database, batch: DataFrame) -> Step:
         arrived = stage(batch, spark)
         progress = in_log_order(current, arrived)
-        students, pushes = replay_student_requests(current, arrived)
-        return Step({STUDENTS.name: students, **appended(audit_trail(pushes))}, progress)
+        students = WorkingCopy.of(current, STUDENTS.name)
+        replayed, pushes = replay_student_requests(students, arrived)
+        writes = {STUDENTS.name: students.restore(replayed.table), QUARANTINED_REQUESTS: Append(quarantined(pushes))}
+        return Step(writes, progress)
 
     return run_stream(database, output, requests, apply).read(STUDENTS.name)
 
@@ -66,7 +68,7 @@ def stream_mark_attendance(
 
     The published table has one more column, ``sheet_id``, for the sheet that last set each mark.
     """
-    database = resume_database(spark, source, output)
+    database = resume_database(spark, source, output, "stream_mark_attendance")
     sheets = read_stream(database, SHEETS.name, files_per_batch)
 
     def apply(current: Database, batch: DataFrame) -> Step:

@@ -152,9 +152,18 @@ def test_polling_resumes_from_the_saved_cursor(spark, dirty_database, output):
     verify("poll_attendance_replica", replica, dirty_database)
 
 
-def test_the_request_log_can_be_applied_in_parts(spark, dirty_database, college, output):
+def test_a_job_neither_inherits_logs_nor_resumes_from_another_job(spark, dirty_database, output):
+    sync_faculty(spark, dirty_database, output)
+    delete_students(spark, output, output)
+    assert "receipts" not in open_database(spark, output).datasets
+    with pytest.raises(ValueError, match="another job"):
+        apply_request_log(spark, dirty_database, output)
+
+
+def test_the_request_log_can_be_applied_in_parts(spark, configure, dirty_database, college, output):
     apply_request_log(spark, dirty_database, output, until="2024-03-03 12:00:00")
     assert latest_release(spark, output).progress["last_request_id"] < college.requests()[-1]["request_id"]
+    configure({"spark.rollbook.smallInput.bytesPerCore": 0})
     apply_request_log(spark, dirty_database, output)
     published = open_database(spark, output)
     college.run_with_sheets()
