@@ -1,22 +1,16 @@
 """Jobs that turn roll-call sheets into attendance, and that keep a desktop's copy of it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import day, moment
+from rollbook.functions.dates import day
 from rollbook.functions.sql import descending, exprs, struct_of, with_exprs
 from rollbook.functions.text import fold
-from rollbook.operators.merge import ARRIVAL, rewrite_addressed, upsert
+from rollbook.operators.merge import upsert
 from rollbook.operators.sizing import spread
-from rollbook.plans.attendance import (
-    ATTENDANCE_PUSH,
-    MIXED_ARRIVAL,
-    NEWEST_WINS,
-    mark_changes,
-    marks_from_both_sources,
-    with_nightly_cursor,
-)
+from rollbook.plans.attendance import ATTENDANCE_PUSH, MIXED_ARRIVAL, NEWEST_WINS, marks_from_both_sources
 from rollbook.plans.audit import QUARANTINED_SHEETS, audit_trail
+from rollbook.plans.replica import Replica
 from rollbook.plans.schemas import WorkingCopy
 from rollbook.plans.sheets import SHEET_ARRIVAL, judge_sheets, once_each, sheet_audit_trail, sheet_marks
 from rollbook.sources.catalog import ATTENDANCE, SHEETS
@@ -26,7 +20,6 @@ from rollbook.sources.scratch import stage, stage_all
 
 REPLICA = "attendance_replica"
 MISSED_MARKS = "missed_marks"
-POLLED_ARRIVAL = ("received_on", *ARRIVAL)
 
 
 def _judged_sheets(database: Database) -> DataFrame:
@@ -92,58 +85,26 @@ def poll_attendance_replica(
 ) -> DataFrame:
     """Keep a copy of attendance by polling nightly with a saved cursor, and show where it lags the server.
 
-    All days not yet polled, up to ``through``, are worked out in one pass. A mark's timestamp only ever grows, so
-    each night's cursor is a running maximum, and a poll delivers the day's changes that lie beyond it. The cursor
-    is saved in the same release as the replica. ``missed_marks`` holds the server's rows that the replica lacks.
+    It covers the days not yet polled, up to ``through``. The cursor is saved in the same release as the replica, so
+    it never runs ahead of the stored rows. ``missed_marks`` holds the server's rows that the replica lacks.
     """
     database = resume_database(spark, source, output, "poll_attendance_replica")
-    progress = database.progress
-    if progress:
-        replica, behind = database.read(REPLICA), database.read(MISSED_MARKS)
-        cursor = progress["cursor"]
+    saved, requests, received_on = database.progress, database.requests(), F.to_date("received_at")
+    if saved:
+        replica = Replica(database.read(REPLICA), database.read(MISSED_MARKS), saved["cursor"])
     else:
-        stored = database.read(ATTENDANCE.name).select(*ATTENDANCE.columns)
-        replica, behind = with_exprs(stored, in_sync="true"), stored.limit(0)
-        cursor = stored.selectExpr("CAST(max(last_updated) AS string)").first()[0]
+        replica = Replica.copy_of(database.read(ATTENDANCE.name))
 
-    requests = database.requests().where(ATTENDANCE_PUSH.condition)
+    last_day, last_request = F.lit(saved.get("day")).cast("date"), F.lit(saved.get("request_id"))
+    was_polled = (received_on <= last_day) & (F.col("request_id") <= last_request)
     if through is not None:
-        requests = requests.where(F.to_date("received_at") <= day(max(through, progress.get("day") or through)))
-    pushes = stage(ATTENDANCE_PUSH.read(requests.where(~_already_polled(progress))))
-    records = ATTENDANCE_PUSH.records(pushes).withColumn("received_on", F.to_date("received_at"))
-    server = replica.where("in_sync").drop("in_sync").union(behind)
-    changes = stage(mark_changes(server, records, POLLED_ARRIVAL))
-
-    saved = moment(cursor) if cursor else F.lit(None).cast("timestamp_ntz")
-    outcomes = stage(_poll_outcomes(with_nightly_cursor(changes, saved), behind))
-    missed = outcomes.where("NOT newest <=> pulled").select(*ATTENDANCE.key, "newest.*").select(*ATTENDANCE.columns)
-    reached = requests.select(
-        *exprs(day="CAST(to_date(max(received_at)) AS string)", request_id="max(request_id)"),
-        changes.select(F.greatest(F.max("last_updated"), saved).cast("string")).scalar().alias("cursor"),
-    )
-    updated = rewrite_addressed(replica, outcomes, ATTENDANCE.key, lambda rows: _updated_replica(rows, outcomes))
-    writes = {REPLICA: updated, MISSED_MARKS: missed}
-    return publish(database, output, writes, **reached.first().asDict()).read(REPLICA)
-
-
-def _already_polled(progress: dict) -> Column:
-    if progress.get("day") is None:
-        return F.lit(False)
-    return (F.to_date("received_at") <= day(progress["day"])) & (F.col("request_id") <= progress["request_id"])
-
-
-def _poll_outcomes(changes: DataFrame, behind: DataFrame) -> DataFrame:
-    """For each mark that changed or was behind: the server's ``newest`` state and the last one ``pulled``."""
-    state, arrival = "struct(subject, attended, last_updated)", struct_of(POLLED_ARRIVAL)
-    delivered = "request_id IS NOT NULL AND (cursor_at IS NULL OR last_updated > cursor_at)"
-    states = changes.unionByName(behind, allowMissingColumns=True)
-    return states.groupBy(*ATTENDANCE.key).agg(
-        *exprs(newest=f"max_by({state}, {arrival})", pulled=f"max_by({state}, IF({delivered}, {arrival}, NULL))")
-    )
-
-
-def _updated_replica(replica: DataFrame, outcomes: DataFrame) -> DataFrame:
-    held = replica.selectExpr(*ATTENDANCE.key, "struct(subject, attended, last_updated) AS held")
-    joined = with_exprs(held.join(outcomes, list(ATTENDANCE.key), "full"), held="coalesce(pulled, held)")
-    columns = [name if name in ATTENDANCE.key else f"held.{name}" for name in ATTENDANCE.columns]
-    return joined.where("held IS NOT NULL").selectExpr(*columns, "newest <=> pulled AS in_sync")
+        requests = requests.where(received_on <= F.greatest(day(through), last_day))
+    pushes = stage(ATTENDANCE_PUSH.read(requests.where(~was_polled.eqNullSafe(True))))
+    reached = pushes.select(
+        F.greatest(F.max(received_on), last_day).cast("string").alias("day"),
+        F.greatest(F.max("request_id"), last_request).alias("request_id"),
+    ).first()
+
+    polled = replica.after_nightly_polls(ATTENDANCE_PUSH.records(pushes))
+    writes = {REPLICA: polled.marks, MISSED_MARKS: polled.missed}
+    return publish(database, output, writes, cursor=polled.cursor, **reached.asDict()).read(REPLICA)

@@ -49,6 +49,7 @@ STUDENT_FEED = (
     *("year_semester", "academic_status", "last_updated", "version", "is_deleted", "deleted_at"),
 )
 TIMETABLE_FEED = tuple(name for name in TIMETABLE.columns if name not in ("id", "sync_pending"))
+ATTENDANCE_FEED = tuple(ATTENDANCE.columns)
 
 
 def feed_name(table: str) -> str:
@@ -114,7 +115,7 @@ def attendance_changes(
     spark: SparkSession, source: str, output: str | None = None, since: str | None = LAST_EXPORT_CURSOR
 ) -> DataFrame:
     """Export the marks changed after ``since``, however old their class date."""
-    return export_changes(spark, source, output, table=ATTENDANCE.name, since=since)
+    return export_changes(spark, source, output, table=ATTENDANCE.name, since=since, columns=ATTENDANCE_FEED)
 
 
 def changes_since(
