@@ -8,6 +8,8 @@ LIMITS = {
     "spark.rollbook.smallInput.bytesPerCore": 2 << 20,
     # The most rows that a batch may have for its keys to go to every executor, as eight-byte hashes.
     "spark.rollbook.broadcastKeys.maxRows": 4_000_000,
+    # The most rows that a lookup table of a few short columns may have to go to every executor.
+    "spark.rollbook.broadcastTable.maxRows": 200_000,
     # A group of up to this many rows is never split across tasks.
     "spark.rollbook.slice.minRows": 250_000,
 }
@@ -36,3 +38,8 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     if is_small(rows) and _estimated_bytes(rows) > TINY_BYTES:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
     return rows
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count a table of narrow rows and have it broadcast if they are few. Otherwise a join shuffles it."""
+    return rows.hint("broadcast") if rows.count() <= limit(rows.sparkSession, "broadcastTable.maxRows") else rows

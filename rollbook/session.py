@@ -1,7 +1,9 @@
 """Spark session set-up, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,15 +24,39 @@ CONCURRENT_ACTIONS = 8
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line or for tests. Master and resources are left to ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return prepare(SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate())
+    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **SESSION_SETTINGS}
+    return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """``spark`` if it has these settings, or else a copy of it that has them. The given session never changes."""
+    if all(spark.conf.get(name, None) == value for name, value in settings.items()):
+        return spark
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the library relies on. Opening a database does this."""
-    for name, value in SESSION_SETTINGS.items():
+    """A session with the settings that the college rules rely on. Databases are opened in one."""
+    return with_settings(spark, SESSION_SETTINGS)
+
+
+@contextmanager
+def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the actions inside the block, and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
-    return spark
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
@@ -38,5 +64,8 @@ def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
     if len(actions) == 1:
         return {name: action() for name, action in actions.items()}
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
         return {name: future.result() for name, future in running.items()}

@@ -1,5 +1,8 @@
 """Folders and small files on whichever file system Spark is configured for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -41,10 +44,23 @@ class Folder:
         if not self._system.rename(draft, self._child(name)):
             raise OSError(f"could not create {self.uri}/{name}")
 
-    def create_temporary(self, name: str) -> str:
-        """Create a new subfolder that goes away when the application ends, and return its location."""
+    def _create_folder(self, name: str):
         path = self._child(name)
         if self._system.exists(path) or not self._system.mkdirs(path):
             raise OSError(f"could not create {self.uri}/{name}")
+        return path
+
+    def create_temporary(self, name: str) -> str:
+        """Create a new subfolder that goes away when the application ends, and return its location."""
+        path = self._create_folder(name)
         self._system.deleteOnExit(path)
         return path.toString()
+
+    @contextmanager
+    def short_lived(self, name: str) -> Iterator[str]:
+        """Create a new subfolder that goes away when the block ends, and yield its location."""
+        path = self._create_folder(name)
+        try:
+            yield path.toString()
+        finally:
+            self._system.delete(path, True)

@@ -1,7 +1,10 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from functools import cache, partial
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,38 +14,49 @@ from rollbook.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a single machine may do without one."""
+    """The folder that the cluster names for checkpoints. Only a single JVM may do without one."""
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
     return context.getCheckpointDir()
 
 
-@cache
-def _session_folder(spark: SparkSession, shared: str) -> str:
-    return Folder(spark, shared).create_temporary(f"rollbook-{uuid4().hex}")
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = Folder(spark, shared).create_temporary(f"rollbook-{uuid4().hex}")
+    return _application_folders[key]
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """An unused location that lasts until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+    """An unused location. It lasts until the enclosing ``short_lived_scratch`` ends, or else the application."""
+    return f"{_short_lived_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` once and read them back, in ``spark`` if given.
+def stage(
+    rows: DataFrame,
+    spark: SparkSession | None = None,
+    partition_by: str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Compute ``rows`` once and read them back, in ``spark`` if given. ``options`` go to the Parquet writer.
 
     A written table cuts the lineage like a checkpoint. Unlike one, it lets each reader skip the columns that it
     does not need and tells the planner its real size.
     """
     spark = spark or rows.sparkSession
     location = scratch_location(spark, "stage")
-    rows.write.parquet(location, partitionBy=partition_by)
+    rows.write.options(**(options or {})).parquet(location, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(location)
 
 
@@ -50,3 +64,15 @@ def stage_all(*frames: DataFrame) -> list[DataFrame]:
     """Stage independent DataFrames side by side."""
     actions = {str(number): partial(stage, rows) for number, rows in enumerate(frames)}
     return list(concurrently(frames[0].sparkSession, actions).values())
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Free what is staged inside the block when it ends. Yields a ``stage`` for results that must outlive it."""
+    outside = copy_context()
+    with Folder(spark, _application_folder(spark)).short_lived(f"work-{uuid4().hex}") as folder:
+        entered = _short_lived_folder.set(folder)
+        try:
+            yield partial(outside.run, stage)
+        finally:
+            _short_lived_folder.reset(entered)

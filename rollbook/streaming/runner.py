@@ -13,12 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import quoted
+from rollbook.session import scoped_settings
 from rollbook.sources.database import CONTENTS_FILE, RELEASE_PREFIX, Database, Dataset, open_database, resume_database
 from rollbook.sources.files import Folder
 from rollbook.sources.releases import Append, Write, publish, segment_of
-from rollbook.sources.scratch import scratch_location
+from rollbook.sources.scratch import scratch_location, short_lived_scratch
 
 CHECKPOINT_FOLDER = "_checkpoint"
+# Keyed state lives on the executors' disks within a fixed share of memory, and its changes go to the checkpoint.
+DISK_BACKED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -55,11 +65,14 @@ def run_stream(
             # Stateful operators only save their state if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        step = apply(database, batch)
-        database = publish(database, folder.uri, step.writes, **{**step.progress, "batch_id": batch_id})
+        with short_lived_scratch(spark):
+            step = apply(database, batch)
+            database = publish(database, folder.uri, step.writes, **{**step.progress, "batch_id": batch_id})
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder.uri}/{CHECKPOINT_FOLDER}")
-    writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
+    with scoped_settings(stream.sparkSession, DISK_BACKED_STATE):
+        query = writer.foreachBatch(on_batch).trigger(availableNow=True).start()
+    query.awaitTermination()
     if "batch_id" not in database.progress:
         on_batch(Dataset(dict(stream.dtypes)).read(spark), -1)
     return database
