@@ -1,4 +1,4 @@
-"""Dates of the academic year being reported on. They are only defaults: every job takes them as arguments."""
+"""Dates of the academic year being reported on. Reports default to them, and scheduled runs pass them on."""
 
 TEACHING_STARTS = "2023-09-01"
 SPRING_STARTS = "2024-01-01"

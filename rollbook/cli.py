@@ -3,8 +3,10 @@
 import argparse
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
+from operator import methodcaller
+from types import UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -30,18 +32,25 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+class _Pairs(argparse.Action):
+    """Reads ``name=value ...`` as a mapping. A bare name maps to ``None``, and ``const`` converts the values."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        pairs = (value.partition("=") for value in values)
+        setattr(namespace, self.dest, {name: self.const(value) if value else None for name, _, value in pairs})
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    kind = get_args(parameter.annotation)[0] if isinstance(parameter.annotation, UnionType) else parameter.annotation
+    if get_origin(kind) is Mapping:
+        convert = methodcaller("split", ",") if get_origin(get_args(kind)[1]) is Sequence else str
+        reading = {"action": _Pairs, "nargs": "+", "const": convert, "metavar": "NAME=VALUE"}
+    else:
+        reading = {"nargs": "*"} if get_origin(kind) is Sequence else {"type": kind}
     is_required = parameter.default is inspect.Parameter.empty
-    # An export that is given no cursor on the command line is a full one.
-    default = None if is_required or parameter.name == "since" else parameter.default
-    parser.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
-        type=next(iter(get_args(parameter.annotation)), parameter.annotation),
-        nargs="*" if get_origin(parameter.annotation) is Sequence else None,
-        required=is_required,
-        default=default,
-        help=f"default: {default}" if default else None,
-    )
+    default = None if is_required else parameter.default
+    name, about = f"--{parameter.name.replace('_', '-')}", f"default: {default}" if default else None
+    parser.add_argument(name, required=is_required, default=default, help=about, **reading)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,5 +1,7 @@
 """Dates, weekdays and cursors. Nothing here depends on the session's time zone."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def day(text: str) -> Column:
     return F.expr(f"DATE {literal(text)}")
 
 
+def utc_now() -> str:
+    """The present moment in UTC, as the text of a timestamp without time zone."""
+    return datetime.now(UTC).replace(tzinfo=None).isoformat(" ")
+
+
 def moment(text: str) -> Column:
     """A timestamp constant without time zone."""
     return F.expr(f"TIMESTAMP_NTZ {literal(text)}")

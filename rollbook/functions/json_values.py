@@ -25,11 +25,11 @@ COLUMN_TYPES = ("string", "binary", *SPELLINGS)
 def parse_document(body: str, data_type: str) -> str:
     """``body`` as ``data_type``, or null unless it is exactly one JSON value of that shape.
 
-    Spark stops reading after the first value. Putting the body in an array, followed by its own length, exposes
-    whatever trails it.
+    Spark stops reading after the first value. Putting the body in an array, followed by a hash of it that the body
+    cannot imitate, exposes whatever trails it.
     """
-    wrapped = f"try_parse_json(concat('[', {body}, ',', octet_length({body}), ']'))"
-    is_whole = f"try_variant_get(pair, '$[1]', 'int') = octet_length({body}) AND variant_get(pair, '$[2]') IS NULL"
+    wrapped = f"try_parse_json(concat('[', {body}, ',', xxhash64({body}), ']'))"
+    is_whole = f"try_variant_get(pair, '$[1]', 'bigint') = xxhash64({body}) AND variant_get(pair, '$[2]') IS NULL"
     return let("pair", wrapped, f"IF({is_whole}, try_variant_get(pair, '$[0]', '{data_type}'), NULL)")
 
 
@@ -40,8 +40,9 @@ def _members(value_type: str, fields: Collection[str] | None) -> str:
 
 
 def _object(fields: Collection[str] | None) -> str:
-    # A text map repeats a member that is named twice, while the variants hold only the value that counts.
-    unrepeated = "IF(size(text) = size(json), text, transform_values(json, (k, v) -> CAST(v AS string)))"
+    # A text map repeats a member that is named twice, while the variants hold only the last value, which counts.
+    last = "element_at(map_values(text), -int(array_position(reverse(map_keys(text)), member)))"
+    unrepeated = f"IF(size(text) = size(json), text, transform_values(json, (member, value) -> {last}))"
     return f"named_struct('text', {unrepeated if fields is None else 'text'}, 'json', json)"
 
 

@@ -40,6 +40,14 @@ def with_exprs(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A column name like the lower-case ``name`` that ``rows`` does not have in any case."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def descending(column: str, data_type: str) -> str:
     """A value that sorts in the opposite order to an integer, date or timestamp column."""
     if data_type == "timestamp_ntz":

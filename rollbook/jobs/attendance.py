@@ -1,5 +1,7 @@
 """Jobs that turn roll-call sheets into attendance, and that keep a desktop's copy of it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,14 +10,14 @@ from rollbook.functions.sql import descending, exprs, struct_of, with_exprs
 from rollbook.functions.text import fold
 from rollbook.operators.merge import upsert
 from rollbook.operators.sizing import spread
-from rollbook.plans.attendance import ATTENDANCE_PUSH, MIXED_ARRIVAL, NEWEST_WINS, marks_from_both_sources
+from rollbook.plans.attendance import ATTENDANCE_PUSH, MIXED_ARRIVAL, NEWEST_WINS, marks_from_both_sources, open_weeks
 from rollbook.plans.audit import QUARANTINED_SHEETS, audit_trail
 from rollbook.plans.replica import Replica
 from rollbook.plans.schemas import WorkingCopy
 from rollbook.plans.sheets import SHEET_ARRIVAL, judge_sheets, once_each, sheet_audit_trail, sheet_marks
 from rollbook.sources.catalog import ATTENDANCE, SHEETS
 from rollbook.sources.database import Database, open_database, resume_database
-from rollbook.sources.releases import Replace, publish
+from rollbook.sources.releases import publish
 from rollbook.sources.scratch import stage, stage_all
 
 REPLICA = "attendance_replica"
@@ -32,52 +34,59 @@ def mark_attendance(spark: SparkSession, source: str, output: str | None = None)
     A later sheet corrects an earlier one; within a sheet, a student's first entry counts.
     """
     database = open_database(spark, source)
-    attendance = WorkingCopy.of(database, ATTENDANCE.name)
     sheets = stage(_judged_sheets(database))
-    merged = upsert(attendance.rows, sheet_marks(sheets), ATTENDANCE.key, NEWEST_WINS, SHEET_ARRIVAL)
-    writes = {ATTENDANCE.name: attendance.restore(merged), **sheet_audit_trail(sheets)}
-    return publish(database, output, writes).read(ATTENDANCE.name)
+    marks = sheet_marks(sheets)
+    weeks = open_weeks(database, marks)
+    merged = weeks.writes(upsert(weeks.rows, marks, ATTENDANCE.key, NEWEST_WINS, SHEET_ARRIVAL))
+    return publish(database, output, {**merged, **sheet_audit_trail(sheets)}).read(ATTENDANCE.name)
 
 
 def consolidate_attendance(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Merge app sheets and desktop pushes in their order of arrival, noting the ``origin`` of every mark.
+    """Merge app sheets and desktop pushes in their order of arrival, and return every mark with its ``origin``.
 
-    The table is laid out by class date, so that reports on a day or a month read only their own folders.
+    The table is laid out by the week of the class date, so that reports on a day or a month skip all other files.
+    The origins describe this run and do not become a column of the table.
     """
     database = open_database(spark, source)
-    attendance = WorkingCopy.of(database, ATTENDANCE.name, origin="string")
-    stored = with_exprs(attendance.rows, origin="'stored'")
     pushes, sheets = stage_all(ATTENDANCE_PUSH.read(database.requests()), _judged_sheets(database))
     marks = marks_from_both_sources(ATTENDANCE_PUSH.records(pushes), sheet_marks(sheets))
     marks = with_exprs(marks, origin="IF(from_sheet = 1, 'sheet', 'push')")
-    merged = attendance.restore(upsert(stored, marks, ATTENDANCE.key, NEWEST_WINS, MIXED_ARRIVAL))
-    writes = {
-        ATTENDANCE.name: Replace(merged, partition_by="class_date"),
-        QUARANTINED_SHEETS: sheet_audit_trail(sheets)[QUARANTINED_SHEETS],
-        **audit_trail(pushes),
-    }
-    return publish(database, output, writes).read(ATTENDANCE.name)
+    weeks = open_weeks(database, marks, origin="string")
+    merged = upsert(with_exprs(weeks.rows, origin="'stored'"), marks, ATTENDANCE.key, NEWEST_WINS, MIXED_ARRIVAL)
+    logs = {QUARANTINED_SHEETS: sheet_audit_trail(sheets)[QUARANTINED_SHEETS], **audit_trail(pushes)}
+    files = publish(database, output, {**weeks.writes(merged), **logs}).datasets[ATTENDANCE.name]
+
+    # The files of untouched weeks may hold the origins of an earlier run.
+    untouched = weeks.segments.untouched
+    rewritten = replace(files, paths=sorted(set(files.paths) - set(untouched.paths)))
+    traced = WorkingCopy.of(database.with_datasets({ATTENDANCE.name: rewritten}), ATTENDANCE.name, origin="string")
+    others = untouched.read(database.spark).selectExpr(*ATTENDANCE.columns, "'stored'")
+    return traced.rows.select(*ATTENDANCE.columns, "origin").union(others)
 
 
 def collapse_attendance_variants(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge marks stored under several spellings, which reports that ignore case would count twice.
 
-    The newest copy gives the values. ``copies`` counts them, and ``disagree`` says whether they differed.
+    The newest copy gives the values. In the result, though not in the table, ``copies`` counts them and ``disagree``
+    says whether they differed.
     """
     database = open_database(spark, source)
     spelled = ("subject_id", "semester", "section")
-    marks = database.read(ATTENDANCE.name).withColumnsRenamed({name: f"exact_{name}" for name in spelled})
+    findings = {"copies": "bigint", "disagree": "boolean"}
+    weeks = open_weeks(database, database.read(ATTENDANCE.name), **findings)
+    values = struct_of(name for name in weeks.rows.columns if name not in (*ATTENDANCE.key, *findings))
+    marks = weeks.rows.withColumnsRenamed({name: f"exact_{name}" for name in spelled})
     marks = spread(marks, "sbrn", "class_date").withColumns({name: fold(f"exact_{name}") for name in spelled})
     newest_first = ["last_updated IS NULL", descending("last_updated", "timestamp_ntz")]
     preference = struct_of([*newest_first, *(f"exact_{name}" for name in spelled)])
     summary = exprs(
-        newest=f"min_by(struct(subject, attended, last_updated), {preference})",
+        newest=f"min_by({values}, {preference})",
         copies="count(*)",
         disagree="min(attended) != max(attended)",
     )
     groups = marks.groupBy(*ATTENDANCE.key).agg(*summary)
-    collapsed = groups.select("*", "newest.*").select(*ATTENDANCE.columns, "copies", "disagree")
-    return publish(database, output, {ATTENDANCE.name: collapsed}).read(ATTENDANCE.name)
+    published = publish(database, output, weeks.writes(groups.select("*", "newest.*")))
+    return WorkingCopy.of(published, ATTENDANCE.name, **findings).rows.select(*ATTENDANCE.columns, *findings)
 
 
 def poll_attendance_replica(

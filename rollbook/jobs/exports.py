@@ -1,8 +1,8 @@
 """Exports for clients, as JSON lines.
 
 A release holds one folder ``<table>_feed`` per exported table and ``feed_summary`` with each table's row count and
-next cursor. Read in the order of their names, a feed's files give the oldest change first. ``since=None`` exports
-everything, and an unreadable cursor fails the job before anything is written.
+next cursor. Read in the order of their names, a feed's files give the oldest change first. Without a cursor everything
+is exported, and an unreadable one fails the job before anything is written.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.academic_year import LAST_EXPORT_CURSOR
 from rollbook.functions.sql import exprs, literal, quoted
 from rollbook.functions.wire import iso_timestamp, json_record, row_key
 from rollbook.operators.ordering import with_rank
@@ -25,16 +24,7 @@ from rollbook.plans.feeds import (
     is_stamped,
     read_cursor,
 )
-from rollbook.sources.catalog import (
-    ATTENDANCE,
-    FACULTY,
-    RESULT_SUBJECTS,
-    RESULTS_SEMESTER,
-    STUDENTS,
-    SUBJECTS,
-    TIMETABLE,
-    Table,
-)
+from rollbook.sources.catalog import ATTENDANCE, FACULTY, STUDENTS, TIMETABLE, Table
 from rollbook.sources.database import Database, Dataset, dataset_name, open_database
 from rollbook.sources.releases import ExportJson, Release, Write, publish
 
@@ -91,48 +81,42 @@ def export_changes(
 
 
 def student_changes(
-    spark: SparkSession, source: str, output: str | None = None, since: str | None = LAST_EXPORT_CURSOR
+    spark: SparkSession, source: str, output: str | None = None, since: str | None = None
 ) -> DataFrame:
     """Export the students changed after ``since``, soft deletions included."""
     return export_changes(spark, source, output, table=STUDENTS.name, since=since, columns=STUDENT_FEED)
 
 
 def faculty_changes(
-    spark: SparkSession, source: str, output: str | None = None, since: str | None = LAST_EXPORT_CURSOR
+    spark: SparkSession, source: str, output: str | None = None, since: str | None = None
 ) -> DataFrame:
     """Export the teachers changed after ``since``, soft deletions included."""
     return export_changes(spark, source, output, table=FACULTY.name, since=since)
 
 
 def timetable_changes(
-    spark: SparkSession, source: str, output: str | None = None, since: str | None = LAST_EXPORT_CURSOR
+    spark: SparkSession, source: str, output: str | None = None, since: str | None = None
 ) -> DataFrame:
     """Export the timetable slots changed after ``since``."""
     return export_changes(spark, source, output, table=TIMETABLE.name, since=since, columns=TIMETABLE_FEED)
 
 
 def attendance_changes(
-    spark: SparkSession, source: str, output: str | None = None, since: str | None = LAST_EXPORT_CURSOR
+    spark: SparkSession, source: str, output: str | None = None, since: str | None = None
 ) -> DataFrame:
     """Export the marks changed after ``since``, however old their class date."""
     return export_changes(spark, source, output, table=ATTENDANCE.name, since=since, columns=ATTENDANCE_FEED)
 
 
 def changes_since(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    since: str | None = LAST_EXPORT_CURSOR,
-    tables: Sequence[str] = (RESULT_SUBJECTS.name, SUBJECTS.name),
-    whole: Sequence[str] = (RESULTS_SEMESTER.name,),
+    spark: SparkSession, source: str, output: str | None = None, *, cursors: Mapping[str, str | None]
 ) -> DataFrame:
-    """Export several downloads at once: ``tables`` from the cursor and ``whole`` without one.
+    """Export several downloads at once: each table in ``cursors`` from its own cursor, or whole without one.
 
-    The defaults are what the exam office's desktops fetch. The result names every delivered row with its rank in
-    its feed, which rows with the same timestamp share.
+    The result names every delivered row with its rank in its feed, which rows with the same timestamp share.
     """
     database = open_database(spark, source)
-    feeds = _feeds(database, {**dict.fromkeys(tables, since), **dict.fromkeys(whole)})
+    feeds = _feeds(database, cursors)
     publish(database, output, _feed_files(database, feeds))
 
     def positions(rows: DataFrame, table: Table) -> DataFrame:
@@ -146,7 +130,7 @@ def changes_since(
 
 
 def all_table_changes(
-    spark: SparkSession, source: str, output: str | None = None, since: str | None = LAST_EXPORT_CURSOR
+    spark: SparkSession, source: str, output: str | None = None, since: str | None = None
 ) -> DataFrame:
     """Export what changed in every synced table after one shared cursor, and return it as one feed of JSON records.
 
@@ -182,17 +166,17 @@ def export_json(spark: SparkSession, source: str, output: str | None = None) ->
     tables = [t for t in database.synced_tables.values() if database.datasets[dataset_name(t.name)].paths]
     stored = {table.name: database.read(dataset_name(table.name)) for table in tables}
     release = Release(database, output)
-    release.write({feed_name(table.name): ExportJson(spread(stored[table.name], *table.key)) for table in tables})
+    release.write({feed_name(t.name): ExportJson(spread(stored[t.name], *map(quoted, t.key))) for t in tables})
 
     files = release.database.datasets
-    written = reduce(DataFrame.union, (_read_back(spark, files[feed_name(t.name)], t) for t in tables))
+    written = reduce(DataFrame.union, (_read_back(database.spark, files[feed_name(t.name)], t) for t in tables))
     expected = reduce(DataFrame.union, (stored[table.name].selectExpr(*_fingerprint(table)) for table in tables))
     # A sum of row hashes does not depend on the order of the rows.
     totals = {"records": "count(*)", "checksum": "sum(CAST(fingerprint AS decimal(19, 0)))"}
     counts = {"null_values": "sum(null_values)", "fractional_stamps": "sum(fractional_stamps)"}
     found = written.groupBy("table_name").agg(*exprs(**totals, **counts, latest_sync=iso_timestamp("max(changed_at)")))
     wanted = expected.groupBy("table_name").agg(*exprs(**{f"stored_{name}": sql for name, sql in totals.items()}))
-    names = spark.range(1).select(F.explode(F.lit(list(stored))).alias("table_name"))
+    names = database.spark.range(1).select(F.explode(F.lit(list(stored))).alias("table_name"))
     compared = names.join(found, "table_name", "left").join(wanted, "table_name", "left").fillna(0)
 
     check = release.write({EXPORT_CHECK: compared}).database.read(EXPORT_CHECK)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.sql import exprs, literal
 from rollbook.functions.wire import display_text, row_key
 from rollbook.operators.replay import apply_edits
-from rollbook.plans.audit import audit_trail
+from rollbook.plans.audit import IS_APPLIED, audit_trail
 from rollbook.plans.generic import read_generic_pushes
 from rollbook.plans.schemas import WorkingCopy
 from rollbook.plans.students import replay_student_writes
@@ -24,48 +24,53 @@ from rollbook.sources.catalog import (
     SUBJECTS,
     Table,
 )
-from rollbook.sources.database import open_database
+from rollbook.sources.database import Dataset, dataset_name, open_database
 from rollbook.sources.releases import publish
 from rollbook.sources.scratch import stage
 
 # The tables that are mainly kept up through generic pushes.
 MASTER_TABLES = tuple(table.name for table in (FACULTY, SUBJECTS, SEMESTER_DATES, HOLIDAYS, *OPTIONAL_TABLES))
 SHARED_DEPARTMENT_NAMES = "shared_department_names"
+ROW_NAME = {"table_name": "string", "row_key": "array<string>"}
 
 
 def sync_generic_tables(
-    spark: SparkSession, source: str, output: str | None = None, tables: Sequence[str] = MASTER_TABLES
+    spark: SparkSession, source: str, output: str | None = None, tables: Sequence[str] | None = None
 ) -> DataFrame:
     """Apply generic pushes to ``tables``: the last arrival wins, on the columns that its push names.
 
-    Each table is published whole and typed. Pushes for unknown, keyless or never-synced tables are quarantined, and
-    those for college tables outside ``tables`` are left for another run. The result lists, as text, the final
-    values of every row that a record addressed.
+    By default these are the master tables and the keyed tables that clients created. Each one that a push edits is
+    published whole and typed. Pushes for unknown, keyless or never-synced tables are quarantined, and those for other
+    keyed tables are left for another run. The result lists, as text, the final values of every addressed row.
     """
-    refused = sorted(set(tables) - set(COLLEGE_TABLES))
+    database = open_database(spark, source)
+    keyed = {name for name, table in database.synced_tables.items() if table.key}
+    tables = [*MASTER_TABLES, *sorted(keyed - set(COLLEGE_TABLES))] if tables is None else tables
+    refused = sorted(set(tables) - keyed)
     if refused or not tables:
         raise ValueError(f"expected keyed, synced tables, but got {refused}")
-    database = open_database(spark, source)
-    left_alone = F.col("table_name").isin([name for name in COLLEGE_TABLES if name not in tables])
+    left_alone = F.col("table_name").isin(sorted(keyed - set(tables)))
     pushes = stage(read_generic_pushes(database.requests().where(~left_alone.eqNullSafe(True)), database.tables))
+    edited = {name for name, in pushes.where(IS_APPLIED).select("table_name").distinct().collect()}
 
-    writes, addressed = {}, []
-    for name in tables:
+    writes, addressed = audit_trail(pushes, notify=True), [Dataset(ROW_NAME).read(database.spark)]
+    for name in sorted(edited):
         copy = WorkingCopy.of(database, name)
         edits = copy.edits(pushes)
         if name == STUDENTS.name:
             merged = replay_student_writes(copy.rows, None, edits).table
         else:
-            merged = apply_edits(copy.rows, edits, copy.table.key)
-        writes[name] = copy.restore(merged)
-        addressed.append(edits.selectExpr(*_row_name(copy.table)))
-    if DEPARTMENTS.name in writes:
-        writes[SHARED_DEPARTMENT_NAMES] = _shared_names(writes[DEPARTMENTS.name])
+            merged = apply_edits(copy.rows, edits, copy.key)
+        writes = {**copy.writes(merged), **writes}
+        addressed.append(edits.selectExpr(*_row_name(name, copy.key)))
+    if DEPARTMENTS.name in tables:
+        writes[SHARED_DEPARTMENT_NAMES] = _shared_names(writes.get(DEPARTMENTS.name, database.read(DEPARTMENTS.name)))
 
-    published = publish(database, output, {**writes, **audit_trail(pushes, notify=True)})
-    rows = reduce(DataFrame.union, (_as_text(published.read(name), published.tables[name]) for name in tables))
-    shown = rows.join(reduce(DataFrame.union, addressed).distinct(), ["table_name", "row_key"], "left_semi")
-    return shown.selectExpr("table_name", "row_key", "explode(cells) AS (column_name, value)")
+    published = publish(database, output, writes)
+    texts = (_as_text(published.read(dataset_name(name)), published.tables[name]) for name in sorted(edited))
+    rows = reduce(DataFrame.union, texts, Dataset({**ROW_NAME, "cells": "map<string,string>"}).read(database.spark))
+    shown = rows.join(reduce(DataFrame.union, addressed).distinct(), list(ROW_NAME), "left_semi")
+    return shown.selectExpr(*ROW_NAME, "explode(cells) AS (column_name, value)")
 
 
 def _shared_names(departments: DataFrame) -> DataFrame:
@@ -74,10 +79,10 @@ def _shared_names(departments: DataFrame) -> DataFrame:
     return names.agg(*exprs(ids="count(*)", lowest_id="min(id)", highest_id="max(id)")).where("ids > 1")
 
 
-def _row_name(table: Table) -> list[str]:
-    return [f"'{table.name}' AS table_name", f"{row_key(table.key)} AS row_key"]
+def _row_name(table: str, key: Sequence[str]) -> list[str]:
+    return [f"{literal(table)} AS table_name", f"{row_key(key)} AS row_key"]
 
 
 def _as_text(rows: DataFrame, table: Table) -> DataFrame:
     cells = [f"{literal(c)}, {display_text(c, t)}" for c, t in table.columns.items() if c not in table.key]
-    return rows.selectExpr(*_row_name(table), f"map({', '.join(cells)}) AS cells")
+    return rows.selectExpr(*_row_name(table.name, table.key), f"map({', '.join(cells)}) AS cells")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook import academic_year
+from rollbook.functions.dates import utc_now
 from rollbook.functions.sql import literal, with_exprs
 from rollbook.operators.merge import first_per_key, insert_missing
 from rollbook.plans.schemas import WorkingCopy
@@ -29,14 +29,17 @@ def _usable_and_faulty(legacy: DataFrame, source_table: str) -> tuple[DataFrame,
 
 
 def migrate_legacy_students(
-    spark: SparkSession, source: str, output: str | None = None, migrated_at: str = academic_year.SNAPSHOT_AT
+    spark: SparkSession, source: str, output: str | None = None, migrated_at: str | None = None
 ) -> DataFrame:
-    """Insert the legacy students that the table lacks, each from its first row and with defaults elsewhere."""
+    """Insert the legacy students that the table lacks, each from its first row and with defaults elsewhere.
+
+    They are stamped ``migrated_at``, or else with the present time, so that the next export delivers them.
+    """
     database = open_database(spark, source)
     students, legacy = WorkingCopy.of(database, STUDENTS.name), database.read(LEGACY_ROWS.name)
     usable, faulty = _usable_and_faulty(legacy, "students")
     first = first_per_key(usable.select("row_id", *LEGACY_STUDENT_COLUMNS), STUDENTS.key, ["row_id"])
-    now = f"TIMESTAMP_NTZ {literal(migrated_at)}"
+    now = f"TIMESTAMP_NTZ {literal(migrated_at or utc_now())}"
     defaults = {name: STUDENTS.default(name, now) for name in STUDENTS.columns if name not in LEGACY_STUDENT_COLUMNS}
     summary = legacy.where("source_table = 'students'").selectExpr(
         "count(*) AS students_read", "count_if(sbrn IS NULL) AS students_quarantined"

@@ -1,8 +1,8 @@
 """Bringing the whole database up to date from the request log and the roll-call sheets."""
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import moment
@@ -11,17 +11,15 @@ from rollbook.operators.merge import ARRIVAL, ConflictRule
 from rollbook.operators.ordering import Ordering
 from rollbook.operators.replay import WriteLog, apply_edits, as_edits, replay, stack_writes
 from rollbook.operators.sizing import is_small
-from rollbook.plans import attendance, audit, results, schemas, sheets, students, timetable
+from rollbook.plans import attendance, audit, generic, results, schemas, sheets, students, timetable
 from rollbook.plans.faculty import FACULTY_PUSH
 from rollbook.plans.feeds import feed_summaries
-from rollbook.plans.generic import read_generic_pushes
 from rollbook.plans.schemas import WorkingCopy
 from rollbook.session import concurrently
 from rollbook.sources.catalog import (
     ATTENDANCE,
     FACULTY,
     HOLIDAYS,
-    OPTIONAL_TABLES,
     SEMESTER_DATES,
     SHEETS,
     STUDENTS,
@@ -30,7 +28,7 @@ from rollbook.sources.catalog import (
 )
 from rollbook.sources.database import Database, dataset_name, resume_database
 from rollbook.sources.releases import Release, appended
-from rollbook.sources.scratch import stage, stage_all
+from rollbook.sources.scratch import scratch_location, short_lived_scratch, stage, stage_all
 
 PUSH_ROUTES = {
     ATTENDANCE.name: attendance.ATTENDANCE_PUSH,
@@ -39,7 +37,8 @@ PUSH_ROUTES = {
     TIMETABLE.name: timetable.TIMETABLE_PUSH,
     **results.RESULT_PUSHES,
 }
-GENERIC_ONLY = tuple(table.name for table in (SEMESTER_DATES, HOLIDAYS, *OPTIONAL_TABLES))
+REMOVING_ROUTES = {"delete_student": STUDENTS.name, "reset_timetable": TIMETABLE.name}
+TEACHING = {TIMETABLE.name, SUBJECTS.name, ATTENDANCE.name}
 
 
 def apply_request_log(
@@ -48,29 +47,28 @@ def apply_request_log(
     """Apply every manifest, push, bundle, sheet, delete and reset that has arrived by ``until``, in order.
 
     Each request sees what the earlier ones left: a generic push can fill a column once a manifest has added it, and
-    a sheet is checked against the calendar and timetable of its own moment. All tables and logs appear in one
-    release, together with how far the log was read, so the next run with the same ``output`` takes only what is
-    new. The result is each table's row count and greatest ``last_updated``.
+    a sheet is checked against the calendar and timetable of its own moment. Only the tables, and the weeks of
+    attendance, that something addresses are written. They appear in one release with the logs and with how far the
+    log was read, so the next run with the same ``output`` takes only what is new. The result is each table's row
+    count and greatest ``last_updated``.
     """
     database = resume_database(spark, source, output, "apply_request_log")
-    requests, last_request_id = _pending_requests(database, until)
-    submitted = database.read(SHEETS.name)
-    if until is not None:
-        submitted = submitted.where(F.col("submitted_at") <= moment(until))
-    release = _Backlog(database, requests, output).apply(sheets.unseen_sheets(database, submitted))
-    published = release.commit(last_request_id=last_request_id)
+    is_pending, last_request_id = _pending_requests(database, until)
+    is_submitted = F.lit(True) if until is None else F.col("submitted_at") <= moment(until)
+    output = output or scratch_location(spark, "output")
+    with short_lived_scratch(spark):
+        published = _Backlog(database, is_pending, is_submitted, output).apply().commit(last_request_id=last_request_id)
     synced = published.synced_tables
     return feed_summaries({name: published.read(dataset_name(name)) for name in synced}, synced)
 
 
-def _pending_requests(database: Database, until: str | None) -> tuple[DataFrame, int | None]:
-    """The requests still to apply, and the last request id once that is done."""
-    requests, done = database.requests(), database.progress.get("last_request_id")
-    if done is not None:
-        requests = requests.where(F.col("request_id") > done)
-    arrived = requests if until is None else requests.where(F.col("received_at") <= moment(until))
+def _pending_requests(database: Database, until: str | None) -> tuple[Column, int | None]:
+    """What picks the requests still to apply, and the last request id once that is done."""
+    done = database.progress.get("last_request_id")
+    is_new = F.lit(True) if done is None else F.col("request_id") > done
+    arrived = database.requests().where(is_new if until is None else is_new & (F.col("received_at") <= moment(until)))
     last = arrived.agg(F.max("request_id")).first()[0]
-    return requests.where(F.col("request_id") <= F.lit(last)), done if last is None else last
+    return is_new & (F.col("request_id") <= F.lit(last)), done if last is None else last
 
 
 def _split_by_route(requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -86,103 +84,138 @@ def _split_by_route(requests: DataFrame) -> tuple[dict[str, DataFrame], DataFram
 
 
 class _Backlog:
-    """Pending requests, each read and judged once, and the release that they go into.
+    """Pending requests and sheets, each read and judged once, and the release that they go into.
 
     Only sheets and the subject catalog depend on another table, so the tables are replayed side by side.
     """
 
-    def __init__(self, database: Database, requests: DataFrame, output: str | None):
-        self.arrivals = requests.select("request_id", "received_at")
-        pushed, self.others = _split_by_route(requests)
+    def __init__(self, database: Database, is_pending: Column, is_submitted: Column, output: str | None):
+        pushed, self.others = _split_by_route(database.requests().where(is_pending))
         self.manifests = schemas.read_manifests(self.others)
         additions = schemas.collect_additions(schemas.added_columns(self.manifests, database.tables))
         self.database = schemas.evolve(database, additions)
-        *pushes, self.bundles, self.generic = stage_all(
+        requests = self.database.requests().where(is_pending)
+        if self.database.spark is not database.spark:
+            # The new columns need a session of their own, and so does everything that is merged with them.
+            pushed, self.others = _split_by_route(requests)
+
+        self.arrivals = requests.select("request_id", "received_at")
+        self.submitted = self.database.read(SHEETS.name).where(is_submitted)
+        *pushes, self.bundles, self.generic, self.headers = stage_all(
             *(route.read(pushed[name]) for name, route in PUSH_ROUTES.items()),
             results.read_bundles(self.others),
-            read_generic_pushes(self.others, self.database.tables, schemas.adding_requests(additions)),
+            generic.read_generic_pushes(self.others, self.database.tables, schemas.adding_requests(additions)),
+            sheets.unseen_sheets(self.database, self.submitted.drop("attendance")),
         )
         self.pushes = dict(zip(PUSH_ROUTES, pushes))
-        # Only college tables have keys, so this collects a dozen names at most.
-        accepted = self.generic.where(audit.IS_APPLIED).select("table_name").distinct()
-        self.edited = {row.table_name for row in accepted.collect()}
+        addressed = self._addressed_tables()
+        self.touched = {name for _, name in addressed}
+        self.edited = {name for route, name in addressed if route == generic.ROUTE}
         self.release = Release(self.database, output)
 
-    def apply(self, new_sheets: DataFrame) -> Release:
-        """Write all tables and logs."""
-        actions = {
-            SHEETS.name: partial(self._write_teaching, new_sheets),
-            STUDENTS.name: self._write_students,
-            **{name: partial(self._write_pushed, name) for name in (FACULTY.name, *results.RESULT_PUSHES)},
-            **{name: partial(self._write_edited, name) for name in GENERIC_ONLY if name in self.edited},
-        }
-        judged = concurrently(self.database.spark, actions)
-        pushes = {**self.pushes, STUDENTS.name: judged[STUDENTS.name]}
-        notifying = audit.together(self.generic, *(pushes[n] for n, route in PUSH_ROUTES.items() if route.notifies))
-        logs = audit.audit_trail(audit.together(self.manifests, self.generic, self.bundles, *pushes.values()))
-        logs.update(sheets.sheet_audit_trail(judged[SHEETS.name]))
-        logs[audit.EVENTS] = audit.table_updates(notifying).hint("rebalance").union(logs[audit.EVENTS])
-        return self.release.write(appended(logs))
-
-    def _open(self, name: str, further_edits: DataFrame | None = None) -> tuple[WorkingCopy, DataFrame | None]:
-        """A table, and all edits to it if there are any."""
-        table = WorkingCopy.of(self.database, name)
-        if name not in self.edited:
-            return table, further_edits
+    def _addressed_tables(self) -> list[tuple[str, str]]:
+        """The distinct pairs of route and table among the requests that take effect."""
+        applied = [pushes.where(audit.IS_APPLIED) for pushes in (self.generic, *self.pushes.values())]
+        others = [(self.bundles.where(f"size({name}) > 0"), name) for name in results.BUNDLE_PARTS]
+        others += [(self.others.where(F.col("route") == route), name) for route, name in REMOVING_ROUTES.items()]
+        pairs = [rows.select("route", "table_name") for rows in applied]
+        pairs += [rows.select("route", F.lit(name)) for rows, name in others]
+        return reduce(DataFrame.union, pairs).distinct().collect()
+
+    def apply(self) -> Release:
+        """Write the tables that change, and all logs."""
+        actions = {name: partial(self._write_table, name) for name in sorted(self.touched - TEACHING, reverse=True)}
+        concurrently(self.database.spark, {TIMETABLE.name: self._write_teaching, **actions})
+        return self.release
+
+    def _edits(self, table: WorkingCopy, further: DataFrame | None = None) -> DataFrame | None:
+        """All edits to a table, if there are any."""
+        if table.table.name not in self.edited:
+            return further
         edits = table.edits(self.generic)
-        return table, edits if further_edits is None else edits.unionByName(further_edits, allowMissingColumns=True)
+        return edits if further is None else edits.unionByName(further, allowMissingColumns=True)
 
     def _records(self, name: str) -> DataFrame:
         return PUSH_ROUTES[name].records(self.pushes[name])
 
-    def _write(self, table: WorkingCopy, merged: DataFrame) -> None:
-        self.release.write({table.table.name: table.restore(merged)})
-
-    def _write_edited(self, name: str, further_edits: DataFrame | None = None) -> None:
-        table, edits = self._open(name, further_edits)
-        self._write(table, apply_edits(table.rows, edits, table.table.key))
-
-    def _write_pushed(self, name: str) -> None:
-        bundled = results.bundle_edits(self.bundles, name) if name in results.BUNDLE_PARTS else None
-        table, edits = self._open(name, bundled)
-        self._write(table, replay(table.rows, self._records(name), edits, table.table.key, PUSH_ROUTES[name].rule))
+    def _write_table(self, name: str, further_edits: DataFrame | None = None) -> None:
+        table = WorkingCopy.of(self.database, name)
+        if name == STUDENTS.name:
+            edits, deletes = table.edits(self.generic), students.deletions(self.others)
+            merged = students.replay_student_writes(table.rows, self._records(name), edits, deletes).table
+        elif name in PUSH_ROUTES:
+            bundled = results.bundle_edits(self.bundles, name) if name in results.BUNDLE_PARTS else None
+            edits = self._edits(table, bundled)
+            merged = replay(table.rows, self._records(name), edits, table.key, PUSH_ROUTES[name].rule)
+        else:
+            merged = apply_edits(table.rows, self._edits(table, further_edits), table.key)
+        self.release.write(table.writes(merged))
+
+    def _write_teaching(self) -> None:
+        """Write the timetable and what depends on its history: the catalog, attendance and the logs."""
+        preparations = {"states": self._slot_states, "headers": self._dated_headers, "students": self._student_pushes}
+        states, headers, student_pushes = concurrently(self.database.spark, preparations).values()
+        actions = {SHEETS.name: partial(self._write_marks_and_logs, headers, states, student_pushes)}
+        if TIMETABLE.name in self.touched:
+            slots = WorkingCopy.of(self.database, TIMETABLE.name)
+            actions[TIMETABLE.name] = partial(self.release.write, slots.writes(timetable.slots_in_force(states)))
+            actions[SUBJECTS.name] = partial(self._write_subjects, states)
+        elif SUBJECTS.name in self.touched:
+            actions[SUBJECTS.name] = partial(self._write_table, SUBJECTS.name)
+        concurrently(self.database.spark, actions)
+
+    def _slot_states(self) -> DataFrame:
+        slots, resets = WorkingCopy.of(self.database, TIMETABLE.name), timetable.class_resets(self.others)
+        if TIMETABLE.name not in self.touched:
+            return timetable.unwritten_states(slots.rows)
+        return stage(timetable.slot_states(slots.rows, self._records(TIMETABLE.name), self._edits(slots), resets))
+
+    def _dated_headers(self) -> DataFrame:
+        """The new sheets' headers, checked against the calendar as it stood for each."""
+        bounds, holidays = (WorkingCopy.of(self.database, table.name) for table in (SEMESTER_DATES, HOLIDAYS))
+        edits = bounds.edits(self.generic)
+        ordering = Ordering.of(edits, SEMESTER_DATES.key, ARRIVAL)
+        log = WriteLog.judge(stack_writes(bounds.rows, None, edits), ordering, ConflictRule())
+        declared = stack_writes(holidays.rows, None, holidays.edits(self.generic))
+        bound_states = log.revisions("start_date", "end_date")
+        return sheets.with_calendar_on_arrival(self.headers, self.arrivals, bound_states, declared)
 
-    def _write_students(self) -> DataFrame:
-        """Write students, and return their pushes with the stale records counted."""
+    def _student_pushes(self) -> DataFrame:
+        """The student pushes with their stale records counted."""
         table, pushes = WorkingCopy.of(self.database, STUDENTS.name), self.pushes[STUDENTS.name]
-        edits, deletes = table.edits(self.generic), students.deletions(self.others)
-        replayed = students.replay_student_writes(table.rows, self._records(STUDENTS.name), edits, deletes)
-        self._write(table, replayed.table)
-        return stage(students.with_stale_counts(pushes, students.stale_records(pushes, table.rows, edits, deletes)))
-
-    def _write_teaching(self, new_sheets: DataFrame) -> DataFrame:
-        """Write the timetable and what depends on its history, and return the judged sheets."""
-        slots, edits = self._open(TIMETABLE.name)
-        resets = timetable.class_resets(self.others)
-        states = stage(timetable.slot_states(slots.rows, self._records(TIMETABLE.name), edits, resets))
-        actions = {
-            ATTENDANCE.name: partial(self._write_attendance, new_sheets, states),
-            TIMETABLE.name: partial(self._write, slots, timetable.slots_in_force(states)),
-            SUBJECTS.name: partial(self._write_subjects, states),
-        }
-        return concurrently(self.database.spark, actions)[ATTENDANCE.name]
+        if STUDENTS.name not in self.touched:
+            return pushes
+        stale = students.stale_records(pushes, table.rows, table.edits(self.generic), students.deletions(self.others))
+        return stage(students.with_stale_counts(pushes, stale))
 
     def _write_subjects(self, slot_states: DataFrame) -> None:
-        seen = timetable.subjects_seen_after_pushes(slot_states, self.pushes[TIMETABLE.name])
-        self._write_edited(SUBJECTS.name, as_edits(with_exprs(seen, position="0"), []))
+        catalog = WorkingCopy.of(self.database, SUBJECTS.name).rows
+        seen = timetable.subjects_seen_after_pushes(slot_states, self.pushes[TIMETABLE.name], catalog)
+        self._write_table(SUBJECTS.name, as_edits(with_exprs(seen, position="0"), []))
 
-    def _write_attendance(self, new_sheets: DataFrame, slot_states: DataFrame) -> DataFrame:
-        judged = stage(sheets.judge_sheets_on_arrival(new_sheets, self.arrivals, slot_states, *self._calendar_states()))
-        table, edits = self._open(ATTENDANCE.name)
-        marks = attendance.marks_from_both_sources(self._records(ATTENDANCE.name), sheets.sheet_marks(judged))
+    def _write_marks_and_logs(self, headers: DataFrame, slot_states: DataFrame, student_pushes: DataFrame) -> None:
+        judged = stage(sheets.judge_on_arrival(self.submitted, headers, slot_states))
+        actions = {
+            ATTENDANCE.name: partial(self._write_attendance, judged),
+            audit.RECEIPTS: partial(self._write_logs, judged, student_pushes),
+        }
+        concurrently(self.database.spark, actions)
+
+    def _write_attendance(self, judged_sheets: DataFrame) -> None:
+        by_sheet = sheets.sheet_marks(judged_sheets)
+        if ATTENDANCE.name not in self.touched and by_sheet.isEmpty():
+            return
+        marks = attendance.marks_from_both_sources(self._records(ATTENDANCE.name), by_sheet)
+        edits = self._edits(WorkingCopy.of(self.database, ATTENDANCE.name))
         edits = None if edits is None else attendance.arriving_by_push(edits)
+        table = attendance.open_weeks(self.database, stack_writes(None, marks, edits))
         merged = replay(table.rows, marks, edits, ATTENDANCE.key, attendance.NEWEST_WINS, attendance.MIXED_ARRIVAL)
-        self._write(table, merged)
-        return judged
+        self.release.write(table.writes(merged))
 
-    def _calendar_states(self) -> tuple[DataFrame, DataFrame]:
-        bounds, holidays = (WorkingCopy.of(self.database, table.name) for table in (SEMESTER_DATES, HOLIDAYS))
-        edits = bounds.edits(self.generic)
-        ordering = Ordering.of(edits, SEMESTER_DATES.key, ARRIVAL)
-        log = WriteLog.judge(stack_writes(bounds.rows, None, edits), ordering, ConflictRule())
-        return log.revisions("start_date", "end_date"), stack_writes(holidays.rows, None, holidays.edits(self.generic))
+    def _write_logs(self, judged_sheets: DataFrame, student_pushes: DataFrame) -> None:
+        pushes = {**self.pushes, STUDENTS.name: student_pushes}
+        notifying = audit.together(self.generic, *(pushes[n] for n, route in PUSH_ROUTES.items() if route.notifies))
+        logs = audit.audit_trail(audit.together(self.manifests, self.generic, self.bundles, *pushes.values()))
+        logs.update(sheets.sheet_audit_trail(judged_sheets))
+        logs[audit.EVENTS] = audit.table_updates(notifying).hint("rebalance").union(logs[audit.EVENTS])
+        self.release.write(appended(logs))

@@ -1,12 +1,19 @@
 """Jobs that change the layout of tables."""
 
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook import academic_year
+from rollbook.functions.dates import utc_now
 from rollbook.plans.audit import audit_trail
-from rollbook.plans.schemas import added_columns, collect_additions, evolve, read_manifests, read_with_defaults
+from rollbook.plans.schemas import (
+    added_columns,
+    collect_additions,
+    evolve,
+    read_manifests,
+    read_with_defaults,
+    with_keys,
+)
 from rollbook.sources.catalog import STUDENTS
 from rollbook.sources.database import dataset_name, open_database
 from rollbook.sources.releases import Release, publish
@@ -15,30 +22,34 @@ from rollbook.sources.scratch import stage
 ADDED_COLUMNS = "added_columns"
 
 
-def evolve_schema(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def evolve_schema(
+    spark: SparkSession, source: str, output: str | None = None, keys: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     """Bring tables up to the manifests that clients sent, and list the columns added. Nothing is ever dropped.
 
     New tables are written empty. Existing ones are published with their wider schema over the same files, so
-    adding a column costs the same for a table of any size.
+    adding a column costs the same for a table of any size. Manifests say nothing of keys, so ``keys`` gives those of
+    the created tables that are to take generic pushes.
     """
     database = open_database(spark, source)
     manifests = stage(read_manifests(database.requests()))
     release = Release(database, output)
     release.write({ADDED_COLUMNS: added_columns(manifests, database.tables), **audit_trail(manifests)})
     additions = collect_additions(release.database.read(ADDED_COLUMNS))
-    release.database = evolve(release.database, additions)
+    release.database = with_keys(evolve(release.database, additions), keys or {})
     created = {dataset_name(row.table_name) for row in additions if row.table_created}
     return release.write({name: release.database.read(name) for name in created}).commit().read(ADDED_COLUMNS)
 
 
 def upgrade_student_table(
-    spark: SparkSession, source: str, output: str | None = None, upgraded_at: str = academic_year.SNAPSHOT_AT
+    spark: SparkSession, source: str, output: str | None = None, upgraded_at: str | None = None
 ) -> DataFrame:
     """Rewrite a students folder that mixes old and current files in the current layout.
 
-    A column that a file lacks takes its default, with ``upgraded_at`` as ``last_updated``. Stored nulls stay.
+    A column that a file lacks takes its default, with ``upgraded_at``, or else the present time, as ``last_updated``.
+    Stored nulls stay.
     """
     database = open_database(spark, source)
     files = database.datasets[STUDENTS.name]
-    upgraded = read_with_defaults(spark, files.paths, replace(STUDENTS, columns=files.columns), upgraded_at)
+    upgraded = read_with_defaults(database.spark, files.paths, database.tables[STUDENTS.name], upgraded_at or utc_now())
     return publish(database, output, {STUDENTS.name: upgraded}).read(STUDENTS.name)

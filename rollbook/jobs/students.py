@@ -12,7 +12,7 @@ from rollbook.plans.schemas import WorkingCopy
 from rollbook.plans.students import (
     STUDENT_PUSH,
     deletions,
-    replay_student_requests,
+    read_student_requests,
     replay_student_writes,
     stale_records,
     with_stale_counts,
@@ -52,9 +52,9 @@ def replay_students(spark: SparkSession, source: str, output: str | None = None)
     """Rebuild students from versioned pushes, generic edits and hard deletes, each seeing what came before it."""
     database = open_database(spark, source)
     students = WorkingCopy.of(database, STUDENTS.name)
-    replayed, pushes = replay_student_requests(students, database.requests())
-    writes = {STUDENTS.name: students.restore(replayed.table), QUARANTINED_REQUESTS: quarantined(pushes)}
-    return publish(database, output, writes).read(STUDENTS.name)
+    writes, pushes = read_student_requests(students, database.requests())
+    merged = students.writes(replay_student_writes(students.rows, *writes).table)
+    return publish(database, output, {**merged, QUARANTINED_REQUESTS: quarantined(pushes)}).read(STUDENTS.name)
 
 
 def delete_students(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

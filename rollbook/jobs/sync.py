@@ -6,7 +6,7 @@ if any of its records is faulty.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans.attendance import ATTENDANCE_PUSH
+from rollbook.plans.attendance import ATTENDANCE_PUSH, open_weeks
 from rollbook.plans.audit import audit_trail
 from rollbook.plans.faculty import FACULTY_PUSH
 from rollbook.plans.pushes import PushRoute
@@ -20,10 +20,10 @@ from rollbook.sources.scratch import stage
 
 def _sync(spark: SparkSession, source: str, output: str | None, route: PushRoute) -> DataFrame:
     database, name = open_database(spark, source), route.table.name
-    table = WorkingCopy.of(database, name)
     pushes = stage(route.read(database.requests()))
-    merged = table.restore(route.merge(table.rows, pushes))
-    return publish(database, output, {name: merged, **audit_trail(pushes, route.notifies)}).read(name)
+    table = open_weeks(database, route.records(pushes)) if route is ATTENDANCE_PUSH else WorkingCopy.of(database, name)
+    merged = table.writes(route.merge(table.rows, pushes))
+    return publish(database, output, {**merged, **audit_trail(pushes, route.notifies)}).read(name)
 
 
 def sync_faculty(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

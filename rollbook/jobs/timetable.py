@@ -24,8 +24,9 @@ def _apply_pushes(database: Database, output: str | None, resets: DataFrame | No
     slots, subjects = WorkingCopy.of(database, TIMETABLE.name), WorkingCopy.of(database, SUBJECTS.name)
     pushes = stage(TIMETABLE_PUSH.read(database.requests()))
     states = stage(slot_states(slots.rows, TIMETABLE_PUSH.records(pushes), resets=resets))
-    catalog = insert_missing(subjects.rows, subjects_seen_after_pushes(states, pushes), SUBJECTS.key)
-    tables = {TIMETABLE.name: slots.restore(slots_in_force(states)), SUBJECTS.name: subjects.restore(catalog)}
+    new_subjects = subjects_seen_after_pushes(states, pushes, subjects.rows)
+    catalog = subjects.rows.unionByName(new_subjects, allowMissingColumns=True)
+    tables = {**slots.writes(slots_in_force(states)), **subjects.writes(catalog)}
     return publish(database, output, {**tables, **audit_trail(pushes, notify=True)}).read(TIMETABLE.name)
 
 

@@ -5,10 +5,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs, with_exprs
+from rollbook.operators.groups import with_group_summary
 from rollbook.sources.scratch import stage
 
 WORD = 64
-BLOCK_ITEMS = 1024
+BLOCK_WORDS = 16
+# The items of one holder that meet its masks under one join key.
+TILE_ITEMS = 256
 
 
 def neighbourhoods(holdings: DataFrame) -> DataFrame:
@@ -18,17 +21,33 @@ def neighbourhoods(holdings: DataFrame) -> DataFrame:
     ``WORD * word + b``. Holders' masks are merged, so pairs of items are never listed; numbering related items
     next to each other keeps the masks few.
     """
-    masks = holdings.groupBy("holder", *exprs(word=f"item DIV {WORD}")).agg(
+    return _tiled_masks(holdings).groupBy("item", "word").agg(*exprs(mask="bit_or(mask)"))
+
+
+def _tiled_masks(holdings: DataFrame) -> DataFrame:
+    """Each holding beside every mask of its holder. A holder of many items is dealt out over many join keys."""
+    sized = stage(with_group_summary(holdings, ["holder"], "item", tiles=f"ceil(count(*) / {TILE_ITEMS})"))
+    masks = sized.groupBy("holder", "tiles", *exprs(word=f"item DIV {WORD}")).agg(
         *exprs(mask=f"bit_or(shiftleft(1L, int(item % {WORD})))")
     )
-    return holdings.join(masks, "holder").groupBy("item", "word").agg(*exprs(mask="bit_or(mask)"))
+    items = sized.selectExpr("holder", "item", "pmod(xxhash64(item), tiles) AS tile")
+    copies = masks.selectExpr("holder", "word", "mask", "explode(sequence(0L, tiles - 1)) AS tile")
+    # The join's input is far smaller than its output, so adaptive execution must not merge its partitions.
+    tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return items.repartition(tasks, "holder", "tile").join(copies.hint("merge"), ["holder", "tile"])
+
+
+def block_turn(block: str) -> str:
+    """SQL for when a block chooses. Block 0 goes first, and the others in a fixed, scattered order."""
+    return f"struct({block} > 0 AS waits, xxhash64({block}) AS draw, {block} AS number)"
 
 
-def greedy_colours(neighbours: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """Give each ``item`` the lowest ``colour``, from 1, that none of its lower-numbered neighbours has.
+def greedy_colours(neighbours: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Give each ``item`` the lowest ``colour``, from 1, that none of the neighbours that choose before it has.
 
-    Items are cut into blocks of consecutive numbers. In each pass every block, in a task of its own, colours all
-    its items that are not waiting for another block. The result does not depend on the block size.
+    Items are cut into blocks of consecutive numbers, which choose in their ``block_turn``, and within a block by
+    number. In each pass every block, in a task of its own, colours all its items that are not waiting for another
+    block. As the turns are scattered, even a chain through all blocks takes only a few passes.
     """
 
     def colour_block(masks: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
@@ -49,16 +68,19 @@ def greedy_colours(neighbours: DataFrame, block_items: int = BLOCK_ITEMS) -> Dat
                 colours[cell(item)] = np.setdiff1d(np.arange(1, len(taken) + 2), taken)[0]
         return pd.DataFrame({"item": items, "colour": colours[cell(items)]})
 
+    block = f"item DIV {WORD * block_words}"
+    own, theirs = block_turn(block), block_turn(f"word DIV {block_words}")
+    earlier = neighbours.where(f"{theirs} < {own} OR ({theirs} = {own} AND word <= item DIV {WORD})")
     lower = f"IF(word = item DIV {WORD}, mask & ~shiftleft(-1L, int(item % {WORD})), mask)"
-    masks = with_exprs(neighbours.where(f"word <= item DIV {WORD}"), mask=lower, block=f"item DIV {block_items}")
+    masks = with_exprs(earlier, mask=lower, block=block)
     # Colour 0 marks the items that are still waiting.
     waiting, done = masks, neighbours.sparkSession.range(0).selectExpr("id AS item", "0 AS colour")
     while True:
         needed = waiting.selectExpr("block AS needed_by", "word").distinct()
         known = with_exprs(done, word=f"item DIV {WORD}").join(needed, "word").toDF("w", "item", "colour", "needed_by")
         blocks = waiting.groupBy("block").cogroup(known.groupBy("needed_by"))
-        state = stage(done.union(blocks.applyInPandas(colour_block, "item bigint, colour int")))
-        done, left = state.where("colour > 0"), state.where("colour = 0")
+        tried = stage(blocks.applyInPandas(colour_block, "item bigint, colour int"))
+        done, left = done.union(tried.where("colour > 0")), tried.where("colour = 0")
         if left.isEmpty():
             return done
         waiting = masks.join(left, "item", "left_semi")

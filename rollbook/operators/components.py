@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs, with_exprs
+from rollbook.operators.groups import with_group_summary
 from rollbook.sources.scratch import stage
 
 
@@ -33,13 +34,12 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
 
 def _shared_links(memberships: DataFrame, seed: int) -> DataFrame:
     """The memberships of links with several members, each with the link's ``leader`` in the order of ``seed``."""
-    distinct = memberships.distinct()
-    summary = exprs(leader=f"min(struct(xxhash64({seed}, member), member))", members="count(*)")
-    return stage(distinct.join(distinct.groupBy("link").agg(*summary).where("members > 1"), "link"))
+    summary = {"leader": f"min(struct(xxhash64({seed}, member), member))", "members": "count(*)"}
+    return stage(with_group_summary(memberships.distinct(), ["link"], "member", having="members > 1", **summary))
 
 
 def with_group(members: DataFrame, member: str, memberships: DataFrame, **summary: str) -> DataFrame:
     """Add to each row of ``members`` the given SQL aggregates over its group. The unlinked are groups of one."""
     labels = linked_groups(memberships).withColumnRenamed("member", member)
     labelled = stage(with_exprs(members.join(labels, member, "left"), label=f"coalesce(label, {member})"))
-    return labelled.join(labelled.groupBy("label").agg(*exprs(**summary)), "label").drop("label")
+    return with_group_summary(labelled, ["label"], member, **summary).drop("label")

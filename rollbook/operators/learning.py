@@ -15,7 +15,6 @@ FOLDS = 4
 REGULARISATION = 0.002
 # Clustering stops once this share of the points is nearest to the centre of its own cluster.
 SETTLED_SHARE = 0.99
-MAX_PASSES = 200
 # Squared distances below this are rounding noise.
 SAME_POINT = 1e-18
 
@@ -52,7 +51,8 @@ def refine_clusters(points: DataFrame, coordinates: Sequence[str], clusters: int
     """Improve the grouping in the column ``cluster`` by k-means. ``points`` is read once per pass.
 
     The DataFrame k-means of MLlib cannot start from a given grouping. Starting from one guarantees a result at
-    least as tight, and the same result however the points are partitioned.
+    least as tight, and the same result however the points are partitioned. Every pass that moves a point tightens the
+    grouping, so the passes end, and they end only when it has settled.
     """
     point = f"array({', '.join(coordinates)})"
     mean = f"array({', '.join(f'avg({name})' for name in coordinates)})"
@@ -60,7 +60,7 @@ def refine_clusters(points: DataFrame, coordinates: Sequence[str], clusters: int
     if not centres:
         return points
     held = "-1"
-    for _ in range(MAX_PASSES):
+    while True:
         nearest = _nearest(centres, coordinates)
         placed = points.selectExpr(*coordinates, f"{held} AS held", f"{nearest} AS nearest")
         summary = exprs(size="count(*)", stayed="count_if(held = nearest.cluster)", centre=mean)
@@ -73,9 +73,8 @@ def refine_clusters(points: DataFrame, coordinates: Sequence[str], clusters: int
             centres[min(unused)] = outlier.point
         elif all(group.stayed for group in groups):
             if sum(group.stayed for group in groups) >= SETTLED_SHARE * sum(group.size for group in groups):
-                break
+                return with_exprs(points, cluster=held)
         held = f"{nearest}.cluster"
-    return with_exprs(points, cluster=held)
 
 
 def _nearest(centres: dict[int, Sequence[float]], coordinates: Sequence[str]) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import exprs, let, literal, struct_of, with_exprs
-from rollbook.operators.sizing import limit
+from rollbook.operators.sizing import fits_one_task, limit
 from rollbook.sources.scratch import stage
 
 SAMPLES_PER_SLICE = 20
@@ -56,6 +56,8 @@ class Ordering:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
         """Measure ``rows``, which should be cheap to read again, and cut the groups too large for one task."""
         ordering = cls(tuple(keys), tuple(order))
+        if fits_one_task(rows):
+            return ordering
         spark, total = rows.sparkSession, rows.count()
         slices = min(MAX_SLICES, SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
         slice_rows = max(limit(spark, "slice.minRows"), total // slices)

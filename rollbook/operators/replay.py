@@ -39,12 +39,16 @@ def keeping_unsent(rule: ConflictRule, stored: DataFrame, records: DataFrame | N
 
 @dataclass(frozen=True)
 class WriteLog:
-    """Stacked writes, each marked with whether it ``inserts`` its row and whether it ``applies`` at all."""
+    """Stacked writes, each marked with whether it ``inserts`` its row and whether it ``applies`` at all.
+
+    The columns that no decision depends on may wait in ``payloads``, so that they stay out of all the sorting.
+    """
 
     rows: DataFrame
     ordering: Ordering
     rule: ConflictRule
     has_edits: bool
+    payloads: DataFrame | None = None
 
     @classmethod
     def judge(cls, writes: DataFrame, ordering: Ordering, rule: ConflictRule) -> "WriteLog":
@@ -86,10 +90,17 @@ class WriteLog:
         key = self.ordering.keys
         # A plain number is much cheaper to compare, once per column, than the arrival itself.
         numbered = self.ordering.before(self.rows.where("applies"), _earlier=Running("sum", "1"))
+        if self.payloads is not None:
+            numbered = with_exprs(numbered, _write=_identity(self.ordering)).join(self.payloads, "_write")
         latest = {c: f"max_by({c}, IF({self.writes_to(c)}, nvl(_earlier, 0), NULL))" for c in columns if c not in key}
         return numbered.groupBy(*key).agg(*exprs(**latest))
 
 
+def _identity(ordering: Ordering) -> str:
+    """SQL that tells a write from all others. Inside a struct, the null arrival of a stored row joins too."""
+    return struct_of([*ordering.keys, *ordering.order])
+
+
 def _compare_with_best(writes: DataFrame, ordering: Ordering, rule: ConflictRule) -> DataFrame:
     """Add ``inserts``, ``_won`` and ``_tied``. Without edits, a row's guards are those of its best write so far."""
     guards = list(rule.guards.values()) or ["0"]
@@ -138,13 +149,22 @@ def judge_writes(
     edits: DataFrame | None = None,
     deletes: DataFrame | None = None,
     arrival: Sequence[str] = ARRIVAL,
+    narrow: bool = False,
 ) -> tuple[WriteLog, Split]:
-    """The log of the rows that any write addresses, and how the stored rows divide into those and others."""
+    """The log of the rows that any write addresses, and how the stored rows divide into those and others.
+
+    A ``narrow`` log has only the columns that the rule looks at. The others come back in its ``final_rows``.
+    """
     sent = stack_writes(None, records, edits, deletes)
     split = split_addressed(stored, sent, key)
     ordering = Ordering.of(sent, key, arrival)
     writes = stack_writes(split.addressed, records, edits, deletes)
-    return WriteLog.judge(writes, ordering, keeping_unsent(rule, stored, records)), split
+    deciding = {*key, *rule.guards, *rule.locks, *rule.locks.values()}
+    waiting = [name for name in stored.columns if narrow and name not in deciding]
+    log = WriteLog.judge(writes.drop(*waiting), ordering, keeping_unsent(rule, stored, records))
+    if waiting:
+        log = replace(log, payloads=writes.selectExpr(f"{_identity(ordering)} AS _write", *waiting))
+    return log, split
 
 
 def apply_edits(stored: DataFrame, edits: DataFrame, key: Sequence[str], arrival: Sequence[str] = ARRIVAL) -> DataFrame:
@@ -184,5 +204,5 @@ def replay(
         kept = {*key, *keeping_unsent(rule, stored, records).keeps}
         overwrites = as_edits(records, [name for name in stored.columns if name not in kept])
         return apply_edits(stored, overwrites.unionByName(edits, allowMissingColumns=True), key, arrival)
-    log, split = judge_writes(stored, key, rule, records, edits, arrival=arrival)
+    log, split = judge_writes(stored, key, rule, records, edits, arrival=arrival, narrow=True)
     return split.others.unionByName(log.final_rows(stored.columns))

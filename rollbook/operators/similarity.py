@@ -5,7 +5,8 @@ from math import ceil, log
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.sql import exprs, with_exprs
+from rollbook.functions.sql import exprs, struct_of, with_exprs
+from rollbook.operators.groups import with_group_summary
 from rollbook.operators.sizing import spread
 from rollbook.sources.scratch import stage
 
@@ -16,6 +17,7 @@ MISS_RATE = 0.005
 CROWDED_BUCKET = 32
 # The most rows of one side that a task pairs up for a single bucket or text.
 TILE_ROWS = 256
+ENTRY = ("text", "length", "bitmap")
 
 
 def trigrams(text: str) -> str:
@@ -35,7 +37,7 @@ def similar_pairs(items: DataFrame, threshold: float, crowded: int = CROWDED_BUC
     named = stage(with_exprs(items, text="unhex(md5(to_json(grams)))"))
     texts = stage(named.groupBy("text", "grams").agg(*exprs(copies="count(*)")))
     buckets = _split_crowded(_band_buckets(texts, threshold), texts, share, crowded)
-    candidates = _bucket_mates(buckets)
+    candidates = _bucket_mates(buckets, share)
 
     def side(suffix: str) -> DataFrame:
         return texts.toDF(*(f"{name}_{suffix}" for name in texts.columns))
@@ -51,15 +53,19 @@ def similar_pairs(items: DataFrame, threshold: float, crowded: int = CROWDED_BUC
 
 def _with_bucket_size(buckets: DataFrame) -> DataFrame:
     """The entries of buckets that hold at least two texts, with that number as ``size``."""
-    return buckets.join(buckets.groupBy("bucket").agg(*exprs(size="count(*)")).where("size > 1"), "bucket")
+    return with_group_summary(buckets, ["bucket"], "text", having="size > 1", size="count(*)")
 
 
 def _band_buckets(texts: DataFrame, threshold: float) -> DataFrame:
+    """An entry per text and band, with the ``length`` of its grams, a ``bitmap`` of them and how many it can share."""
     bands = ceil(log(MISS_RATE) / log(1 - threshold**HASHES_PER_BAND))
     hashed = with_exprs(spread(texts, "text"), hashes="transform(grams, gram -> xxhash64(gram))")
+    bitmap = "aggregate(hashes, 0L, (bits, h) -> bits | shiftleft(1L, int(h & 63)))"
+    hashed = with_exprs(hashed, length="size(grams)", bitmap=bitmap, sharable="size(grams)")
     minima = [f"array_min(transform(hashes, h -> xxhash64(h, seed + {row})))" for row in range(HASHES_PER_BAND)]
     banded = with_exprs(hashed, seed=f"explode(sequence(0, {bands * HASHES_PER_BAND - 1}, {HASHES_PER_BAND}))")
-    return stage(_with_bucket_size(stage(banded.selectExpr("text", f"xxhash64({', '.join(minima)}) AS bucket"))))
+    entries = banded.selectExpr(*ENTRY, "sharable", f"xxhash64({', '.join(minima)}) AS bucket")
+    return stage(_with_bucket_size(stage(entries)))
 
 
 def _split_crowded(buckets: DataFrame, texts: DataFrame, share: Fraction, crowded: int) -> DataFrame:
@@ -75,8 +81,10 @@ def _split_crowded(buckets: DataFrame, texts: DataFrame, share: Fraction, crowde
     counted = grams.join(grams.groupBy("gram").count(), "gram")
     by_rarity = counted.groupBy("text").agg(*exprs(grams="sort_array(collect_list(struct(count, gram))).gram"))
     length = f"int(1 + (size(grams) * {share.denominator - share.numerator}L) DIV {share.denominator})"
-    split = crowd.join(by_rarity, "text").selectExpr("text", "bucket", f"explode(slice(grams, 1, {length})) AS gram")
-    smaller = _with_bucket_size(stage(split.selectExpr("text", "xxhash64(bucket, gram) AS bucket")))
+    split = crowd.join(by_rarity, "text").selectExpr(*ENTRY, "bucket", f"posexplode(slice(grams, 1, {length}))")
+    # Under the rarest gram that two texts share, neither can share any of the grams before it.
+    entries = split.selectExpr(*ENTRY, "length - pos AS sharable", "xxhash64(bucket, col) AS bucket")
+    smaller = _with_bucket_size(stage(entries))
     return buckets.where(f"size <= {crowded}").unionByName(smaller)
 
 
@@ -84,11 +92,20 @@ def _tiles(size: str) -> str:
     return f"(1 + ({size} - 1) DIV {TILE_ROWS})"
 
 
-def _bucket_mates(buckets: DataFrame) -> DataFrame:
-    """The distinct pairs of texts that meet in a bucket. A large bucket is dealt out over several join keys."""
-    left = buckets.selectExpr("bucket", "text AS text_a", f"pmod(xxhash64(text), {_tiles('size')}) AS tile")
-    right = buckets.selectExpr("bucket", "text AS text_b", f"explode(sequence(0L, {_tiles('size')} - 1)) AS tile")
-    return left.join(right, ["bucket", "tile"]).where("text_a < text_b").select("text_a", "text_b").distinct()
+def _bucket_mates(buckets: DataFrame, share: Fraction) -> DataFrame:
+    """The distinct pairs of texts that meet in a bucket and might have a similarity of ``share``.
+
+    A large bucket is dealt out over several join keys. Lengths, positions and bitmaps bound how many grams a pair can
+    share, which rules out most pairs and loses none (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
+    duplicate detection").
+    """
+    entry = struct_of([*ENTRY, "sharable"])
+    left = buckets.selectExpr("bucket", f"{entry} AS a", f"pmod(xxhash64(text), {_tiles('size')}) AS tile")
+    right = buckets.selectExpr("bucket", f"{entry} AS b", f"explode(sequence(0L, {_tiles('size')} - 1)) AS tile")
+    most_shared = "least(a.sharable, b.sharable, (a.length + b.length - bit_count(a.bitmap ^ b.bitmap)) DIV 2)"
+    may_reach = f"{most_shared} * {share.denominator + share.numerator}L >= (a.length + b.length) * {share.numerator}L"
+    pairs = left.join(right, ["bucket", "tile"]).where(f"a.text < b.text AND {may_reach}")
+    return pairs.selectExpr("a.text AS text_a", "b.text AS text_b").distinct()
 
 
 def _item_pairs(matches: DataFrame, named: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ LIMITS = {
     "spark.rollbook.broadcastTable.maxRows": 200_000,
     # A group of up to this many rows is never split across tasks.
     "spark.rollbook.slice.minRows": 250_000,
+    # Streams keep a table that is addressed by key in this many segments.
+    "spark.rollbook.keySegments": 32,
 }
 TINY_BYTES = 1 << 20
 
@@ -33,6 +35,11 @@ def is_small(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) < spark.sparkContext.defaultParallelism * limit(spark, "smallInput.bytesPerCore")
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are too small for it to matter how they are shared out."""
+    return _estimated_bytes(rows) < limit(rows.sparkSession, "smallInput.bytesPerCore")
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. A large or tiny one is not shuffled."""
     if is_small(rows) and _estimated_bytes(rows) > TINY_BYTES:

@@ -11,13 +11,28 @@ from rollbook.operators.merge import ARRIVAL, ConflictRule
 from rollbook.operators.ordering import Ordering, Running
 from rollbook.operators.replay import WriteLog, judge_writes
 from rollbook.plans.pushes import PushRoute
+from rollbook.plans.schemas import WorkingCopy
 from rollbook.sources.catalog import ATTENDANCE
+from rollbook.sources.database import Database
+from rollbook.sources.segments import BY_CLASS_WEEK
 
 NEWEST_WINS = ConflictRule(guards={"last_updated": "last_updated"}, ties_overwrite=False, keeps=("subject",))
 ATTENDANCE_PUSH = PushRoute(ATTENDANCE, NEWEST_WINS, names_all=True, notifies=True, is_busy=True)
 
 # The order of pushes and sheets together. At the same instant, a push goes first.
 MIXED_ARRIVAL = ("arrived_at", "from_sheet", "origin_id", "position")
+MARK_CHANGE_COLUMNS = {
+    "request_id": "bigint",
+    "position": "int",
+    "change_type": "string",
+    **ATTENDANCE.columns,
+    "previous_attended": "int",
+}
+
+
+def open_weeks(database: Database, marks: DataFrame, **private: str) -> WorkingCopy:
+    """The weeks of attendance that ``marks`` fall into. Every job that writes attendance keeps it by week."""
+    return WorkingCopy.of_segments(database, ATTENDANCE.name, BY_CLASS_WEEK, marks, **private)
 
 
 def arriving_by_push(writes: DataFrame) -> DataFrame:

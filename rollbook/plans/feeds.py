@@ -45,7 +45,7 @@ def feed_position(table: Table) -> str:
 
 def in_feed_order(rows: DataFrame, table: Table) -> DataFrame:
     """Oldest first and nulls last. The key breaks ties, so rows that share a timestamp can span several tasks."""
-    return rows.orderBy(F.expr(feed_position(table)).asc_nulls_last(), *table.key)
+    return rows.orderBy(F.expr(feed_position(table)).asc_nulls_last(), *map(quoted, table.key))
 
 
 def feed_summaries(feeds: Mapping[str, DataFrame], tables: Mapping[str, Table]) -> DataFrame:

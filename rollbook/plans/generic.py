@@ -91,6 +91,6 @@ def generic_edits(pushes: DataFrame, table: Table, aliases: Mapping[str, str] |
         f" AS {names[column]}"
         for column, data_type in table.columns.items()
     ]
-    accepted = pushes.where(f"table_name = '{table.name}' AND status = 'accepted'")
+    accepted = pushes.where(f"table_name = {literal(table.name)} AND status = 'accepted'")
     records = accepted.selectExpr("*", "posexplode(records) AS (position, record)")
     return records.selectExpr("request_id", "received_at", "position", f"array_compact(array({sets})) AS sets", *values)

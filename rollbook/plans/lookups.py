@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import parse_day, weekday_name
 from rollbook.functions.sql import exprs
 from rollbook.functions.text import folded, lowered
+from rollbook.operators.date_ranges import within_requested_dates
 from rollbook.operators.ordering import with_position
 from rollbook.plans.calendar import Calendar
 from rollbook.plans.students import ROSTER_KEY, roster_entries, with_roster_key
@@ -61,7 +62,9 @@ def marks_exist(questions: DataFrame, attendance: DataFrame) -> DataFrame:
     """Whether a ``semester``, ``section``, ``subject`` and ``date`` have marks; null for an incomplete question."""
     text = ["semester", "section", "subject"]
     asked = questions.select("request_id", *lowered(*text), parse_day("date").alias("class_date"))
-    taken = attendance.select(*lowered(*text), "class_date").distinct().withColumn("found", F.lit(True))
+    dated = attendance.where(within_requested_dates("class_date", asked, "class_date", "class_date"))
+    wanted = dated.select(*lowered(*text), "class_date").join(asked, [*text, "class_date"], "left_semi")
+    taken = wanted.distinct().withColumn("found", F.lit(True))
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in [*text, "class_date"])
     answered = asked.join(taken, [*text, "class_date"], "left")
     return answered.selectExpr("request_id", f"IF({is_complete}, found IS TRUE, NULL) AS marks_exist")
@@ -77,7 +80,11 @@ def marks_of_month(questions: DataFrame, attendance: DataFrame, students: DataFr
     course = {"_semester": "lower(semester)", "_subject": "lower(subject)"}
     key = [*course, "year", "month"]
     asked = questions.select("request_id", *lowered("department"), *exprs(**course), "year", "month")
-    marks = attendance.select(*shown, *exprs(**course, year="year(class_date)", month="month(class_date)"))
+    # A year too far out to make a date falls into the same open-ended range as the year that it is held at.
+    held_year = "CASE WHEN year < 1 THEN 1 WHEN year > 9999 THEN 9999 ELSE year END"
+    first_day = f"make_date({held_year}, IF(month BETWEEN 1 AND 12, month, NULL), 1)"
+    dated = attendance.where(within_requested_dates("class_date", asked, first_day, f"last_day({first_day})"))
+    marks = dated.select(*shown, *exprs(**course, year="year(class_date)", month="month(class_date)"))
     wanted = marks.join(asked.select(*key).distinct(), key, "left_semi")
     placed = wanted.join(students.select("sbrn", *lowered("department")), "sbrn")
     return placed.join(asked, ["department", *key]).select("request_id", *shown)

@@ -14,11 +14,13 @@ from rollbook.plans.audit import judged
 from rollbook.plans.generic import AddedBy, generic_edits
 from rollbook.sources.catalog import COLLEGE_TABLES, COLUMN_DEFAULTS, Table
 from rollbook.sources.database import Database, Dataset, dataset_name
+from rollbook.sources.releases import Write
+from rollbook.sources.segments import ReplaceSegments, Segments
 
 # Spark types for the types that desktops declare. Any other declaration means a string.
 DECLARED_TYPES = {"INTEGER": "int", "REAL": "double", "BLOB": "binary"}
-# Schemas are held in the application's memory, so a log that asks for more columns than this fails the run.
-MAX_ADDED_COLUMNS = 100_000
+# Sets the columns that a job keeps for itself in a table's files apart from those that clients add.
+PRIVATE_PREFIX = "_rollbook_private_"
 
 
 def read_manifests(requests: DataFrame) -> DataFrame:
@@ -47,11 +49,8 @@ def added_columns(manifests: DataFrame, tables: Mapping[str, Table]) -> DataFram
 
 
 def collect_additions(additions: DataFrame) -> list[Row]:
-    """The rows of ``added_columns`` in the order in which they take effect."""
-    rows = additions.take(MAX_ADDED_COLUMNS + 1)
-    if len(rows) > MAX_ADDED_COLUMNS:
-        raise ValueError(f"the manifests add more than {MAX_ADDED_COLUMNS} columns")
-    return sorted(rows, key=lambda row: (row.request_id, row.table_name, row.column_name))
+    """The rows of ``added_columns`` in the order in which they take effect. Plans need schemas, so all are fetched."""
+    return sorted(additions.collect(), key=lambda row: (row.request_id, row.table_name, row.column_name))
 
 
 def evolve(database: Database, additions: Sequence[Row]) -> Database:
@@ -63,6 +62,18 @@ def evolve(database: Database, additions: Sequence[Row]) -> Database:
     return database.with_datasets({n: replace(d, columns={**d.columns, **columns[n]}) for n, d in current.items()})
 
 
+def with_keys(database: Database, keys: Mapping[str, Sequence[str]]) -> Database:
+    """``database`` with keys for tables that clients created, which lets them take generic pushes. A key is final."""
+    tables = database.tables
+    for name, key in keys.items():
+        if name not in tables or not key or not set(key) <= set(tables[name].columns):
+            raise ValueError(f"the key {list(key)} does not name columns of a table {name!r}")
+        if tables[name].key not in ((), tuple(key)):
+            raise ValueError(f"{name!r} already has the key {list(tables[name].key)}")
+    listed = {dataset_name(name): tuple(key) for name, key in keys.items()}
+    return database.with_datasets({name: replace(database.datasets[name], key=key) for name, key in listed.items()})
+
+
 def adding_requests(additions: Sequence[Row]) -> AddedBy:
     """For each added column, the request that added it."""
     added_by = defaultdict(dict)
@@ -73,23 +84,37 @@ def adding_requests(additions: Sequence[Row]) -> AddedBy:
 
 @dataclass(frozen=True)
 class WorkingCopy:
-    """A college table during a merge, with the columns that clients added under neutral names.
+    """A table, or some ``segments`` of it, during a merge, with the columns that clients added under neutral names.
 
-    A client may call a column anything, including ``position``, ``a.b`` or ``Name`` next to ``name``.
+    A client may call a column anything, including ``position``, ``a.b`` or ``Name`` next to ``name``. ``aliases``
+    maps the names in the files to those in ``rows``.
     """
 
     table: Table
     aliases: Mapping[str, str]
     rows: DataFrame
+    segments: Segments | None = None
 
     @classmethod
-    def of(cls, database: Database, name: str, **own: str) -> "WorkingCopy":
-        """Open a table. ``own`` gives the types of further columns that the job keeps in it, null until set."""
-        files = database.datasets[name]
-        table = replace(COLLEGE_TABLES[name], columns={**files.columns, **own})
-        known = {*COLLEGE_TABLES[name].columns, *own}
+    def of(cls, database: Database, name: str, **private: str) -> "WorkingCopy":
+        """Open a table. ``private`` gives the types of columns that the job keeps in its files and no reader sees."""
+        table, files = database.tables[name], database.datasets[dataset_name(name)]
+        known = COLLEGE_TABLES[name].columns if name in COLLEGE_TABLES else ()
         aliases = {column: column if column in known else f"_added_{i}" for i, column in enumerate(table.columns)}
-        return cls(table, aliases, replace(files, columns=table.columns).read(database.spark).toDF(*aliases.values()))
+        aliases |= {PRIVATE_PREFIX + column: column for column in private}
+        stored = replace(files, columns=dict(zip(aliases, [*table.columns.values(), *private.values()])))
+        return cls(table, aliases, stored.read(database.spark).toDF(*aliases.values()))
+
+    @classmethod
+    def of_segments(cls, database: Database, name: str, layout: str, batch: DataFrame, **private: str) -> "WorkingCopy":
+        """Open only the segments of a college table that the rows of ``batch`` fall into."""
+        segments = Segments.touched_by(batch, database.datasets[name], layout)
+        return replace(cls.of(database.with_datasets({name: segments.reopened}), name, **private), segments=segments)
+
+    @property
+    def key(self) -> list[str]:
+        """The table's key under the names in ``rows``."""
+        return [self.aliases[column] for column in self.table.key]
 
     def edits(self, generic_pushes: DataFrame) -> DataFrame:
         """The accepted generic records for this table."""
@@ -99,6 +124,12 @@ class WorkingCopy:
         """The table's columns of ``merged``, in order and under their real names."""
         return merged.selectExpr(*self.aliases.values()).toDF(*self.aliases)
 
+    def writes(self, merged: DataFrame) -> dict[str, Write]:
+        """What to publish so that ``merged`` takes the place of ``rows``."""
+        restored, private = self.restore(merged), self.aliases.keys() - self.table.columns.keys()
+        write = ReplaceSegments(restored, self.segments, private) if self.segments else restored
+        return {dataset_name(self.table.name): write}
+
 
 def read_with_defaults(spark: SparkSession, paths: Sequence[str], table: Table, now: str) -> DataFrame:
     """Read Parquet files of mixed layouts. A column that a file lacks takes its default; stored nulls stay.

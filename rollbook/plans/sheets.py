@@ -48,36 +48,49 @@ def judge_sheets(sheets: DataFrame, database: Database) -> DataFrame:
     return checked.selectExpr(*sheets.columns, "class_date", f"{SHEET_STATUS} AS status")
 
 
-def judge_sheets_on_arrival(
-    sheets: DataFrame, requests: DataFrame, slot_states: DataFrame, bound_states: DataFrame, holidays: DataFrame
+def with_calendar_on_arrival(
+    headers: DataFrame, requests: DataFrame, bound_states: DataFrame, holidays: DataFrame
 ) -> DataFrame:
-    """Like ``judge_sheets``, against calendar and timetable as they stood when each sheet was submitted.
+    """Add to sheets' headers the ``class_date``, the last request ``seen`` before each, and the calendar's ``reason``.
 
-    Slot states, semester bounds and holidays each carry the ``request_id`` that wrote them, null if they were
-    stored. ``requests`` gives the arrival times of those requests.
+    Semester bounds and holidays carry the ``request_id`` that wrote them, null if they were stored, and count as they
+    stood when the sheet was submitted. ``requests`` gives the arrival times of those requests. The result is staged.
     """
     last_request = {"seen": Running("max", "request_id")}
-    dated = sheets.withColumn("class_date", parse_day("date"))
+    dated = headers.withColumn("class_date", parse_day("date"))
     placed = stage(as_of(dated, requests, [], "submitted_at", "received_at", last_request))
 
     # The least spelling of the class counts, in its latest state.
     state = "struct(department, semester, request_id IS NULL, ~request_id, ~position, start_date, end_date)"
     classes, bounds = with_exprs(placed, **CLASS_KEY), with_exprs(bound_states, **CLASS_KEY)
-    bounded = stage(as_of(classes, bounds, list(CLASS_KEY), "seen", "request_id", {"bounds": Running("min", state)}))
-
-    cover = {"open_ended": Running("max", "valid_to IS NULL"), "offered_until": Running("max", "valid_to")}
-    asked, offered = with_exprs(bounded, **LESSON_ASKED), with_exprs(slot_states, **LESSON_OFFERED)
-    covered = as_of(asked, offered, LESSON_KEY, "seen", "request_id", cover)
+    bounded = as_of(classes, bounds, list(CLASS_KEY), "seen", "request_id", {"bounds": Running("min", state)})
 
     declared = holidays.groupBy(F.col("date").alias("class_date")).agg(F.expr("min(struct(request_id)) AS holiday"))
     checked = with_exprs(
-        covered.join(declared, "class_date", "left"),
+        bounded.join(declared, "class_date", "left"),
         start_date="bounds.start_date",
         end_date="bounds.end_date",
         is_holiday="holiday <= struct(seen AS request_id)",
-        is_scheduled="open_ended OR offered_until > seen OR (seen IS NULL AND offered_until IS NOT NULL)",
     )
-    return with_exprs(checked, reason=DAY_REASON).selectExpr(*sheets.columns, "class_date", f"{SHEET_STATUS} AS status")
+    return stage(checked.selectExpr(*placed.columns, f"{DAY_REASON} AS reason"))
+
+
+def judge_on_arrival(sheets: DataFrame, headers: DataFrame, slot_states: DataFrame) -> DataFrame:
+    """Like ``judge_sheets``, for the sheets whose ``headers`` came from ``with_calendar_on_arrival``, once each.
+
+    The timetable counts as it stood at each header's moment. The lists of students only join the finished verdicts.
+    """
+    cover = {"open_ended": Running("max", "valid_to IS NULL"), "offered_until": Running("max", "valid_to")}
+    asked, offered = with_exprs(headers, **LESSON_ASKED), with_exprs(slot_states, **LESSON_OFFERED)
+    covered = as_of(asked, offered, LESSON_KEY, "seen", "request_id", cover)
+    is_scheduled = "open_ended OR offered_until > seen OR (seen IS NULL AND offered_until IS NOT NULL)"
+    verdicts = with_exprs(with_exprs(covered, is_scheduled=is_scheduled), status=SHEET_STATUS)
+    return once_each(_within_ids(sheets, headers).join(verdicts.select("sheet_id", "class_date", "status"), "sheet_id"))
+
+
+def _within_ids(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows in a batch's range of ``sheet_id``. Ids grow with time, so a scan can skip nearly all older files."""
+    return rows.where(F.col("sheet_id").between(*batch.agg(F.min("sheet_id"), F.max("sheet_id")).first()))
 
 
 def sheet_marks(judged_sheets: DataFrame) -> DataFrame:
@@ -106,7 +119,7 @@ def unseen_sheets(database: Database, sheets: DataFrame) -> DataFrame:
     """Each sheet that a resumable job has no receipt for yet, once. Sheets arrive in any order, so no cursor works."""
     if not database.progress:
         return once_each(sheets)
-    seen, _ = split_addressed(database.read(SHEET_RECEIPTS), sheets, ["sheet_id"])
+    seen, _ = split_addressed(_within_ids(database.read(SHEET_RECEIPTS), sheets), sheets, ["sheet_id"])
     return without(once_each(sheets), seen, ["sheet_id"])
 
 

@@ -1,6 +1,7 @@
 """Rules for students: versioned pushes, generic edits with a sticky struck-off status, deletes and rosters."""
 
 from dataclasses import replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -143,18 +144,30 @@ def replay_student_writes(
     stored: DataFrame, records: DataFrame | None, edits: DataFrame, deletes: DataFrame | None = None
 ) -> Replayed:
     """Apply versioned records, generic edits and hard deletes to ``stored``, in their order of arrival."""
-    log, split = judge_writes(stored, STUDENTS.key, STUDENT_PUSH.rule, records, edits, deletes)
+    log, split = judge_writes(stored, STUDENTS.key, STUDENT_PUSH.rule, records, edits, deletes, narrow=True)
     if deletes is not None:
         log = log.since_last_delete()
     return Replayed(split.addressed, resolve_statuses(log).final_rows(stored.columns), split.others)
 
 
-def replay_student_requests(students: WorkingCopy, requests: DataFrame) -> tuple[Replayed, DataFrame]:
-    """Apply all three routes that write students. Also returns the judged pushes among ``requests``."""
+class StudentWrites(NamedTuple):
+    """What the three routes that write students ask for."""
+
+    records: DataFrame
+    edits: DataFrame
+    deletes: DataFrame
+
+    @property
+    def keys(self) -> DataFrame:
+        return reduce(DataFrame.union, (writes.select(*STUDENTS.key) for writes in self))
+
+
+def read_student_requests(students: WorkingCopy, requests: DataFrame) -> tuple[StudentWrites, DataFrame]:
+    """The accepted writes to students among ``requests``, and the judged pushes."""
     generic = read_generic_pushes(requests.where(f"table_name = '{STUDENTS.name}'"), {STUDENTS.name: students.table})
     versioned, generic = stage_all(STUDENT_PUSH.read(requests), generic)
-    records, edits = STUDENT_PUSH.records(versioned), students.edits(generic)
-    return replay_student_writes(students.rows, records, edits, deletions(requests)), together(versioned, generic)
+    writes = StudentWrites(STUDENT_PUSH.records(versioned), students.edits(generic), deletions(requests))
+    return writes, together(versioned, generic)
 
 
 def roster_entries(students: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import exprs, with_exprs
-from rollbook.operators.merge import ARRIVAL, ConflictRule, first_per_key, without
+from rollbook.operators.merge import ARRIVAL, ConflictRule, first_per_key, split_addressed, without
 from rollbook.operators.ordering import Ordering, Running, as_of
 from rollbook.operators.replay import WriteLog, keeping_unsent, stack_writes
 from rollbook.plans.audit import IS_APPLIED
@@ -47,6 +47,15 @@ def without_classes(slots: DataFrame, resets: DataFrame) -> DataFrame:
     return without(with_exprs(slots, **CLASS_KEY), resets.select(*CLASS_KEY).distinct(), CLASS_KEY).drop(*CLASS_KEY)
 
 
+def unwritten_states(slots: DataFrame, resets: DataFrame | None = None) -> DataFrame:
+    """The ``slot_states`` of stored slots that nobody writes to: one each, until the first reset of the class."""
+    stored = with_exprs(slots, request_id="CAST(NULL AS bigint)")
+    if resets is None:
+        return with_exprs(stored, valid_to="request_id")
+    first_resets = resets.groupBy(*CLASS_KEY).agg(F.min("request_id").alias("valid_to"))
+    return with_exprs(stored, **CLASS_KEY).join(first_resets, list(CLASS_KEY), "left").drop(*CLASS_KEY)
+
+
 def slot_states(
     stored: DataFrame, records: DataFrame, edits: DataFrame | None = None, resets: DataFrame | None = None
 ) -> DataFrame:
@@ -54,8 +63,10 @@ def slot_states(
 
     A state lasts from ``request_id``, which is null for a stored row, until ``valid_to``, which is null if it is
     still in force. The writes that the same reset will wipe form one life of a slot and are replayed on their own.
+    Only the slots that some write addresses are replayed at all.
     """
-    writes = stack_writes(stored, records, edits)
+    addressed, others = split_addressed(stored, stack_writes(None, records, edits), TIMETABLE.key)
+    writes = stack_writes(addressed, records, edits)
     if resets is None:
         writes = with_exprs(writes, _wiped_by="CAST(NULL AS bigint)")
     else:
@@ -67,7 +78,7 @@ def slot_states(
     revisions = log.revisions(*(name for name in stored.columns if name not in TIMETABLE.key))
     states = ordering.after(revisions, _replaced_by=Running("min", "request_id"))
     states = states.selectExpr(*stored.columns, "request_id", "coalesce(_replaced_by, _wiped_by) AS valid_to")
-    return states.where("(valid_to = request_id) IS NOT TRUE")
+    return states.where("(valid_to = request_id) IS NOT TRUE").unionByName(unwritten_states(others, resets))
 
 
 def slots_in_force(states: DataFrame) -> DataFrame:
@@ -75,12 +86,13 @@ def slots_in_force(states: DataFrame) -> DataFrame:
     return states.where("valid_to IS NULL").drop("request_id", "valid_to")
 
 
-def subjects_seen_after_pushes(states: DataFrame, pushes: DataFrame) -> DataFrame:
-    """What ``taught_subjects`` would first give for each subject if it ran after every applied push.
+def subjects_seen_after_pushes(states: DataFrame, pushes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What ``taught_subjects`` would first give for each subject not in ``catalog``, if it ran after every push.
 
     This includes subjects whose slots were later replaced or wiped. ``request_id`` is the push in question.
     """
     taught = states.where("subject_id IS NOT NULL").selectExpr(*SUBJECTS.key, "type", "request_id AS since", "valid_to")
+    taught = without(taught, catalog.select(*SUBJECTS.key), SUBJECTS.key)
     next_push = {"request_id": Running("min", "request_id")}
     checked = as_of(taught, pushes.where(IS_APPLIED), [], "since", "request_id", next_push, forward=True)
     seen = checked.where("request_id IS NOT NULL AND (request_id >= valid_to) IS NOT TRUE").drop("since", "valid_to")

@@ -1,6 +1,7 @@
-"""Answers to all the lookups in the request log."""
+"""Answers to lookups: to all those in the request log, or to one question whose parameters are given directly."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.operators.ordering import with_position
 from rollbook.plans import lookups
@@ -8,47 +9,90 @@ from rollbook.plans.calendar import Calendar
 from rollbook.sources.catalog import ATTENDANCE, STUDENTS, SUBJECTS, TIMETABLE
 from rollbook.sources.database import Database, open_database
 
+DIRECT_QUESTION_ID = 0
 
-def _questions(database: Database, route: str) -> DataFrame:
-    return database.requests(route).select("request_id", "params.*")
 
+def _questions(database: Database, route: str, **asked: str | int | None) -> DataFrame:
+    missing = [name for name, value in asked.items() if value is None]
+    if len(missing) == len(asked):
+        return database.requests(route).select("request_id", "params.*")
+    if missing:
+        raise ValueError(f"a direct question also needs {', '.join(missing)}")
+    question = database.spark.sql(f"VALUES ({DIRECT_QUESTION_ID}L) AS question (request_id)")
+    return question.withColumns({name: F.lit(value) for name, value in asked.items()})
 
-def subjects_by_date(spark: SparkSession, source: str) -> DataFrame:
+
+def subjects_by_date(
+    spark: SparkSession,
+    source: str,
+    department: str | None = None,
+    semester: str | None = None,
+    date: str | None = None,
+) -> DataFrame:
     """For every requested class and date, the subjects taught with their sections; nothing on closed days."""
     database = open_database(spark, source)
+    questions = _questions(database, "subjects_by_date", department=department, semester=semester, date=date)
     slots, subjects = database.read(TIMETABLE.name), database.read(SUBJECTS.name)
-    return lookups.subjects_on(_questions(database, "subjects_by_date"), slots, subjects, Calendar.of(database))
+    return lookups.subjects_on(questions, slots, subjects, Calendar.of(database))
 
 
-def class_roster(spark: SparkSession, source: str) -> DataFrame:
+def class_roster(
+    spark: SparkSession,
+    source: str,
+    department: str | None = None,
+    semester: str | None = None,
+    section: str | None = None,
+) -> DataFrame:
     """For every roster request, the active and unlocked students of the class or section, by student number."""
     database = open_database(spark, source)
-    return lookups.rosters(_questions(database, "class_roster"), database.read(STUDENTS.name))
+    questions = _questions(database, "class_roster", department=department, semester=semester, section=section)
+    return lookups.rosters(questions, database.read(STUDENTS.name))
 
 
-def day_timetable(spark: SparkSession, source: str) -> DataFrame:
+def day_timetable(
+    spark: SparkSession, source: str, department: str | None = None, semester: str | None = None, day: str | None = None
+) -> DataFrame:
     """For every timetable request, the class's slots on that weekday in period order."""
     database = open_database(spark, source)
-    return lookups.periods_on(_questions(database, "day_timetable"), database.read(TIMETABLE.name))
-
-
-def attendance_exists(spark: SparkSession, source: str) -> DataFrame:
+    questions = _questions(database, "day_timetable", department=department, semester=semester, day=day)
+    return lookups.periods_on(questions, database.read(TIMETABLE.name))
+
+
+def attendance_exists(
+    spark: SparkSession,
+    source: str,
+    semester: str | None = None,
+    section: str | None = None,
+    subject: str | None = None,
+    date: str | None = None,
+) -> DataFrame:
     """For every check request, whether attendance was already taken for that lesson."""
     database = open_database(spark, source)
-    return lookups.marks_exist(_questions(database, "attendance_exists"), database.read(ATTENDANCE.name))
-
-
-def monthly_attendance(spark: SparkSession, source: str) -> DataFrame:
+    asked = {"semester": semester, "section": section, "subject": subject, "date": date}
+    return lookups.marks_exist(_questions(database, "attendance_exists", **asked), database.read(ATTENDANCE.name))
+
+
+def monthly_attendance(
+    spark: SparkSession,
+    source: str,
+    department: str | None = None,
+    semester: str | None = None,
+    subject: str | None = None,
+    month: int | None = None,
+    year: int | None = None,
+) -> DataFrame:
     """For every report request, a month's marks in one subject for a department's students."""
     database = open_database(spark, source)
+    asked = {"department": department, "semester": semester, "subject": subject, "month": month, "year": year}
     attendance, students = database.read(ATTENDANCE.name), database.read(STUDENTS.name)
-    return lookups.marks_of_month(_questions(database, "monthly_attendance"), attendance, students)
+    return lookups.marks_of_month(_questions(database, "monthly_attendance", **asked), attendance, students)
 
 
-def list_semesters(spark: SparkSession, source: str) -> DataFrame:
+def list_semesters(spark: SparkSession, source: str, department: str | None = None) -> DataFrame:
     """For every request, the sorted semesters that the department's students are in."""
     database = open_database(spark, source)
-    return lookups.semesters_of(_questions(database, "list_semesters"), database.read(STUDENTS.name))
+    questions = _questions(database, "list_semesters", department=department)
+    return lookups.semesters_of(questions, database.read(STUDENTS.name))
 
 
 def list_departments(spark: SparkSession, source: str) -> DataFrame:

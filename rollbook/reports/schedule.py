@@ -65,15 +65,14 @@ def unmarked_lessons(
     dated = weekly.withColumn("class_date", F.explode(dates_on_weekday("day", day(first_day), day(last_day))))
     lessons = Calendar.of(database).working(dated)
 
-    marks = database.read(ATTENDANCE.name).select(*ATTENDANCE.key)
-    placed = marks.join(database.read(STUDENTS.name).select("sbrn", *folded("department")), "sbrn")
+    marks = database.read(ATTENDANCE.name).where(F.col("class_date").between(day(first_day), day(last_day)))
+    departments = database.read(STUDENTS.name).select("sbrn", *folded("department"))
+    placed = marks.select(*ATTENDANCE.key).join(departments, "sbrn")
     marked = placed.select("department", *folded(*course[1:]), "class_date").distinct()
-    whole_class = ["department", "semester", "subject_id", "class_date"]
-    return (
-        lessons.join(marked.where("section = 'all'"), whole_class, "left_anti")
-        .join(marked.where("section != 'all'"), [*whole_class, "section"], "left_anti")
-        .select(*course, "class_date", "first_period", "faculty_ids")
-    )
+    same_class = [f"lesson.{name} = mark.{name}" for name in ("department", "semester", "subject_id", "class_date")]
+    covers = F.expr(" AND ".join([*same_class, "mark.section IN ('all', lesson.section)"]))
+    unmarked = lessons.alias("lesson").join(marked.alias("mark"), covers, "left_anti")
+    return unmarked.select(*course, "class_date", "first_period", "faculty_ids")
 
 
 def timetable_clashes(spark: SparkSession, source: str, in_force_on: str = academic_year.CURRENT_WEEK) -> DataFrame:

@@ -12,7 +12,7 @@ from rollbook.operators.replay import judge_writes
 from rollbook.operators.similarity import similar_pairs, trigrams
 from rollbook.plans.generic import generic_edits, read_generic_pushes
 from rollbook.plans.schemas import WorkingCopy
-from rollbook.plans.students import STUDENT_PUSH, replay_student_requests, resolve_statuses
+from rollbook.plans.students import STUDENT_PUSH, read_student_requests, replay_student_writes, resolve_statuses
 from rollbook.sources.catalog import ATTENDANCE, RESULT_SUBJECTS, RESULTS_SEMESTER, STUDENTS
 from rollbook.sources.database import open_database
 from rollbook.sources.scratch import stage
@@ -43,7 +43,9 @@ def resolve_status(spark: SparkSession, source: str) -> DataFrame:
 def student_snapshot_diff(spark: SparkSession, source: str, cursor: str = SNAPSHOT_AT) -> DataFrame:
     """The students that the log inserts, updates or deletes, and whether a pull from ``cursor`` would show it."""
     database = open_database(spark, source)
-    replayed, _ = replay_student_requests(WorkingCopy.of(database, STUDENTS.name), database.requests())
+    students = WorkingCopy.of(database, STUDENTS.name)
+    writes, _ = read_student_requests(students, database.requests())
+    replayed = replay_student_writes(students.rows, *writes)
     values = [name for name in STUDENTS.columns if name not in STUDENTS.key]
     before = replayed.before.selectExpr("sbrn", f"{struct_of(values)} AS old")
     after = replayed.after.selectExpr("sbrn", f"{struct_of(values)} AS new")

@@ -31,8 +31,9 @@ class Table:
         return self.key + self.required
 
     def default(self, column: str, now: str) -> str:
-        """SQL for the column's default in a row inserted at ``now``, which is SQL too."""
-        value = now if column == "last_updated" else COLUMN_DEFAULTS.get(column, "NULL")
+        """SQL for the column's default in a row inserted at ``now``, which is SQL too. Clients' columns have none."""
+        is_built_in = self.name in COLLEGE_TABLES and column in COLLEGE_TABLES[self.name].columns
+        value = {**COLUMN_DEFAULTS, "last_updated": now}.get(column, "NULL") if is_built_in else "NULL"
         return f"CAST({value} AS {self.columns[column]})"
 
 

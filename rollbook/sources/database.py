@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import quoted
-from rollbook.session import prepare
+from rollbook.session import prepare, with_settings
 from rollbook.sources.catalog import (
     COLLEGE_TABLES,
     INPUT_TABLES,
@@ -29,20 +29,24 @@ CLIENT_TABLE_PREFIX = "client/"
 
 @dataclass(frozen=True)
 class Dataset:
-    """Where the rows of a table or log lie. Columns that the files lack read as null."""
+    """Where the rows of a table or log lie. Columns that the files lack read as null.
+
+    ``key`` is that of a table that a client created, ``layout`` says how the paths divide the rows into segments, and
+    ``appends`` counts how often a log was added to.
+    """
 
     columns: Mapping[str, str]
     paths: Sequence[str] = ()
     format: str = "parquet"
+    key: Sequence[str] = ()
+    layout: str | None = None
+    appends: int = 0
 
     @property
     def schema(self) -> str:
         return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in self.columns.items())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if len({name.lower() for name in self.columns}) < len(self.columns):
-            # A client has added a column that differs from another only in case, which Spark refuses by default.
-            spark.conf.set("spark.sql.caseSensitive", "true")
         if not self.paths:
             nulls = [f"CAST(NULL AS {data_type}) AS {quoted(name)}" for name, data_type in self.columns.items()]
             return spark.range(1).limit(0).selectExpr(*nulls)
@@ -64,6 +68,11 @@ class Database:
     progress: Mapping[str, Any] = field(default_factory=dict)
     job: str | None = None
 
+    def __post_init__(self):
+        if any(len({name.lower() for name in d.columns}) < len(d.columns) for d in self.datasets.values()):
+            # A client has added a column that differs from another only in case, which Spark refuses by default.
+            object.__setattr__(self, "spark", with_settings(self.spark, {"spark.sql.caseSensitive": "true"}))
+
     def read(self, name: str) -> DataFrame:
         """A college table, an input or a log."""
         return self.datasets[name].read(self.spark)
@@ -80,7 +89,7 @@ class Database:
         for listed, dataset in self.datasets.items():
             if listed.startswith(CLIENT_TABLE_PREFIX):
                 name = listed.removeprefix(CLIENT_TABLE_PREFIX)
-                tables[name] = Table(name, dataset.columns)
+                tables[name] = Table(name, dataset.columns, tuple(dataset.key))
         return tables
 
     @property

@@ -44,6 +44,13 @@ class Folder:
         if not self._system.rename(draft, self._child(name)):
             raise OSError(f"could not create {self.uri}/{name}")
 
+    def move_in(self, source: "Folder", prefix: str) -> None:
+        """Move here the files of ``source`` that start with ``prefix``. After a stop, calling again finishes that."""
+        self._system.mkdirs(self._path)
+        for name in source.names(prefix):
+            if not self.has(name) and not self._system.rename(source._child(name), self._child(name)):
+                raise OSError(f"could not move {source.uri}/{name} to {self.uri}")
+
     def _create_folder(self, name: str):
         path = self._child(name)
         if self._system.exists(path) or not self._system.mkdirs(path):

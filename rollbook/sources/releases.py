@@ -6,60 +6,58 @@ overwritten, and tables that a run leaves alone are referred to, not copied.
 """
 
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from hashlib import sha256
 from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from rollbook.functions.wire import wire_columns
 from rollbook.session import concurrently
 from rollbook.sources.database import CONTENTS_FILE, RELEASE_PREFIX, Database, Dataset
 from rollbook.sources.files import Folder
 from rollbook.sources.scratch import scratch_location
+from rollbook.sources.segments import ReplaceSegments
 
-SEGMENT_COLUMN = "segment"
+PARTS_PER_MERGE = 16
+FOLDER_NAME_LENGTH = 48
 
 
 @dataclass(frozen=True)
 class Replace:
-    """Write a dataset anew, optionally with one folder per value of a column. A bare DataFrame means this."""
+    """Write a dataset anew. A bare DataFrame means this."""
 
     rows: DataFrame
-    partition_by: str | None = None
 
     def write(self, location: str, previous: Dataset | None) -> Dataset:
-        rows = self.rows.hint("rebalance", self.partition_by) if self.partition_by else self.rows
-        rows.write.parquet(location, partitionBy=self.partition_by)
-        return Dataset(dict(self.rows.dtypes), [location])
+        self.rows.write.parquet(location)
+        return Dataset(dict(self.rows.dtypes), [location], key=previous.key if previous else ())
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a log."""
-
-    rows: DataFrame
-
-    def write(self, location: str, previous: Dataset | None) -> Dataset:
-        self.rows.write.parquet(location)
-        return Dataset(dict(self.rows.dtypes), [*(previous.paths if previous else ()), location])
-
+    """Add rows to a log.
 
-@dataclass(frozen=True)
-class ReplaceSegments:
-    """Write anew only the segments, such as weeks, that ``rows`` fall into, and keep the dataset's others."""
+    Parts merge as the digits of a counter carry. So the number of parts, and how often a row is written, grow only
+    with the logarithm of the number of batches.
+    """
 
     rows: DataFrame
-    segment: Column
 
     def write(self, location: str, previous: Dataset | None) -> Dataset:
-        Replace(self.rows.withColumn(SEGMENT_COLUMN, self.segment), SEGMENT_COLUMN).write(location, previous)
-        written = [f"{location}/{name}" for name in Folder(self.rows.sparkSession, location).names(SEGMENT_COLUMN)]
-        paths = {segment_of(path): path for path in [*(previous.paths if previous else ()), *written]}
-        return Dataset(dict(self.rows.dtypes), [path for segment, path in paths.items() if segment is not None])
+        log = previous or Dataset(dict(self.rows.dtypes))
+        kept, counter = len(log.paths), log.appends + 1
+        while counter % PARTS_PER_MERGE == 0:
+            kept, counter = kept - (PARTS_PER_MERGE - 1), counter // PARTS_PER_MERGE
+        merged = replace(log, paths=log.paths[kept:])
+        rows = merged.read(self.rows.sparkSession).union(self.rows) if merged.paths else self.rows
+        rows.write.parquet(location)
+        return replace(log, paths=[*log.paths[:kept], location], appends=log.appends + 1)
 
 
 @dataclass(frozen=True)
@@ -81,15 +79,10 @@ def appended(logs: Mapping[str, DataFrame]) -> dict[str, Write]:
     return {name: Append(rows) for name, rows in logs.items()}
 
 
-def segment_of(path: str) -> str | None:
-    """The segment that a dataset's path holds, or ``None`` if the dataset is not laid out in segments."""
-    column, _, segment = path.rpartition("/")[2].partition("=")
-    return segment if column == SEGMENT_COLUMN else None
-
-
 def _folder_name(dataset: str) -> str:
-    """A safe folder for a dataset, whose name may come from a client."""
-    return "".join(c if c == "_" or (c.isascii() and c.isalnum()) else f"-{ord(c):x}-" for c in dataset)
+    """A short, safe folder for a dataset, whose name may come from a client. The contents file has the real name."""
+    slug = re.sub("[^a-z0-9_]+", "-", dataset).strip("_-")[:FOLDER_NAME_LENGTH]
+    return slug if slug == dataset else f"{slug or 'table'}-{sha256(dataset.encode()).hexdigest()[:32]}"
 
 
 class Release:

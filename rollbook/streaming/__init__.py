@@ -2,5 +2,5 @@
 
 A job is called as ``job(spark, source, output)``. It takes in the input files that it has not seen yet,
 publishes a release per micro-batch and returns the current result. Called again with the same ``output``, it
-carries on where it stopped.
+carries on where it stopped. With ``poll_seconds`` it keeps looking for new files until it is stopped.
 """

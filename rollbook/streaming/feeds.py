@@ -1,60 +1,98 @@
 """Streams that tell others what changed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.merge import upsert
-from rollbook.plans.attendance import ATTENDANCE_PUSH, mark_changes
+from rollbook.plans.attendance import ATTENDANCE_PUSH, MARK_CHANGE_COLUMNS, mark_changes, open_weeks
 from rollbook.plans.audit import EVENTS, SHEET_RECEIPTS, table_updates, together
 from rollbook.plans.generic import read_generic_pushes
 from rollbook.plans.pushes import judge_pushes
 from rollbook.plans.sheets import judge_sheets, sheet_receipts, sheet_updates, unseen_sheets
 from rollbook.plans.students import HIGHEST_VERSION, STUDENT_PUSH, stale_records, with_stale_counts
 from rollbook.plans.timetable import TIMETABLE_PUSH
-from rollbook.sources.catalog import ATTENDANCE, REQUESTS, SHEETS, STUDENTS
-from rollbook.sources.database import Database, resume_database
+from rollbook.sources.catalog import REQUESTS, SHEETS, STUDENTS
+from rollbook.sources.database import Database, Dataset, resume_database
 from rollbook.sources.files import Folder
-from rollbook.sources.releases import Append
+from rollbook.sources.releases import Append, Write
 from rollbook.sources.scratch import scratch_location, stage, stage_all
-from rollbook.streaming.runner import Step, follow_log, in_log_order, read_stream, run_stream, within_weeks
+from rollbook.sources.segments import ReplaceSegments, Segments, by_key_hash
+from rollbook.streaming.runner import Step, checkpointed, in_log_order, read_stream, run_stream
 from rollbook.streaming.tables import merge_attendance_pushes
 
-CHANGE_LOG = "attendance_change_log"
+CHANGE_OUTBOX = "attendance_change_outbox"
+CHANGE_LOG_FOLDER = "attendance_change_log"
 CONSUMER_FOLDER = "consumer"
+DATA_FILE_PREFIX = "part-"
 STUDENT_VERSIONS = "student_versions"
 
 
 def log_attendance_changes(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: str, output: str, files_per_batch: int | None = None, poll_seconds: float | None = None
 ) -> Database:
-    """Keep attendance current, and append every record that inserts or sets a mark to a change log."""
+    """Keep attendance current, and append every record that inserts or sets a mark to a change log under ``output``.
+
+    A batch's changes are committed with its release, as an outbox, and only then moved into the log's folder. So the
+    log never shows a change of a run that stopped early, and shows every other under one file name.
+    """
     database = resume_database(spark, source, output, "log_attendance_changes")
     requests = read_stream(database, REQUESTS.name, files_per_batch).where(ATTENDANCE_PUSH.condition)
 
     def apply(current: Database, batch: DataFrame) -> Step:
-        pushes = stage(ATTENDANCE_PUSH.read(batch), spark)
+        pushes = stage(ATTENDANCE_PUSH.read(batch), current.spark)
         records = ATTENDANCE_PUSH.records(pushes)
-        changes = mark_changes(within_weeks(current, ATTENDANCE.name, records).read(ATTENDANCE.name), records)
-        merge = merge_attendance_pushes(current, pushes)
-        return Step({**merge.writes, CHANGE_LOG: Append(changes)}, merge.progress)
+        weeks = open_weeks(current, records)
+        merge = merge_attendance_pushes(current, weeks, pushes)
+        return Step({**merge.writes, CHANGE_OUTBOX: mark_changes(weeks.rows, records)}, merge.progress)
+
+    def post(current: Database) -> None:
+        for outbox in current.datasets[CHANGE_OUTBOX].paths:
+            Folder(spark, f"{output}/{CHANGE_LOG_FOLDER}").move_in(Folder(spark, outbox), DATA_FILE_PREFIX)
+
+    return run_stream(database, output, requests, apply, poll_seconds, after_commit=post)
 
-    return run_stream(database, output, requests, apply)
+
+def follow_attendance_changes(
+    spark: SparkSession, producer: str, consumer: str, poll_seconds: float | None = None
+) -> StreamingQuery:
+    """Start streaming the change log under ``producer`` into the folder ``consumer``, each row exactly once."""
+    log = f"{producer}/{CHANGE_LOG_FOLDER}/{DATA_FILE_PREFIX}*"
+    changes = spark.readStream.schema(Dataset(MARK_CHANGE_COLUMNS).schema).parquet(log)
+    return checkpointed(changes, consumer, poll_seconds).start(consumer, "parquet")
 
 
 def stream_changes(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Deliver every attendance change exactly once to the folder ``consumer`` under ``output``.
 
     The consumer follows the change log and not timestamps, so it also gets the late marks that a cursor would miss.
     Producer and consumer have a checkpoint each and resume on their own.
     """
-    folder = Folder(spark, output or scratch_location(spark, "output")).uri
-    log_attendance_changes(spark, source, folder, files_per_batch)
-    return follow_log(spark, folder, CHANGE_LOG, f"{folder}/{CONSUMER_FOLDER}")
+    producer = Folder(spark, output or scratch_location(spark, "output")).uri
+    consumer = f"{producer}/{CONSUMER_FOLDER}"
+    following = None if poll_seconds is None else follow_attendance_changes(spark, producer, consumer, poll_seconds)
+    try:
+        log_attendance_changes(spark, source, producer, files_per_batch, poll_seconds)
+    finally:
+        if following:
+            following.stop()
+    follow_attendance_changes(spark, producer, consumer).awaitTermination()
+    return Dataset(MARK_CHANGE_COLUMNS, [consumer]).read(spark)
 
 
 def stream_table_updates(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Append a ``table_updated`` event for every applied push and saved sheet, so clients know when to pull.
 
@@ -67,7 +105,7 @@ def stream_table_updates(
     sheets = read_stream(database, SHEETS.name, files_per_batch).drop("attendance")
 
     def apply(current: Database, batch: DataFrame) -> Step:
-        arrived = stage(batch, spark)
+        arrived = stage(batch, current.spark)
         pushes = arrived.where("request_id IS NOT NULL").select(*requests.columns)
         headers = arrived.where("sheet_id IS NOT NULL").select(*sheets.columns)
         others, students, judged_sheets = stage_all(
@@ -75,13 +113,23 @@ def stream_table_updates(
             STUDENT_PUSH.read(pushes),
             judge_sheets(unseen_sheets(current, headers), current),
         )
-        versions = current.read(STUDENT_VERSIONS if current.progress else STUDENTS.name).select("sbrn", "version")
-        judged = together(others, with_stale_counts(students, stale_records(students, versions)))
-        writes = {
-            EVENTS: Append(table_updates(judged).union(sheet_updates(judged_sheets)).hint("rebalance")),
-            SHEET_RECEIPTS: Append(sheet_receipts(judged_sheets)),
-            STUDENT_VERSIONS: upsert(versions, STUDENT_PUSH.records(students), STUDENTS.key, HIGHEST_VERSION),
-        }
-        return Step(writes, in_log_order(current, pushes))
-
-    return run_stream(database, output, requests.unionByName(sheets, allowMissingColumns=True), apply).read(EVENTS)
+        students, versions = _follow_versions(current, students)
+        events = table_updates(together(others, students)).union(sheet_updates(judged_sheets))
+        logs = {EVENTS: Append(events.hint("rebalance")), SHEET_RECEIPTS: Append(sheet_receipts(judged_sheets))}
+        return Step({**logs, **versions}, in_log_order(current, pushes))
+
+    both = requests.unionByName(sheets, allowMissingColumns=True)
+    return run_stream(database, output, both, apply, poll_seconds).read(EVENTS)
+
+
+def _follow_versions(database: Database, pushes: DataFrame) -> tuple[DataFrame, dict[str, Write]]:
+    """Student pushes with their stale records counted, and the write, if any, that notes their new versions."""
+    records = STUDENT_PUSH.records(pushes)
+    if records.isEmpty():
+        return pushes, {}
+    columns = {name: STUDENTS.columns[name] for name in ("sbrn", "version")}
+    known = replace(database.datasets.get(STUDENT_VERSIONS, database.datasets[STUDENTS.name]), columns=columns)
+    segments = Segments.touched_by(records, known, by_key_hash(database.spark, *STUDENTS.key))
+    versions = segments.reopened.read(database.spark)
+    raised = ReplaceSegments(upsert(versions, records, STUDENTS.key, HIGHEST_VERSION), segments)
+    return with_stale_counts(pushes, stale_records(pushes, versions)), {STUDENT_VERSIONS: raised}

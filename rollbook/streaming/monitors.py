@@ -9,9 +9,9 @@ from rollbook.functions.text import folded
 from rollbook.operators.merge import first_per_key, split_addressed, without
 from rollbook.sources.catalog import REQUESTS, SHEETS
 from rollbook.sources.database import Database, resume_database
-from rollbook.sources.releases import ReplaceSegments
 from rollbook.sources.scratch import stage
-from rollbook.streaming.runner import Step, carried, class_week, read_stream, run_stream, within_weeks
+from rollbook.sources.segments import BY_CLASS_WEEK, ReplaceSegments, Segments, by_key_hash
+from rollbook.streaming.runner import Step, carried, read_stream, run_stream
 
 ROLL_CALLS = "roll_calls"
 DAILY_TURNOUT = "daily_turnout"
@@ -19,6 +19,7 @@ CLIENT_SESSIONS = "client_sessions"
 REPEATED_PUSHES = "repeated_pushes"
 
 SESSION_GAP_MINUTES = 30
+BY_LAST_DAY = "to_date(ended_at)"
 SESSION_COUNTS = {
     "requests": "count(*)",
     "pushes": "count_if(startswith(route, 'push'))",
@@ -28,7 +29,11 @@ SESSION_COUNTS = {
 
 
 def stream_daily_turnout(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Keep turnout per department and class date current. A resubmitted sheet replaces the earlier one."""
     database = resume_database(spark, source, output, "stream_daily_turnout")
@@ -37,16 +42,17 @@ def stream_daily_turnout(
     latest_first = [descending("submitted_at", "timestamp_ntz"), "sheet_id"]
 
     def apply(current: Database, batch: DataFrame) -> Step:
-        arrived = stage(batch, spark)
-        known = carried(within_weeks(current, ROLL_CALLS, arrived), ROLL_CALLS, arrived)
+        arrived = stage(batch, current.spark)
+        calls = Segments.touched_by(arrived, carried(current, ROLL_CALLS, arrived), BY_CLASS_WEEK)
+        known = calls.reopened.read(current.spark)
         counting = first_per_key(known.unionByName(arrived), [*lesson, "class_date"], latest_first)
         turnout = counting.groupBy("department", "class_date").agg(
             *exprs(roll_calls="count(*)", marks="sum(marks)", present="sum(present)")
         )
-        tables = {ROLL_CALLS: counting, DAILY_TURNOUT: turnout}
-        return Step({name: ReplaceSegments(rows, class_week()) for name, rows in tables.items()})
+        days = Segments.touched_by(arrived, carried(current, DAILY_TURNOUT, turnout), BY_CLASS_WEEK)
+        return Step({ROLL_CALLS: ReplaceSegments(counting, calls), DAILY_TURNOUT: ReplaceSegments(turnout, days)})
 
-    return run_stream(database, output, tallies, apply).read(DAILY_TURNOUT)
+    return run_stream(database, output, tallies, apply, poll_seconds).read(DAILY_TURNOUT)
 
 
 def _tally_sheets(sheets: DataFrame, lesson: list[str]) -> DataFrame:
@@ -65,6 +71,7 @@ def stream_client_sessions(
     source: str,
     output: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
     gap_minutes: int = SESSION_GAP_MINUTES,
 ) -> DataFrame:
     """Keep each client's sync sessions current. A longer pause than ``gap_minutes`` starts a new session.
@@ -81,11 +88,23 @@ def stream_client_sessions(
     summary = exprs(started_at="min(received_at)", ended_at="max(received_at)", **SESSION_COUNTS)
 
     def apply(current: Database, batch: DataFrame) -> Step:
-        pieces = stage(batch.groupBy("client_id", *stretch).agg(*summary).drop("day", "slot"), spark)
-        active, idle = split_addressed(carried(current, CLIENT_SESSIONS, pieces), pieces, ["client_id"])
-        return Step({CLIENT_SESSIONS: idle.union(_join_pieces(active.union(pieces), gap_minutes))})
+        pieces = stage(batch.groupBy("client_id", *stretch).agg(*summary).drop("day", "slot"), current.spark)
+        sessions = carried(current, CLIENT_SESSIONS, pieces)
+        changing = _within_reach(sessions.read(current.spark), pieces, gap_minutes).union(pieces)
+        days = Segments.touched_by(changing, sessions, BY_LAST_DAY)
+        active, idle = split_addressed(days.reopened.read(current.spark), pieces, ["client_id"])
+        rebuilt = idle.union(_join_pieces(active.union(pieces), gap_minutes))
+        return Step({CLIENT_SESSIONS: ReplaceSegments(rebuilt, days)})
+
+    return run_stream(database, output, requests, apply, poll_seconds).read(CLIENT_SESSIONS)
 
-    return run_stream(database, output, requests, apply).read(CLIENT_SESSIONS)
+
+def _within_reach(sessions: DataFrame, pieces: DataFrame, gap_minutes: int) -> DataFrame:
+    """The sessions that lie close enough to a batch's pieces to join one. Constant bounds let the scan skip others."""
+    gap = f"INTERVAL {gap_minutes} MINUTES"
+    bounds = pieces.selectExpr(f"string(min(started_at) - {gap})", f"string(max(ended_at) + {gap})").first()
+    earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+    return sessions.where((F.col("ended_at") >= earliest) & (F.col("started_at") <= latest))
 
 
 def _join_pieces(pieces: DataFrame, gap_minutes: int) -> DataFrame:
@@ -98,11 +117,16 @@ def _join_pieces(pieces: DataFrame, gap_minutes: int) -> DataFrame:
 
 
 def stream_repeated_pushes(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Keep a table of the payloads that clients sent more than once, and of the traffic that this wasted.
 
-    The state store counts payloads by their SHA-256, so no body is shuffled or kept.
+    The state store, which lies on disk and never forgets, counts payloads by their SHA-256, so no body is shuffled
+    or kept.
     """
     database = resume_database(spark, source, output, "stream_repeated_pushes")
     pushes = read_stream(database, REQUESTS.name, files_per_batch).where("route LIKE 'push%' AND body IS NOT NULL")
@@ -110,13 +134,15 @@ def stream_repeated_pushes(
     counted = pushes.groupBy(*exprs(payload=payload)).agg(
         *exprs(first_request_id="min(request_id)", last_request_id="max(request_id)", copies="count(*)")
     )
+    layout = by_key_hash(spark, "payload")
 
     def apply(current: Database, batch: DataFrame) -> Step:
-        updated = stage(batch, spark)
-        unchanged = without(carried(current, REPEATED_PUSHES, updated), updated.select("payload"), ["payload"])
-        return Step({REPEATED_PUSHES: unchanged.union(updated).hint("rebalance")})
+        updated = stage(batch, current.spark)
+        segments = Segments.touched_by(updated, carried(current, REPEATED_PUSHES, updated), layout)
+        unchanged = without(segments.reopened.read(current.spark), updated.select("payload"), ["payload"])
+        return Step({REPEATED_PUSHES: ReplaceSegments(unchanged.union(updated), segments)})
 
-    repeated = run_stream(database, output, counted.where("copies > 1"), apply).read(REPEATED_PUSHES)
+    repeated = run_stream(database, output, counted.where("copies > 1"), apply, poll_seconds).read(REPEATED_PUSHES)
     return repeated.selectExpr(
         "first_request_id",
         "last_request_id",

@@ -5,18 +5,18 @@ batch that made it, so a batch that was already published is recognised and not
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from rollbook.functions.sql import quoted
 from rollbook.session import scoped_settings
-from rollbook.sources.database import CONTENTS_FILE, RELEASE_PREFIX, Database, Dataset, open_database, resume_database
+from rollbook.sources.database import Database, Dataset
 from rollbook.sources.files import Folder
-from rollbook.sources.releases import Append, Write, publish, segment_of
+from rollbook.sources.releases import Write, publish
 from rollbook.sources.scratch import scratch_location, short_lived_scratch
 
 CHECKPOINT_FOLDER = "_checkpoint"
@@ -50,14 +50,33 @@ def read_stream(database: Database, name: str, files_per_batch: int | None) -> D
     return reduce(DataFrame.union, map(reader.parquet, patterns))
 
 
+def checkpointed(stream: DataFrame, folder: str, poll_seconds: float | None) -> DataStreamWriter:
+    """A writer that resumes from ``folder``. It looks for input every ``poll_seconds``, or else ends once caught up."""
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/{CHECKPOINT_FOLDER}")
+    if poll_seconds is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=f"{round(1000 * poll_seconds)} milliseconds")
+
+
 def run_stream(
-    database: Database, output: str | None, stream: DataFrame, apply: Callable[[Database, DataFrame], Step]
+    database: Database,
+    output: str | None,
+    stream: DataFrame,
+    apply: Callable[[Database, DataFrame], Step],
+    poll_seconds: float | None = None,
+    after_commit: Callable[[Database], None] = lambda _: None,
 ) -> Database:
-    """Apply all micro-batches that are available now, and return the database as the last one left it."""
+    """Apply micro-batches until the stream ends, and return the database as the last one left it.
+
+    What a batch stages is freed when it has been published. ``after_commit`` then runs, and again on resuming in
+    case a stop came in between, so it must be safe to repeat.
+    """
     spark = database.spark
     folder = Folder(spark, output or scratch_location(spark, "output"))
-    if "batch_id" in database.progress and not folder.has(CHECKPOINT_FOLDER):
-        raise RuntimeError(f"{folder.uri} has releases but no checkpoint, so new input cannot be told from old")
+    if "batch_id" in database.progress:
+        if not folder.has(CHECKPOINT_FOLDER):
+            raise RuntimeError(f"{folder.uri} has releases but no checkpoint, so new input cannot be told from old")
+        after_commit(database)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal database
@@ -68,37 +87,16 @@ def run_stream(
         with short_lived_scratch(spark):
             step = apply(database, batch)
             database = publish(database, folder.uri, step.writes, **{**step.progress, "batch_id": batch_id})
+        after_commit(database)
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder.uri}/{CHECKPOINT_FOLDER}")
     with scoped_settings(stream.sparkSession, DISK_BACKED_STATE):
-        query = writer.foreachBatch(on_batch).trigger(availableNow=True).start()
+        query = checkpointed(stream, folder.uri, poll_seconds).outputMode("update").foreachBatch(on_batch).start()
     query.awaitTermination()
     if "batch_id" not in database.progress:
         on_batch(Dataset(dict(stream.dtypes)).read(spark), -1)
     return database
 
 
-def follow_log(spark: SparkSession, producer: str, name: str, output: str) -> DataFrame:
-    """Copy to ``output`` what the releases under ``producer`` have added to a log, and return all copied so far.
-
-    The stream is over the releases' contents files. A stream over the log's own files would also pick up those
-    of a run that stopped before its commit.
-    """
-    columns = open_database(spark, producer).datasets[name].columns
-    contents = f"{Folder(spark, producer).uri}/{RELEASE_PREFIX}*/{CONTENTS_FILE}"
-    schema = f"datasets struct<{quoted(name)}: struct<paths: array<string>>>"
-    releases = spark.readStream.json(contents, schema, multiLine=True)
-    parts = releases.selectExpr(f"explode(datasets.{quoted(name)}.paths)")
-
-    def apply(current: Database, batch: DataFrame) -> Step:
-        copied = set(current.progress.get("copied", ()))
-        # A log has one part per release, so this collects a list of folders and none of their rows.
-        new = sorted({path for path, in batch.distinct().collect()} - copied)
-        return Step({name: Append(Dataset(columns, new).read(spark))}, {"copied": [*sorted(copied), *new]})
-
-    return run_stream(resume_database(spark, producer, output, f"follow {name}"), output, parts, apply).read(name)
-
-
 def in_log_order(database: Database, requests: DataFrame) -> dict[str, int | None]:
     """The progress to note for a batch of requests, which must all come after those applied so far."""
     applied = database.progress.get("last_request_id")
@@ -108,20 +106,6 @@ def in_log_order(database: Database, requests: DataFrame) -> dict[str, int | Non
     return {"last_request_id": applied if last is None else last}
 
 
-def carried(database: Database, name: str, like: DataFrame) -> DataFrame:
+def carried(database: Database, name: str, like: DataFrame) -> Dataset:
     """A dataset that this stream keeps up, which before the first batch is empty with the columns of ``like``."""
-    return database.read(name) if database.progress else like.limit(0)
-
-
-def class_week() -> Column:
-    """The segment in which dated tables are kept, so that a batch reads and rewrites only the weeks it touches."""
-    return F.trunc("class_date", "week").cast("string")
-
-
-def within_weeks(database: Database, name: str, batch: DataFrame) -> Database:
-    """``database`` with a dataset narrowed to the weeks of ``batch``, if it is already laid out by week."""
-    dataset = database.datasets.get(name)
-    if dataset is None or not all(map(segment_of, dataset.paths)):
-        return database
-    weeks = {week for week, in batch.select(class_week()).distinct().collect()}
-    return database.with_datasets({name: replace(dataset, paths=[p for p in dataset.paths if segment_of(p) in weeks])})
+    return database.datasets.get(name, Dataset(dict(like.dtypes)))

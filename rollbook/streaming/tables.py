@@ -5,16 +5,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.merge import upsert
-from rollbook.plans.attendance import ATTENDANCE_PUSH, NEWEST_WINS
+from rollbook.plans.attendance import ATTENDANCE_PUSH, NEWEST_WINS, open_weeks
 from rollbook.plans.audit import QUARANTINED_REQUESTS, audit_trail, quarantined
 from rollbook.plans.schemas import WorkingCopy
 from rollbook.plans.sheets import SHEET_ARRIVAL, judge_sheets, sheet_audit_trail, sheet_marks, unseen_sheets
-from rollbook.plans.students import WRITES_STUDENTS, replay_student_requests
+from rollbook.plans.students import WRITES_STUDENTS, read_student_requests, replay_student_writes
 from rollbook.sources.catalog import ATTENDANCE, REQUESTS, SHEETS, STUDENTS
 from rollbook.sources.database import Database, resume_database
-from rollbook.sources.releases import Append, ReplaceSegments, appended
+from rollbook.sources.releases import Append, appended
 from rollbook.sources.scratch import stage
-from rollbook.streaming.runner import Step, class_week, in_log_order, read_stream, run_stream, within_weeks
+from rollbook.sources.segments import by_key_hash
+from rollbook.streaming.runner import Step, in_log_order, read_stream, run_stream
 
 # Sheets of one instant can arrive in different batches. The lower id wins, and a mark from no sheet beats both.
 NEWEST_SHEET_WINS = replace(
@@ -22,60 +23,71 @@ NEWEST_SHEET_WINS = replace(
 )
 
 
-def merge_attendance_pushes(database: Database, pushes: DataFrame) -> Step:
-    """The step that merges a batch of judged attendance pushes into the weeks that they touch."""
-    touched = within_weeks(database, ATTENDANCE.name, ATTENDANCE_PUSH.records(pushes))
-    attendance = WorkingCopy.of(touched, ATTENDANCE.name)
-    merged = ReplaceSegments(attendance.restore(ATTENDANCE_PUSH.merge(attendance.rows, pushes)), class_week())
-    return Step({ATTENDANCE.name: merged, **appended(audit_trail(pushes))}, in_log_order(database, pushes))
+def merge_attendance_pushes(database: Database, weeks: WorkingCopy, pushes: DataFrame) -> Step:
+    """The step that merges a batch of judged attendance pushes into the ``weeks`` that they touch."""
+    merged = weeks.writes(ATTENDANCE_PUSH.merge(weeks.rows, pushes))
+    return Step({**merged, **appended(audit_trail(pushes))}, in_log_order(database, pushes))
 
 
 def stream_upsert_attendance(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Keep attendance current as desktop pushes arrive, by the rules of ``sync_attendance``."""
     database = resume_database(spark, source, output, "stream_upsert_attendance")
     requests = read_stream(database, REQUESTS.name, files_per_batch).where(ATTENDANCE_PUSH.condition)
 
     def apply(current: Database, batch: DataFrame) -> Step:
-        return merge_attendance_pushes(current, stage(ATTENDANCE_PUSH.read(batch), spark))
+        pushes = stage(ATTENDANCE_PUSH.read(batch), current.spark)
+        return merge_attendance_pushes(current, open_weeks(current, ATTENDANCE_PUSH.records(pushes)), pushes)
 
-    return run_stream(database, output, requests, apply).read(ATTENDANCE.name)
+    return run_stream(database, output, requests, apply, poll_seconds).read(ATTENDANCE.name)
 
 
 def stream_upsert_students(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Keep students current from versioned pushes, generic edits and deletes, by the rules of ``replay_students``."""
     database = resume_database(spark, source, output, "stream_upsert_students")
     requests = read_stream(database, REQUESTS.name, files_per_batch).where(WRITES_STUDENTS)
 
     def apply(current: Database, batch: DataFrame) -> Step:
-        arrived = stage(batch, spark)
+        arrived = stage(batch, current.spark)
         progress = in_log_order(current, arrived)
-        students = WorkingCopy.of(current, STUDENTS.name)
-        replayed, pushes = replay_student_requests(students, arrived)
-        writes = {STUDENTS.name: students.restore(replayed.table), QUARANTINED_REQUESTS: Append(quarantined(pushes))}
-        return Step(writes, progress)
+        writes, pushes = read_student_requests(WorkingCopy.of(current, STUDENTS.name), arrived)
+        students = WorkingCopy.of_segments(current, STUDENTS.name, by_key_hash(spark, *STUDENTS.key), writes.keys)
+        merged = students.writes(replay_student_writes(students.rows, *writes).table)
+        return Step({**merged, QUARANTINED_REQUESTS: Append(quarantined(pushes))}, progress)
 
-    return run_stream(database, output, requests, apply).read(STUDENTS.name)
+    return run_stream(database, output, requests, apply, poll_seconds).read(STUDENTS.name)
 
 
 def stream_mark_attendance(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Check sheets as they arrive, in any order and repeatedly, and merge them by the rules of ``mark_attendance``.
 
-    The published table has one more column, ``sheet_id``, for the sheet that last set each mark.
+    The table's files also say which sheet last set each mark, in a column that only this stream reads.
     """
     database = resume_database(spark, source, output, "stream_mark_attendance")
     sheets = read_stream(database, SHEETS.name, files_per_batch)
 
     def apply(current: Database, batch: DataFrame) -> Step:
-        judged = stage(judge_sheets(unseen_sheets(current, stage(batch, spark)), current))
+        judged = stage(judge_sheets(unseen_sheets(current, stage(batch, current.spark)), current))
         marks = sheet_marks(judged)
-        attendance = WorkingCopy.of(within_weeks(current, ATTENDANCE.name, marks), ATTENDANCE.name, sheet_id="bigint")
-        merged = attendance.restore(upsert(attendance.rows, marks, ATTENDANCE.key, NEWEST_SHEET_WINS, SHEET_ARRIVAL))
-        return Step({ATTENDANCE.name: ReplaceSegments(merged, class_week()), **appended(sheet_audit_trail(judged))})
+        weeks = open_weeks(current, marks, sheet_id="bigint")
+        merged = weeks.writes(upsert(weeks.rows, marks, ATTENDANCE.key, NEWEST_SHEET_WINS, SHEET_ARRIVAL))
+        return Step({**merged, **appended(sheet_audit_trail(judged))})
 
-    return run_stream(database, output, sheets, apply).read(ATTENDANCE.name).drop("sheet_id")
+    return run_stream(database, output, sheets, apply, poll_seconds).read(ATTENDANCE.name)

@@ -3,12 +3,16 @@
 from pathlib import Path
 
 import rollbook
+from rollbook import scheduled
+from rollbook.cli import commands
 from tests.support.college import College
 from tests.support.expected import EXPECTED
 from tests.support.laws import LAWS
 from tests.support.tables import assert_same_rows, read_database, rows_of, run_sql
 
-STATEMENTS = {path.stem: path for path in Path(rollbook.__file__).parent.rglob("*.sql")}
+# Every command, as its scheduled run where it needs a cursor or a date.
+QUERIES = {name: getattr(scheduled, name, command) for name, command in commands().items()}
+STATEMENTS = {path.stem: path for path in Path(rollbook.__file__).parent.rglob("*.sql") if path.stem in QUERIES}
 
 
 def verify(name, result, folder):

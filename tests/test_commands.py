@@ -1,53 +1,44 @@
 """Every command against its SQL statement, its brute-force version or its laws."""
 
+from unittest.mock import Mock
+
 import pytest
 
-from rollbook.cli import commands
+from rollbook.operators.sizing import fits_one_task, is_small
 from tests.support.expected import EXPECTED
 from tests.support.laws import LAWS
 from tests.support.tables import write_database
-from tests.support.verify import STATEMENTS, verify
+from tests.support.verify import QUERIES, STATEMENTS, verify
 
-COMMANDS = commands()
 CHECKED = sorted({*STATEMENTS, *EXPECTED, *LAWS})
 
 
 def test_only_commands_with_tests_of_their_own_are_left_out():
-    assert set(COMMANDS) - set(CHECKED) == {"export_changes", "upgrade_student_table"}
+    assert set(QUERIES) - set(CHECKED) == {"export_changes", "upgrade_student_table"}
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_dirty_data(spark, dirty_database, name):
-    assert verify(name, COMMANDS[name](spark, dirty_database), dirty_database)
+def test_dirty_data_by_the_plans_for_small_and_large_tables(spark, request, monkeypatch, dirty_database, name):
+    sizings = {"ordering.fits_one_task": Mock(wraps=fits_one_task), "merge.is_small": Mock(wraps=is_small)}
+    for function, spy in sizings.items():
+        monkeypatch.setattr(f"rollbook.operators.{function}", spy)
+    assert verify(name, QUERIES[name](spark, dirty_database), dirty_database)
+    if any(spy.called for spy in sizings.values()):
+        request.getfixturevalue("as_if_large")
+        verify(name, QUERIES[name](spark, dirty_database), dirty_database)
 
 
 @pytest.mark.parametrize("name", sorted({*STATEMENTS, *LAWS}))
 def test_sample_data(spark, sample_database, name):
-    assert verify(name, COMMANDS[name](spark, sample_database), sample_database)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "sync_attendance",
-        "replay_students",
-        "replay_timetable",
-        "student_history",
-        "student_batch_summary",
-        "poll_attendance_replica",
-        "feed_cursor",
-        "class_roster",
-        "attendance_percentages",
-    ],
-)
-def test_plans_for_large_data(spark, as_if_large, dirty_database, name):
-    verify(name, COMMANDS[name](spark, dirty_database), dirty_database)
+    assert verify(name, QUERIES[name](spark, sample_database), sample_database)
 
 
 @pytest.mark.parametrize(
     "name",
     [
         "export_json",
+        "apply_request_log",
+        "sync_generic_tables",
         "poll_attendance_replica",
         "stream_changes",
         "duplicate_student_clusters",
@@ -59,4 +50,4 @@ def test_plans_for_large_data(spark, as_if_large, dirty_database, name):
 )
 def test_empty_tables(spark, tmp_path, name):
     source = write_database(tmp_path)
-    verify(name, COMMANDS[name](spark, source), source)
+    verify(name, QUERIES[name](spark, source), source)

@@ -32,6 +32,13 @@ def test_a_full_feed_has_every_row_oldest_first(spark, configure, dirty_database
     assert exports.attendance_changes(spark, dirty_database, since=summary.latest_sync.isoformat()).isEmpty()
 
 
+def test_a_given_cursor_always_counts_and_none_means_every_row(spark, dirty_database, college):
+    assert exports.student_changes(spark, dirty_database).count() == len(college.rows("students"))
+    cursors = {"results_semester": "2030-01-01", "faculty": None}
+    delivered = exports.changes_since(spark, dirty_database, cursors=cursors)
+    assert dict(delivered.groupBy("table_name").count().collect()) == {"faculty": len(college.rows("faculty"))}
+
+
 def test_a_cursor_with_an_offset_is_read_as_utc(spark, dirty_database, college):
     rows = exports.export_changes(spark, dirty_database, table="faculty", since="2024-02-15T17:29:59+05:30")
     noon = datetime(2024, 2, 15, 12)

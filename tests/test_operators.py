@@ -2,16 +2,22 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rollbook.operators import similarity
+from rollbook.operators import colouring, similarity
 from rollbook.operators.colouring import greedy_colours, neighbourhoods
 from rollbook.operators.components import linked_groups
+from rollbook.operators.groups import with_group_summary
 from rollbook.operators.intervals import join_covering
 from rollbook.operators.learning import refine_clusters
 from rollbook.operators.ordering import Ordering, Running, as_of, with_rank
+from rollbook.sources.scratch import stage
 from tests.support.expected import connected, grouped
 
 
@@ -68,16 +74,44 @@ def test_groups_follow_long_chains_and_hot_links(spark):
     assert {frozenset(row.member for row in group) for group in found} == set(map(frozenset, connected(links)))
 
 
-@pytest.mark.parametrize("block_items", [48, 1024])
-def test_colours_are_those_of_one_greedy_pass(spark, chance, block_items):
-    holdings = [set(chance.sample(range(1, 200), size)) for size in [70, *[3] * 150]]
-    expected = {}
-    for item in sorted(set().union(*holdings)):
+def holdings_of(spark, holdings):
+    pairs = [(holder, item) for holder, held in enumerate(holdings) for item in held]
+    return spark.createDataFrame(pairs, "holder int, item long")
+
+
+@pytest.mark.parametrize("block_words", [1, 16])
+def test_colours_are_those_of_one_greedy_pass(spark, monkeypatch, chance, block_words):
+    monkeypatch.setattr(colouring, "TILE_ITEMS", 9)
+    holdings = [set(chance.sample(range(1, 400), size)) for size in [70, *[3] * 300]]
+    rows, expected = holdings_of(spark, holdings), {}
+    turn = F.expr(colouring.block_turn(f"item DIV {colouring.WORD * block_words}"))
+    for (item,) in rows.select("item").distinct().orderBy(turn, "item").collect():
         taken = {expected.get(other) for held in holdings if item in held for other in held}
         expected[item] = min(set(range(1, len(taken) + 2)) - taken)
-    pairs = [(holder, item) for holder, held in enumerate(holdings) for item in held]
-    rows = spark.createDataFrame(pairs, "holder int, item long")
-    assert dict(greedy_colours(neighbourhoods(rows), block_items).collect()) == expected
+    assert dict(greedy_colours(neighbourhoods(rows), block_words).collect()) == expected
+
+
+def test_a_chain_through_many_blocks_takes_few_passes(spark, monkeypatch):
+    neighbours = stage(neighbourhoods(holdings_of(spark, [(item, item + 1) for item in range(8000)])))
+    monkeypatch.setattr(colouring, "stage", passes := Mock(wraps=stage))
+    colours = dict(greedy_colours(neighbours, block_words=1).collect())
+    assert all(colours[item] != colours[item + 1] for item in range(8000)) and passes.call_count <= 7
+
+
+def test_a_hot_holder_is_spread_over_tasks(spark):
+    met = colouring._tiled_masks(holdings_of(spark, [range(8000)]))
+    loads = [row["count"] for row in met.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 8000 * 8000 // colouring.WORD and max(loads) < 0.5 * sum(loads)
+
+
+def test_a_hot_groups_summary_reaches_its_rows_in_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(3000).selectExpr("id", "IF(id < 2000, 0, id DIV 2 + id % 2 * (id DIV 2998)) AS key")
+    summed = with_group_summary(rows, ["key"], "id", having="size > 1", size="count(*)", least="min(id)")
+    found = summed.selectExpr("id", "size", "least", "spark_partition_id() AS task").collect()
+    expected = [(n, 2000, 0) if n < 2000 else (n, 2, n - n % 2) for n in range(2998)]
+    assert sorted(row[:3] for row in found) == expected
+    assert max(Counter(row.task for row in found).values()) < 1200
 
 
 def test_splitting_crowded_buckets_loses_no_similar_pair(spark, monkeypatch, chance):
@@ -97,6 +131,33 @@ def test_splitting_crowded_buckets_loses_no_similar_pair(spark, monkeypatch, cha
     assert set(split) <= expected and len(split) >= 0.98 * len(expected)
 
 
+def test_bounds_rule_out_most_candidates_with_common_surnames_and_no_match(spark, monkeypatch, chance):
+    # Names made up for the test, with only two surnames.
+    given = {"".join(chance.choices("abcdefgh", k=chance.randint(3, 8))) for _ in range(900)}
+    names = [f"{name} {chance.choice(['torvelish', 'manurekson'])}" for name in sorted(given)]
+    items = spark.createDataFrame(enumerate(names), "id int, name string")
+    items = items.selectExpr("id", f"{similarity.trigrams('name')} AS grams")
+    mates, candidates, matches = similarity._bucket_mates, [], []
+    for bound in (Fraction(7, 10), Fraction(0)):
+
+        def counted(buckets, _):
+            pairs = stage(mates(buckets, bound))
+            candidates.append(pairs.count())
+            return pairs
+
+        monkeypatch.setattr(similarity, "_bucket_mates", counted)
+        matches.append(sorted(similarity.similar_pairs(items, 0.7).collect()))
+    assert matches[0] == matches[1] != [] and candidates[0] < candidates[1] / 3
+
+
+def test_clustering_returns_only_when_settled(spark):
+    points = np.random.default_rng(3).exponential(size=600) ** 3
+    rows = spark.createDataFrame([(float(x), n % 4) for n, x in enumerate(points)], "x double, cluster int")
+    points, clusters = np.array(refine_clusters(stage(rows), ["x"], 4).collect()).T
+    centres = np.array([points[clusters == cluster].mean() for cluster in range(4)])
+    assert np.mean(np.abs(points[:, None] - centres).argmin(axis=1) == clusters) >= 0.99
+
+
 def test_all_clusters_are_used_when_most_points_are_equal(spark):
     rows = [(x, n * 4 // 40) for n, x in enumerate([0.1, 0.2, 0.3, *[1.0] * 37])]
     clustered = refine_clusters(spark.createDataFrame(rows, "x double, cluster int"), ["x"], 4)

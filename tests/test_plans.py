@@ -1,12 +1,21 @@
 """Properties of query plans that small inputs do not reveal but large ones depend on."""
 
+import re
+
 import pytest
 
-from rollbook.jobs.exports import attendance_changes
+from rollbook.jobs.sync import sync_attendance
 from rollbook.plans.attendance import ATTENDANCE_PUSH
+from rollbook.plans.schemas import WorkingCopy
+from rollbook.plans.sheets import unseen_sheets
+from rollbook.plans.students import read_student_requests, replay_student_writes
+from rollbook.plans.timetable import TIMETABLE_PUSH, slot_states
 from rollbook.reports.attendance import absence_streaks
+from rollbook.reports.lookups import attendance_exists, monthly_attendance
 from rollbook.reports.pushes import approx_sync_lag, clean_results, conform_columns, normalize_students
-from rollbook.sources.database import open_database
+from rollbook.reports.schedule import unmarked_lessons
+from rollbook.scheduled import attendance_changes
+from rollbook.sources.database import Database, open_database
 from rollbook.sources.scratch import stage
 from tests.support.verify import verify
 
@@ -49,3 +58,49 @@ def test_a_batchs_keys_are_broadcast_only_within_the_limit(
     plan = plan_of(merged)
     assert ("BroadcastExchange" in plan) == is_broadcast and "partial_max_by" in plan
     verify("sync_attendance", merged, dirty_database)
+
+
+def test_requested_dates_reach_the_only_scan_of_attendance(spark, dirty_database, output, plan_of):
+    sync_attendance(spark, dirty_database, output)
+    for source in (dirty_database, output):
+        for report in (attendance_exists, monthly_attendance, unmarked_lessons):
+            (scan,) = re.findall(r"FileScan.*attendance_daily.*PushedFilters: (.*)", plan_of(report(spark, source)))
+            assert "GreaterThanOrEqual(class_date" in scan and "LessThanOrEqual(class_date" in scan
+
+
+def test_a_batch_of_sheets_scans_only_the_receipts_in_its_range(spark, dirty_database, plan_of):
+    receipts = open_database(spark, dirty_database).datasets["attendance_sheets"]
+    resumed = Database(spark, {"sheet_receipts": receipts}, progress={"batch_id": 0})
+    plan = plan_of(unseen_sheets(resumed, spark.range(5, 10).toDF("sheet_id")))
+    assert "GreaterThanOrEqual(sheet_id,5), LessThanOrEqual(sheet_id,9)" in plan
+
+
+def windows_of(rows):
+    """The window operators of a plan that runs without adaptive execution."""
+    waiting = [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(child) for child in range(node.children().size())]
+        if node.nodeName() == "Window":
+            yield node
+
+
+def test_photos_enter_no_window(spark, configure, dirty_database):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    database = open_database(spark, dirty_database)
+    students = WorkingCopy.of(database, "students")
+    replayed = replay_student_writes(students.rows, *read_student_requests(students, database.requests())[0])
+    sorted_columns = [window.schema().catalogString() for window in windows_of(replayed.table)]
+    assert sorted_columns and not any("photo" in columns for columns in sorted_columns)
+
+
+def test_untouched_slots_enter_no_window(spark, configure, dirty_database):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    database = open_database(spark, dirty_database)
+    record = stage(TIMETABLE_PUSH.records(TIMETABLE_PUSH.read(database.requests())).limit(1))
+    states = slot_states(database.read("timetable_slots"), record)
+    assert len(states.collect()) > 20
+    *_, first = windows_of(states)
+    while first.nodeName() != "Exchange":
+        first = first.children().head()
+    assert first.metrics().apply("shuffleRecordsWritten").value() <= 2

@@ -1,6 +1,6 @@
 """What jobs write besides their result, and what a stop or a rerun leaves behind."""
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -85,8 +85,7 @@ def test_generic_pushes_refuse_tables_and_report_shared_names(spark, tmp_path, o
         sync_generic_tables(spark, output, tables=["users"])
 
 
-def test_added_columns_read_null_and_survive_merges(spark, configure, tmp_path, output):
-    configure({"spark.sql.caseSensitive": "false"})
+def test_added_columns_read_null_and_survive_merges(spark, tmp_path, output):
     manifest = {"students": {"Name": "REAL", "position": "integer"}, "../loans": {"a.b": "BLOB"}}
     push = request(2, "push", "students", [{"sbrn": "1", "name": "new", "version": 2, "position": 9}])
     log = [request(1, "push_schema", body=manifest), push]
@@ -123,6 +122,8 @@ def test_keyless_legacy_rows_are_quarantined_and_counted(spark, dirty_database,
     published = open_database(spark, output)
     assert_same_rows(published.read("quarantined_legacy_rows"), keyless)
     assert tuple(published.read("migration_summary").first()) == (len(read), len(keyless))
+    stamped = published.read("students").selectExpr("max(last_updated)").first()[0].replace(tzinfo=UTC)
+    assert abs(datetime.now(UTC) - stamped) < timedelta(minutes=10)
 
 
 def test_ingested_records_have_their_tables_types(spark, dirty_database, college, output):
@@ -140,8 +141,8 @@ def test_ingested_records_have_their_tables_types(spark, dirty_database, college
 
 def test_consolidated_attendance_is_laid_out_by_date(spark, dirty_database, college, output):
     dates = {row.class_date for row in consolidate_attendance(spark, dirty_database, output).collect()}
-    folders = {path.name for path in Path(output).glob("*/attendance_daily/class_date=*")}
-    assert folders == {f"class_date={day}" for day in dates}
+    folders = {path.name for path in Path(output).glob("*/attendance_daily/segment=*")}
+    assert folders == {f"segment={day - timedelta(day.weekday())}" for day in dates}
     refused = [sheet for sheet in college.receive(college.sheets()).journal["sheets"] if sheet["status"] != "saved"]
     assert_same_rows(open_database(spark, output).read("quarantined_sheets"), refused)
 
@@ -189,7 +190,14 @@ def test_the_command_line_publishes_a_report(spark, configure, dirty_database, o
     verify("absence_streaks", open_database(spark, output).read("absence_streaks"), dirty_database)
 
 
-def test_the_command_line_exports_everything_without_a_cursor():
-    options = build_parser().parse_args(["changes_since", "in", "out", "--tables", "faculty", "rooms", "--whole"])
-    assert (options.since, options.tables, options.whole) == (None, ["faculty", "rooms"], [])
-    assert "stream_changes" in build_parser().format_help()
+def test_the_command_line_reads_cursors_keys_and_questions():
+    def parsed(command, *options):
+        return build_parser().parse_args([command, "in", "out", *options])
+
+    assert parsed("student_changes").since is None
+    cursors = parsed("changes_since", "--cursors", "faculty=2024-03-01", "rooms").cursors
+    assert cursors == {"faculty": "2024-03-01", "rooms": None}
+    assert parsed("evolve_schema", "--keys", "loans=sbrn,book").keys == {"loans": ["sbrn", "book"]}
+    assert parsed("sync_generic_tables", "--tables", "faculty", "rooms").tables == ["faculty", "rooms"]
+    assert parsed("monthly_attendance", "--month", "2").month == 2
+    assert parsed("stream_changes", "--poll-seconds", "0.5").poll_seconds == 0.5

@@ -9,7 +9,7 @@ from rollbook.jobs.generic import sync_generic_tables
 from rollbook.jobs.request_log import apply_request_log
 from rollbook.jobs.students import replay_students, sync_students
 from rollbook.jobs.timetable import replay_timetable
-from rollbook.reports.pushes import normalize_students
+from rollbook.reports.pushes import conform_columns, normalize_students
 from rollbook.reports.schedule import working_days
 from rollbook.sources.database import open_database
 from tests.support.tables import request, write_database
@@ -114,3 +114,11 @@ def test_a_sheet_meets_the_timetable_and_calendar_of_its_own_moment(spark, tmp_p
     apply_request_log(spark, source, output)
     statuses = values(open_database(spark, output).read("sheet_receipts"), "sheet_id", "status")
     assert statuses == [(1, "saved"), (5, "no_period"), (10, "saved"), (25, "saved"), (35, "holiday")]
+
+
+def test_unknown_members_never_matter_and_nothing_may_trail_a_body(spark, tmp_path):
+    room = '{"room_id":"a","capacity":2.0'
+    bodies = [f"[{room}}}]", f'[{room},"x":1,"x":2}}]', f'[{room},"capacity":2}}]', '[{"room_id":"a"}],21]']
+    log = [request(number, "push_generic", "rooms", body) for number, body in enumerate(bodies)]
+    judged = conform_columns(spark, write_database(tmp_path, api_requests=log)).orderBy("request_id")
+    assert [row.status for row in judged.collect()] == ["rejected", "rejected", "accepted", "malformed"]

@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is cut, and wherever they are stopped."""
 
-import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,41 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from rollbook.cli import commands
 from rollbook.sources.database import open_database
-from rollbook.sources.releases import Release
+from rollbook.sources.scratch import scratch_location
 from rollbook.streaming.tables import stream_upsert_attendance
-from tests.support.tables import WITH_FILES, request, write_table
+from tests.support.streams import SLOT, Inbox, last_written, push_of_marks, sheet, stop_at_commit
+from tests.support.tables import request
 from tests.support.verify import verify
 
 STREAMS = {name: job for name, job in commands().items() if name.startswith("stream_")}
 IN_ANY_ORDER = ("stream_client_sessions", "stream_repeated_pushes")
-STREAMED = ("api_requests", "attendance_sheets")
-
-
-class Inbox:
-    """A database whose requests and sheets arrive file by file."""
-
-    def __init__(self, folder, stored):
-        self.folder, self.deliveries = str(folder), 0
-        for name in WITH_FILES.keys() - STREAMED:
-            write_table(f"{folder}/{name}.parquet", name, stored.get(name, ()))
-
-    def deliver(self, **tables):
-        self.deliveries += 1
-        for name, rows in tables.items():
-            path = f"{self.folder}/{name}.parquet/{self.deliveries}.parquet"
-            write_table(path, name, rows)
-            os.utime(path, (self.deliveries, self.deliveries))
-
-
-def stop_at_commit(patch, is_committed):
-    commit = Release.commit
-
-    def stopping(release, **progress):
-        if is_committed:
-            commit(release, **progress)
-        raise RuntimeError("stopped for the test")
-
-    patch.setattr(Release, "commit", stopping)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -65,20 +39,65 @@ def test_batches_and_stops_change_nothing(spark, monkeypatch, dirty_database, co
         assert published.read(log).count() == published.read(log).distinct().count() > 0
 
 
-def push_of_marks(number, *days):
-    mark = {"sbrn": "1", "subject_id": "A", "subject": "A", "semester": "1st", "section": "A", "attended": number}
-    stamp = f"2024-03-0{number}T00:00:00"
-    return request(number, "push", "attendance_daily", [{**mark, "class_date": d, "last_updated": stamp} for d in days])
-
-
 def test_a_batch_rewrites_only_the_weeks_that_it_touches(spark, tmp_path, output):
     inbox = Inbox(tmp_path, {})
     inbox.deliver(api_requests=[push_of_marks(1, "2024-02-06", "2024-02-13")])
     inbox.deliver(api_requests=[push_of_marks(2, "2024-02-13")])
     marks = stream_upsert_attendance(spark, inbox.folder, output, files_per_batch=1)
     assert [row.attended for row in marks.orderBy("class_date").collect()] == [1, 2]
-    rewritten = max(Path(output).glob("release-*")).glob("attendance_daily/segment=*")
-    assert [folder.name for folder in rewritten] == ["segment=2024-02-12"]
+    assert last_written(output, "attendance_daily") == {"attendance_daily": ["segment=2024-02-12"]}
+
+
+@pytest.mark.parametrize(
+    ("name", "dataset"),
+    [
+        ("stream_upsert_students", "students"),
+        ("stream_table_updates", "student_versions"),
+        ("stream_mark_attendance", "attendance_daily"),
+        ("stream_client_sessions", "client_sessions"),
+        ("stream_repeated_pushes", "repeated_pushes"),
+    ],
+)
+def test_a_one_row_batch_rewrites_one_segment_and_leaves_no_scratch(spark, tmp_path, output, name, dataset):
+    def student(day):
+        return request(day * 24 * 60, "push", "students", [{"sbrn": str(day % 9)}])
+
+    scratch = Path(scratch_location(spark, "test").removeprefix("file:")).parent
+    staged, inbox = set(scratch.iterdir()), Inbox(tmp_path, {"timetable_slots": [SLOT]})
+    tuesdays = [sheet(day, f"2024-02-{day}") for day in (6, 13, 20)]
+    inbox.deliver(api_requests=map(student, range(18)), attendance_sheets=tuesdays)
+    inbox.deliver(api_requests=[student(18)], attendance_sheets=[sheet(21, "2024-02-13")])
+    STREAMS[name](spark, inbox.folder, output, files_per_batch=1)
+    assert len(last_written(output, dataset)[dataset]) == 1 < len(open_database(spark, output).datasets[dataset].paths)
+    assert set(scratch.iterdir()) == staged
+
+
+def test_a_late_request_joins_sessions_across_midnight(spark, tmp_path, output):
+    inbox = Inbox(tmp_path, {})
+    for minute in (1420, 1470, 1445):
+        inbox.deliver(api_requests=[request(minute, "pull")])
+    sessions = STREAMS["stream_client_sessions"](spark, inbox.folder, output, files_per_batch=1)
+    assert [row.requests for row in sessions.collect()] == [3]
+
+
+def test_polling_streams_deliver_changes_until_they_are_stopped(spark, tmp_path, output):
+    inbox = Inbox(tmp_path, {})
+    inbox.deliver(api_requests=[push_of_marks(1, "2024-02-06")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(STREAMS["stream_changes"], spark, inbox.folder, output, poll_seconds=0.2)
+        try:
+            for batch in range(2):
+                deadline = time.monotonic() + 120
+                while not (Path(output) / f"consumer/_checkpoint/commits/{batch}").exists():
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.1)
+                if not batch:
+                    inbox.deliver(api_requests=[push_of_marks(2, "2024-02-06")])
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert sorted(row.change_type for row in running.result().collect()) == ["insert", "update"]
 
 
 def test_log_files_out_of_order_stop_the_stream(spark, tmp_path, output):
