@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.sql import exprs, literal, with_exprs
-from rollbook.llm.frames import WHITE_SPACE, look_up, unused_name, workspace
+from rollbook.functions.sql import exprs, literal, unused_name, with_exprs
+from rollbook.llm.frames import WHITE_SPACE, look_up, workspace
 from rollbook.operators.ordering import with_position
 from rollbook.operators.sizing import broadcast_if_few
 from rollbook.sources.scratch import stage

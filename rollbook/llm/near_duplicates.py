@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.sql import exprs, with_exprs
+from rollbook.functions.sql import exprs, unused_name, with_exprs
 from rollbook.llm.arrays import flat_bytes, offsets_of
-from rollbook.llm.frames import DOCUMENT_KEY, LARGE_VALUES, unused_name, workspace
+from rollbook.llm.frames import DOCUMENT_KEY, LARGE_VALUES, workspace
 from rollbook.llm.weighted_minhash import ROUNDING_SLACK, Similarity, sketch_documents
 from rollbook.operators.components import linked_groups
 from rollbook.operators.groups import with_group_summary

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.sql import exprs, let, literal, with_exprs
-from rollbook.llm.frames import DOCUMENT_KEY, WHITE_SPACE, look_up, unused_name, workspace
+from rollbook.functions.sql import exprs, let, literal, unused_name, with_exprs
+from rollbook.llm.frames import DOCUMENT_KEY, WHITE_SPACE, look_up, workspace
 from rollbook.operators.groups import with_group_summary
 from rollbook.operators.sizing import spread
 from rollbook.sources.scratch import stage
@@ -73,6 +73,11 @@ class _Threshold:
     lines: int
     words: int
 
+    @property
+    def reach(self) -> int:
+        """The most lines that a match is extended to. With two, neighbouring matches overlap across blank lines."""
+        return max(self.lines, 2)
+
     def window(self, lines: str, start: str) -> str:
         """The shortest long-enough run from the position ``start``, or null if the text ends first."""
         words = [f"get({lines}, {start} + {step}).words" for step in range(self.lines)]
@@ -97,8 +102,8 @@ def _fingerprints(documents: DataFrame, threshold: _Threshold) -> DataFrame:
     minimum = "start + int(array_position(hashes, array_min(hashes))) - 1"
     hashes = f"{threshold.window('lines', 'start')}.hash"
     minima = f"transform(lines, (line, start) -> {let('hashes', hashes, minimum)})"
-    centre = f"least(chosen, {threshold.lines - 1})"
-    around = f"""transform(slice(lines, chosen - {centre} + 1, {centre} + {threshold.lines}),
+    centre = f"least(chosen, {threshold.reach - 1})"
+    around = f"""transform(slice(lines, chosen - {centre} + 1, {centre} + {threshold.reach}),
         line -> named_struct('number', line.number, 'check', line.check, 'words', line.words))"""
     positions = f"""transform(array_distinct(array_compact({minima})),
         chosen -> named_struct('fingerprint', lines[chosen].hash, 'centre', {centre}, 'around', {around}))"""
@@ -111,8 +116,8 @@ def _extensions(positions: DataFrame, threshold: _Threshold) -> DataFrame:
     reaches = [
         f"IF(centre >= {left} AND centre + {right} < size(around), "
         f"slice(around, centre - {left} + 1, {left + 1 + right}), NULL)"
-        for left in range(threshold.lines)
-        for right in range(threshold.lines - left)
+        for left in range(threshold.reach)
+        for right in range(threshold.reach - left)
     ]
     runs = f"filter(array_compact(array({', '.join(reaches)})), run -> {threshold.is_met('run')})"
     extended = positions.selectExpr("key", "fingerprint", f"explode({runs}) AS run")
