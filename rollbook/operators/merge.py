@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.sql import descending, exprs, quoted, struct_of, with_exprs
+from rollbook.functions.sql import descending, exprs, quoted, struct_of, unused_name, with_exprs
 from rollbook.operators.sizing import is_small, limit
 
 ARRIVAL = ("request_id", "position")
@@ -88,9 +88,9 @@ def _split_in_place(stored: DataFrame, writes: DataFrame, key: Sequence[str]) ->
     """Split a large table by the hashes of a batch's keys, or return ``None`` if the batch counts too many."""
     if is_small(stored) or writes.count() > limit(stored.sparkSession, "broadcastKeys.maxRows"):
         return None
-    key_hash = f"xxhash64({', '.join(key)})"
-    hashes = F.broadcast(writes.selectExpr(f"{key_hash} AS _addressed"))
-    is_addressed = F.expr(f"{key_hash} = _addressed")
+    key_hash, addressed = f"xxhash64({', '.join(key)})", unused_name(stored, "_addressed")
+    hashes = F.broadcast(writes.selectExpr(f"{key_hash} AS {addressed}"))
+    is_addressed = F.expr(f"{key_hash} = {addressed}")
     return Split(stored.join(hashes, is_addressed, "left_semi"), stored.join(hashes, is_addressed, "left_anti"))
 
 
