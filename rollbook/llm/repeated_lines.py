@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.sql import exprs, let, literal, unused_name, with_exprs
 from rollbook.llm.frames import DOCUMENT_KEY, WHITE_SPACE, look_up, workspace
 from rollbook.operators.groups import with_group_summary
+from rollbook.operators.merge import rewrite_addressed
 from rollbook.operators.sizing import spread
 from rollbook.sources.scratch import stage
 
@@ -43,11 +44,18 @@ def remove_repeated_runs(
         raise ValueError("min_lines and min_words must be positive")
     with workspace(documents.sparkSession) as keep:
         removals = keep(_later_runs(documents, _Threshold(min_lines, min_words)))
-    joined, found = look_up(documents, DOCUMENT_KEY, removals)
-    kept = f"transform(array_except(sequence(0, size(_lines) - 1), {found}.numbers), _number -> _lines[_number])"
-    shortened = let("_lines", f"split(text, {LINE_BREAK})", f"array_join({kept}, {LINE_BREAK})")
-    text = f"IF({found} IS NULL, text, {shortened})"
-    return with_exprs(joined, text=text, **{count_column: f"coalesce(array_size({found}.numbers), 0)"}).drop(found)
+
+    def shorten(rows: DataFrame) -> DataFrame:
+        # A row of removals is as long as its document, so their files' size is no bound for a broadcast.
+        joined, found = look_up(rows, key, removals.hint("merge"))
+        kept = f"transform(array_except(sequence(0, size(_lines) - 1), {found}.numbers), _number -> _lines[_number])"
+        shortened = let("_lines", f"split(text, {LINE_BREAK})", f"array_join({kept}, {LINE_BREAK})")
+        counted = {count_column: f"coalesce(array_size({found}.numbers), 0)"}
+        return with_exprs(joined, text=f"IF({found} IS NULL, text, {shortened})", **counted).drop(found)
+
+    key = unused_name(documents, "document")
+    keyed = with_exprs(documents, **{key: DOCUMENT_KEY, count_column: "0"})
+    return rewrite_addressed(keyed, removals.withColumnRenamed("key", key), [key], shorten).drop(key)
 
 
 def drop_repeated_runs(

@@ -42,7 +42,7 @@ def test_only_a_share_of_the_lines_are_fingerprints(spark, chance):
     assert chosen == pytest.approx(3000 * 2 / (9 + 1), rel=0.1)
 
 
-def test_odd_rows(spark):
+def test_odd_rows_in_a_large_table(spark, as_if_large):
     long, repeated = odd_rows()[3][1], odd_rows()[6][1]
     given = documents(spark, odd_rows() + [(None, repeated), (9100, f"new\n{long}"), (9100, f"new\n{long}")])
     rows = rows_of(remove_repeated_runs(given.selectExpr("*", "'old' AS removed_lines")))
