@@ -36,7 +36,7 @@ def near_duplicate_classes(
 
     Texts are linked if the weighted Jaccard similarity of their TF-IDF word shingles, in lower case, reaches the
     threshold. A class is whatever links connect, and its id is its smallest ``doc_id``. Rare shingles weigh more than
-    common ones, so boilerplate does little to link texts and an edit counts for more in a much copied text.
+    common ones, so boilerplate does less to link texts than their own words do.
 
     A text shorter than a shingle is one shingle. Null, empty and blank texts form one class, and long ones are read
     whole. Repeated rows and rows without an id count like any other; a class with no id at all has a null
@@ -52,8 +52,8 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_classes``, with all its columns: one with the smallest id."""
     key = unused_name(documents, "document")
     keepers = _classes(documents, similarity, tile_texts).where("key = keeper").select(F.col("key").alias(key))
-    kept = documents.withColumn(key, F.expr(DOCUMENT_KEY)).join(keepers.distinct(), key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    unrepeated = documents.withColumn(key, F.expr(DOCUMENT_KEY)).dropDuplicates([key])
+    return unrepeated.join(keepers.distinct().hint("merge"), key, "left_semi").drop(key)
 
 
 def _classes(documents: DataFrame, similarity: Similarity, tile_texts: int) -> DataFrame:

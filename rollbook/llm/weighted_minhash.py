@@ -39,12 +39,17 @@ SKETCH = pa.struct(
 class Similarity:
     """When two texts are near duplicates, and how they are found.
 
+    A shingle weighs its count in the text times its ``rarity``. Unsmoothed, a text's own copies would make all that it
+    shares with them look like boilerplate, and each edit would count for more the more often the text was copied. So
+    every shingle is taken to occur in a further share of the corpus, ``smoothing``, at any size of corpus.
+
     A pair of similarity s shares no band with probability (1 - s^rows)^bands: by default 3 in a million at the
     threshold, and far less above it.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
+    smoothing: float = 0.01
     bands: int = 24
     rows: int = 4
     seed: int = 0
@@ -53,6 +58,11 @@ class Similarity:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.rows) < 1:
             raise ValueError("the threshold must lie in (0, 1], and shingle_words, bands and rows must be positive")
 
+    def rarity(self, holders: np.ndarray, corpus_size: int) -> np.ndarray:
+        """The inverse document frequency of shingles that occur in ``holders`` documents each."""
+        imagined = 1 + self.smoothing * corpus_size
+        return 1 + np.log((corpus_size + imagined) / (holders + imagined))
+
 
 class WeightedSampler:
     """Draws consistent samples: the random numbers of a sample depend only on the seed, the sample and the shingle."""
@@ -83,7 +93,6 @@ class WeightedSampler:
 def sketch_documents(documents: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """A staged row per document: its ``key`` and, unless it cannot be similar to any other, its sketch.
 
-    A shingle weighs its count in the text times 1 + ln((1 + N) / (1 + df)), where df of all N documents hold it.
     Shingles that no other document holds count against every comparison, so a text in which they weigh more than
     1 - threshold of the ``total`` is provably alone. The others get their ``bands``, their shared ``shingles`` with
     their ``weights``, and a ``node``: a name that equal texts share, and that sorts the least peculiar texts first.
@@ -124,7 +133,7 @@ def _tally(length: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _sketch_block(block: pa.Table, answers: pa.Table, corpus_size: int, similarity: Similarity) -> pa.Table:
     shingles, texts, counts = _postings(Words.of_block(block), similarity.shingle_words)
     holders = np.repeat(totals_of(answers), run_lengths(run_starts(shingles), len(shingles)))
-    weights = counts * (1 + np.log((1 + corpus_size) / (1 + holders)))
+    weights = counts * similarity.rarity(holders, corpus_size)
     totals = np.bincount(texts, weights)
     peculiarity = np.bincount(texts, weights * (holders == 1)) / totals
     may_match = 1 - peculiarity >= similarity.threshold - ROUNDING_SLACK

@@ -15,7 +15,7 @@ from tests.llm.support import documents, keeps_clashing_columns, odd_rows, prose
 from tests.support.tables import assert_same_rows, rows_of
 
 
-def every_pair(rows, threshold=0.8):
+def every_pair(rows, threshold=0.8, smoothing=0.01):
     words = [words_of((row[1] or "").lower()) for row in rows]
     counts = [Counter(tuple(text[at : at + 5]) for at in range(max(len(text) - 4, 1))) for text in words]
     holders = {}
@@ -24,7 +24,7 @@ def every_pair(rows, threshold=0.8):
             holders.setdefault(shingle, []).append(number)
     totals, overlaps = Counter(), Counter()
     for shingle, numbers in holders.items():
-        rarity = 1 + log((1 + len(rows)) / (1 + len(numbers)))
+        rarity = 1 + log((1 + smoothing * len(rows) + len(rows)) / (1 + smoothing * len(rows) + len(numbers)))
         for number in numbers:
             totals[number] += rarity * counts[number][shingle]
         for a, b in combinations(numbers, 2):
@@ -60,12 +60,12 @@ def tangled(chance):
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize(("tile_texts", "threshold"), [(5, 0.8), (8, 0.7), (256, 0.8)])
-def test_no_link_is_lost_between_tiles(spark, tangled, tile_texts, threshold):
-    expected = list(every_pair(tangled, threshold))
+@pytest.mark.parametrize(("tile_texts", "threshold", "smoothing"), [(5, 0.8, 0), (8, 0.7, 0.01), (256, 0.85, 0.1)])
+def test_no_link_is_lost_between_tiles(spark, tangled, tile_texts, threshold, smoothing):
+    expected = list(every_pair(tangled, threshold, smoothing))
     assert max(row["class_size"] for row in expected) > 25
-    classes = near_duplicate_classes(documents(spark, tangled), Similarity(threshold, bands=40), tile_texts)
-    assert_same_rows(classes, expected)
+    similarity = Similarity(threshold, smoothing=smoothing, bands=40)
+    assert_same_rows(near_duplicate_classes(documents(spark, tangled), similarity, tile_texts), expected)
 
 
 def test_odd_rows(spark, chance):
