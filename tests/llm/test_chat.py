@@ -31,7 +31,8 @@ def assert_rendered(chats, rows, tokenizer):
         said = [("unknown" if role is None else role, text or "") for _, _, role, text in turns]
         for me in {speaker for speaker, _ in said} - {"system"}:
             roles = {"system": "system", me: "assistant"}
-            text = "".join(f"<|im_start|>{roles.get(who, f'user name={who}')}\n{what}<|im_end|>\n" for who, what in said)
+            headed = [(roles.get(who, f"user name={who}"), what) for who, what in said]
+            text = "".join(f"<|im_start|>{header}\n{what}<|im_end|>\n" for header, what in headed)
             expected[conv_id, me] = text, "".join(f"{what}<|im_end|>" for who, what in said if who == me)
 
     found = dict.fromkeys(expected, ("", ""))
