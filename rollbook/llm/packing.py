@@ -108,9 +108,10 @@ def _ranked(pieces: DataFrame, counts: DataFrame, capacity: int) -> DataFrame:
     ahead = "sum(count) OVER (PARTITION BY length ORDER BY part) - count AS ahead"
     earlier = counts.selectExpr("length", "part", ahead)
     is_full = F.col("length") == capacity
-    # Full pieces need one count per task, so most tokens of long documents are never shuffled.
+    # Full pieces need only one count per task, so most tokens of long documents are never shuffled. The counts of
+    # all lengths are too many to broadcast, however well they compress.
     full = pieces.where(is_full).join(F.broadcast(earlier.where(is_full)), ["length", "part"])
-    short = pieces.where(~is_full).join(earlier, ["length", "part"])
+    short = pieces.where(~is_full).join(earlier.hint("shuffle_hash"), ["length", "part"])
     return with_exprs(full.union(short), rank="ahead + serial")
 
 

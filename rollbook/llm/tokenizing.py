@@ -1,10 +1,13 @@
 """Turning texts into token ids inside tasks, with a tokenizer of the ``tokenizers`` library."""
 
+import codecs
 import os
+import string
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -15,6 +18,11 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 # The first bytes of ASCII control characters, the space, and all white space beyond ASCII.
 MAY_START_SPACE = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+MAY_END_WORD = b".,;:!?\n"
+IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# A byte-level vocabulary spells a visible byte as itself, and the others, in order, with the characters from U+0100.
+INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SPELLINGS = "".join(chr(0x100 + INVISIBLE.index(byte) if byte in INVISIBLE else byte) for byte in range(256))
 REMEMBERED_BYTES = 8 << 20
 BYTES_PER_CALL = 64 << 10
 
@@ -27,8 +35,9 @@ def read_tokenizer(path: str | None = None) -> str:
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, for many texts at once.
 
-    A byte-level tokenizer always starts a new token at a space that comes before a visible character. Texts are cut
-    there, and each distinct chunk is encoded once. With any other tokenizer a chunk is a whole text.
+    A byte-level tokenizer always starts a new token at a space before a visible character, and at punctuation after a
+    letter. Texts are cut there, and each distinct chunk is encoded once. A chunk that is just one word needs no further
+    splitting and goes straight to the tokenizer's model. With any other tokenizer a chunk is a whole text.
     """
 
     def __init__(self, definition: str):
@@ -38,29 +47,22 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._starts_chunk = self._chunk_starters()
         self._chunks = self._ids = pa.array([], pa.binary())
 
-    def _chunk_starters(self) -> np.ndarray:
-        """For each byte, whether a text may be cut ahead of a space that it follows."""
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        by_words = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        spans_spaces = any(token.lstrip or token.rstrip or " " in token.content for token in added)
-        starters = np.full(256, by_words and self._tokenizer.normalizer is None and not spans_spaces)
-        starters[[*MAY_START_SPACE, *(token.content.encode()[0] for token in added)]] = False
-        return starters
+        reserved = set("".join(token.content for token in added).encode())
+        self._splits_words = (
+            isinstance(splitter, ByteLevel)
+            and (splitter.use_regex, splitter.add_prefix_space, self._tokenizer.normalizer) == (True, False, None)
+            and reserved.isdisjoint(b" " + MAY_END_WORD)
+            and not any(token.lstrip or token.rstrip or token.single_word or token.content.isalpha() for token in added)
+        )
+        self._is_visible = ~np.isin(np.arange(256), [*MAY_START_SPACE, *(token.content.encode()[0] for token in added)])
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each text, as bytes. Null counts as empty."""
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[self._starts_chunk[data[spaces + 1]]]] = True
-        # A space that ends a text is followed by the next text, which must not count.
-        is_cut[offsets - 1] = False
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = self._cuts(data, offsets) if self._splits_words else np.unique(offsets)
         known = len(self._chunks)
         encoded = pa.concat_arrays([self._chunks, cut_bytes(data, cuts)]).dictionary_encode()
         new = encoded.dictionary[known:]
@@ -72,8 +74,26 @@ class Encoder:
         ids, id_offsets = flat_bytes(ids.take(encoded.indices[known:]))
         return cut_bytes(ids, id_offsets[np.searchsorted(cuts, offsets)])
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_cut[spaces[self._is_visible[data[spaces + 1]]]] = True
+        # A space that ends a text is followed by the next text, which must not count.
+        is_cut[offsets - 1] = False
+        for mark in MAY_END_WORD:
+            before = np.flatnonzero(data[1:] == mark)
+            is_cut[before[IS_ASCII_LETTER[data[before]]] + 1] = True
+        is_cut[offsets] = True
+        return np.flatnonzero(is_cut)
+
     def _encode(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
-        texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        is_word = pc.match_substring_regex(chunks.view(pa.string()), r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode_batch_fast
+        each = [
+            [token.id for token in tokenize(codecs.charmap_decode(chunk, "strict", BYTE_SPELLINGS)[0])]
+            if is_one_word
+            else encode([chunk.decode(errors="replace")], add_special_tokens=False)[0].ids
+            for chunk, is_one_word in zip(chunks.to_numpy(zero_copy_only=False), is_word & self._splits_words)
+        ]
+        ids = pa.array(each, pa.list_(pa.uint32()))
         return cut_bytes(ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy() * ID_TYPE.itemsize)

@@ -1,5 +1,6 @@
 """Packed sequences give back exactly the tokenizer's ids, and the plan is as good as it can be."""
 
+import os
 import zlib
 from collections import Counter
 from itertools import product
@@ -20,6 +21,7 @@ from tests.support.expected import grouped
 from tests.support.tables import rows_of
 
 FRAGMENTS = [" ", " ", " ", "\n", "\t", "\x1f", "\x85", " ", " ", "　", "a", "é", "1", "'s", "<", "😀"]
+TEXTS = strategies.lists(strategies.sampled_from([*FRAGMENTS, *".,'", "<|endoftext|>"])).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -47,12 +49,26 @@ def fills(pieces):
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(strategies.lists(strategies.lists(strategies.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join)))
+@given(strategies.lists(TEXTS))
 def test_encoding_by_chunks_changes_no_id(encoder, ids_of, texts):
     encoded = encoder.encode(pa.array(texts, pa.string())).to_pylist()
     assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded] == [ids_of(text) for text in texts]
 
 
+def test_every_letter_is_a_letter_to_the_tokenizer_too(encoder, ids_of):
+    letters = [chr(point) for point in range(0x32000) if chr(point).isalpha()]
+    text = " ".join("t".join(letters[at : at + 50]) for at in range(0, len(letters), 50))
+    assert np.frombuffer(encoder.encode(pa.array([text]))[0].as_py(), ID_TYPE).tolist() == ids_of(text)
+
+
+def test_other_tokenizers_see_whole_texts():
+    definition = read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    texts = ["Word", "", "Two  Words, then\nmore."]
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    encoded = Encoder(definition).encode(pa.array(texts)).to_pylist()
+    assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded] == [encoding.ids for encoding in expected]
+
+
 def test_odd_rows_make_an_exact_round_trip(spark, chance, ids_of):
     rows = odd_rows() + [(n, prose(chance, chance.randrange(70))) for n in range(300)] + [(1, "a" + " a" * 62)] * 150
     packed = pack_documents(documents(spark, rows), sequence_length=64)
