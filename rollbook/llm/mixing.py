@@ -14,8 +14,8 @@ from rollbook.sources.scratch import stage
 WORD_COUNT = f"bigint(coalesce(regexp_count(text, {literal(f'[^{WHITE_SPACE}]+')}), 0))"
 # Inside a struct, a null source joins like any other.
 SOURCE_KEY = "named_struct('source', source)"
-# Draws have 63 bits, and the first 14 of them name a draw's bin.
-BIN_SHIFT = 49
+# Draws have 63 bits. The first 8 name a draw's coarse bin, and the first 16 its fine one.
+BIN_SHIFTS = (55, 47)
 
 
 def plan_mixture(
@@ -98,14 +98,16 @@ def _shares(documents: DataFrame, weights: DataFrame, budget_share: float, max_e
 def _last_draws(sized: DataFrame, quotas: DataFrame) -> DataFrame:
     """Per source, the draw up to which documents come nearest to its ``quota`` of words.
 
-    No source is ever sorted. Its words are summed per bin of draws, and only the bin in which the quota runs out is
-    looked at document by document.
+    No source is ever sorted. Its words are summed per bin of draws, the bin in which the quota runs out is divided in
+    the same way, and only the documents of that finer bin are looked at one by one.
     """
-    binned = with_exprs(sized, bin=f"shiftright(draw, {BIN_SHIFT})")
-    bins = binned.groupBy("key", "bin").agg(F.sum("size").alias("words"))
-    running = with_exprs(bins, before="sum(words) OVER (PARTITION BY key ORDER BY bin) - words").join(quotas, "key")
-    borders = running.where("before < quota AND quota <= before + words")
-    borders = broadcast_if_few(stage(borders.selectExpr("key", "bin", "quota - before AS wanted")))
-    draws = binned.join(borders, ["key", "bin"]).groupBy("key", "wanted", "draw").agg(F.sum("size").alias("size"))
-    judged = with_exprs(draws, taken="sum(size) OVER (PARTITION BY key ORDER BY draw) - size / 2 < wanted")
+    running = sized.join(broadcast_if_few(quotas), "key")
+    for shift in BIN_SHIFTS:
+        bin_of = f"shiftright(draw, {shift})"
+        bins = running.groupBy("key", "quota", *exprs(bin=bin_of)).agg(F.sum("size").alias("words"))
+        left = with_exprs(bins, quota="quota - (sum(words) OVER (PARTITION BY key ORDER BY bin) - words)")
+        borders = stage(left.where("quota > 0 AND quota <= words").drop("words"))
+        running = with_exprs(sized, bin=bin_of).join(broadcast_if_few(borders), ["key", "bin"])
+    draws = running.groupBy("key", "quota", "draw").agg(F.sum("size").alias("size"))
+    judged = with_exprs(draws, taken="sum(size) OVER (PARTITION BY key ORDER BY draw) - size / 2 < quota")
     return judged.groupBy("key").agg(*exprs(last_draw="coalesce(max(IF(taken, draw, NULL)), min(draw) - 1)"))
