@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from rollbook.llm.arrays import run_lengths, run_starts, sort_hashes
 from rollbook.llm.counting import corpus_counts, totals_of
 from rollbook.llm.frames import workspace
-from rollbook.llm.words import BLOCK_BYTES, Words, word_blocks
+from rollbook.llm.words import BLOCK_BYTES, Words, scramble, word_blocks
 
-# Held-out tokens are counted per cell: a bucket and the estimates of all orders, each rounded to a step of half a bit.
+# Held-out tokens of one bucket whose estimates all agree to a step of half a bit are counted together, as a cell.
 STEP_BITS, STEPS_PER_BIT = 7, 2
-IMPOSSIBLE = (1 << STEP_BITS) - 1
+LAST_STEP = (1 << STEP_BITS) - 1
 MAX_ORDER = 7
 FREQUENCY_CLASSES = 64
 SETTLED = 1e-6
@@ -46,6 +46,11 @@ class _Model:
     tokens: int
     vocabulary: int
 
+    @property
+    def sums(self) -> list[str]:
+        """The columns in which a cell's estimates are added up, from order 1."""
+        return [f"order_{length}" for length in range(1, self.order + 1)]
+
 
 def score_documents(
     documents: DataFrame, held_out: Column, order: int = 3, block_bytes: int = BLOCK_BYTES
@@ -79,7 +84,8 @@ def score_documents(
         def per_block(function: Callable[..., pa.Table], schema: str) -> DataFrame:
             return counted.applyInArrow(lambda block, answers: function(model, block, answers), schema)
 
-        weights = _learn_weights(per_block(_held_out_cells, "cell long, tokens long"), model)
+        sums = ", ".join(f"{name} double" for name in model.sums)
+        weights = _learn_weights(per_block(_held_out_cells, f"cell long, tokens long, {sums}"), model)
         schema = f"doc_id {dict(documents.dtypes)['doc_id']}, held_out boolean, n_tokens long, n_known long, "
         schema += "train_tokens long, base_score double, score double"
         scores = keep(per_block(partial(_scores, weights), schema))
@@ -128,29 +134,30 @@ def _estimates(model: _Model, words: Words, answers: pa.Table, deleted: bool) ->
 
 
 def _held_out_cells(model: _Model, block: pa.Table, answers: pa.Table) -> pa.Table:
-    """How many training tokens of a block fall into each cell when their own document is deleted."""
+    """Per cell, a block's training ``tokens`` and the sums of their estimates, each with its own document deleted."""
     words = Words.of_block(block)
     training = _is_training(block, words)
     buckets, estimates = _estimates(model, words, answers, deleted=True)
-    cells = buckets[training]
+    cells, estimates = buckets[training], [estimate[training] for estimate in estimates]
     for estimate in estimates:
-        bits = -np.log2(np.maximum(estimate[training], 2 ** (-IMPOSSIBLE / STEPS_PER_BIT)))
+        bits = -np.log2(np.maximum(estimate, 2 ** (-LAST_STEP / STEPS_PER_BIT)))
         cells = cells << STEP_BITS | np.rint(STEPS_PER_BIT * bits).astype(np.int64)
-    return pa.table(list(np.unique(cells, return_counts=True)), ["cell", "tokens"])
+    _, origins = sort_hashes(scramble(cells.view(np.uint64)))
+    starts = run_starts(cells[origins])
+    sums = [np.add.reduceat(estimate[origins], starts) for estimate in estimates]
+    return pa.table([cells[origins[starts]], run_lengths(starts, len(cells)), *sums], ["cell", "tokens", *model.sums])
 
 
 def _learn_weights(cells: DataFrame, model: _Model) -> np.ndarray:
     """The mixture weights of all buckets. The cells of a bucket, and the buckets, are bounded by the rounding."""
 
     def fit(counted: pa.Table) -> pa.Table:
-        bucket = counted["bucket"][0].as_py()
-        shifts = STEP_BITS * np.arange(model.order)[::-1]
-        steps = (counted["cell"].to_numpy()[:, None] >> shifts & IMPOSSIBLE)[:, : bucket // FREQUENCY_CLASSES]
-        estimates = np.where(steps == IMPOSSIBLE, 0, 2.0 ** (-steps / STEPS_PER_BIT))
-        estimates = np.insert(estimates, 0, 1 / (model.vocabulary + 1), axis=1)
-        return pa.table({"bucket": [bucket], "weights": [mixture_weights(estimates, counted["tokens"].to_numpy())]})
-
-    counted = cells.groupBy("cell").agg(F.sum("tokens").alias("tokens"))
+        bucket, tokens = counted["bucket"][0].as_py(), counted["tokens"].to_numpy()
+        means = [counted[name].to_numpy() / tokens for name in model.sums[: bucket // FREQUENCY_CLASSES]]
+        estimates = np.column_stack([np.full(len(tokens), 1 / (model.vocabulary + 1)), *means])
+        return pa.table({"bucket": [bucket], "weights": [mixture_weights(estimates, tokens)]})
+
+    counted = cells.groupBy("cell").agg(*(F.sum(name).alias(name) for name in ("tokens", *model.sums)))
     counted = counted.withColumn("bucket", F.shiftright("cell", STEP_BITS * model.order))
     # A bucket that no held-out token reached weighs the orders that it has alike.
     weights = np.tril(np.ones((model.order + 1, model.order + 1))).repeat(FREQUENCY_CLASSES, axis=0)

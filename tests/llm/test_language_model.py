@@ -73,11 +73,11 @@ def test_counts_weights_and_scores_across_blocks(spark, chance):
         for bucket, estimates in model.estimates(text, deleted=True):
             held_out[bucket].append(estimates)
     assert len(held_out) > 10 and scored.weights.sum(axis=1) == pytest.approx(1)
-    # Where two orders predict alike their weights are not unique, but the likelihood that they reach is.
     for bucket, estimates in held_out.items():
         best = mixture_weights(np.array(estimates), np.ones(len(estimates)))
         likelihoods = [np.log(estimates @ weights[: len(best)]).mean() for weights in (scored.weights[bucket], best)]
         assert likelihoods[0] == pytest.approx(likelihoods[1], rel=0.002)
+        assert scored.weights[bucket, : len(best)] == pytest.approx(best, abs=0.06)
 
 
 @pytest.mark.parametrize(("order", "held_out"), [(1, [9005]), (4, [9004, 9005])])
