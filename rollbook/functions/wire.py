@@ -4,7 +4,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.sql import quoted
+from rollbook.functions.sql import literal, quoted
+
+ROW_NAME = {"table_name": "string", "row_key": "array<string>"}
 
 
 def iso_timestamp(column: str, always_decimals: bool = False) -> str:
@@ -47,3 +49,8 @@ def row_key(key: Iterable[str]) -> str:
     """SQL for a row's key as an array of text, so that rows of different tables can share a column."""
     parts = ", ".join(f"CAST({quoted(name)} AS string)" for name in key)
     return f"CAST(array({parts}) AS array<string>)"
+
+
+def row_name(table: str, key: Iterable[str]) -> list[str]:
+    """SQL for the columns of ``ROW_NAME``, which tell a row from those of all tables."""
+    return [f"{literal(table)} AS table_name", f"{row_key(key)} AS row_key"]

@@ -1,15 +1,15 @@
 """The upload that works for any keyed table."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import exprs, literal
-from rollbook.functions.wire import display_text, row_key
+from rollbook.functions.wire import ROW_NAME, display_text, row_name
 from rollbook.operators.replay import apply_edits
-from rollbook.plans.audit import IS_APPLIED, audit_trail
+from rollbook.plans import schemas
+from rollbook.plans.audit import EVENTS, IS_APPLIED, audit_trail, table_updates, together
 from rollbook.plans.generic import read_generic_pushes
 from rollbook.plans.schemas import WorkingCopy
 from rollbook.plans.students import replay_student_writes
@@ -18,20 +18,19 @@ from rollbook.sources.catalog import (
     DEPARTMENTS,
     FACULTY,
     HOLIDAYS,
+    NEVER_SYNCED,
     OPTIONAL_TABLES,
     SEMESTER_DATES,
     STUDENTS,
     SUBJECTS,
-    Table,
 )
-from rollbook.sources.database import Dataset, dataset_name, open_database
+from rollbook.sources.database import Database, Dataset, dataset_name, open_database
 from rollbook.sources.releases import publish
 from rollbook.sources.scratch import stage
 
 # The tables that are mainly kept up through generic pushes.
 MASTER_TABLES = tuple(table.name for table in (FACULTY, SUBJECTS, SEMESTER_DATES, HOLIDAYS, *OPTIONAL_TABLES))
 SHARED_DEPARTMENT_NAMES = "shared_department_names"
-ROW_NAME = {"table_name": "string", "row_key": "array<string>"}
 
 
 def sync_generic_tables(
@@ -51,26 +50,65 @@ def sync_generic_tables(
         raise ValueError(f"expected keyed, synced tables, but got {refused}")
     left_alone = F.col("table_name").isin(sorted(keyed - set(tables)))
     pushes = stage(read_generic_pushes(database.requests().where(~left_alone.eqNullSafe(True)), database.tables))
-    edited = {name for name, in pushes.where(IS_APPLIED).select("table_name").distinct().collect()}
+    writes, addressed = _edited_tables(database, pushes)
+    if DEPARTMENTS.name in tables:
+        writes[SHARED_DEPARTMENT_NAMES] = _shared_names(writes.get(DEPARTMENTS.name, database.read(DEPARTMENTS.name)))
+
+    published = publish(database, output, {**writes, **audit_trail(pushes, notify=True)})
+    rows = _as_text(published, [name for name in tables if dataset_name(name) in writes])
+    shown = rows.join(addressed.select(*ROW_NAME).distinct(), list(ROW_NAME), "left_semi")
+    return shown.selectExpr(*ROW_NAME, "explode(cells) AS (column_name, value)")
+
+
+def sync_client_tables(
+    spark: SparkSession, source: str, output: str | None = None, keys: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
+    """Create the tables that manifests ask for, give them the declared ``keys``, and merge generic pushes into them.
+
+    A push sees only the columns that earlier manifests added, and is refused until its table has all those of its key.
+    The tables are published typed and with their keys. The result has a row per final row, with its other columns as
+    ``cells`` of text, by name, and the last push that addressed it. An empty table shows as one row without values.
+    """
+    database = open_database(spark, source)
+    manifests = stage(schemas.read_manifests(database.requests()))
+    is_for_college = F.col("table_name").isin(*COLLEGE_TABLES).eqNullSafe(True)
+    added = schemas.added_columns(manifests, database.tables)
+    additions = schemas.collect_additions(added.where(~is_for_college & ~F.col("table_name").isin(*NEVER_SYNCED)))
+    database = schemas.evolve(database, additions)
+    created = {name: table.columns for name, table in database.synced_tables.items() if name not in COLLEGE_TABLES}
+    complete = {name: key for name, key in (keys or {}).items() if set(key) <= set(created.get(name, ()))}
+    database = schemas.with_keys(database, complete)
 
-    writes, addressed = audit_trail(pushes, notify=True), [Dataset(ROW_NAME).read(database.spark)]
-    for name in sorted(edited):
+    requests = database.requests().where(~is_for_college)
+    pushes = stage(read_generic_pushes(requests, database.tables, schemas.adding_requests(additions)))
+    writes, addressed = _edited_tables(database, pushes)
+    fileless = [name for name in map(dataset_name, created) if not database.datasets[name].paths]
+    logs = {**audit_trail(together(manifests, pushes)), EVENTS: table_updates(pushes).hint("rebalance")}
+    published = publish(database, output, {**{name: database.read(name) for name in fileless}, **writes, **logs})
+
+    last_pushes = addressed.groupBy(*ROW_NAME).agg(F.max("request_id").alias("request_id"))
+    rows = _as_text(published, [name for name in created if published.tables[name].key])
+    names = published.spark.range(1).select(F.explode(F.lit(list(created)).cast("array<string>")).alias("table_name"))
+    empty = names.join(rows.select("table_name").distinct(), "table_name", "left_anti")
+    listed = rows.join(last_pushes, list(ROW_NAME), "left").unionByName(empty, allowMissingColumns=True)
+    cells = "transform(sort_array(map_entries(cells)), cell -> struct(cell.key AS column_name, cell.value AS value))"
+    shown = exprs(row_key="coalesce(row_key, array())", cells=f"coalesce({cells}, array())")
+    return listed.select("table_name", *shown, "request_id")
+
+
+def _edited_tables(database: Database, pushes: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The tables that judged generic pushes edit, by dataset name, and the row and request of every record."""
+    writes, addressed = {}, Dataset({**ROW_NAME, "request_id": "bigint"}).read(database.spark)
+    for (name,) in pushes.where(IS_APPLIED).select("table_name").distinct().collect():
         copy = WorkingCopy.of(database, name)
         edits = copy.edits(pushes)
         if name == STUDENTS.name:
             merged = replay_student_writes(copy.rows, None, edits).table
         else:
             merged = apply_edits(copy.rows, edits, copy.key)
-        writes = {**copy.writes(merged), **writes}
-        addressed.append(edits.selectExpr(*_row_name(name, copy.key)))
-    if DEPARTMENTS.name in tables:
-        writes[SHARED_DEPARTMENT_NAMES] = _shared_names(writes.get(DEPARTMENTS.name, database.read(DEPARTMENTS.name)))
-
-    published = publish(database, output, writes)
-    texts = (_as_text(published.read(dataset_name(name)), published.tables[name]) for name in sorted(edited))
-    rows = reduce(DataFrame.union, texts, Dataset({**ROW_NAME, "cells": "map<string,string>"}).read(database.spark))
-    shown = rows.join(reduce(DataFrame.union, addressed).distinct(), list(ROW_NAME), "left_semi")
-    return shown.selectExpr(*ROW_NAME, "explode(cells) AS (column_name, value)")
+        writes[dataset_name(name)] = copy.restore(merged)
+        addressed = addressed.union(edits.selectExpr(*row_name(name, copy.key), "request_id"))
+    return writes, addressed
 
 
 def _shared_names(departments: DataFrame) -> DataFrame:
@@ -79,10 +117,11 @@ def _shared_names(departments: DataFrame) -> DataFrame:
     return names.agg(*exprs(ids="count(*)", lowest_id="min(id)", highest_id="max(id)")).where("ids > 1")
 
 
-def _row_name(table: str, key: Sequence[str]) -> list[str]:
-    return [f"{literal(table)} AS table_name", f"{row_key(key)} AS row_key"]
-
-
-def _as_text(rows: DataFrame, table: Table) -> DataFrame:
-    cells = [f"{literal(c)}, {display_text(c, t)}" for c, t in table.columns.items() if c not in table.key]
-    return rows.selectExpr(*_row_name(table.name, table.key), f"map({', '.join(cells)}) AS cells")
+def _as_text(database: Database, names: Sequence[str]) -> DataFrame:
+    """The rows of several tables, each with its other columns than the key as a map of ``cells``."""
+    rows, tables = Dataset({**ROW_NAME, "cells": "map<string,string>"}).read(database.spark), database.tables
+    for table in map(tables.get, names):
+        cells = [f"{literal(c)}, {display_text(c, t)}" for c, t in table.columns.items() if c not in table.key]
+        shown = [*row_name(table.name, table.key), f"map({', '.join(cells)}) AS cells"]
+        rows = rows.union(database.read(dataset_name(table.name)).selectExpr(*shown))
+    return rows

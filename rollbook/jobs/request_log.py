@@ -1,43 +1,21 @@
 """Bringing the whole database up to date from the request log and the roll-call sheets."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import moment
-from rollbook.functions.sql import with_exprs
-from rollbook.operators.merge import ARRIVAL, ConflictRule
-from rollbook.operators.ordering import Ordering
-from rollbook.operators.replay import WriteLog, apply_edits, as_edits, replay, stack_writes
-from rollbook.operators.sizing import is_small
-from rollbook.plans import attendance, audit, generic, results, schemas, sheets, students, timetable
-from rollbook.plans.faculty import FACULTY_PUSH
+from rollbook.operators.replay import apply_edits, replay, stack_writes
+from rollbook.plans import attendance, audit, results, sheets, students, timetable
+from rollbook.plans.backlog import PUSH_ROUTES, Backlog
 from rollbook.plans.feeds import feed_summaries
-from rollbook.plans.schemas import WorkingCopy
 from rollbook.session import concurrently
-from rollbook.sources.catalog import (
-    ATTENDANCE,
-    FACULTY,
-    HOLIDAYS,
-    SEMESTER_DATES,
-    SHEETS,
-    STUDENTS,
-    SUBJECTS,
-    TIMETABLE,
-)
+from rollbook.sources.catalog import ATTENDANCE, SHEETS, STUDENTS, SUBJECTS, TIMETABLE
 from rollbook.sources.database import Database, dataset_name, resume_database
 from rollbook.sources.releases import Release, appended
-from rollbook.sources.scratch import scratch_location, short_lived_scratch, stage, stage_all
-
-PUSH_ROUTES = {
-    ATTENDANCE.name: attendance.ATTENDANCE_PUSH,
-    STUDENTS.name: students.STUDENT_PUSH,
-    FACULTY.name: FACULTY_PUSH,
-    TIMETABLE.name: timetable.TIMETABLE_PUSH,
-    **results.RESULT_PUSHES,
-}
-REMOVING_ROUTES = {"delete_student": STUDENTS.name, "reset_timetable": TIMETABLE.name}
+from rollbook.sources.scratch import scratch_location, short_lived_scratch, stage
+
 TEACHING = {TIMETABLE.name, SUBJECTS.name, ATTENDANCE.name}
 
 
@@ -57,7 +35,8 @@ def apply_request_log(
     is_submitted = F.lit(True) if until is None else F.col("submitted_at") <= moment(until)
     output = output or scratch_location(spark, "output")
     with short_lived_scratch(spark):
-        published = _Backlog(database, is_pending, is_submitted, output).apply().commit(last_request_id=last_request_id)
+        release = _Replay(Backlog(database, is_pending, is_submitted), output).write()
+    published = release.commit(last_request_id=last_request_id)
     synced = published.synced_tables
     return feed_summaries({name: published.read(dataset_name(name)) for name in synced}, synced)
 
@@ -71,151 +50,82 @@ def _pending_requests(database: Database, until: str | None) -> tuple[Column, in
     return is_new & (F.col("request_id") <= F.lit(last)), done if last is None else last
 
 
-def _split_by_route(requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Where to look for each table's own pushes, and for all other requests.
-
-    A large log is dealt into one folder each, or else every route would have to read all the bodies.
-    """
-    if is_small(requests):
-        return dict.fromkeys(PUSH_ROUTES, requests), requests
-    folder = F.when((F.col("route") == "push") & F.col("table_name").isin(*PUSH_ROUTES), F.col("table_name"))
-    dealt = stage(requests.withColumn("folder", folder), partition_by="folder")
-    return {name: dealt.where(F.col("folder") == name) for name in PUSH_ROUTES}, dealt.where("folder IS NULL")
-
-
-class _Backlog:
-    """Pending requests and sheets, each read and judged once, and the release that they go into.
+class _Replay:
+    """Writes what a backlog changes into one release.
 
     Only sheets and the subject catalog depend on another table, so the tables are replayed side by side.
     """
 
-    def __init__(self, database: Database, is_pending: Column, is_submitted: Column, output: str | None):
-        pushed, self.others = _split_by_route(database.requests().where(is_pending))
-        self.manifests = schemas.read_manifests(self.others)
-        additions = schemas.collect_additions(schemas.added_columns(self.manifests, database.tables))
-        self.database = schemas.evolve(database, additions)
-        requests = self.database.requests().where(is_pending)
-        if self.database.spark is not database.spark:
-            # The new columns need a session of their own, and so does everything that is merged with them.
-            pushed, self.others = _split_by_route(requests)
-
-        self.arrivals = requests.select("request_id", "received_at")
-        self.submitted = self.database.read(SHEETS.name).where(is_submitted)
-        *pushes, self.bundles, self.generic, self.headers = stage_all(
-            *(route.read(pushed[name]) for name, route in PUSH_ROUTES.items()),
-            results.read_bundles(self.others),
-            generic.read_generic_pushes(self.others, self.database.tables, schemas.adding_requests(additions)),
-            sheets.unseen_sheets(self.database, self.submitted.drop("attendance")),
-        )
-        self.pushes = dict(zip(PUSH_ROUTES, pushes))
-        addressed = self._addressed_tables()
-        self.touched = {name for _, name in addressed}
-        self.edited = {name for route, name in addressed if route == generic.ROUTE}
-        self.release = Release(self.database, output)
-
-    def _addressed_tables(self) -> list[tuple[str, str]]:
-        """The distinct pairs of route and table among the requests that take effect."""
-        applied = [pushes.where(audit.IS_APPLIED) for pushes in (self.generic, *self.pushes.values())]
-        others = [(self.bundles.where(f"size({name}) > 0"), name) for name in results.BUNDLE_PARTS]
-        others += [(self.others.where(F.col("route") == route), name) for route, name in REMOVING_ROUTES.items()]
-        pairs = [rows.select("route", "table_name") for rows in applied]
-        pairs += [rows.select("route", F.lit(name)) for rows, name in others]
-        return reduce(DataFrame.union, pairs).distinct().collect()
-
-    def apply(self) -> Release:
+    def __init__(self, backlog: Backlog, output: str | None):
+        self.backlog, self.spark = backlog, backlog.database.spark
+        self.release = Release(backlog.database, output)
+
+    def write(self) -> Release:
         """Write the tables that change, and all logs."""
-        actions = {name: partial(self._write_table, name) for name in sorted(self.touched - TEACHING, reverse=True)}
-        concurrently(self.database.spark, {TIMETABLE.name: self._write_teaching, **actions})
+        others = sorted(self.backlog.touched - TEACHING, key=lambda name: (name != STUDENTS.name, name))
+        actions = {name: partial(self._write_table, name) for name in others}
+        concurrently(self.spark, {TIMETABLE.name: self._write_teaching, **actions})
         return self.release
 
-    def _edits(self, table: WorkingCopy, further: DataFrame | None = None) -> DataFrame | None:
-        """All edits to a table, if there are any."""
-        if table.table.name not in self.edited:
-            return further
-        edits = table.edits(self.generic)
-        return edits if further is None else edits.unionByName(further, allowMissingColumns=True)
-
-    def _records(self, name: str) -> DataFrame:
-        return PUSH_ROUTES[name].records(self.pushes[name])
-
     def _write_table(self, name: str, further_edits: DataFrame | None = None) -> None:
-        table = WorkingCopy.of(self.database, name)
+        backlog, table = self.backlog, self.backlog.open(name)
+        if name in results.BUNDLE_PARTS:
+            further_edits = results.bundle_edits(backlog.bundles, name)
         if name == STUDENTS.name:
-            edits, deletes = table.edits(self.generic), students.deletions(self.others)
-            merged = students.replay_student_writes(table.rows, self._records(name), edits, deletes).table
+            merged = students.replay_student_writes(table.rows, *backlog.student_writes()).table
         elif name in PUSH_ROUTES:
-            bundled = results.bundle_edits(self.bundles, name) if name in results.BUNDLE_PARTS else None
-            edits = self._edits(table, bundled)
-            merged = replay(table.rows, self._records(name), edits, table.key, PUSH_ROUTES[name].rule)
+            edits = backlog.edits(table, further_edits)
+            merged = replay(table.rows, backlog.records(name), edits, table.key, PUSH_ROUTES[name].rule)
         else:
-            merged = apply_edits(table.rows, self._edits(table, further_edits), table.key)
+            merged = apply_edits(table.rows, backlog.edits(table, further_edits), table.key)
         self.release.write(table.writes(merged))
 
     def _write_teaching(self) -> None:
         """Write the timetable and what depends on its history: the catalog, attendance and the logs."""
-        preparations = {"states": self._slot_states, "headers": self._dated_headers, "students": self._student_pushes}
-        states, headers, student_pushes = concurrently(self.database.spark, preparations).values()
+        backlog = self.backlog
+        preparations = {"slots": backlog.slot_states, "sheets": backlog.dated_headers, "pushes": self._student_pushes}
+        states, headers, student_pushes = concurrently(self.spark, preparations).values()
         actions = {SHEETS.name: partial(self._write_marks_and_logs, headers, states, student_pushes)}
-        if TIMETABLE.name in self.touched:
-            slots = WorkingCopy.of(self.database, TIMETABLE.name)
-            actions[TIMETABLE.name] = partial(self.release.write, slots.writes(timetable.slots_in_force(states)))
-            actions[SUBJECTS.name] = partial(self._write_subjects, states)
-        elif SUBJECTS.name in self.touched:
+        if TIMETABLE.name in backlog.touched:
+            slots = backlog.open(TIMETABLE.name).writes(timetable.slots_in_force(states))
+            actions[TIMETABLE.name] = partial(self.release.write, slots)
+            actions[SUBJECTS.name] = lambda: self._write_table(SUBJECTS.name, backlog.derived_subjects(states))
+        elif SUBJECTS.name in backlog.touched:
             actions[SUBJECTS.name] = partial(self._write_table, SUBJECTS.name)
-        concurrently(self.database.spark, actions)
-
-    def _slot_states(self) -> DataFrame:
-        slots, resets = WorkingCopy.of(self.database, TIMETABLE.name), timetable.class_resets(self.others)
-        if TIMETABLE.name not in self.touched:
-            return timetable.unwritten_states(slots.rows)
-        return stage(timetable.slot_states(slots.rows, self._records(TIMETABLE.name), self._edits(slots), resets))
-
-    def _dated_headers(self) -> DataFrame:
-        """The new sheets' headers, checked against the calendar as it stood for each."""
-        bounds, holidays = (WorkingCopy.of(self.database, table.name) for table in (SEMESTER_DATES, HOLIDAYS))
-        edits = bounds.edits(self.generic)
-        ordering = Ordering.of(edits, SEMESTER_DATES.key, ARRIVAL)
-        log = WriteLog.judge(stack_writes(bounds.rows, None, edits), ordering, ConflictRule())
-        declared = stack_writes(holidays.rows, None, holidays.edits(self.generic))
-        bound_states = log.revisions("start_date", "end_date")
-        return sheets.with_calendar_on_arrival(self.headers, self.arrivals, bound_states, declared)
+        concurrently(self.spark, actions)
 
     def _student_pushes(self) -> DataFrame:
         """The student pushes with their stale records counted."""
-        table, pushes = WorkingCopy.of(self.database, STUDENTS.name), self.pushes[STUDENTS.name]
-        if STUDENTS.name not in self.touched:
+        pushes = self.backlog.pushes[STUDENTS.name]
+        if STUDENTS.name not in self.backlog.touched:
             return pushes
-        stale = students.stale_records(pushes, table.rows, table.edits(self.generic), students.deletions(self.others))
+        _, edits, deletes = self.backlog.student_writes()
+        stale = students.stale_records(pushes, self.backlog.open(STUDENTS.name).rows, edits, deletes)
         return stage(students.with_stale_counts(pushes, stale))
 
-    def _write_subjects(self, slot_states: DataFrame) -> None:
-        catalog = WorkingCopy.of(self.database, SUBJECTS.name).rows
-        seen = timetable.subjects_seen_after_pushes(slot_states, self.pushes[TIMETABLE.name], catalog)
-        self._write_table(SUBJECTS.name, as_edits(with_exprs(seen, position="0"), []))
-
     def _write_marks_and_logs(self, headers: DataFrame, slot_states: DataFrame, student_pushes: DataFrame) -> None:
-        judged = stage(sheets.judge_on_arrival(self.submitted, headers, slot_states))
+        judged = stage(sheets.judge_on_arrival(self.backlog.submitted, headers, slot_states))
         actions = {
             ATTENDANCE.name: partial(self._write_attendance, judged),
             audit.RECEIPTS: partial(self._write_logs, judged, student_pushes),
         }
-        concurrently(self.database.spark, actions)
+        concurrently(self.spark, actions)
 
     def _write_attendance(self, judged_sheets: DataFrame) -> None:
-        by_sheet = sheets.sheet_marks(judged_sheets)
-        if ATTENDANCE.name not in self.touched and by_sheet.isEmpty():
+        backlog, by_sheet = self.backlog, sheets.sheet_marks(judged_sheets)
+        if ATTENDANCE.name not in backlog.touched and by_sheet.isEmpty():
             return
-        marks = attendance.marks_from_both_sources(self._records(ATTENDANCE.name), by_sheet)
-        edits = self._edits(WorkingCopy.of(self.database, ATTENDANCE.name))
+        marks = attendance.marks_from_both_sources(backlog.records(ATTENDANCE.name), by_sheet)
+        edits = backlog.edits(backlog.open(ATTENDANCE.name))
         edits = None if edits is None else attendance.arriving_by_push(edits)
-        table = attendance.open_weeks(self.database, stack_writes(None, marks, edits))
+        table = attendance.open_weeks(backlog.database, stack_writes(None, marks, edits))
         merged = replay(table.rows, marks, edits, ATTENDANCE.key, attendance.NEWEST_WINS, attendance.MIXED_ARRIVAL)
         self.release.write(table.writes(merged))
 
     def _write_logs(self, judged_sheets: DataFrame, student_pushes: DataFrame) -> None:
-        pushes = {**self.pushes, STUDENTS.name: student_pushes}
-        notifying = audit.together(self.generic, *(pushes[n] for n, route in PUSH_ROUTES.items() if route.notifies))
-        logs = audit.audit_trail(audit.together(self.manifests, self.generic, self.bundles, *pushes.values()))
+        backlog, pushes = self.backlog, {**self.backlog.pushes, STUDENTS.name: student_pushes}
+        notifying = audit.together(backlog.generic, *(pushes[n] for n, route in PUSH_ROUTES.items() if route.notifies))
+        logs = audit.audit_trail(audit.together(backlog.manifests, backlog.generic, backlog.bundles, *pushes.values()))
         logs.update(sheets.sheet_audit_trail(judged_sheets))
         logs[audit.EVENTS] = audit.table_updates(notifying).hint("rebalance").union(logs[audit.EVENTS])
         self.release.write(appended(logs))

@@ -40,11 +40,15 @@ def arriving_by_push(writes: DataFrame) -> DataFrame:
     return with_exprs(writes, arrived_at="received_at", from_sheet="0", origin_id="request_id")
 
 
+def arriving_by_sheet(sheet_marks: DataFrame) -> DataFrame:
+    """The marks of sheets with the columns of ``MIXED_ARRIVAL``."""
+    return with_exprs(sheet_marks, arrived_at="last_updated", from_sheet="1", origin_id="sheet_id")
+
+
 def marks_from_both_sources(records: DataFrame, sheet_marks: DataFrame) -> DataFrame:
     """Pushed records and the marks of sheets as one batch in ``MIXED_ARRIVAL`` order."""
     columns = [*ATTENDANCE.columns, *MIXED_ARRIVAL]
-    by_sheet = with_exprs(sheet_marks, arrived_at="last_updated", from_sheet="1", origin_id="sheet_id")
-    return arriving_by_push(records).select(*columns).union(by_sheet.select(*columns))
+    return arriving_by_push(records).select(*columns).union(arriving_by_sheet(sheet_marks).select(*columns))
 
 
 def judge_marks(stored: DataFrame, records: DataFrame, arrival: Sequence[str] = ARRIVAL) -> WriteLog:

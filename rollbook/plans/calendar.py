@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.sql import with_exprs
+from rollbook.functions.sql import exprs, with_exprs
 from rollbook.operators.merge import first_per_key
+from rollbook.operators.ordering import Running, as_of
 from rollbook.sources.catalog import HOLIDAYS, SEMESTER_DATES
 from rollbook.sources.database import Database
 
@@ -47,3 +48,26 @@ class Calendar:
     def working(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``class_date`` is a working day for their department and semester."""
         return self.with_reason(rows).where("reason = 'working'").drop("reason")
+
+
+@dataclass(frozen=True)
+class CalendarHistory:
+    """Semester bounds and holidays over time, each with the ``request_id`` that wrote it, null if it was stored."""
+
+    bound_states: DataFrame
+    holidays: DataFrame
+
+    def with_reason(self, rows: DataFrame, seen: str) -> DataFrame:
+        """Like ``Calendar.with_reason``, by the calendar as it stood after the request in the column ``seen``."""
+        # The least spelling of the class counts, in its latest state.
+        state = "struct(department, semester, request_id IS NULL, ~request_id, ~position, start_date, end_date)"
+        classes, bounds = with_exprs(rows, **CLASS_KEY), with_exprs(self.bound_states, **CLASS_KEY)
+        bounded = as_of(classes, bounds, list(CLASS_KEY), seen, "request_id", {"bounds": Running("min", state)})
+        declared = self.holidays.groupBy(*exprs(class_date="date")).agg(*exprs(holiday="min(struct(request_id))"))
+        checked = with_exprs(
+            bounded.join(declared, "class_date", "left"),
+            start_date="bounds.start_date",
+            end_date="bounds.end_date",
+            is_holiday=f"holiday <= struct({seen} AS request_id)",
+        )
+        return checked.selectExpr(*rows.columns, f"{DAY_REASON} AS reason")

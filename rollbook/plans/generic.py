@@ -57,10 +57,11 @@ def read_generic_pushes(
     pushes = with_exprs(pushes, fault=f"get(array_compact({faults}), 0)")
 
     never_synced = ", ".join(map(literal, sorted(NEVER_SYNCED)))
+    has_key = f"size(layout.not_null) > 0 AND forall(layout.not_null, name -> {exists})"
     verdicts = [
         (f"table_name IN ({never_synced})", "invalid_table", "'table is never synced'"),
-        ("layout IS NULL", "invalid_table", "'unknown table'"),
-        ("size(layout.not_null) = 0", "invalid_table", "'table has no key'"),
+        (f"exists(map_keys(layout.types), name -> {exists}) IS NOT TRUE", "invalid_table", "'unknown table'"),
+        (f"NOT ({has_key})", "invalid_table", "'table has no key'"),
         ("objects IS NULL", "malformed", f"'{NOT_AN_ARRAY}'"),
         ("size(objects) = 0", "no_data", "NULL"),
         ("size(named) = 0", "no_valid_columns", "'no record names a column of the table'"),

@@ -4,7 +4,9 @@
 done once, and only the finished answer is joined back to each of them.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import parse_day, weekday_name
@@ -17,6 +19,60 @@ from rollbook.plans.students import ROSTER_KEY, roster_entries, with_roster_key
 from rollbook.plans.timetable import with_catalog_entries
 
 CLASS_DAY = ["department", "semester", "day"]
+LESSON_TEXT = ["semester", "section", "subject"]
+COURSE = {"_semester": "lower(semester)", "_subject": "lower(subject)"}
+MONTH_KEY = {**COURSE, "year": "year(class_date)", "month": "month(class_date)"}
+
+# What each route asks by. Month and year are numbers, and the rest is text.
+PARAMETERS = {
+    "subjects_by_date": ("department", "semester", "date"),
+    "class_roster": ("department", "semester", "section"),
+    "day_timetable": ("department", "semester", "day"),
+    "attendance_exists": ("semester", "section", "subject", "date"),
+    "monthly_attendance": ("department", "semester", "subject", "month", "year"),
+    "list_semesters": ("department",),
+}
+DIRECT_QUESTION_ID = 0
+
+# What the answers show.
+SUBJECT_COLUMNS = [
+    "subject_id",
+    "coalesce(catalog_name, subject_id) AS subject_name",
+    "coalesce(catalog_type, type) AS type",
+    "sections",
+    "first_period",
+]
+ROSTER_COLUMNS = ["sbrn", "name", "department", "semester", "section"]
+PERIOD_COLUMNS = ["section", "period_no", "subject_id", "faculty_id", "room"]
+MARK_COLUMNS = ["sbrn", "subject", "semester", "section", "class_date", "attended"]
+IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in [*LESSON_TEXT, "class_date"])
+MARKS_EXIST = f"IF({IS_COMPLETE}, found IS TRUE, NULL) AS marks_exist"
+
+
+def direct_question(spark: SparkSession, route: str, params: Mapping[str, str | int | None]) -> DataFrame:
+    """One question that is not in the log. Parameters that its route does not use are null."""
+    if route not in PARAMETERS:
+        raise ValueError(f"expected one of the routes {', '.join(PARAMETERS)}, but got {route!r}")
+    missing = [name for name in PARAMETERS[route] if params.get(name) is None]
+    if missing:
+        raise ValueError(f"a direct question also needs {', '.join(missing)}")
+    names = sorted(set().union(*PARAMETERS.values()))
+    typed = {name: F.lit(params.get(name)).cast("int" if name in ("month", "year") else "string") for name in names}
+    return spark.sql(f"VALUES ({DIRECT_QUESTION_ID}L) AS question (request_id)").withColumns(typed)
+
+
+def lessons_by(slots: DataFrame, *group: str | Column) -> DataFrame:
+    """Slots that have their catalog entries as one row per group and subject, with its sections and first period."""
+    subjects = slots.groupBy(*group, "subject_id", "catalog_name", "catalog_type", "type")
+    return subjects.agg(*exprs(sections="sort_array(collect_set(section))", first_period="min(period_no)"))
+
+
+def within_requested_months(questions: DataFrame) -> Column:
+    """A condition of constant ranges on ``class_date`` that holds in every real ``month`` and ``year`` asked for."""
+    # A year too far out to make a date falls into the same open-ended range as the year that it is held at.
+    held_year = "CASE WHEN year < 1 THEN 1 WHEN year > 9999 THEN 9999 ELSE year END"
+    first_day = f"make_date({held_year}, IF(month BETWEEN 1 AND 12, month, NULL), 1)"
+    return within_requested_dates("class_date", questions, first_day, f"last_day({first_day})")
 
 
 def subjects_on(questions: DataFrame, slots: DataFrame, subjects: DataFrame, calendar: Calendar) -> DataFrame:
@@ -25,49 +81,34 @@ def subjects_on(questions: DataFrame, slots: DataFrame, subjects: DataFrame, cal
     asked = calendar.working(dated).select(
         "request_id", *folded("department", "semester"), weekday_name("class_date").alias("day")
     )
-    lessons = (
-        with_catalog_entries(slots, subjects)
-        .groupBy(*folded(*CLASS_DAY), "subject_id", "catalog_name", "catalog_type", "type")
-        .agg(*exprs(sections="sort_array(collect_set(section))", first_period="min(period_no)"))
-    )
-    return asked.join(lessons, CLASS_DAY).selectExpr(
-        "request_id",
-        "subject_id",
-        "coalesce(catalog_name, subject_id) AS subject_name",
-        "coalesce(catalog_type, type) AS type",
-        "sections",
-        "first_period",
-    )
+    lessons = lessons_by(with_catalog_entries(slots, subjects), *folded(*CLASS_DAY))
+    return asked.join(lessons, CLASS_DAY).selectExpr("request_id", *SUBJECT_COLUMNS)
 
 
 def rosters(questions: DataFrame, students: DataFrame) -> DataFrame:
     """The active, unlocked students of a ``department``, ``semester`` and ``section``, which may be ``all``."""
-    shown = ["sbrn", "name", "department", "semester", "section"]
     asked = with_roster_key(questions).select("request_id", *ROSTER_KEY)
-    entries = roster_entries(students).select(*ROSTER_KEY, *shown)
+    entries = roster_entries(students).select(*ROSTER_KEY, *ROSTER_COLUMNS)
     wanted = entries.join(asked.select(*ROSTER_KEY).distinct(), ROSTER_KEY, "left_semi")
     numbered = with_position(wanted, "position", ROSTER_KEY, ["sbrn"])
-    return numbered.join(asked, ROSTER_KEY).select("request_id", F.col("position").cast("int"), *shown)
+    return numbered.join(asked, ROSTER_KEY).select("request_id", F.col("position").cast("int"), *ROSTER_COLUMNS)
 
 
 def periods_on(questions: DataFrame, slots: DataFrame) -> DataFrame:
     """The slots of a ``department`` and ``semester`` on a ``day`` of the week, by request and then by period."""
-    shown = ["section", "period_no", "subject_id", "faculty_id", "room"]
     asked = questions.select("request_id", *lowered(*CLASS_DAY))
-    periods = asked.join(slots.select(*lowered(*CLASS_DAY), *shown), CLASS_DAY)
-    return periods.select("request_id", *shown).orderBy("request_id", "period_no", "section")
+    periods = asked.join(slots.select(*lowered(*CLASS_DAY), *PERIOD_COLUMNS), CLASS_DAY)
+    return periods.select("request_id", *PERIOD_COLUMNS).orderBy("request_id", "period_no", "section")
 
 
 def marks_exist(questions: DataFrame, attendance: DataFrame) -> DataFrame:
     """Whether a ``semester``, ``section``, ``subject`` and ``date`` have marks; null for an incomplete question."""
-    text = ["semester", "section", "subject"]
-    asked = questions.select("request_id", *lowered(*text), parse_day("date").alias("class_date"))
+    key = [*LESSON_TEXT, "class_date"]
+    asked = questions.select("request_id", *lowered(*LESSON_TEXT), parse_day("date").alias("class_date"))
     dated = attendance.where(within_requested_dates("class_date", asked, "class_date", "class_date"))
-    wanted = dated.select(*lowered(*text), "class_date").join(asked, [*text, "class_date"], "left_semi")
-    taken = wanted.distinct().withColumn("found", F.lit(True))
-    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in [*text, "class_date"])
-    answered = asked.join(taken, [*text, "class_date"], "left")
-    return answered.selectExpr("request_id", f"IF({is_complete}, found IS TRUE, NULL) AS marks_exist")
+    wanted = dated.select(*lowered(*LESSON_TEXT), "class_date").join(asked, key, "left_semi")
+    answered = asked.join(wanted.distinct().withColumn("found", F.lit(True)), key, "left")
+    return answered.selectExpr("request_id", MARKS_EXIST)
 
 
 def marks_of_month(questions: DataFrame, attendance: DataFrame, students: DataFrame) -> DataFrame:
@@ -76,18 +117,11 @@ def marks_of_month(questions: DataFrame, attendance: DataFrame, students: DataFr
     Marks get their department before they meet the questions. Otherwise a subject that everybody takes would pair
     each of its marks with every department's questions.
     """
-    shown = ["sbrn", "subject", "semester", "section", "class_date", "attended"]
-    course = {"_semester": "lower(semester)", "_subject": "lower(subject)"}
-    key = [*course, "year", "month"]
-    asked = questions.select("request_id", *lowered("department"), *exprs(**course), "year", "month")
-    # A year too far out to make a date falls into the same open-ended range as the year that it is held at.
-    held_year = "CASE WHEN year < 1 THEN 1 WHEN year > 9999 THEN 9999 ELSE year END"
-    first_day = f"make_date({held_year}, IF(month BETWEEN 1 AND 12, month, NULL), 1)"
-    dated = attendance.where(within_requested_dates("class_date", asked, first_day, f"last_day({first_day})"))
-    marks = dated.select(*shown, *exprs(**course, year="year(class_date)", month="month(class_date)"))
-    wanted = marks.join(asked.select(*key).distinct(), key, "left_semi")
+    asked = questions.select("request_id", *lowered("department"), *exprs(**COURSE), "year", "month")
+    marks = attendance.where(within_requested_months(asked)).select(*MARK_COLUMNS, *exprs(**MONTH_KEY))
+    wanted = marks.join(asked.select(*MONTH_KEY).distinct(), list(MONTH_KEY), "left_semi")
     placed = wanted.join(students.select("sbrn", *lowered("department")), "sbrn")
-    return placed.join(asked, ["department", *key]).select("request_id", *shown)
+    return placed.join(asked, ["department", *MONTH_KEY]).select("request_id", *MARK_COLUMNS)
 
 
 def semesters_of(questions: DataFrame, students: DataFrame) -> DataFrame:

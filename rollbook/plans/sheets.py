@@ -8,7 +8,7 @@ from rollbook.functions.sql import with_exprs
 from rollbook.operators.merge import split_addressed, without
 from rollbook.operators.ordering import Running, as_of
 from rollbook.plans.audit import EVENTS, QUARANTINED_SHEETS, SHEET_RECEIPTS
-from rollbook.plans.calendar import CLASS_KEY, DAY_REASON, Calendar
+from rollbook.plans.calendar import Calendar, CalendarHistory
 from rollbook.sources.catalog import ATTENDANCE, SHEETS, TIMETABLE
 from rollbook.sources.database import Database
 from rollbook.sources.scratch import stage
@@ -48,31 +48,14 @@ def judge_sheets(sheets: DataFrame, database: Database) -> DataFrame:
     return checked.selectExpr(*sheets.columns, "class_date", f"{SHEET_STATUS} AS status")
 
 
-def with_calendar_on_arrival(
-    headers: DataFrame, requests: DataFrame, bound_states: DataFrame, holidays: DataFrame
-) -> DataFrame:
+def with_calendar_on_arrival(headers: DataFrame, requests: DataFrame, calendar: CalendarHistory) -> DataFrame:
     """Add to sheets' headers the ``class_date``, the last request ``seen`` before each, and the calendar's ``reason``.
 
-    Semester bounds and holidays carry the ``request_id`` that wrote them, null if they were stored, and count as they
-    stood when the sheet was submitted. ``requests`` gives the arrival times of those requests. The result is staged.
+    The calendar counts as it stood when the sheet was submitted. The result is staged.
     """
-    last_request = {"seen": Running("max", "request_id")}
     dated = headers.withColumn("class_date", parse_day("date"))
-    placed = stage(as_of(dated, requests, [], "submitted_at", "received_at", last_request))
-
-    # The least spelling of the class counts, in its latest state.
-    state = "struct(department, semester, request_id IS NULL, ~request_id, ~position, start_date, end_date)"
-    classes, bounds = with_exprs(placed, **CLASS_KEY), with_exprs(bound_states, **CLASS_KEY)
-    bounded = as_of(classes, bounds, list(CLASS_KEY), "seen", "request_id", {"bounds": Running("min", state)})
-
-    declared = holidays.groupBy(F.col("date").alias("class_date")).agg(F.expr("min(struct(request_id)) AS holiday"))
-    checked = with_exprs(
-        bounded.join(declared, "class_date", "left"),
-        start_date="bounds.start_date",
-        end_date="bounds.end_date",
-        is_holiday="holiday <= struct(seen AS request_id)",
-    )
-    return stage(checked.selectExpr(*placed.columns, f"{DAY_REASON} AS reason"))
+    placed = stage(as_of(dated, requests, [], "submitted_at", "received_at", {"seen": Running("max", "request_id")}))
+    return stage(calendar.with_reason(placed, "seen"))
 
 
 def judge_on_arrival(sheets: DataFrame, headers: DataFrame, slot_states: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs, with_exprs
+from rollbook.operators.history import Removals, row_states
 from rollbook.operators.merge import ARRIVAL, ConflictRule
 from rollbook.operators.ordering import Running
 from rollbook.operators.replay import IS_EDIT, IS_RECORD, WriteLog, judge_writes
@@ -62,6 +63,7 @@ STUDENT_PUSH = PushRoute(
 HIGHEST_VERSION = ConflictRule(guards={"version": "version"}, admits=STUDENT_PUSH.rule.admits)
 
 WRITES_STUDENTS = "route = 'delete_student' OR (route IN ('push', 'push_generic') AND table_name = 'students')"
+DELETION_SCOPE = {"sbrn": "sbrn"}
 ROSTER_KEY = ["roster_department", "roster_semester", "roster_section"]
 
 
@@ -170,6 +172,13 @@ def read_student_requests(students: WorkingCopy, requests: DataFrame) -> tuple[S
     return writes, together(versioned, generic)
 
 
+def student_states(stored: DataFrame, writes: StudentWrites, *columns: str) -> DataFrame:
+    """The ``row_states`` of students under all three routes, with ``columns`` and what the rules depend on."""
+    rule, deletes = STUDENT_PUSH.rule, Removals(writes.deletes, DELETION_SCOPE)
+    followed = stored.select(*STUDENTS.key, *rule.guards, *rule.locks, *rule.locks.values(), *columns)
+    return row_states(followed, STUDENTS.key, rule, writes.records, writes.edits, deletes, amend=resolve_statuses)
+
+
 def roster_entries(students: DataFrame) -> DataFrame:
     """Active, unlocked students under each roster that lists them: their section's and their whole class's."""
     listed = students.where("coalesce(status_locked, 0) = 0 AND upper(coalesce(academic_status, 'ACTIVE')) = 'ACTIVE'")

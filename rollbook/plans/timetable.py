@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import exprs, with_exprs
-from rollbook.operators.merge import ARRIVAL, ConflictRule, first_per_key, split_addressed, without
-from rollbook.operators.ordering import Ordering, Running, as_of
-from rollbook.operators.replay import WriteLog, keeping_unsent, stack_writes
+from rollbook.operators.history import Removals, row_states
+from rollbook.operators.merge import ConflictRule, first_per_key, without
+from rollbook.operators.ordering import Running, as_of
 from rollbook.plans.audit import IS_APPLIED
 from rollbook.plans.calendar import CLASS_KEY
 from rollbook.plans.pushes import PushRoute, arrival_if_blank, default_if_absent
 from rollbook.sources.catalog import SUBJECTS, TIMETABLE
-from rollbook.sources.scratch import stage
 
 TIMETABLE_PUSH = PushRoute(
     TIMETABLE,
@@ -22,11 +21,12 @@ TIMETABLE_PUSH = PushRoute(
 )
 
 CATALOG_KEY = {f"_{name}": f"lower(trim({name}))" for name in SUBJECTS.key}
+CATALOG_ENTRY = {**CATALOG_KEY, "catalog_name": "subject_name", "catalog_type": "type"}
 
 
 def with_catalog_entries(slots: DataFrame, subjects: DataFrame) -> DataFrame:
     """Add ``catalog_name`` and ``catalog_type``. A subject catalogued in two spellings gives a row for each."""
-    entries = subjects.select(*exprs(**CATALOG_KEY, catalog_name="subject_name", catalog_type="type"))
+    entries = subjects.select(*exprs(**CATALOG_ENTRY))
     return with_exprs(slots, **CATALOG_KEY).join(entries, list(CATALOG_KEY), "left").drop(*CATALOG_KEY)
 
 
@@ -47,38 +47,12 @@ def without_classes(slots: DataFrame, resets: DataFrame) -> DataFrame:
     return without(with_exprs(slots, **CLASS_KEY), resets.select(*CLASS_KEY).distinct(), CLASS_KEY).drop(*CLASS_KEY)
 
 
-def unwritten_states(slots: DataFrame, resets: DataFrame | None = None) -> DataFrame:
-    """The ``slot_states`` of stored slots that nobody writes to: one each, until the first reset of the class."""
-    stored = with_exprs(slots, request_id="CAST(NULL AS bigint)")
-    if resets is None:
-        return with_exprs(stored, valid_to="request_id")
-    first_resets = resets.groupBy(*CLASS_KEY).agg(F.min("request_id").alias("valid_to"))
-    return with_exprs(stored, **CLASS_KEY).join(first_resets, list(CLASS_KEY), "left").drop(*CLASS_KEY)
-
-
 def slot_states(
     stored: DataFrame, records: DataFrame, edits: DataFrame | None = None, resets: DataFrame | None = None
 ) -> DataFrame:
-    """Every state that a slot held between two requests.
-
-    A state lasts from ``request_id``, which is null for a stored row, until ``valid_to``, which is null if it is
-    still in force. The writes that the same reset will wipe form one life of a slot and are replayed on their own.
-    Only the slots that some write addresses are replayed at all.
-    """
-    addressed, others = split_addressed(stored, stack_writes(None, records, edits), TIMETABLE.key)
-    writes = stack_writes(addressed, records, edits)
-    if resets is None:
-        writes = with_exprs(writes, _wiped_by="CAST(NULL AS bigint)")
-    else:
-        next_reset = {"_wiped_by": Running("min", "request_id")}
-        classed = with_exprs(writes, **CLASS_KEY)
-        writes = stage(as_of(classed, resets, list(CLASS_KEY), "request_id", "request_id", next_reset, forward=True))
-    ordering = Ordering.of(writes, [*TIMETABLE.key, "_wiped_by"], ARRIVAL)
-    log = WriteLog.judge(writes, ordering, keeping_unsent(TIMETABLE_PUSH.rule, stored, records))
-    revisions = log.revisions(*(name for name in stored.columns if name not in TIMETABLE.key))
-    states = ordering.after(revisions, _replaced_by=Running("min", "request_id"))
-    states = states.selectExpr(*stored.columns, "request_id", "coalesce(_replaced_by, _wiped_by) AS valid_to")
-    return states.where("(valid_to = request_id) IS NOT TRUE").unionByName(unwritten_states(others, resets))
+    """The ``row_states`` of the timetable under pushes, generic edits and resets."""
+    removals = None if resets is None else Removals(resets, CLASS_KEY)
+    return row_states(stored, TIMETABLE.key, TIMETABLE_PUSH.rule, records, edits, removals)
 
 
 def slots_in_force(states: DataFrame) -> DataFrame:

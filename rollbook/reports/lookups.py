@@ -1,7 +1,6 @@
 """Answers to lookups: to all those in the request log, or to one question whose parameters are given directly."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollbook.operators.ordering import with_position
 from rollbook.plans import lookups
@@ -9,17 +8,11 @@ from rollbook.plans.calendar import Calendar
 from rollbook.sources.catalog import ATTENDANCE, STUDENTS, SUBJECTS, TIMETABLE
 from rollbook.sources.database import Database, open_database
 
-DIRECT_QUESTION_ID = 0
-
 
 def _questions(database: Database, route: str, **asked: str | int | None) -> DataFrame:
-    missing = [name for name, value in asked.items() if value is None]
-    if len(missing) == len(asked):
+    if all(value is None for value in asked.values()):
         return database.requests(route).select("request_id", "params.*")
-    if missing:
-        raise ValueError(f"a direct question also needs {', '.join(missing)}")
-    question = database.spark.sql(f"VALUES ({DIRECT_QUESTION_ID}L) AS question (request_id)")
-    return question.withColumns({name: F.lit(value) for name, value in asked.items()})
+    return lookups.direct_question(database.spark, route, asked)
 
 
 def subjects_by_date(

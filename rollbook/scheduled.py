@@ -1,11 +1,14 @@
-"""The standing runs of the current academic year: general jobs with that year's cursor and dates filled in."""
+"""The standing runs of the current academic year: general jobs with that year's cursor, dates and keys filled in."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.academic_year import LAST_EXPORT_CURSOR, SNAPSHOT_AT
-from rollbook.jobs import exports, legacy
+from rollbook.jobs import exports, generic, legacy
 from rollbook.sources.catalog import RESULT_SUBJECTS, RESULTS_SEMESTER, SUBJECTS
 
+# The keys of the tables that the colleges' desktops have created so far.
+CLIENT_TABLE_KEYS = {"library_loans": ["loan_id"], "fee_receipts": ["receipt_no"], "bus_passes": ["pass_no"]}
+
 
 def student_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The students changed since the last scheduled export."""
@@ -41,3 +44,8 @@ def changes_since(spark: SparkSession, source: str, output: str | None = None) -
 def migrate_legacy_students(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The backfill of legacy students, stamped with the moment as of which the stored tables stand."""
     return legacy.migrate_legacy_students(spark, source, output, SNAPSHOT_AT)
+
+
+def sync_client_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The sync of library loans, fee receipts and bus passes."""
+    return generic.sync_client_tables(spark, source, output, CLIENT_TABLE_KEYS)

@@ -13,8 +13,8 @@ COLUMN_DEFAULTS = {
     "status_locked": "0",
 }
 
-# Account data stays on the server, even if a client declares a table of this name.
-NEVER_SYNCED = frozenset({"users"})
+# Accounts and the server's own statistics stay on the server, even if a client declares a table of such a name.
+NEVER_SYNCED = frozenset({"users", "pg_stat_statements"})
 
 
 @dataclass(frozen=True)

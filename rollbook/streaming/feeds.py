@@ -1,7 +1,5 @@
 """Streams that tell others what changed."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,15 +16,15 @@ from rollbook.sources.database import Database, Dataset, resume_database
 from rollbook.sources.files import Folder
 from rollbook.sources.releases import Append, Write
 from rollbook.sources.scratch import scratch_location, stage, stage_all
-from rollbook.sources.segments import ReplaceSegments, Segments, by_key_hash
+from rollbook.sources.segments import ReplaceSegments, by_key_hash
 from rollbook.streaming.runner import Step, checkpointed, in_log_order, read_stream, run_stream
 from rollbook.streaming.tables import merge_attendance_pushes
+from rollbook.streaming.versions import reopen_versions, versions_name
 
 CHANGE_OUTBOX = "attendance_change_outbox"
 CHANGE_LOG_FOLDER = "attendance_change_log"
 CONSUMER_FOLDER = "consumer"
 DATA_FILE_PREFIX = "part-"
-STUDENT_VERSIONS = "student_versions"
 
 
 def log_attendance_changes(
@@ -127,9 +125,7 @@ def _follow_versions(database: Database, pushes: DataFrame) -> tuple[DataFrame,
     records = STUDENT_PUSH.records(pushes)
     if records.isEmpty():
         return pushes, {}
-    columns = {name: STUDENTS.columns[name] for name in ("sbrn", "version")}
-    known = replace(database.datasets.get(STUDENT_VERSIONS, database.datasets[STUDENTS.name]), columns=columns)
-    segments = Segments.touched_by(records, known, by_key_hash(database.spark, *STUDENTS.key))
+    segments = reopen_versions(database, STUDENTS, by_key_hash(database.spark, *STUDENTS.key), records)
     versions = segments.reopened.read(database.spark)
     raised = ReplaceSegments(upsert(versions, records, STUDENTS.key, HIGHEST_VERSION), segments)
-    return with_stale_counts(pushes, stale_records(pushes, versions)), {STUDENT_VERSIONS: raised}
+    return with_stale_counts(pushes, stale_records(pushes, versions)), {versions_name(STUDENTS): raised}

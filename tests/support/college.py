@@ -67,9 +67,12 @@ class College:
         return self.receive(self.requests(*wanted))
 
     def run_with_sheets(self, *wanted):
+        return self.receive(self.arrivals(*wanted))
+
+    def arrivals(self, *wanted):
         arrivals = [(r["received_at"], 0, r["request_id"], r) for r in self.requests(*wanted)]
         arrivals += [(s["submitted_at"], 1, s["sheet_id"], s) for s in self.sheets()]
-        return self.receive(arrival[-1] for arrival in sorted(arrivals, key=lambda arrival: arrival[:3]))
+        return [arrival[-1] for arrival in sorted(arrivals, key=lambda arrival: arrival[:3])]
 
     def receive(self, arrivals):
         for arrival in arrivals:
@@ -173,7 +176,7 @@ class College:
             wiped, slots = (asked[0].lower(), asked[1].lower()), self.tables["timetable_slots"]
             self.tables["timetable_slots"] = {k: s for k, s in slots.items() if (k[0].lower(), k[1].lower()) != wiped}
 
-    def _is_working(self, sheet, day):
+    def is_working(self, sheet, day):
         wanted = (sheet["department"].lower(), sheet["semester"].lower())
         spellings = [key for key in self.tables["semester_dates"] if (key[0].lower(), key[1].lower()) == wanted]
         bounds = self.tables["semester_dates"].get(min(spellings, default=None), {})
@@ -193,7 +196,7 @@ class College:
         day = typed_day(sheet["date"])
         if day is None:
             status = "invalid_date"
-        elif not self._is_working(sheet, day):
+        elif not self.is_working(sheet, day):
             status = "holiday"
         else:
             status = "saved" if self._has_period(sheet, day) else "no_period"

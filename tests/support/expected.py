@@ -5,7 +5,10 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timezone
 from decimal import ROUND_HALF_UP, Context, Decimal
 
+from rollbook.jobs.past_lookups import ANSWER_COLUMNS
+from rollbook.scheduled import CLIENT_TABLE_KEYS
 from rollbook.sources.catalog import COLLEGE_TABLES, OPTIONAL_TABLES, STORED_TABLES
+from tests.support.answers import Answers
 from tests.support.college import College, fold, key_of
 from tests.support.reading import DAY, MARKS, TIMESTAMP, fit, objects, or_none, parse
 from tests.support.tables import MARCH
@@ -76,7 +79,7 @@ def _as_text(value):
         return value.isoformat(timespec="microseconds")
     if isinstance(value, float):
         return str(Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_UP, Context(prec=400)))
-    return None if value is None else str(value)
+    return None if value is None else value.decode() if isinstance(value, bytes) else str(value)
 
 
 @expects
@@ -417,3 +420,54 @@ def timetable_planning_groups(college):
     for group in connected(links):
         totals = {"group_id": min(group), "group_size": len(group), "group_slots": sum(len(slots[d]) for d in group)}
         yield from ({"department": department, **totals} for department in group)
+
+
+@expects
+def point_in_time_lookups(college):
+    answers = Answers(college)
+    for arrival in college.arrivals():
+        college.receive([arrival])
+        if answer := getattr(answers, arrival.get("route", "sheet"), None):
+            blank = {**dict.fromkeys(ANSWER_COLUMNS), **pick(arrival, "request_id", "route")}
+            yield from ({**blank, **row} for row in answer(arrival["params"] or {}))
+
+
+@expects
+def stream_deletions(college):
+    removals, gone = [], {}
+    for request in college.requests(*STUDENT_WRITES, "push/timetable_slots", "reset_timetable"):
+        before = {name: dict(college.tables[name]) for name in ("students", "timetable_slots")}
+        college.receive([request])
+        for name, rows in before.items():
+            for key in rows.keys() - college.tables[name].keys():
+                removal = {"table_name": name, "row_key": list(map(str, key)), "removed_at": request["received_at"]}
+                gone[name, key] = removal | pick(request, "request_id", "reinserted_by") | pick(rows[key], "version")
+                removals.append(gone[name, key])
+            for key in college.tables[name].keys() - rows.keys():
+                gone.pop((name, key), {})["reinserted_by"] = request["request_id"]
+    return removals
+
+
+@expects
+def sync_client_tables(college, keys=CLIENT_TABLE_KEYS):
+    def typed(request, types):
+        records = objects(parse(request["body"]))
+        named = [column for column in types if any(column in record for record in records)]
+        return [{column: fit(record.get(column), types[column]) for column in named} for record in records]
+
+    tables = defaultdict(dict)
+    for request in college.requests("push_schema", *(f"push_generic/{name}" for name in keys)):
+        if request["route"] == "push_schema":
+            college.receive([request])
+            continue
+        name = request["table_name"]
+        rows = or_none(typed, request, college.columns.get(name, {})) or []
+        keyed = [(tuple(map(row.get, keys[name])), row) for row in rows]
+        for key, row in () if any(None in key for key, _ in keyed) else keyed:
+            tables[name][key] = request["request_id"], {**tables[name].get(key, (None, {}))[1], **row}
+
+    for name in college.columns.keys() - {*COLLEGE_TABLES, "users", "pg_stat_statements"}:
+        others = sorted(college.columns[name].keys() - keys.get(name, ())) if tables[name] else []
+        for key, (request_id, row) in (tables[name] or {(): (None, {})}).items():
+            cells = [{"column_name": column, "value": _as_text(row.get(column))} for column in others]
+            yield {"table_name": name, "row_key": list(map(str, key)), "cells": cells, "request_id": request_id}

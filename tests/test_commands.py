@@ -39,6 +39,8 @@ def test_sample_data(spark, sample_database, name):
         "export_json",
         "apply_request_log",
         "sync_generic_tables",
+        "sync_client_tables",
+        "point_in_time_lookups",
         "poll_attendance_replica",
         "stream_changes",
         "duplicate_student_clusters",

@@ -5,10 +5,12 @@ from datetime import date, timedelta
 
 import pytest
 
+from rollbook.jobs.past_lookups import point_in_time_lookups
 from rollbook.operators.date_ranges import MAX_RANGES, within_requested_dates
+from rollbook.plans.lookups import DIRECT_QUESTION_ID
 from rollbook.reports import lookups
-from tests.support.streams import MARK
-from tests.support.tables import assert_same_rows, run_sql, write_database
+from tests.support.streams import MARK, SLOT, push_of_marks, sheet
+from tests.support.tables import assert_same_rows, request, run_sql, write_database
 from tests.support.verify import STATEMENTS
 
 LOOKUPS = (
@@ -27,10 +29,20 @@ def test_one_question(spark, dirty_database, college, lookup):
     answers = run_sql(dirty_database, STATEMENTS[lookup.__name__].read_text())
     number = min(row["request_id"] for row in answers if row.get("marks_exist", True))
     asked = next(request["params"] for request in college.requests() if request["request_id"] == number)
-    expected = [{**row, "request_id": lookups.DIRECT_QUESTION_ID} for row in answers if row["request_id"] == number]
+    expected = [{**row, "request_id": DIRECT_QUESTION_ID} for row in answers if row["request_id"] == number]
     assert_same_rows(lookup(spark, dirty_database, **{name: asked[name] for name in names}), expected)
 
 
+@pytest.mark.parametrize(("after", "attended"), [(2, [1]), (3, [3]), (None, [])])
+def test_one_question_about_the_past(spark, tmp_path, output, after, attended):
+    log = [request(2, "pull"), push_of_marks(3, "2024-02-13"), request(4, "delete_student", sbrn="1")]
+    stored = {"students": [{"sbrn": "1", "department": "CS"}], "timetable_slots": [SLOT]}
+    source = write_database(tmp_path, **stored, api_requests=log, attendance_sheets=[sheet(1, "2024-02-13")])
+    params = {"department": "cs", "semester": "1st", "subject": "ART", "month": "2", "year": 2024}
+    answer = point_in_time_lookups(spark, source, output, "monthly_attendance", params, after)
+    assert [(row.request_id, row.attended) for row in answer.collect()] == [(DIRECT_QUESTION_ID, n) for n in attended]
+
+
 def test_an_incomplete_question_is_refused(spark, dirty_database):
     with pytest.raises(ValueError, match="semester, section"):
         lookups.class_roster(spark, dirty_database, department="CS")

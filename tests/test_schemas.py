@@ -5,13 +5,15 @@ import json
 import pytest
 
 from rollbook.jobs.exports import all_table_changes, export_json
-from rollbook.jobs.generic import sync_generic_tables
+from rollbook.jobs.generic import sync_client_tables, sync_generic_tables
 from rollbook.jobs.request_log import apply_request_log
 from rollbook.jobs.schemas import evolve_schema
 from rollbook.session import SESSION_SETTINGS
 from rollbook.sources.database import dataset_name, open_database
+from tests.support.college import College
+from tests.support.expected import EXPECTED
 from tests.support.streams import push_of_marks
-from tests.support.tables import assert_same_rows, request, write_database
+from tests.support.tables import assert_same_rows, read_database, request, write_database
 
 
 def test_tables_of_any_name_are_created_and_exported(spark, tmp_path, output):
@@ -48,6 +50,40 @@ def test_a_created_table_with_a_key_takes_generic_pushes(spark, tmp_path, output
     assert [row.request_id for row in published.read("quarantined_requests").collect()] == [4]
 
 
+def test_pushes_meet_a_created_table_as_it_was_at_the_time(spark, tmp_path, output):
+    loan = {"sbrn": "1", "book": "07"}
+    arrivals = [
+        ("loans", [loan]),
+        (None, {"loans": {"sbrn": "TEXT", "note": "TEXT"}, "users": {"id": "TEXT"}, "notices": {"id": "TEXT"}}),
+        ("loans", [loan]),
+        (None, {"loans": {"book": "INTEGER"}, "tags": {"id": "TEXT"}}),
+        ("loans", [{**loan, "note": "torn", "fine": "ignored"}, {"sbrn": "2", "book": 7}]),
+        (None, {"loans": {"fine": "REAL", "Note": "BLOB"}}),
+        ("loans", [{"sbrn": 1, "book": 7, "fine": 2.5}]),
+        ("loans", [{**loan, "fine": "no number"}]),
+        ("tags", [{"id": "a"}, {"id": "a"}]),
+        ("users", [{"id": "a"}]),
+        ("notices", [{"id": "a"}]),
+    ]
+    log = [request(n, "push_generic" if name else "push_schema", name, body) for n, (name, body) in enumerate(arrivals)]
+    source = write_database(tmp_path, api_requests=log)
+    keys = {"loans": ["sbrn", "book"], "tags": ["id"], "users": ["id"], "notices": ["never_added"], "absent": ["id"]}
+    rows = sync_client_tables(spark, source, output, keys)
+    assert rows.count() == 4
+    assert_same_rows(rows, EXPECTED["sync_client_tables"](College(read_database(source)), keys))
+
+    published = open_database(spark, output)
+    assert published.tables["loans"].key == ("sbrn", "book") and published.tables["loans"].columns["fine"] == "double"
+    assert sorted(row.origin_id for row in published.read("events").collect()) == [4, 6, 8]
+    assert dict(published.read("quarantined_requests").select("request_id", "reason").collect()) == {
+        0: "unknown table",
+        2: "table has no key",
+        7: "record 0: fine does not fit its column",
+        9: "table is never synced",
+        10: "table has no key",
+    }
+
+
 @pytest.mark.parametrize("keys", [{"loans": ["nothing"]}, {"loans": []}, {"unknown": ["id"]}, {"students": ["name"]}])
 def test_a_key_must_fit_and_cannot_change(spark, tmp_path, keys):
     source = write_database(tmp_path, api_requests=[request(1, "push_schema", body={"loans": {"id": "INTEGER"}})])

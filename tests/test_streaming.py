@@ -52,7 +52,8 @@ def test_a_batch_rewrites_only_the_weeks_that_it_touches(spark, tmp_path, output
     ("name", "dataset"),
     [
         ("stream_upsert_students", "students"),
-        ("stream_table_updates", "student_versions"),
+        ("stream_table_updates", "students_versions"),
+        ("stream_deletions", "students_versions"),
         ("stream_mark_attendance", "attendance_daily"),
         ("stream_client_sessions", "client_sessions"),
         ("stream_repeated_pushes", "repeated_pushes"),
