@@ -31,6 +31,8 @@ SLICE_BYTES = 2 << 20
 CALIBRATION_FOLDS = 4
 RIDGE = 0.1
 SETTLED = 1e-6
+# Rows scaled at a time in a Newton step, so that the examples are never in memory twice.
+CURVATURE_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class Logistic:
     @classmethod
     def fit(cls, features: np.ndarray, targets: np.ndarray, prior_weight: float = 0.0) -> "Logistic":
         """Fit by damped Newton steps, with a ridge that draws every weight towards ``prior_weight``."""
-        design = np.column_stack([features.astype(np.float64), np.ones(len(features))])
+        design = np.column_stack([features, np.ones(len(features))])
         prior = np.append(np.full(features.shape[1], prior_weight), 0.0)
 
         def loss(fitted: np.ndarray) -> float:
@@ -54,8 +56,11 @@ class Logistic:
         while True:
             chances = probability(design @ fitted)
             slope = design.T @ (chances - targets) + RIDGE * (fitted - prior)
-            scaled = design * np.sqrt(chances * (1 - chances))[:, None]
-            step = np.linalg.solve(scaled.T @ scaled + RIDGE * np.eye(len(prior)), slope)
+            curvature, spreads = RIDGE * np.eye(len(prior)), np.sqrt(chances * (1 - chances))[:, None]
+            for start in range(0, len(design), CURVATURE_ROWS):
+                scaled = design[start : start + CURVATURE_ROWS] * spreads[start : start + CURVATURE_ROWS]
+                curvature += scaled.T @ scaled
+            step = np.linalg.solve(curvature, slope)
             if slope @ step < SETTLED:
                 return cls(fitted[:-1], fitted[-1])
             before = loss(fitted)
