@@ -27,6 +27,8 @@ from rollbook.sources.scratch import stage
 TILE_TEXTS = 256
 # A text takes one more place in a tile for this many bytes of shingles.
 BYTES_PER_PLACE = 16 << 10
+# The texts of a tile sit on benches, so that any set of those on one bench is the bits of a long.
+BENCH_SEATS = 64
 
 
 def near_duplicate_classes(
@@ -123,25 +125,42 @@ class _Linker:
         sized = with_group_summary(classes, ["label"], "node", class_size="count(*)")
         # A large class gets tiles of its own, so that the few texts outside it are not strewn over all of them.
         grouped = stage(with_exprs(sized, crowd=f"IF(class_size > {self._tile_texts}, label, home)"))
-        tiled = self._tiled(grouped, "crowd").selectExpr("node", "tile", "struct(class_size, label) AS class")
-        placed = stage(buckets.select("bucket", "node").join(tiled, "node"))
-        summary = {"largest": "max(class)", "smallest": "min(class)"}
-        mixed = stage(with_group_summary(placed, ["bucket"], "node", having="largest != smallest", **summary))
-        if mixed.isEmpty():
+        seat = "row_number() OVER (PARTITION BY tile ORDER BY node) AS seat"
+        tiled = self._tiled(grouped, "crowd").selectExpr("node", "struct(class_size, label) AS class", "tile", seat)
+        seated = stage(with_exprs(tiled, bench=f"seat DIV {BENCH_SEATS}", seat=f"seat % {BENCH_SEATS}"))
+        invitations = _invitations(stage(buckets.select("bucket", "node").join(seated, "node")))
+        if invitations is None:
             return None
 
-        def visits(texts: DataFrame, hosts: DataFrame) -> DataFrame:
-            tiles = hosts.selectExpr("bucket", "tile AS other").distinct()
-            meeting = "xxhash64(least(tile, other), greatest(tile, other)) AS meeting"
-            return texts.join(tiles, "bucket").selectExpr("node", "class.label AS member", meeting)
-
-        outsiders = mixed.where("class != largest")
-        met = self._meet(visits(outsiders, mixed).union(visits(mixed, outsiders)).distinct(), "meeting")
+        guests = invitations.join(seated, ["tile", "bench"]).where("getbit(guests, seat) = 1")
+        meeting = "xxhash64(least(tile, other), greatest(tile, other)) AS meeting"
+        met = self._meet(guests.selectExpr("node", "class.label AS member", meeting), "meeting")
         links = met.select("member", *exprs(link="struct(meeting, label)"))
         merges = links.groupBy("link").agg(*exprs(merges="min(member) != max(member)")).where("merges")
         return None if merges.isEmpty() else links
 
 
+def _invitations(placed: DataFrame) -> DataFrame | None:
+    """Which ``guests`` of each bench must meet each ``other`` tile, or ``None`` if every bucket holds one class.
+
+    Buckets are joined bench to tile, not text to tile, so the many bands that two tiles share cost little.
+    """
+    summary = {"largest": "max(class)", "smallest": "min(class)"}
+    mixed = with_group_summary(placed, ["bucket"], "node", having="largest != smallest", **summary)
+    masks = exprs(everyone="bit_or(shiftleft(1L, seat))", outsiders="bit_or(shiftleft(bigint(class != largest), seat))")
+    benches = stage(mixed.groupBy("bucket", "tile", "bench").agg(*masks))
+    if benches.isEmpty():
+        return None
+
+    def visits(guests: str, hosts: str) -> DataFrame:
+        tiles = benches.where(f"{hosts} != 0").selectExpr("bucket", "tile AS other").distinct()
+        visiting = benches.where(f"{guests} != 0").join(tiles, "bucket")
+        return visiting.selectExpr("tile", "bench", "other", f"{guests} AS guests")
+
+    both_ways = visits("outsiders", "everyone").union(visits("everyone", "outsiders"))
+    return both_ways.groupBy("tile", "bench", "other").agg(*exprs(guests="bit_or(guests)"))
+
+
 def _first_linked(texts: pa.Table, threshold: float) -> np.ndarray:
     """For each text of a meeting, the first text that verified links connect it with."""
     bands = pc.list_flatten(texts["bands"]).to_numpy().reshape(texts.num_rows, -1)

@@ -38,11 +38,11 @@ def every_pair(rows, threshold=0.8, smoothing=0.01):
         yield {"doc_id": row[0], "class_id": min(set(ids) - {None}, default=None), "class_size": len(ids)}
 
 
-def edited(chance, text, edits):
+def edited(chance, text, edits, vocabulary=5000):
     """A copy with some words deliberately replaced, made up for the test."""
     words = text.split()
     for _ in range(edits):
-        words[chance.randrange(len(words))] = prose(chance, 1)
+        words[chance.randrange(len(words))] = prose(chance, 1, vocabulary)
     return " ".join(words)
 
 
@@ -68,6 +68,14 @@ def test_no_link_is_lost_between_tiles(spark, tangled, tile_texts, threshold, sm
     assert_same_rows(near_duplicate_classes(documents(spark, tangled), similarity, tile_texts), expected)
 
 
+def test_a_crowd_at_the_threshold_fills_several_benches_and_tiles(spark, chance):
+    base = prose(chance, 50)
+    rows = [(n, edited(chance, base, 2, vocabulary=1)) for n in range(400)] + [(400 + n, str(n)) for n in range(50)]
+    expected = list(every_pair(rows))
+    assert 20 < len({row["class_id"] for row in expected if row["class_size"] > 1})
+    assert_same_rows(near_duplicate_classes(documents(spark, rows), Similarity(bands=40), tile_texts=150), expected)
+
+
 def test_odd_rows(spark, chance):
     rows = odd_rows() + [(1, edited(chance, odd_rows()[3][1], 50)), (2, "a b"), (3, "A  b"), (4, "b a"), (5, "b")]
     given, expected = documents(spark, rows), list(every_pair(rows))
