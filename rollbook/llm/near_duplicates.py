@@ -83,8 +83,7 @@ class _Linker:
         entries = self._vectors.selectExpr("node", places, "bands").selectExpr("*", "explode(bands) AS bucket")
         summary = {"members": "count(*)", "leader": "min(node)"}
         buckets = stage(with_group_summary(entries.drop("bands"), ["bucket"], "node", having="members > 1", **summary))
-        homes = stage(buckets.groupBy("node", "places").agg(F.min("leader").alias("home")))
-        classes = self._merge_at_home(homes)
+        classes = self._merge_at_home(buckets.groupBy("node", "places").agg(F.min("leader").alias("home")))
 
         links = self._links_between_classes(buckets, classes)
         if links is None:
@@ -116,7 +115,10 @@ class _Linker:
             return met.select(*texts.columns, "label")
         summary = {"before": "count(*)", "after": "count_if(node = label)"}
         shrunk = with_group_summary(parted, ["home"], "node", having="2 * after <= before", **summary)
-        merged = self._merge_at_home(stage(shrunk.where("node = label").select(*texts.columns)))
+        firsts = stage(shrunk.where("node = label").select(*texts.columns))
+        if firsts.isEmpty():
+            return met.select(*texts.columns, "label")
+        merged = self._merge_at_home(firsts)
         relabelled = met.join(merged.selectExpr("node AS label", "label AS merged"), "label", "left")
         return stage(relabelled.selectExpr(*texts.columns, "coalesce(merged, label) AS label"))
 
@@ -135,7 +137,7 @@ class _Linker:
         guests = invitations.join(seated, ["tile", "bench"]).where("getbit(guests, seat) = 1")
         meeting = "xxhash64(least(tile, other), greatest(tile, other)) AS meeting"
         met = self._meet(guests.selectExpr("node", "class.label AS member", meeting), "meeting")
-        links = met.select("member", *exprs(link="struct(meeting, label)"))
+        links = met.selectExpr("member", "label AS link")
         merges = links.groupBy("link").agg(*exprs(merges="min(member) != max(member)")).where("merges")
         return None if merges.isEmpty() else links
 
