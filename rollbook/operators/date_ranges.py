@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 # Days since 1970 of 1 January 1900 and 2200. A range that reaches either is left open at that end.
 EARLIEST_DAY, LATEST_DAY = -25_567, 84_006
-MAX_RANGES = 32
+# The planner copies the ranges to the other side of a join on the date, so many of them cost more than they save.
+MAX_RANGES = 4
 
 
 def within_requested_dates(column: str, requests: DataFrame, first_day: str, last_day: str) -> Column:

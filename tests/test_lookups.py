@@ -61,4 +61,4 @@ def test_scattered_dates_are_all_covered_by_few_ranges(spark):
     condition = within_requested_dates("day", spark.createDataFrame(zip([*days, None]), "day date"), "day", "day")
     calendar = spark.range(5000).selectExpr("date_add(DATE '2020-01-01', int(id)) AS day")
     covered = {row.day for row in calendar.where(condition).collect()}
-    assert set(days) <= covered and len(covered) < 1200
+    assert set(days) <= covered and len(covered) == MAX_RANGES**2 + MAX_RANGES
