@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import descending, exprs, quoted, struct_of, unused_name, with_exprs
-from rollbook.operators.sizing import is_small, limit
+from rollbook.operators.sizing import fits_one_task, limit
 
 ARRIVAL = ("request_id", "position")
 
@@ -86,7 +86,7 @@ def without(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _split_in_place(stored: DataFrame, writes: DataFrame, key: Sequence[str]) -> Split | None:
     """Split a large table by the hashes of a batch's keys, or return ``None`` if the batch counts too many."""
-    if is_small(stored) or writes.count() > limit(stored.sparkSession, "broadcastKeys.maxRows"):
+    if fits_one_task(stored) or writes.count() > limit(stored.sparkSession, "broadcastKeys.maxRows"):
         return None
     key_hash, addressed = f"xxhash64({', '.join(key)})", unused_name(stored, "_addressed")
     hashes = F.broadcast(writes.selectExpr(f"{key_hash} AS {addressed}"))

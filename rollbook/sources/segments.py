@@ -1,12 +1,12 @@
 """Datasets kept in segments, so that a batch reads and rewrites only the segments that it touches.
 
-A layout is SQL for the segment that a row belongs to.
+A layout is SQL for the segment that a row belongs to: a date or a number, which are far cheaper to sort by than text.
 """
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import unused_name
@@ -16,6 +16,8 @@ from rollbook.sources.files import Folder
 
 # The one layout of attendance, and of whatever else goes by class date.
 BY_CLASS_WEEK = "trunc(class_date, 'week')"
+# What Spark calls the folder of the rows whose segment is null.
+NULL_SEGMENT = "__HIVE_DEFAULT_PARTITION__"
 
 
 def by_key_hash(spark: SparkSession, *key: str) -> str:
@@ -23,10 +25,6 @@ def by_key_hash(spark: SparkSession, *key: str) -> str:
     return f"pmod(xxhash64({', '.join(key)}), {limit(spark, 'keySegments')})"
 
 
-def _segment(layout: str) -> Column:
-    return F.expr(f"coalesce(string({layout}), 'none')")
-
-
 @dataclass(frozen=True)
 class Segments:
     """A dataset divided into the segments that a batch has ``reopened`` and the ``untouched`` rest."""
@@ -40,7 +38,8 @@ class Segments:
         """Reopen the segments that ``rows`` fall into. A dataset that is not laid out so yet is reopened whole."""
         if dataset.layout != layout:
             return cls(layout, dataset, replace(dataset, paths=()))
-        touched = {segment for segment, in rows.select(_segment(layout)).distinct().collect()}
+        distinct = rows.selectExpr(f"{layout} AS segment").distinct()
+        touched = {segment or NULL_SEGMENT for segment, in distinct.selectExpr("string(segment)").collect()}
         reopened = [path for path in dataset.paths if path.rpartition("=")[2] in touched]
         untouched = sorted(set(dataset.paths) - set(reopened))
         return cls(layout, replace(dataset, paths=reopened), replace(dataset, paths=untouched))
@@ -56,7 +55,7 @@ class ReplaceSegments:
 
     def write(self, location: str, previous: Dataset | None) -> Dataset:
         column, layout = unused_name(self.rows, "segment"), self.segments.layout
-        labelled = self.rows.withColumn(column, _segment(layout))
+        labelled = self.rows.withColumn(column, F.expr(layout))
         labelled.hint("rebalance", column).write.parquet(location, partitionBy=column)
         written = [f"{location}/{name}" for name in Folder(self.rows.sparkSession, location).names(column)]
         listed = {name: data_type for name, data_type in self.rows.dtypes if name not in self.private}

@@ -12,8 +12,8 @@ from rollbook.jobs.request_log import apply_request_log
 from rollbook.jobs.sync import sync_attendance
 from rollbook.sources import releases
 from rollbook.sources.catalog import ATTENDANCE, COLLEGE_TABLES
-from rollbook.sources.database import Database, open_database
-from rollbook.sources.segments import BY_CLASS_WEEK
+from rollbook.sources.database import Database, Dataset, open_database
+from rollbook.sources.segments import BY_CLASS_WEEK, ReplaceSegments, Segments
 from tests.support.streams import MARK, SLOT, Inbox, last_written, push_of_marks, sheet
 from tests.support.tables import request, write_database, write_table
 from tests.support.verify import QUERIES
@@ -34,6 +34,16 @@ def test_one_days_marks_rewrite_one_week(spark, tmp_path, output, name):
     assert [row.attended for row in marks.collect()] == [0, 1, 0]
 
 
+@pytest.mark.parametrize("key", [0, 1, None])
+def test_a_batch_finds_its_segment_even_if_that_is_zero_or_null(spark, output, key):
+    rows = spark.sql("SELECT * FROM VALUES (0), (1), (NULL) AS keys(key)")
+    whole = Segments.touched_by(rows, Dataset({"key": "int"}), "key")
+    laid_out = ReplaceSegments(rows, whole).write(output, None)
+    segments = Segments.touched_by(rows.where(rows.key.eqNullSafe(key)), laid_out, "key")
+    assert segments.reopened.read(spark).collect() == [(key,)]
+    assert len(segments.untouched.paths) == 2
+
+
 def test_origins_describe_only_the_latest_run(spark, tmp_path, output):
     source = write_database(tmp_path, attendance_daily=STORED, api_requests=[push_of_marks(1, "2024-02-06")])
     QUERIES["consolidate_attendance"](spark, source, output)
