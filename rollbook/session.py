@@ -19,12 +19,21 @@ SESSION_SETTINGS = {
     # Loading the ICU case tables takes seconds in every JVM, and plain case folding does not need them.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
+# These only make jobs faster, and can only be chosen before the application starts.
+STARTUP_SETTINGS = {
+    # A replay or a stream generates several hundred classes, and the default cache of 100 would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # With a class loader per session, no copy of a session could reuse the classes of another.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line behind each column expression takes several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 CONCURRENT_ACTIONS = 8
 
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line or for tests. Master and resources are left to ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **SESSION_SETTINGS}
+    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **STARTUP_SETTINGS, **SESSION_SETTINGS}
     return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 

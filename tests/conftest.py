@@ -16,9 +16,6 @@ def spark():
         "spark.driver.memory": "4g",
         # Tiny inputs never repay the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        # The tests run the same plans many times, so all sessions share one large cache of generated code.
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.rollbook.keySegments": "4",
         # A zone with daylight saving shows up any dependence on the session's time zone.
