@@ -22,6 +22,7 @@ from rollbook.llm.frames import DOCUMENT_KEY, LARGE_VALUES, workspace
 from rollbook.llm.weighted_minhash import ROUNDING_SLACK, Similarity, sketch_documents
 from rollbook.operators.components import linked_groups
 from rollbook.operators.groups import with_group_summary
+from rollbook.operators.merge import rewrite_addressed
 from rollbook.sources.scratch import stage
 
 TILE_TEXTS = 256
@@ -51,11 +52,18 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), tile_texts: int = TILE_TEXTS
 ) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_classes``, with all its columns: one with the smallest id."""
+    """Exactly one row of each of the ``near_duplicate_classes``, with all its columns: one with the smallest id.
+
+    Documents without a copy are not shuffled, as long as the others count few enough for their keys to be broadcast.
+    """
     key = unused_name(documents, "document")
-    keepers = _classes(documents, similarity, tile_texts).where("key = keeper").select(F.col("key").alias(key))
-    unrepeated = documents.withColumn(key, F.expr(DOCUMENT_KEY)).dropDuplicates([key])
-    return unrepeated.join(keepers.distinct().hint("merge"), key, "left_semi").drop(key)
+    copied = _classes(documents, similarity, tile_texts).where("class_size > 1").withColumnRenamed("key", key)
+    surplus = copied.where(F.col(key) != F.col("keeper")).select(key).distinct()
+
+    def thin_out(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates([key]).join(surplus.hint("merge"), key, "left_anti")
+
+    return rewrite_addressed(documents.withColumn(key, F.expr(DOCUMENT_KEY)), copied, [key], thin_out).drop(key)
 
 
 def _classes(documents: DataFrame, similarity: Similarity, tile_texts: int) -> DataFrame:

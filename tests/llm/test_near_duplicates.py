@@ -85,6 +85,17 @@ def test_odd_rows(spark, chance):
     assert Counter(row["doc_id"] for row in kept) == Counter([1, 2, 4, 5, 9000, 9004, 9005, 9006, 9006, None])
 
 
+@pytest.mark.parametrize("most_keys", [0, 1000], ids=["all shuffled", "only copies shuffled"])
+def test_one_row_of_each_class_stays_in_a_large_table(spark, as_if_large, configure, tangled, most_keys):
+    configure({"spark.rollbook.broadcastKeys.maxRows": most_keys})
+    rows = [*tangled, *tangled[:20], (None, tangled[0][1]), (None, "on its own"), (900, None), (901, "")]
+    given = documents(spark, rows)
+    kept = rows_of(drop_near_duplicates(given, Similarity(bands=40)))
+    assert list(kept[0]) == given.columns and keeps_clashing_columns(kept)
+    assert Counter(row["doc_id"] for row in kept) == Counter({row["class_id"] for row in every_pair(rows)})
+    assert {(row["doc_id"], row["text"]) for row in kept} <= set(rows)
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
 
