@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from rollbook.operators.sizing import fits_one_task, is_small
+from rollbook.operators.sizing import fits_one_task
 from tests.support.expected import EXPECTED
 from tests.support.laws import LAWS
 from tests.support.tables import write_database
@@ -19,9 +19,9 @@ def test_only_commands_with_tests_of_their_own_are_left_out():
 
 @pytest.mark.parametrize("name", CHECKED)
 def test_dirty_data_by_the_plans_for_small_and_large_tables(spark, request, monkeypatch, dirty_database, name):
-    sizings = {"ordering.fits_one_task": Mock(wraps=fits_one_task), "merge.is_small": Mock(wraps=is_small)}
-    for function, spy in sizings.items():
-        monkeypatch.setattr(f"rollbook.operators.{function}", spy)
+    sizings = {module: Mock(wraps=fits_one_task) for module in ("ordering", "merge")}
+    for module, spy in sizings.items():
+        monkeypatch.setattr(f"rollbook.operators.{module}.fits_one_task", spy)
     assert verify(name, QUERIES[name](spark, dirty_database), dirty_database)
     if any(spy.called for spy in sizings.values()):
         request.getfixturevalue("as_if_large")
