@@ -15,7 +15,15 @@ from rollbook.plans import attendance, past_lookups, sheets, students
 from rollbook.plans.backlog import Backlog
 from rollbook.plans.lookups import DIRECT_QUESTION_ID, PARAMETERS, direct_question, within_requested_months
 from rollbook.session import concurrently
-from rollbook.sources.catalog import ATTENDANCE, FACULTY, RESULT_SUBJECTS, RESULTS_SEMESTER, STUDENTS, SUBJECTS
+from rollbook.sources.catalog import (
+    ATTENDANCE,
+    FACULTY,
+    REQUESTS,
+    RESULT_SUBJECTS,
+    RESULTS_SEMESTER,
+    STUDENTS,
+    SUBJECTS,
+)
 from rollbook.sources.database import Database, Dataset, open_database
 from rollbook.sources.releases import publish
 from rollbook.sources.scratch import scratch_location, short_lived_scratch, stage
@@ -70,7 +78,7 @@ def point_in_time_lookups(
     one. Given a ``route`` and its ``params``, only that question is answered, as if asked at the end of the log. With
     ``after``, the log ends at that request. The answers are published as ``lookup_answers``.
     """
-    database = open_database(spark, source)
+    database = open_database(spark, source).sized_for(REQUESTS.name)
     if params and not route:
         raise ValueError("params need the route that they belong to")
     question = direct_question(database.spark, route, params or {}) if route else None

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame
 from rollbook.functions.sql import with_exprs
 
 
-def join_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str], origin: int = 0) -> DataFrame:
     """Pair each ``point`` with the spans of its key for which ``first <= point <= last``.
 
     A join on the keys alone would try every point against every span, and expanding spans would let one absurd
     length blow up. So each span is filed under the one or two cells that it touches in a grid as wide as itself,
-    and a point looks into one cell per grid that its key uses.
+    and a point looks into one cell per grid that its key uses. Every grid has a cell that begins at ``origin``, so a
+    span that begins there is filed only once.
     """
 
     def cell(position: str) -> str:
-        return f"shiftright(bigint({position}), _grid)"
+        return f"shiftright(bigint({position}) - ({origin}L), _grid)"
 
     gridded = with_exprs(spans, _grid="IF(last = first, 0, length(bin(bigint(last) - first)))")
     filed = with_exprs(gridded, _cell=f"explode(sequence({cell('first')}, {cell('last')}))")

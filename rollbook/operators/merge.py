@@ -15,6 +15,9 @@ from rollbook.functions.sql import descending, exprs, quoted, struct_of, unused_
 from rollbook.operators.sizing import fits_one_task, limit
 
 ARRIVAL = ("request_id", "position")
+# A Bloom filter this full lets about one in 200 of the other keys through.
+ENTRIES_PER_WORD, BITS_PER_ENTRY = 4, 4
+MIN_FILTER_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -85,21 +88,43 @@ def without(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _split_in_place(stored: DataFrame, writes: DataFrame, key: Sequence[str]) -> Split | None:
-    """Split a large table by the hashes of a batch's keys, or return ``None`` if the batch counts too many."""
-    if fits_one_task(stored) or writes.count() > limit(stored.sparkSession, "broadcastKeys.maxRows"):
+    """Split a large table by the hashes of a batch's keys, or return ``None`` if they cannot be broadcast."""
+    if fits_one_task(stored):
         return None
+    if writes.count() > limit(stored.sparkSession, "broadcastKeys.maxRows"):
+        # Keys that differ only in their first column tend to be written together, as the marks of one lesson are.
+        return _split_by_filter(stored, writes, key[1:] or key)
     key_hash, addressed = f"xxhash64({', '.join(key)})", unused_name(stored, "_addressed")
     hashes = F.broadcast(writes.selectExpr(f"{key_hash} AS {addressed}"))
     is_addressed = F.expr(f"{key_hash} = {addressed}")
     return Split(stored.join(hashes, is_addressed, "left_semi"), stored.join(hashes, is_addressed, "left_anti"))
 
 
+def _split_by_filter(stored: DataFrame, writes: DataFrame, columns: Sequence[str]) -> Split | None:
+    """Split a table by a Bloom filter of a batch's ``columns``, or return ``None`` if even that is too large.
+
+    The filter is a table of 64-bit words. It finds every row that agrees with some write, and a few others.
+    """
+    hashed, word, bits = (unused_name(stored, name) for name in ("_hashed", "_word", "_bits"))
+    hashing = {hashed: f"xxhash64({', '.join(columns)})"}
+    entries = writes.select(*exprs(**hashing))
+    words = max(MIN_FILTER_WORDS, entries.select(F.approx_count_distinct(hashed)).first()[0] // ENTRIES_PER_WORD)
+    if words > limit(stored.sparkSession, "broadcastKeys.maxRows"):
+        return None
+    place = f"pmod({hashed}, {words})"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {58 - 6 * i}) & 63))" for i in range(BITS_PER_ENTRY))
+    bloom = entries.groupBy(*exprs(**{word: place})).agg(*exprs(**{bits: f"bit_or({mask})"}))
+    probed = with_exprs(stored, **hashing).join(F.broadcast(bloom), F.expr(f"{place} = {word}"), "left")
+    is_addressed = F.expr(f"(({mask}) & ~{bits}) <=> 0")
+    return Split(*(probed.where(side).drop(hashed, word, bits) for side in (is_addressed, ~is_addressed)))
+
+
 def rewrite_addressed(
     stored: DataFrame, writes: DataFrame, key: Sequence[str], rewrite: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """``rewrite(stored)``, for a function that only changes the rows that ``writes`` address.
 
-    A large table is not shuffled for a small batch: its other rows pass straight through.
+    A large table is not shuffled for a batch: its other rows pass straight through.
     """
     split = _split_in_place(stored, writes, key)
     return rewrite(stored) if split is None else split.others.unionByName(rewrite(split.addressed))

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.session import with_settings
+
 # Session settings, with their defaults.
 LIMITS = {
     # An input with fewer bytes than this per core is small: shuffling it costs less than leaving cores idle.
     "spark.rollbook.smallInput.bytesPerCore": 2 << 20,
-    # The most rows that a batch may have for its keys to go to every executor, as eight-byte hashes.
+    # The most eight-byte hashes of a batch's keys, or else words of a filter of them, that go to every executor.
     "spark.rollbook.broadcastKeys.maxRows": 4_000_000,
     # The most rows that a lookup table of a few short columns may have to go to every executor.
     "spark.rollbook.broadcastTable.maxRows": 200_000,
@@ -14,8 +16,12 @@ LIMITS = {
     "spark.rollbook.slice.minRows": 250_000,
     # Streams keep a table that is addressed by key in this many segments.
     "spark.rollbook.keySegments": 32,
+    # A job that shuffles a whole table starts with one partition for this many bytes of its files.
+    "spark.rollbook.shuffle.bytesPerPartition": 2 << 20,
 }
 TINY_BYTES = 1 << 20
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def limit(spark: SparkSession, name: str) -> int:
@@ -40,6 +46,16 @@ def fits_one_task(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) < limit(rows.sparkSession, "smallInput.bytesPerCore")
 
 
+def session_for_shuffling(rows: DataFrame) -> SparkSession:
+    """A session whose shuffles have enough partitions for ``rows``, so that more rows mean more tasks, not larger."""
+    spark = rows.sparkSession
+    wanted = _estimated_bytes(rows) // limit(spark, "shuffle.bytesPerPartition")
+    given = int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS))
+    if wanted <= given:
+        return spark
+    return with_settings(spark, dict.fromkeys((INITIAL_PARTITIONS, SHUFFLE_PARTITIONS), str(wanted)))
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. A large or tiny one is not shuffled."""
     if is_small(rows) and _estimated_bytes(rows) > TINY_BYTES:

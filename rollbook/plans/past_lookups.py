@@ -11,6 +11,7 @@ from rollbook.functions.dates import parse_day, weekday_name
 from rollbook.functions.sql import exprs, with_exprs
 from rollbook.functions.text import folded, lowered
 from rollbook.operators.intervals import join_covering
+from rollbook.operators.merge import split_addressed
 from rollbook.operators.ordering import with_position
 from rollbook.plans import lookups
 from rollbook.plans.calendar import CalendarHistory
@@ -69,8 +70,9 @@ def periods_on(questions: DataFrame, slots: DataFrame) -> DataFrame:
 def marks_exist(questions: DataFrame, marks: DataFrame) -> DataFrame:
     """Whether a lesson had marks yet; null for an incomplete question."""
     asked = questions.select("point", *lowered(*LESSON_TEXT), parse_day("date").alias("class_date"))
-    taken = marks.select(*lowered(*LESSON_TEXT), "class_date", *SPAN).distinct()
-    found = join_covering(asked, taken, [*LESSON_TEXT, "class_date"]).select("point", F.lit(True).alias("found"))
+    lesson = [*LESSON_TEXT, "class_date"]
+    taken = split_addressed(marks.select(*lowered(*LESSON_TEXT), "class_date", *SPAN), asked, lesson).addressed
+    found = join_covering(asked, stage(taken.distinct()), lesson).select("point", F.lit(True).alias("found"))
     return asked.join(found.distinct(), "point", "left").selectExpr("point", lookups.MARKS_EXIST)
 
 
@@ -78,6 +80,9 @@ def marks_of_month(questions: DataFrame, marks: DataFrame, students: DataFrame)
     """A month's marks in a subject, for those who were a department's students at the time."""
     asked = questions.select("point", *lowered("department"), *exprs(**lookups.COURSE), "year", "month")
     dated = marks.select(*lookups.MARK_COLUMNS, *exprs(**MONTH_KEY), *SPAN)
-    wanted = dated.join(asked.select(*MONTH_KEY).distinct(), list(MONTH_KEY), "left_semi")
+    wanted = stage(split_addressed(dated, asked, list(MONTH_KEY)).addressed)
+    # The spans of all stored marks begin at the earliest question.
+    origin = wanted.selectExpr("coalesce(min(first), 0)").first()[0]
     members = join_covering(asked, students.select("sbrn", *lowered("department"), *SPAN), ["department"]).drop(*SPAN)
-    return join_covering(members, stage(wanted), ["sbrn", *MONTH_KEY]).select("point", *lookups.MARK_COLUMNS)
+    found = join_covering(members.where(F.col("point") >= origin), wanted, ["sbrn", *MONTH_KEY], origin)
+    return found.select("point", *lookups.MARK_COLUMNS)

@@ -1,5 +1,6 @@
 """Spark session set-up, and running independent Spark actions side by side."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +20,12 @@ SESSION_SETTINGS = {
     # Loading the ICU case tables takes seconds in every JVM, and plain case folding does not need them.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
+# The most bytes that a task takes from files or from a shuffle. Marks compress to a few bytes each, so Spark's
+# defaults would give one task more of them than it can sort in memory.
+TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+}
 # These only make jobs faster, and can only be chosen before the application starts.
 STARTUP_SETTINGS = {
     # A replay or a stream generates several hundred classes, and the default cache of 100 would compile them again.
@@ -34,7 +41,7 @@ CONCURRENT_ACTIONS = 8
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line or for tests. Master and resources are left to ``spark-submit``."""
     defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **STARTUP_SETTINGS, **SESSION_SETTINGS}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**defaults, **TASK_BYTES, **(settings or {})}).getOrCreate()
 
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
@@ -47,9 +54,16 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return copy
 
 
+def _bytes(size: str) -> int:
+    """A size as Spark's settings spell it, such as ``128m`` or ``64MB``."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """A session with the settings that the college rules rely on. Databases are opened in one."""
-    return with_settings(spark, SESSION_SETTINGS)
+    lowered = {name: str(most) for name, most in TASK_BYTES.items() if _bytes(spark.conf.get(name)) > most}
+    return with_settings(spark, {**SESSION_SETTINGS, **lowered})
 
 
 @contextmanager

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import quoted
+from rollbook.operators.sizing import session_for_shuffling
 from rollbook.session import prepare, with_settings
 from rollbook.sources.catalog import (
     COLLEGE_TABLES,
@@ -97,6 +98,10 @@ class Database:
         """The tables that clients may download."""
         return {name: table for name, table in self.tables.items() if name not in NEVER_SYNCED}
 
+    def sized_for(self, name: str) -> "Database":
+        """This database in a session that can shuffle the whole of a table in tasks of bounded size."""
+        return replace(self, spark=session_for_shuffling(self.read(name)))
+
     def with_datasets(self, datasets: Mapping[str, Dataset]) -> "Database":
         return replace(self, datasets={**self.datasets, **datasets})
 
