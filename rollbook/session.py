@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loading the ICU case tables takes seconds in every JVM, and plain case folding does not need them.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A task that writes into several folders keeps a file open in each, where it would otherwise sort all its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
 }
 # The most bytes that a task takes from files or from a shuffle. Marks compress to a few bytes each, so Spark's
 # defaults would give one task more of them than it can sort in memory.

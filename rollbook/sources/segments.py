@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import unused_name
-from rollbook.operators.sizing import limit
+from rollbook.operators.sizing import fits_one_task, limit
 from rollbook.sources.database import Dataset
 from rollbook.sources.files import Folder
 
@@ -47,7 +47,11 @@ class Segments:
 
 @dataclass(frozen=True)
 class ReplaceSegments:
-    """Write ``rows`` in place of the reopened segments. ``private`` columns are stored but not listed for readers."""
+    """Write ``rows`` in place of the reopened segments. ``private`` columns are stored but not listed for readers.
+
+    Small segments are gathered into one file each. Large ones are written by the tasks that hold their rows, so the
+    rows that a merge passes by are never shuffled.
+    """
 
     rows: DataFrame
     segments: Segments
@@ -56,7 +60,9 @@ class ReplaceSegments:
     def write(self, location: str, previous: Dataset | None) -> Dataset:
         column, layout = unused_name(self.rows, "segment"), self.segments.layout
         labelled = self.rows.withColumn(column, F.expr(layout))
-        labelled.hint("rebalance", column).write.parquet(location, partitionBy=column)
+        if fits_one_task(self.segments.reopened.read(self.rows.sparkSession)):
+            labelled = labelled.hint("rebalance", column)
+        labelled.write.parquet(location, partitionBy=column)
         written = [f"{location}/{name}" for name in Folder(self.rows.sparkSession, location).names(column)]
         listed = {name: data_type for name, data_type in self.rows.dtypes if name not in self.private}
         return Dataset(listed, [*self.segments.untouched.paths, *written], layout=layout)

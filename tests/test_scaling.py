@@ -24,6 +24,7 @@ STORED = [
 VARIANT = {**STORED[0], "section": "A ", "attended": 1}
 PASSING_MARKS_BY = [
     "point_in_time_lookups",
+    "stream_changes",
 ]
 
 
