@@ -26,6 +26,7 @@ PASSING_MARKS_BY = [
     "point_in_time_lookups",
     "stream_changes",
     "poll_attendance_replica",
+    "stream_mark_attendance",
 ]
 
 
