@@ -15,7 +15,7 @@ from rollbook.plans.audit import QUARANTINED_SHEETS, audit_trail
 from rollbook.plans.replica import Replica
 from rollbook.plans.schemas import WorkingCopy
 from rollbook.plans.sheets import SHEET_ARRIVAL, judge_sheets, once_each, sheet_audit_trail, sheet_marks
-from rollbook.sources.catalog import ATTENDANCE, SHEETS
+from rollbook.sources.catalog import ATTENDANCE, REQUESTS, SHEETS
 from rollbook.sources.database import Database, open_database, resume_database
 from rollbook.sources.releases import publish
 from rollbook.sources.scratch import stage, stage_all
@@ -47,7 +47,7 @@ def consolidate_attendance(spark: SparkSession, source: str, output: str | None
     The table is laid out by the week of the class date, so that reports on a day or a month skip all other files.
     The origins describe this run and do not become a column of the table.
     """
-    database = open_database(spark, source)
+    database = open_database(spark, source).sized_for(REQUESTS.name)
     pushes, sheets = stage_all(ATTENDANCE_PUSH.read(database.requests()), _judged_sheets(database))
     marks = marks_from_both_sources(ATTENDANCE_PUSH.records(pushes), sheet_marks(sheets))
     marks = with_exprs(marks, origin="IF(from_sheet = 1, 'sheet', 'push')")

@@ -27,6 +27,7 @@ PASSING_MARKS_BY = [
     "stream_changes",
     "poll_attendance_replica",
     "stream_mark_attendance",
+    "consolidate_attendance",
 ]
 
 
