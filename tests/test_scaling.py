@@ -28,6 +28,7 @@ PASSING_MARKS_BY = [
     "poll_attendance_replica",
     "stream_mark_attendance",
     "consolidate_attendance",
+    "stream_upsert_attendance",
 ]
 
 
