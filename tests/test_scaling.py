@@ -29,6 +29,7 @@ PASSING_MARKS_BY = [
     "stream_mark_attendance",
     "consolidate_attendance",
     "stream_upsert_attendance",
+    "sync_attendance",
 ]
 
 
