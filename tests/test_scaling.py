@@ -30,6 +30,7 @@ PASSING_MARKS_BY = [
     "consolidate_attendance",
     "stream_upsert_attendance",
     "sync_attendance",
+    "mark_attendance",
 ]
 
 
