@@ -11,7 +11,7 @@ from rollbook.plans import attendance, audit, results, sheets, students, timetab
 from rollbook.plans.backlog import PUSH_ROUTES, Backlog
 from rollbook.plans.feeds import feed_summaries
 from rollbook.session import concurrently
-from rollbook.sources.catalog import ATTENDANCE, SHEETS, STUDENTS, SUBJECTS, TIMETABLE
+from rollbook.sources.catalog import ATTENDANCE, REQUESTS, SHEETS, STUDENTS, SUBJECTS, TIMETABLE
 from rollbook.sources.database import Database, dataset_name, resume_database
 from rollbook.sources.releases import Release, appended
 from rollbook.sources.scratch import scratch_location, short_lived_scratch, stage
@@ -30,7 +30,7 @@ def apply_request_log(
     log was read, so the next run with the same ``output`` takes only what is new. The result is each table's row
     count and greatest ``last_updated``.
     """
-    database = resume_database(spark, source, output, "apply_request_log")
+    database = resume_database(spark, source, output, "apply_request_log").sized_for(REQUESTS.name)
     is_pending, last_request_id = _pending_requests(database, until)
     is_submitted = F.lit(True) if until is None else F.col("submitted_at") <= moment(until)
     output = output or scratch_location(spark, "output")

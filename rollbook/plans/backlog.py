@@ -46,7 +46,7 @@ def _split_by_route(requests: DataFrame) -> tuple[dict[str, DataFrame], DataFram
     if is_small(requests):
         return dict.fromkeys(PUSH_ROUTES, requests), requests
     folder = F.when((F.col("route") == "push") & F.col("table_name").isin(*PUSH_ROUTES), F.col("table_name"))
-    dealt = stage(requests.withColumn("folder", folder), partition_by="folder")
+    dealt = stage(requests.withColumn("folder", folder), partition_by="folder", options={"compression": "zstd"})
     return {name: dealt.where(F.col("folder") == name) for name in PUSH_ROUTES}, dealt.where("folder IS NULL")
 
 
