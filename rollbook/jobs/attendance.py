@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import day
 from rollbook.functions.sql import descending, exprs, struct_of, with_exprs
 from rollbook.functions.text import fold
-from rollbook.operators.merge import upsert
+from rollbook.operators.merge import split_addressed, upsert
 from rollbook.operators.sizing import spread
 from rollbook.plans.attendance import ATTENDANCE_PUSH, MIXED_ARRIVAL, NEWEST_WINS, marks_from_both_sources, open_weeks
 from rollbook.plans.audit import QUARANTINED_SHEETS, audit_trail
@@ -68,15 +68,17 @@ def collapse_attendance_variants(spark: SparkSession, source: str, output: str |
     """Merge marks stored under several spellings, which reports that ignore case would count twice.
 
     The newest copy gives the values. In the result, though not in the table, ``copies`` counts them and ``disagree``
-    says whether they differed.
+    says whether they differed. Of a mark without copies, only the hash of its key is shuffled.
     """
-    database = open_database(spark, source)
+    database = open_database(spark, source).sized_for(ATTENDANCE.name)
     spelled = ("subject_id", "semester", "section")
     findings = {"copies": "bigint", "disagree": "boolean"}
     weeks = open_weeks(database, database.read(ATTENDANCE.name), **findings)
     values = struct_of(name for name in weeks.rows.columns if name not in (*ATTENDANCE.key, *findings))
     marks = weeks.rows.withColumnsRenamed({name: f"exact_{name}" for name in spelled})
-    marks = spread(marks, "sbrn", "class_date").withColumns({name: fold(f"exact_{name}") for name in spelled})
+    marks = spread(marks, "class_date").withColumns({name: fold(f"exact_{name}") for name in spelled})
+    marks = marks.withColumn("_mark", F.xxhash64(*ATTENDANCE.key))
+    copied, single = split_addressed(marks, stage(marks.groupBy("_mark").count().where("count > 1")), ["_mark"])
     newest_first = ["last_updated IS NULL", descending("last_updated", "timestamp_ntz")]
     preference = struct_of([*newest_first, *(f"exact_{name}" for name in spelled)])
     summary = exprs(
@@ -84,7 +86,8 @@ def collapse_attendance_variants(spark: SparkSession, source: str, output: str |
         copies="count(*)",
         disagree="min(attended) != max(attended)",
     )
-    groups = marks.groupBy(*ATTENDANCE.key).agg(*summary)
+    alone = exprs(newest=values, copies="1L", disagree="IF(attended IS NULL, NULL, false)")
+    groups = copied.groupBy(*ATTENDANCE.key).agg(*summary).union(single.select(*ATTENDANCE.key, *alone))
     published = publish(database, output, weeks.writes(groups.select("*", "newest.*")))
     return WorkingCopy.of(published, ATTENDANCE.name, **findings).rows.select(*ATTENDANCE.columns, *findings)
 

@@ -32,6 +32,7 @@ PASSING_MARKS_BY = [
     "sync_attendance",
     "mark_attendance",
     "apply_request_log",
+    "collapse_attendance_variants",
 ]
 
 
