@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.sql import exprs, literal, quoted
 from rollbook.functions.wire import iso_timestamp, json_record, row_key
 from rollbook.operators.ordering import with_rank
-from rollbook.operators.sizing import spread
+from rollbook.operators.sizing import exceed, spread
 from rollbook.plans.feeds import (
     change_time,
     changed_rows,
@@ -26,7 +26,7 @@ from rollbook.plans.feeds import (
 )
 from rollbook.sources.catalog import ATTENDANCE, FACULTY, STUDENTS, TIMETABLE, Table
 from rollbook.sources.database import Database, Dataset, dataset_name, open_database
-from rollbook.sources.releases import ExportJson, Release, Write, publish
+from rollbook.sources.releases import ExportGzippedJson, ExportJson, Release, Write, publish
 
 FEED_SUMMARY = "feed_summary"
 FEED_TOTALS = "feed_totals"
@@ -161,12 +161,14 @@ def export_json(spark: SparkSession, source: str, output: str | None = None) ->
     """Export every table that has files, for a new desktop's first sync, and describe what was written.
 
     The files are read back, and the release is only committed if their row counts and checksums equal the tables'.
+    They are gzipped if the tables are larger than ``spark.rollbook.plainExport.maxBytes``.
     """
     database = open_database(spark, source)
     tables = [t for t in database.synced_tables.values() if database.datasets[dataset_name(t.name)].paths]
     stored = {table.name: database.read(dataset_name(table.name)) for table in tables}
     release = Release(database, output)
-    release.write({feed_name(t.name): ExportJson(spread(stored[t.name], *map(quoted, t.key))) for t in tables})
+    export = ExportGzippedJson if exceed(stored.values(), "plainExport.maxBytes") else ExportJson
+    release.write({feed_name(t.name): export(spread(stored[t.name], *map(quoted, t.key))) for t in tables})
 
     files = release.database.datasets
     written = reduce(DataFrame.union, (_read_back(database.spark, files[feed_name(t.name)], t) for t in tables))

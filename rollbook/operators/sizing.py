@@ -1,5 +1,7 @@
 """Choices that depend on how much data there is."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.session import with_settings
@@ -18,6 +20,8 @@ LIMITS = {
     "spark.rollbook.keySegments": 32,
     # A job that shuffles a whole table starts with one partition for this many bytes of its files.
     "spark.rollbook.shuffle.bytesPerPartition": 2 << 20,
+    # A full export is gzipped if its tables' files have more bytes than this.
+    "spark.rollbook.plainExport.maxBytes": 16 << 20,
 }
 TINY_BYTES = 1 << 20
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -46,6 +50,12 @@ def fits_one_task(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) < limit(rows.sparkSession, "smallInput.bytesPerCore")
 
 
+def exceed(tables: Collection[DataFrame], name: str) -> bool:
+    """Whether the files behind ``tables`` together have more bytes than ``spark.rollbook.<name>``."""
+    total = sum(map(_estimated_bytes, tables))
+    return any(total > limit(rows.sparkSession, name) for rows in tables)
+
+
 def session_for_shuffling(rows: DataFrame) -> SparkSession:
     """A session whose shuffles have enough partitions for ``rows``, so that more rows mean more tasks, not larger."""
     spark = rows.sparkSession

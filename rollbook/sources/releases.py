@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 from hashlib import sha256
 from threading import Lock
-from typing import Any
+from typing import Any, ClassVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -65,12 +65,20 @@ class ExportJson:
     """Write one JSON object per line, with explicit nulls and ISO dates and times, keeping the rows' order."""
 
     rows: DataFrame
+    compression: ClassVar[str | None] = None
 
     def write(self, location: str, previous: Dataset | None) -> Dataset:
-        self.rows.selectExpr(*wire_columns(self.rows)).write.json(location, ignoreNullFields=False)
+        spelled = self.rows.selectExpr(*wire_columns(self.rows))
+        spelled.write.json(location, compression=self.compression, ignoreNullFields=False)
         return Dataset(dict(self.rows.dtypes), [location], "json")
 
 
+class ExportGzippedJson(ExportJson):
+    """Write the same lines into ``.json.gz`` files."""
+
+    compression = "gzip"
+
+
 Write = DataFrame | Replace | Append | ReplaceSegments | ExportJson
 
 

@@ -1,6 +1,9 @@
 """A large table is not shuffled for a batch, and more rows mean more tasks, not larger ones."""
 
+import gzip
+import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -116,3 +119,13 @@ def test_a_tasks_share_of_bytes_is_lowered_but_never_raised(spark, given, used):
     for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
         caller.conf.set(setting, given)
         assert (prepare(caller).conf.get(setting), caller.conf.get(setting)) == (used, given)
+
+
+def test_a_large_export_is_gzipped(spark, configure, source, output):
+    configure({"spark.rollbook.plainExport.maxBytes": 1000})
+    verify("export_json", QUERIES["export_json"](spark, source, output), source)
+    assert all(part.name.endswith(".json.gz") for part in Path(output).glob("*/*_feed/part-*"))
+    packed = b"".join(part.read_bytes() for part in Path(output).glob("*/attendance_daily_feed/part-*"))
+    text = gzip.decompress(packed)
+    assert [list(json.loads(line)) for line in text.splitlines()] == [list(ATTENDANCE.columns)] * (len(STORED) + 1)
+    assert len(packed) < len(text) / 10
