@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -129,3 +130,15 @@ def test_a_large_export_is_gzipped(spark, configure, source, output):
     text = gzip.decompress(packed)
     assert [list(json.loads(line)) for line in text.splitlines()] == [list(ATTENDANCE.columns)] * (len(STORED) + 1)
     assert len(packed) < len(text) / 10
+
+
+@pytest.mark.parametrize("name", ["off_schedule_marks"])
+def test_a_report_has_partitions_in_proportion_to_the_table(spark, configure, capsys, source, name):
+    size = Path(source, f"{ATTENDANCE.name}.parquet").stat().st_size
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    for partitions in (8, 16):
+        configure({"spark.rollbook.shuffle.bytesPerPartition": size // partitions})
+        report = QUERIES[name](spark, source)
+        report.explain()
+        assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)) == {str(partitions)}
+    assert verify(name, report, source)
