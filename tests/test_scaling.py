@@ -132,7 +132,7 @@ def test_a_large_export_is_gzipped(spark, configure, source, output):
     assert len(packed) < len(text) / 10
 
 
-@pytest.mark.parametrize("name", ["off_schedule_marks"])
+@pytest.mark.parametrize("name", ["off_schedule_marks", "monthly_register"])
 def test_a_report_has_partitions_in_proportion_to_the_table(spark, configure, capsys, source, name):
     size = Path(source, f"{ATTENDANCE.name}.parquet").stat().st_size
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
