@@ -37,6 +37,7 @@ PASSING_MARKS_BY = [
     "mark_attendance",
     "apply_request_log",
     "collapse_attendance_variants",
+    "attendance_push_effects",
 ]
 
 
