@@ -16,8 +16,8 @@ from rollbook.plans.replica import Replica
 from rollbook.plans.schemas import WorkingCopy
 from rollbook.plans.sheets import SHEET_ARRIVAL, judge_sheets, once_each, sheet_audit_trail, sheet_marks
 from rollbook.sources.catalog import ATTENDANCE, REQUESTS, SHEETS
-from rollbook.sources.database import Database, open_database, resume_database
-from rollbook.sources.releases import publish
+from rollbook.sources.database import DENSE_COMPRESSION, Database, open_database, resume_database
+from rollbook.sources.releases import Replace, publish
 from rollbook.sources.scratch import stage, stage_all
 
 REPLICA = "attendance_replica"
@@ -101,6 +101,7 @@ def poll_attendance_replica(
     it never runs ahead of the stored rows. ``missed_marks`` holds the server's rows that the replica lacks.
     """
     database = resume_database(spark, source, output, "poll_attendance_replica")
+    database = database.sized_for(REQUESTS.name, REPLICA if database.progress else ATTENDANCE.name)
     saved, requests, received_on = database.progress, database.requests(), F.to_date("received_at")
     if saved:
         replica = Replica(database.read(REPLICA), database.read(MISSED_MARKS), saved["cursor"])
@@ -118,5 +119,5 @@ def poll_attendance_replica(
     ).first()
 
     polled = replica.after_nightly_polls(ATTENDANCE_PUSH.records(pushes))
-    writes = {REPLICA: polled.marks, MISSED_MARKS: polled.missed}
+    writes = {REPLICA: Replace(polled.marks, DENSE_COMPRESSION), MISSED_MARKS: polled.missed}
     return publish(database, output, writes, cursor=polled.cursor, **reached.asDict()).read(REPLICA)

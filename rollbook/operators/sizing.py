@@ -56,10 +56,9 @@ def exceed(tables: Collection[DataFrame], name: str) -> bool:
     return any(total > limit(rows.sparkSession, name) for rows in tables)
 
 
-def session_for_shuffling(rows: DataFrame) -> SparkSession:
-    """A session whose shuffles have enough partitions for ``rows``, so that more rows mean more tasks, not larger."""
-    spark = rows.sparkSession
-    wanted = _estimated_bytes(rows) // limit(spark, "shuffle.bytesPerPartition")
+def session_for_shuffling(spark: SparkSession, tables: Collection[DataFrame]) -> SparkSession:
+    """``spark`` with enough shuffle partitions for any of ``tables``, so that more rows mean more tasks, not larger."""
+    wanted = max(map(_estimated_bytes, tables)) // limit(spark, "shuffle.bytesPerPartition")
     given = int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS))
     if wanted <= given:
         return spark

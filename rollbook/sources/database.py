@@ -26,6 +26,8 @@ RELEASE_PREFIX = "release-"
 CONTENTS_FILE = "contents.json"
 # Clients name their own tables, so those are listed apart from inputs and logs.
 CLIENT_TABLE_PREFIX = "client/"
+# The codec of the largest tables, whose files it makes far smaller than Spark's default does.
+DENSE_COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -98,9 +100,10 @@ class Database:
         """The tables that clients may download."""
         return {name: table for name, table in self.tables.items() if name not in NEVER_SYNCED}
 
-    def sized_for(self, name: str) -> "Database":
-        """This database in a session that can shuffle the whole of a table in tasks of bounded size."""
-        return replace(self, spark=session_for_shuffling(self.read(name)))
+    def sized_for(self, *tables: str | DataFrame) -> "Database":
+        """This database in a session that can shuffle whole tables, named or staged, in tasks of bounded size."""
+        frames = [self.read(table) if isinstance(table, str) else table for table in tables]
+        return replace(self, spark=session_for_shuffling(self.spark, frames))
 
     def with_datasets(self, datasets: Mapping[str, Dataset]) -> "Database":
         return replace(self, datasets={**self.datasets, **datasets})

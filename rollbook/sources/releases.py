@@ -33,9 +33,10 @@ class Replace:
     """Write a dataset anew. A bare DataFrame means this."""
 
     rows: DataFrame
+    compression: str | None = None
 
     def write(self, location: str, previous: Dataset | None) -> Dataset:
-        self.rows.write.parquet(location)
+        self.rows.write.parquet(location, compression=self.compression)
         return Dataset(dict(self.rows.dtypes), [location], key=previous.key if previous else ())
 
 

@@ -4,15 +4,17 @@ import gzip
 import json
 import re
 from datetime import date, datetime
+from hashlib import sha256
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from rollbook.operators.intervals import join_covering
 from rollbook.operators.merge import split_addressed
 from rollbook.session import prepare
-from rollbook.sources.catalog import ATTENDANCE
+from rollbook.sources.catalog import ATTENDANCE, REQUESTS, SHEETS
 from tests.support.streams import CLASS, MARK, SLOT, sheet
 from tests.support.tables import request, write_database
 from tests.support.verify import QUERIES, verify
@@ -39,6 +41,10 @@ PASSING_MARKS_BY = [
     "collapse_attendance_variants",
     "attendance_push_effects",
 ]
+GROWING_WITH = [
+    ("poll_attendance_replica", ATTENDANCE.name),
+    ("poll_attendance_replica", REQUESTS.name),
+]
 
 
 @pytest.fixture(scope="module")
@@ -143,3 +149,54 @@ def test_a_report_has_partitions_in_proportion_to_the_table(spark, configure, ca
         report.explain()
         assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)) == {str(partitions)}
     assert verify(name, report, source)
+
+
+def lopsided_database(folder, large):
+    """One lesson, made up for the test, with many students in the table ``large`` and a single one in the others."""
+
+    def pupils(table):
+        return [sha256(str(number).encode()).hexdigest() for number in range(1000 if table == large else 1)]
+
+    pushed = {**MARK, "class_date": "2024-02-06", "attended": 1, "last_updated": "2024-03-01T00:00:00"}
+    roll_call = [{"sbrn": sbrn, "present": True} for sbrn in pupils(SHEETS.name)]
+    return write_database(
+        folder,
+        timetable_slots=[SLOT],
+        attendance_daily=[{**STORED[0], "sbrn": sbrn} for sbrn in pupils(ATTENDANCE.name)],
+        attendance_sheets=[{**sheet(1, "2024-02-06"), "attendance": roll_call}],
+        api_requests=[request(1, "push", ATTENDANCE.name, [pushed | {"sbrn": sbrn} for sbrn in pupils(REQUESTS.name)])],
+    )
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The plans of the DataFrames that were written so far."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
+@pytest.mark.parametrize(("name", "large"), GROWING_WITH)
+def test_marks_have_partitions_in_proportion_to_the_larger_input(spark, configure, written, tmp_path, name, large):
+    folder = lopsided_database(tmp_path, large)
+    configure({"spark.rollbook.shuffle.bytesPerPartition": Path(folder, f"{large}.parquet").stat().st_size // 16})
+    result = QUERIES[name](spark, folder)
+    plans = "".join([*written, result._jdf.queryExecution().executedPlan().toString()])
+    by = "sbrn|sheet_id" if large == SHEETS.name else "sbrn"
+    assert min(map(int, re.findall(rf"hashpartitioning\((?:{by})#.*, (\d+)\)", plans))) >= 12
+    assert verify(name, result, folder)
+
+
+def codecs_of(files):
+    footers = [pq.read_metadata(path) for path in files]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def test_the_replica_is_densely_compressed(spark, source, output):
+    QUERIES["poll_attendance_replica"](spark, source, output)
+    assert codecs_of(Path(output).glob("*/attendance_replica/part-*")) == {"ZSTD"}
