@@ -107,9 +107,13 @@ class WorkingCopy:
 
     @classmethod
     def of_segments(cls, database: Database, name: str, layout: str, batch: DataFrame, **private: str) -> "WorkingCopy":
-        """Open only the segments of a college table that the rows of ``batch`` fall into."""
+        """Open only the segments of a college table that the rows of ``batch`` fall into.
+
+        A batch may address all their rows, so they are read in a session that can shuffle them.
+        """
         segments = Segments.touched_by(batch, database.datasets[name], layout)
-        return replace(cls.of(database.with_datasets({name: segments.reopened}), name, **private), segments=segments)
+        reopened = database.with_datasets({name: segments.reopened}).sized_for(name)
+        return replace(cls.of(reopened, name, **private), segments=segments)
 
     @property
     def key(self) -> list[str]:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rollbook.session import scoped_settings
 from rollbook.sources.database import Database, Dataset
 from rollbook.sources.files import Folder
-from rollbook.sources.releases import Write, publish
+from rollbook.sources.releases import Replace, Write, publish
 from rollbook.sources.scratch import scratch_location, short_lived_scratch
 
 CHECKPOINT_FOLDER = "_checkpoint"
@@ -97,6 +97,13 @@ def run_stream(
     return database
 
 
+def stage_batch(database: Database, batch: DataFrame) -> tuple[Database, DataFrame]:
+    """Compute a batch once, and return the database and the batch in a session sized for shuffling it."""
+    files = Replace(batch).write(scratch_location(database.spark, "batch"), None)
+    sized = database.sized_for(files.read(database.spark))
+    return sized, files.read(sized.spark)
+
+
 def in_log_order(database: Database, requests: DataFrame) -> dict[str, int | None]:
     """The progress to note for a batch of requests, which must all come after those applied so far."""
     applied = database.progress.get("last_request_id")

@@ -15,7 +15,7 @@ from rollbook.sources.database import Database, resume_database
 from rollbook.sources.releases import Append, appended
 from rollbook.sources.scratch import stage
 from rollbook.sources.segments import by_key_hash
-from rollbook.streaming.runner import Step, in_log_order, read_stream, run_stream
+from rollbook.streaming.runner import Step, in_log_order, read_stream, run_stream, stage_batch
 
 # Sheets of one instant can arrive in different batches. The lower id wins, and a mark from no sheet beats both.
 NEWEST_SHEET_WINS = replace(
@@ -84,7 +84,8 @@ def stream_mark_attendance(
     sheets = read_stream(database, SHEETS.name, files_per_batch)
 
     def apply(current: Database, batch: DataFrame) -> Step:
-        judged = stage(judge_sheets(unseen_sheets(current, stage(batch, current.spark)), current))
+        current, arrived = stage_batch(current, batch)
+        judged = stage(judge_sheets(unseen_sheets(current, arrived), current))
         marks = sheet_marks(judged)
         weeks = open_weeks(current, marks, sheet_id="bigint")
         merged = weeks.writes(upsert(weeks.rows, marks, ATTENDANCE.key, NEWEST_SHEET_WINS, SHEET_ARRIVAL))

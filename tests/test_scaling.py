@@ -44,6 +44,8 @@ PASSING_MARKS_BY = [
 GROWING_WITH = [
     ("poll_attendance_replica", ATTENDANCE.name),
     ("poll_attendance_replica", REQUESTS.name),
+    ("stream_mark_attendance", ATTENDANCE.name),
+    ("stream_mark_attendance", SHEETS.name),
 ]
 
 
