@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.sql import unused_name
 from rollbook.operators.sizing import fits_one_task, limit
-from rollbook.sources.database import Dataset
+from rollbook.sources.database import DENSE_COMPRESSION, Dataset
 from rollbook.sources.files import Folder
 
 # The one layout of attendance, and of whatever else goes by class date.
@@ -62,7 +62,7 @@ class ReplaceSegments:
         labelled = self.rows.withColumn(column, F.expr(layout))
         if fits_one_task(self.segments.reopened.read(self.rows.sparkSession)):
             labelled = labelled.hint("rebalance", column)
-        labelled.write.parquet(location, partitionBy=column)
+        labelled.write.parquet(location, partitionBy=column, compression=DENSE_COMPRESSION)
         written = [f"{location}/{name}" for name in Folder(self.rows.sparkSession, location).names(column)]
         listed = {name: data_type for name, data_type in self.rows.dtypes if name not in self.private}
         return Dataset(listed, [*self.segments.untouched.paths, *written], layout=layout)

@@ -17,7 +17,7 @@ from rollbook.sources.files import Folder
 from rollbook.sources.releases import Append, Write
 from rollbook.sources.scratch import scratch_location, stage, stage_all
 from rollbook.sources.segments import ReplaceSegments, by_key_hash
-from rollbook.streaming.runner import Step, checkpointed, in_log_order, read_stream, run_stream
+from rollbook.streaming.runner import Step, checkpointed, in_log_order, read_stream, run_stream, stage_batch
 from rollbook.streaming.tables import merge_attendance_pushes
 from rollbook.streaming.versions import reopen_versions, versions_name
 
@@ -39,7 +39,7 @@ def log_attendance_changes(
     requests = read_stream(database, REQUESTS.name, files_per_batch).where(ATTENDANCE_PUSH.condition)
 
     def apply(current: Database, batch: DataFrame) -> Step:
-        pushes = stage(ATTENDANCE_PUSH.read(batch), current.spark)
+        current, pushes = stage_batch(current, ATTENDANCE_PUSH.read(batch))
         records = ATTENDANCE_PUSH.records(pushes)
         weeks = open_weeks(current, records)
         merge = merge_attendance_pushes(current, weeks, pushes)

@@ -41,7 +41,7 @@ def stream_upsert_attendance(
     requests = read_stream(database, REQUESTS.name, files_per_batch).where(ATTENDANCE_PUSH.condition)
 
     def apply(current: Database, batch: DataFrame) -> Step:
-        pushes = stage(ATTENDANCE_PUSH.read(batch), current.spark)
+        current, pushes = stage_batch(current, ATTENDANCE_PUSH.read(batch))
         return merge_attendance_pushes(current, open_weeks(current, ATTENDANCE_PUSH.records(pushes)), pushes)
 
     return run_stream(database, output, requests, apply, poll_seconds).read(ATTENDANCE.name)

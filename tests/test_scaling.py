@@ -46,6 +46,9 @@ GROWING_WITH = [
     ("poll_attendance_replica", REQUESTS.name),
     ("stream_mark_attendance", ATTENDANCE.name),
     ("stream_mark_attendance", SHEETS.name),
+    ("stream_upsert_attendance", ATTENDANCE.name),
+    ("stream_upsert_attendance", REQUESTS.name),
+    ("stream_changes", REQUESTS.name),
 ]
 
 
@@ -202,3 +205,8 @@ def codecs_of(files):
 def test_the_replica_is_densely_compressed(spark, source, output):
     QUERIES["poll_attendance_replica"](spark, source, output)
     assert codecs_of(Path(output).glob("*/attendance_replica/part-*")) == {"ZSTD"}
+
+
+def test_weeks_of_attendance_are_densely_compressed(spark, source, output):
+    QUERIES["stream_upsert_attendance"](spark, source, output)
+    assert codecs_of(Path(output).glob("*/attendance_daily/segment=*/part-*")) == {"ZSTD"}
