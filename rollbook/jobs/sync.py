@@ -12,14 +12,14 @@ from rollbook.plans.faculty import FACULTY_PUSH
 from rollbook.plans.pushes import PushRoute
 from rollbook.plans.results import RESULT_PUSHES
 from rollbook.plans.schemas import WorkingCopy
-from rollbook.sources.catalog import RESULT_SUBJECTS, RESULTS_SEMESTER
+from rollbook.sources.catalog import REQUESTS, RESULT_SUBJECTS, RESULTS_SEMESTER
 from rollbook.sources.database import open_database
 from rollbook.sources.releases import publish
 from rollbook.sources.scratch import stage
 
 
 def _sync(spark: SparkSession, source: str, output: str | None, route: PushRoute) -> DataFrame:
-    database, name = open_database(spark, source), route.table.name
+    database, name = open_database(spark, source).sized_for(REQUESTS.name), route.table.name
     pushes = stage(route.read(database.requests()))
     table = open_weeks(database, route.records(pushes)) if route is ATTENDANCE_PUSH else WorkingCopy.of(database, name)
     merged = table.writes(route.merge(table.rows, pushes))

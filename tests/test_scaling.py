@@ -49,6 +49,8 @@ GROWING_WITH = [
     ("stream_upsert_attendance", ATTENDANCE.name),
     ("stream_upsert_attendance", REQUESTS.name),
     ("stream_changes", REQUESTS.name),
+    ("sync_attendance", ATTENDANCE.name),
+    ("sync_attendance", REQUESTS.name),
 ]
 
 
