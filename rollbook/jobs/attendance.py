@@ -14,11 +14,11 @@ from rollbook.plans.attendance import ATTENDANCE_PUSH, MIXED_ARRIVAL, NEWEST_WIN
 from rollbook.plans.audit import QUARANTINED_SHEETS, audit_trail
 from rollbook.plans.replica import Replica
 from rollbook.plans.schemas import WorkingCopy
-from rollbook.plans.sheets import SHEET_ARRIVAL, judge_sheets, once_each, sheet_audit_trail, sheet_marks
+from rollbook.plans.sheets import SHEET_ARRIVAL, judge_sheets, once_each, sheet_audit_trail, sheet_marks, stage_sheets
 from rollbook.sources.catalog import ATTENDANCE, REQUESTS, SHEETS
 from rollbook.sources.database import DENSE_COMPRESSION, Database, open_database, resume_database
 from rollbook.sources.releases import Replace, publish
-from rollbook.sources.scratch import stage, stage_all
+from rollbook.sources.scratch import stage
 
 REPLICA = "attendance_replica"
 MISSED_MARKS = "missed_marks"
@@ -33,8 +33,8 @@ def mark_attendance(spark: SparkSession, source: str, output: str | None = None)
 
     A later sheet corrects an earlier one; within a sheet, a student's first entry counts.
     """
-    database = open_database(spark, source)
-    sheets = stage(_judged_sheets(database))
+    database = open_database(spark, source).sized_for(SHEETS.name)
+    sheets = stage_sheets(_judged_sheets(database))
     marks = sheet_marks(sheets)
     weeks = open_weeks(database, marks)
     merged = weeks.writes(upsert(weeks.rows, marks, ATTENDANCE.key, NEWEST_WINS, SHEET_ARRIVAL))
@@ -47,8 +47,8 @@ def consolidate_attendance(spark: SparkSession, source: str, output: str | None
     The table is laid out by the week of the class date, so that reports on a day or a month skip all other files.
     The origins describe this run and do not become a column of the table.
     """
-    database = open_database(spark, source).sized_for(REQUESTS.name)
-    pushes, sheets = stage_all(ATTENDANCE_PUSH.read(database.requests()), _judged_sheets(database))
+    database = open_database(spark, source).sized_for(REQUESTS.name, SHEETS.name)
+    pushes, sheets = stage(ATTENDANCE_PUSH.read(database.requests())), stage_sheets(_judged_sheets(database))
     marks = marks_from_both_sources(ATTENDANCE_PUSH.records(pushes), sheet_marks(sheets))
     marks = with_exprs(marks, origin="IF(from_sheet = 1, 'sheet', 'push')")
     weeks = open_weeks(database, marks, origin="string")

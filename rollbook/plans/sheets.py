@@ -18,6 +18,7 @@ SHEET_STATUS = """CASE WHEN class_date IS NULL THEN 'invalid_date' WHEN reason !
 SHEET_ARRIVAL = ("last_updated", "sheet_id", "position")
 # Stands for every section of a class. No folded section can equal it, because folding trims spaces.
 ANY_SECTION = "' '"
+SHEETS_PER_FILE = 8000
 
 
 def _lesson(subject: str, day: str, section: str) -> dict[str, str]:
@@ -76,6 +77,14 @@ def _within_ids(rows: DataFrame, batch: DataFrame) -> DataFrame:
     return rows.where(F.col("sheet_id").between(*batch.agg(F.min("sheet_id"), F.max("sheet_id")).first()))
 
 
+def stage_sheets(judged_sheets: DataFrame) -> DataFrame:
+    """Stage sheets in small files, of which a task reads only a few.
+
+    A mark takes a few bytes in its sheet, so a task's usual share of bytes would be more marks than it can sort.
+    """
+    return stage(judged_sheets, options={"maxRecordsPerFile": str(SHEETS_PER_FILE)})
+
+
 def sheet_marks(judged_sheets: DataFrame) -> DataFrame:
     """One attendance mark per usable entry of a saved sheet, with its ``sheet_id`` and list ``position``."""
     entries = judged_sheets.where("status = 'saved'").selectExpr("*", "posexplode(attendance) AS (position, entry)")

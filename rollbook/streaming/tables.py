@@ -8,7 +8,14 @@ from rollbook.operators.merge import upsert
 from rollbook.plans.attendance import ATTENDANCE_PUSH, NEWEST_WINS, open_weeks
 from rollbook.plans.audit import QUARANTINED_REQUESTS, audit_trail, quarantined
 from rollbook.plans.schemas import WorkingCopy
-from rollbook.plans.sheets import SHEET_ARRIVAL, judge_sheets, sheet_audit_trail, sheet_marks, unseen_sheets
+from rollbook.plans.sheets import (
+    SHEET_ARRIVAL,
+    judge_sheets,
+    sheet_audit_trail,
+    sheet_marks,
+    stage_sheets,
+    unseen_sheets,
+)
 from rollbook.plans.students import WRITES_STUDENTS, read_student_requests, replay_student_writes
 from rollbook.sources.catalog import ATTENDANCE, REQUESTS, SHEETS, STUDENTS
 from rollbook.sources.database import Database, resume_database
@@ -85,7 +92,7 @@ def stream_mark_attendance(
 
     def apply(current: Database, batch: DataFrame) -> Step:
         current, arrived = stage_batch(current, batch)
-        judged = stage(judge_sheets(unseen_sheets(current, arrived), current))
+        judged = stage_sheets(judge_sheets(unseen_sheets(current, arrived), current))
         marks = sheet_marks(judged)
         weeks = open_weeks(current, marks, sheet_id="bigint")
         merged = weeks.writes(upsert(weeks.rows, marks, ATTENDANCE.key, NEWEST_SHEET_WINS, SHEET_ARRIVAL))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 
 from rollbook.operators.intervals import join_covering
 from rollbook.operators.merge import split_addressed
+from rollbook.plans.sheets import SHEETS_PER_FILE, stage_sheets
 from rollbook.session import prepare
 from rollbook.sources.catalog import ATTENDANCE, REQUESTS, SHEETS
 from tests.support.streams import CLASS, MARK, SLOT, sheet
@@ -51,6 +52,9 @@ GROWING_WITH = [
     ("stream_changes", REQUESTS.name),
     ("sync_attendance", ATTENDANCE.name),
     ("sync_attendance", REQUESTS.name),
+    ("mark_attendance", ATTENDANCE.name),
+    ("mark_attendance", SHEETS.name),
+    ("consolidate_attendance", SHEETS.name),
 ]
 
 
@@ -212,3 +216,9 @@ def test_the_replica_is_densely_compressed(spark, source, output):
 def test_weeks_of_attendance_are_densely_compressed(spark, source, output):
     QUERIES["stream_upsert_attendance"](spark, source, output)
     assert codecs_of(Path(output).glob("*/attendance_daily/segment=*/part-*")) == {"ZSTD"}
+
+
+def test_a_task_expands_a_bounded_number_of_sheets(spark):
+    staged = stage_sheets(spark.range(40 * SHEETS_PER_FILE, numPartitions=1).toDF("sheet_id"))
+    shares = [row["count"] for row in staged.selectExpr("spark_partition_id() task").groupBy("task").count().collect()]
+    assert sum(shares) == 40 * SHEETS_PER_FILE and max(shares) <= 4 * SHEETS_PER_FILE
