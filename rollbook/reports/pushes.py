@@ -19,7 +19,7 @@ from rollbook.plans.pushes import PushRoute, judge_pushes, sent
 from rollbook.plans.results import NUMERIC_FIELDS, RESULT_PUSHES
 from rollbook.plans.students import STUDENT_PUSH, stale_records, with_stale_counts
 from rollbook.plans.timetable import TIMETABLE_PUSH
-from rollbook.sources.catalog import ATTENDANCE, COLLEGE_TABLES, STUDENTS
+from rollbook.sources.catalog import ATTENDANCE, COLLEGE_TABLES, REQUESTS, STUDENTS
 from rollbook.sources.database import open_database
 from rollbook.sources.scratch import stage
 
@@ -96,7 +96,7 @@ def drop_stale_students(spark: SparkSession, source: str) -> DataFrame:
 
 def attendance_push_effects(spark: SparkSession, source: str) -> DataFrame:
     """What each attendance push really did to the table, where its receipt only counts the records submitted."""
-    database = open_database(spark, source)
+    database = open_database(spark, source).sized_for(REQUESTS.name, ATTENDANCE.name)
     records = ATTENDANCE_PUSH.records(stage(ATTENDANCE_PUSH.read(database.requests())))
     log = judge_marks(database.read(ATTENDANCE.name), records).with_previous("attended", "last_updated")
     effects = exprs(

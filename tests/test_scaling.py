@@ -55,6 +55,8 @@ GROWING_WITH = [
     ("mark_attendance", ATTENDANCE.name),
     ("mark_attendance", SHEETS.name),
     ("consolidate_attendance", SHEETS.name),
+    ("attendance_push_effects", ATTENDANCE.name),
+    ("attendance_push_effects", REQUESTS.name),
 ]
 
 
